@@ -1,0 +1,16 @@
+"""Each row's share of a grand total."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wickline.scratch import materialize
+
+
+def with_share(groups: DataFrame, amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: a row's ``amount`` over that of all rows.
+
+    ``groups`` is computed once and summed in a subquery, so it neither meets in one task nor has its
+    source read twice.
+    """
+    groups = materialize(groups)
+    return groups.withColumn(name, F.try_divide(amount, groups.agg(F.sum(amount)).scalar()))

@@ -1,0 +1,39 @@
+"""Rows that one micro-batch leaves open for the next."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wickline.sources.files import Location, OwnFolder, searchable_timestamps
+
+
+class CarriedRows:
+    """A small table with one version per batch, kept beside a job's checkpoint.
+
+    A batch reads the version of the batch before it and saves its own. So a batch that is run again
+    starts from the same rows as the first time.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: Location, schema: StructType):
+        self._spark = spark
+        self._folder = checkpoint / "carried"
+        self._schema = schema
+        self._saved: list[OwnFolder] = []
+
+    def load(self, before_batch: int | None = None) -> DataFrame:
+        """The latest version, or the latest from before a batch; no rows if there is none."""
+        versions = sorted((int(name.split("-")[0]), name) for name in self._folder.names())
+        for batch_id, name in reversed(versions):
+            is_earlier = before_batch is None or batch_id < before_batch
+            if is_earlier and (self._folder / name / "_complete").exists():
+                return self._spark.read.schema(self._schema).parquet((self._folder / name).uri)
+        return self._spark.createDataFrame([], self._schema).limit(0)
+
+    def save(self, rows: DataFrame, batch_id: int) -> None:
+        """Save a batch's version, and remove those of this run that no replay can need."""
+        version = OwnFolder(self._folder, str(batch_id))
+        with searchable_timestamps(self._spark):
+            rows.select(self._schema.names).write.parquet(version.uri)
+        (version / "_complete").touch()
+        self._saved.append(version)
+        while len(self._saved) > 2:
+            self._saved.pop(0).remove()
