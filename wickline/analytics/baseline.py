@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from wickline.functions.measures import is_high_volume
 from wickline.operators.selections import positive
 from wickline.operators.series import Series, Sum, Total
-from wickline.scratch import materialize
+from wickline.operators.summaries import with_symbol_summary
+from wickline.scratch import materialize_and_measure
 
 # How many rungs of a symbol's ladder are walked at a time. Deeper clipping takes another stretch.
 STRETCH = 50_000
@@ -39,12 +40,13 @@ def spike_free_baseline(candles: DataFrame, sigmas: float = 3.0, stretch: int =
         return F.coalesce(F.aggregate("rungs", start, _step_down), start).alias("walk")
 
     start = F.struct(F.lit(float("inf")), F.lit(0), F.lit(None), F.lit(None)).cast(_START)
-    walks = materialize(stretch_at(0).select("symbol", walked(start)))
-    depth = stretch
-    while not walks.where(F.col("walk.kept_count").isNull()).isEmpty():
-        deeper = walks.join(stretch_at(depth), "symbol", "left")
-        walks = materialize(deeper.select("symbol", walked(F.col("walk"))))
+    unfinished = F.count_if(F.col("walk.kept_count").isNull())
+    walks, going_on = materialize_and_measure(stretch_at(0).select("symbol", walked(start)), unfinished)
+    depth = 0
+    while going_on:
         depth += stretch
+        deeper = walks.join(stretch_at(depth), "symbol", "left").select("symbol", walked(F.col("walk")))
+        walks, going_on = materialize_and_measure(deeper, unfinished)
 
     baseline = F.col("walk.baseline_volume")
     return (
@@ -70,7 +72,7 @@ def _ladder(volumes: DataFrame, sigmas: float) -> DataFrame:
     excess = volume - F.col("smallest")
     smallest = volumes.groupBy("symbol").agg(F.min(volume).alias("smallest"))
     summed = Series.by_amount("total_volume").scan(
-        volumes.groupBy("symbol", volume).count().join(smallest, "symbol"),
+        with_symbol_summary(volumes.groupBy("symbol", volume).count(), smallest),
         count_below=Sum(copies),
         sum_below=Sum(copies * excess),
         squares_below=Sum(copies * excess * excess),

@@ -7,8 +7,9 @@ from wickline.functions.clock import DAY, MILLISECOND, MINUTE, RETENTION_DAYS, t
 from wickline.operators.keyed import first_by
 from wickline.operators.messages import accepted, decode_records
 from wickline.operators.series import TRADE_SLICES, Max, Series
-from wickline.operators.shares import with_share
+from wickline.operators.summaries import with_share
 from wickline.schemas import TOPIC_ARRIVAL
+from wickline.scratch import materialize
 
 
 def ingest_outcomes(records: DataFrame, trades: DataFrame) -> DataFrame:
@@ -116,8 +117,9 @@ def feed_lateness(records: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
     """Per symbol: how long after their own time trades first arrive, and how far out of order."""
     trades = accepted(decode_records(records)).select("symbol", "trade_id", "trade_time", *TOPIC_ARRIVAL)
     traded = F.unix_millis("trade_time")
+    firsts = materialize(first_by(trades, ["symbol", "trade_id"], TOPIC_ARRIVAL).drop("trade_id"))
     in_arrival_order = Series.by_time(*TOPIC_ARRIVAL, slices=TRADE_SLICES).scan(
-        first_by(trades, ["symbol", "trade_id"], TOPIC_ARRIVAL), newest_before=Max(traded)
+        firsts, newest_before=Max(traded)
     )
     delay = F.unix_millis("appended_at") - traded
     disorder = F.greatest("newest_before", traded) - traded

@@ -14,6 +14,7 @@ from wickline.operators.series import (
     with_nearby_minutes,
     with_neighbours,
 )
+from wickline.operators.summaries import with_symbol_summary
 
 _ROWS_PER_SLICE = 4096
 
@@ -146,7 +147,7 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
     )
     has_recovered = (time > F.col("trough_time")) & (close >= F.col("peak_price"))
     return (
-        series.join(deepest, "symbol")
+        with_symbol_summary(series, deepest)
         .groupBy(*deepest.columns)
         .agg(F.min(F.when(has_recovered, time)).alias("recovery_time"))
     )

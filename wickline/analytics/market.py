@@ -10,7 +10,7 @@ from wickline.functions.clock import DAY, HOUR, as_utc, micros, time_bucket
 from wickline.operators.keyed import top_per_group
 from wickline.operators.selections import positive, priced
 from wickline.operators.series import HOUR_SLICES, Series, Sum, with_neighbours
-from wickline.operators.shares import with_share
+from wickline.operators.summaries import with_share
 from wickline.scratch import materialize
 
 

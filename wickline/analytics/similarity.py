@@ -171,7 +171,8 @@ def _search(filed: DataFrame, depth: int, peers: int, tile_size: int) -> DataFra
         placed = rows.join(grid, "cell").select(
             "symbol", "hours", "moves", "cell", *(place[side].alias(side) for side in sides)
         )
-        return placed.groupBy("cell", *sides)
+        # Renaming gives the two sides of the cogroup distinct columns, though they share a source.
+        return placed.toDF(*placed.columns).groupBy("cell", *sides)
 
     sides = ("searcher_tile", "member_tile")
     visits = filed.select("*", F.posexplode(F.slice("cells", 1, depth)).alias("place", "cell"))

@@ -13,6 +13,7 @@ from wickline.operators.keyed import last_by
 from wickline.operators.klines import KLINE_ARRIVAL, PAGE_ROWS, usable_klines
 from wickline.operators.selections import closes
 from wickline.operators.series import Last, Series, with_neighbours
+from wickline.operators.summaries import with_symbol_summary
 
 _PRICES = ("open_price", "high_price", "low_price", "close_price")
 
@@ -134,9 +135,7 @@ def reconcile_live_backfill(trades: DataFrame, downloads: DataFrame) -> DataFram
         .when(seen == expected, "equal")
         .otherwise("excess")
     )
-    return (
-        live.join(last_by(klines, key, KLINE_ARRIVAL), key, "full_outer")
-        .join(spans, "symbol")
-        .where(F.col("candle_time").between(F.col("first"), F.col("last")))
-        .select(*key, seen, expected, "live_volume", "kline_volume", status.alias("status"))
+    covered = with_symbol_summary(live, spans).where("candle_time BETWEEN first AND last")
+    return covered.join(last_by(klines, key, KLINE_ARRIVAL), key, "full_outer").select(
+        *key, seen, expected, "live_volume", "kline_volume", status.alias("status")
     )

@@ -1,4 +1,4 @@
-"""Strict readers for parsed JSON (Spark's VARIANT type).
+"""Strict readers for named columns of parsed JSON (Spark's VARIANT type).
 
 Each gives null for a value of the wrong form instead of coercing it: ``"7"`` and ``7.0`` are no
 integers, and ``1`` is no boolean.
@@ -11,48 +11,50 @@ _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _LAST_MS_OF_YEAR_9999 = 253_402_300_799_999
 
 
-def member(document: Column | str, key: str) -> Column:
+def member(document: str, key: str) -> Column:
     """An object's member by its case-sensitive key; null if absent or there is no object."""
-    return F.try_variant_get(document, f"$.{key}", "variant")
+    return F.expr(f"try_variant_get({document}, '$.{key}')")
 
 
-def array_item(document: Column | str, index: int) -> Column:
+def array_item(document: str, index: int) -> Column:
     """An array's item, counting from 0; null if absent or there is no array."""
-    return F.try_variant_get(document, f"$[{index}]", "variant")
+    return F.expr(f"try_variant_get({document}, '$[{index}]')")
 
 
-def is_absent(value: Column) -> Column:
+def is_absent(value: str) -> Column:
     """Whether a value is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    return F.expr(f"{value} IS NULL OR is_variant_null({value})")
 
 
-def json_integer(value: Column) -> Column:
+def json_integer(value: str) -> Column:
     """A JSON integer that fits 64 bits."""
     return _of_type(value, "BIGINT")
 
 
-def json_boolean(value: Column) -> Column:
+def json_boolean(value: str) -> Column:
     """JSON true or false."""
     return _of_type(value, "BOOLEAN")
 
 
-def json_text(value: Column, max_length: int) -> Column:
+def json_text(value: str, max_length: int) -> Column:
     """A JSON string of at most ``max_length`` characters."""
-    return F.when(F.length(value.try_cast("string")) <= max_length, _of_type(value, "STRING"))
+    return _of_type(value, "STRING", f"length(try_cast({value} AS STRING)) <= {max_length}")
 
 
-def json_number(value: Column) -> Column:
-    """A finite JSON number, or a string that holds one, as a double."""
-    text = value.try_cast("string")
-    number = text.try_cast("double")
-    return F.when((F.abs(number) < float("inf")) & text.rlike(_JSON_NUMBER), number)
+def json_instant(value: str) -> Column:
+    """A JSON integer of epoch milliseconds within the years 1970 to 9999, as a timestamp."""
+    in_range = f"try_cast({value} AS BIGINT) BETWEEN 0 AND {_LAST_MS_OF_YEAR_9999}"
+    return F.timestamp_millis(_of_type(value, "BIGINT", in_range))
 
 
-def json_instant(value: Column) -> Column:
-    """A JSON integer of epoch milliseconds within the years 1970 to 9999, as a timestamp."""
-    in_range = value.try_cast("bigint").between(0, _LAST_MS_OF_YEAR_9999)
-    return F.timestamp_millis(F.when(in_range, json_integer(value)))
+def json_number(value: str) -> Column:
+    """A finite JSON number, or a string that holds one, as a double."""
+    text = f"try_cast({value} AS STRING)"
+    number = f"try_cast({text} AS DOUBLE)"
+    is_finite = f"{number} > double('-inf') AND {number} < double('inf')"
+    return F.expr(f"if({is_finite} AND {text} RLIKE r'{_JSON_NUMBER}', {number}, NULL)")
 
 
-def _of_type(value: Column, kind: str) -> Column:
-    return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))
+def _of_type(value: str, kind: str, condition: str = "true") -> Column:
+    is_right = f"schema_of_variant({value}) = '{kind}' AND {condition}"
+    return F.expr(f"if({is_right}, try_cast({value} AS {kind}), NULL)")

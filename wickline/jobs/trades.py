@@ -12,10 +12,7 @@ from wickline.schemas import TOPIC_ARRIVAL, TRADES
 from wickline.scratch import cached, materialize
 from wickline.sources.store import MarketStore
 from wickline.sources.topic import Topic
-from wickline.streaming.ingest import REJECTED_RECORDS
-
-# In a folder topic, replayed trades have a partition of their own, beside the live feed's.
-REPLAY_PARTITION = 1
+from wickline.streaming.ingest import LIVE_PARTITION, REJECTED_RECORDS
 
 
 def load_backlog(store: MarketStore, records: DataFrame) -> DataFrame:
@@ -55,9 +52,13 @@ def scan_trades(
 
 
 def replay_trades(trades: DataFrame, topic: Topic) -> None:
-    """Publish every trade again, nulls and all, to rebuild a lost topic or feed a new consumer."""
+    """Publish every trade again, nulls and all, to rebuild a lost topic or feed a new consumer.
+
+    In a folder topic each symbol gets a partition of its own, in which a trade's id is its offset.
+    So ids may repeat across symbols, and a replay that is run again publishes nothing twice.
+    """
     position = {
-        "topic_partition": F.lit(REPLAY_PARTITION).cast("long"),
+        "topic_partition": LIVE_PARTITION + 1 + F.pmod(F.xxhash64("symbol"), F.lit(2**62)),
         "topic_offset": F.col("trade_id"),
         "appended_at": F.current_timestamp(),
     }

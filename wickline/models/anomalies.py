@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.scratch import materialize
+from wickline.operators.summaries import with_symbol_summary
 
 FEATURES = ("volume", "trade_count", "price_range", "price_change")
 # The distance that one in a thousand normal minutes exceeds (chi-squared, four degrees of freedom).
@@ -81,12 +81,12 @@ def _fit(features: DataFrame) -> DataFrame:
         model = model.withColumns(
             {f"factor_{row}_{column}": value / F.sqrt(rest[column]) for row, value in rest.items()}
         )
-    return materialize(model)
+    return model
 
 
 def _scored(features: DataFrame, model: DataFrame) -> DataFrame:
     """Whiten the features one by one: each keeps what those before it don't explain."""
-    rows = features.select("symbol", "candle_time", *FEATURES).join(model, "symbol", "left")
+    rows = with_symbol_summary(features, model, "left")
     for place, name in enumerate(FEATURES):
         explained = sum(_factor(name, done) * F.col(f"surprise_{done}") for done in FEATURES[:place])
         surprise = F.zeroifnull(_centred(name) - explained) / _factor(name, name)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.analytics.indicators import minute_returns
 from wickline.functions.clock import time_bucket
+from wickline.operators.summaries import with_symbol_summary
 from wickline.scratch import materialize
 from wickline.session import ship_code
 
@@ -98,7 +99,7 @@ def daily_moves(candles: DataFrame) -> DataFrame:
     move = F.least(F.zeroifnull(size / F.col("typical")), F.lit(_MAX_MOVE))
     point = F.struct(F.floor(F.unix_seconds("candle_time") / 60).alias("minute"), move.alias("move"))
     return (
-        returns.join(typical, "symbol")
+        with_symbol_summary(returns, typical)
         .groupBy("symbol", time_bucket("candle_time", "day"))
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
         .select("symbol", F.col("points.minute").alias("minutes"), F.col("points.move").alias("moves"))

@@ -17,6 +17,7 @@ from wickline.functions.measures import is_high_volume
 from wickline.operators.candles import mean_volume
 from wickline.operators.selections import positive
 from wickline.operators.series import Series, Sum, with_nearby_minutes
+from wickline.operators.summaries import with_symbol_summary
 from wickline.scratch import materialize
 
 # The features are means over so many minutes before the one predicted.
@@ -69,7 +70,8 @@ def predict_volume_spikes(candles: DataFrame, split: datetime) -> DataFrame:
     volumes = candles.where(volume >= 0).select("symbol", "candle_time", volume)
     baselines = mean_volume(volumes.where(F.col("candle_time") < as_utc(split)))
     relative = F.coalesce(F.try_divide(volume, baseline), F.signum(volume) / _VOLUME_FLOOR)
-    examples = _examples(volumes.join(baselines, "symbol"), _bounded(F.log(relative + _VOLUME_FLOOR)))
+    level = _bounded(F.log(relative + _VOLUME_FLOOR))
+    examples = _examples(with_symbol_summary(volumes, baselines), level)
     examples = materialize(examples.withColumn("label", is_high_volume(volume, baseline).cast("double")))
     log_odds = _fit(examples, _RECENT, "binomial", split)
     return examples.where(F.col("candle_time") >= as_utc(split)).select(

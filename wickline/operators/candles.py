@@ -7,6 +7,7 @@ from wickline.functions import measures
 from wickline.functions.clock import time_bucket
 from wickline.operators.selections import placed
 from wickline.operators.series import Last, Series, Total
+from wickline.operators.summaries import with_symbol_summary
 from wickline.schemas import BARS, CANDLE_KEY, CANDLES
 
 # The measures that a later write replaces. The open stays as it was first stored.
@@ -63,7 +64,7 @@ def mean_volume(candles: DataFrame) -> DataFrame:
 def reflag_high_volume(candles: DataFrame, factor: float = measures.SPIKE_FACTOR) -> DataFrame:
     """Flag every candle anew against its symbol's ``mean_volume``; ``was_changed`` marks flips."""
     spike = measures.is_high_volume(F.col("total_volume"), F.col("mean_volume"), factor)
-    return candles.join(mean_volume(candles), "symbol").withColumns(
+    return with_symbol_summary(candles, mean_volume(candles)).withColumns(
         {"is_high_volume": spike, "was_changed": ~spike.eqNullSafe(F.col("is_high_volume"))}
     )
 

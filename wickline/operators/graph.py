@@ -1,9 +1,9 @@
 """Connected components."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.scratch import materialize
+from wickline.scratch import materialize, materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,8 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("offer").alias("offer"), F.min("root").alias("root"))
         )
-        progress = Observation()
-        changes = F.count_if(F.col("offer") < F.col("root")).alias("changes")
-        labels = materialize(lowered.observe(progress, changes).select("node", F.col("offer").alias("root")))
-        if not progress.get.get("changes"):
+        lowered, changes = materialize_and_measure(lowered, F.count_if(F.expr("offer < root")))
+        labels = lowered.select("node", F.col("offer").alias("root"))
+        if not changes:
             return labels

@@ -22,7 +22,8 @@ from wickline.functions.numbers import round_float
 from wickline.operators.keyed import last_by
 from wickline.operators.parsing import computed_once, with_document
 from wickline.operators.series import Last, Series
-from wickline.schemas import CANDLE_KEY, OHLCV
+from wickline.operators.summaries import with_symbol_summary
+from wickline.schemas import CANDLE_KEY, DOWNLOAD_REPORT, OHLCV
 from wickline.scratch import materialize
 
 # The bar length asked of the history service, and the most klines it sends per page.
@@ -66,8 +67,21 @@ def plan_backfill(
 
 
 def read_downloads(pages: DataFrame) -> DataFrame:
-    """Parse landed pages, once, into the typed rows that the functions below take."""
-    return materialize(parse_klines(concat_pages(pages)))
+    """Parse landed pages, once, into the rows that the functions below take.
+
+    A row is a typed kline, or a page without any, with the start and the ``stop`` of its download.
+    """
+    parsed = materialize(parse_klines(concat_pages(pages)))
+    stop = F.struct(_page().alias("page"), "stop_reason", "error_code")
+    ends = (
+        parsed.where(_starts_page())
+        .groupBy("symbol")
+        .agg(
+            F.min_by("start_ms", _page()).alias("first_start_ms"),
+            F.min(F.when(F.col("stop_reason").isNotNull(), stop)).alias("stop"),
+        )
+    )
+    return with_symbol_summary(parsed.drop("start_ms", "stop_reason", "error_code"), ends)
 
 
 def concat_pages(pages: DataFrame) -> DataFrame:
@@ -81,13 +95,14 @@ def concat_pages(pages: DataFrame) -> DataFrame:
     described = (
         with_document(pages, F.col("body"))
         .withColumn("klines", F.col("document").try_cast("array<variant>"))
+        .withColumn("code", member("document", "code"))
         .select(
             "page_id",
             "symbol",
             "page_no",
             "start_ms",
             stop_reason.alias("stop_reason"),
-            json_integer(member("document", "code")).alias("error_code"),
+            json_integer("code").alias("error_code"),
             "klines",
         )
     )
@@ -97,17 +112,16 @@ def concat_pages(pages: DataFrame) -> DataFrame:
 
 def parse_klines(klines: DataFrame) -> DataFrame:
     """Read each ``kline`` into bar columns. A malformed one keeps its JSON as ``malformed_text``."""
-    typed = klines.withColumns(
-        {name: array_item("kline", place) for name, (place, _) in _LAYOUT.items()}
-    ).withColumns({name: read(F.col(name)) for name, (_, read) in _LAYOUT.items()})
-    lacks_value = F.greatest(*(F.col(name).isNull() for name in _LAYOUT))
-    checked = typed.withColumn("malformed_text", F.when(lacks_value, F.to_json("kline")))
-    return computed_once(checked.drop("kline"), [*_LAYOUT, "malformed_text"])
+    items = klines.withColumns({name: array_item("kline", at) for name, (at, _) in _LAYOUT.items()})
+    typed = items.withColumns({name: read(name) for name, (_, read) in _LAYOUT.items()})
+    lacks_value = F.greatest(*(F.isnull(name) for name in _LAYOUT))
+    bar = F.struct(*_LAYOUT, F.when(lacks_value, F.to_json("kline")).alias("malformed_text"))
+    return typed.select(*klines.drop("kline").columns, computed_once(bar))
 
 
 def valid_pages(downloads: DataFrame) -> DataFrame:
     """The klines, malformed ones too, of the pages before each symbol's download ended."""
-    return _with_stop(downloads).where(_is_before_stop()).select(downloads.columns)
+    return downloads.where(_is_before_stop())
 
 
 def usable_klines(downloads: DataFrame) -> DataFrame:
@@ -146,34 +160,27 @@ def candles_from_klines(downloads: DataFrame) -> DataFrame:
 def download_report(downloads: DataFrame) -> DataFrame:
     """Per symbol: how much its download brought, why it stopped and where to resume it."""
     is_used = _is_before_stop()
-    starts_page = F.coalesce("kline_no", F.lit(0)) == 0
     open_ms = F.when(is_used & F.col("malformed_text").isNull(), F.unix_millis("candle_time"))
+    stop_reason = F.coalesce("stop.stop_reason", F.lit("none")).alias("stop_reason")
     return (
-        _with_stop(downloads)
-        .groupBy("symbol")
+        downloads.groupBy("symbol", stop_reason, "stop.error_code")
         .agg(
-            F.count_if(starts_page & is_used).alias("pages_used"),
-            F.count_if(starts_page & (_page() > F.col("stop.page"))).alias("pages_ignored"),
-            F.coalesce(F.max("stop.stop_reason"), F.lit("none")).alias("stop_reason"),
-            F.max("stop.error_code").alias("error_code"),
+            F.count_if(_starts_page() & is_used).alias("pages_used"),
+            F.count_if(_starts_page() & (_page() > F.col("stop.page"))).alias("pages_ignored"),
             F.count_distinct(open_ms).alias("minute_count"),
-            F.coalesce(F.max(open_ms) + 1, F.min_by("start_ms", _page())).alias("resume_ms"),
+            F.coalesce(F.max(open_ms) + 1, F.max("first_start_ms")).alias("resume_ms"),
             F.count_if(is_used).alias("klines_fetched"),
         )
+        .select(DOWNLOAD_REPORT.names)
     )
 
 
-def _page() -> Column:
-    return F.struct("page_no", "page_id")
+def _starts_page() -> Column:
+    return F.col("kline_no").isNull() | (F.col("kline_no") == 0)
 
 
-def _with_stop(downloads: DataFrame) -> DataFrame:
-    stops = (
-        downloads.where(F.col("stop_reason").isNotNull())
-        .groupBy("symbol")
-        .agg(F.min(F.struct(_page().alias("page"), "stop_reason", "error_code")).alias("stop"))
-    )
-    return downloads.join(stops, "symbol", "left")
+def _page() -> Column:
+    return F.struct("page_no", "page_id")
 
 
 def _is_before_stop() -> Column:

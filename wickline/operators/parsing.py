@@ -1,7 +1,5 @@
 """Parsing a JSON column exactly once per row."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +27,10 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep later filters on ``columns`` from being pushed beneath the parsing that gives them.
+def computed_once(fields: Column) -> Column:
+    """Select the fields of a struct such that later filters on them stay above their parsing.
 
-    A pushed filter gets its own copy of the parsing for each use of a column. Filters don't pass
-    the output of a generator, so a one-row generator holds them back.
+    A filter that is pushed down gets its own copy of the parsing for each use of a field. Filters
+    don't pass the output of a generator, so a one-row generator holds them back.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+    return F.inline(F.array(fields))

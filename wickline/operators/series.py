@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 
 from wickline.functions.clock import DAY, HOUR, MINUTE, micros, shift, time_bucket
 from wickline.functions.numbers import floor_to, log_scale
+from wickline.scratch import materialize_and_measure
 
 # Slice widths for series with at most one row per minute or hour, and for raw trades.
 MINUTE_SLICES = (DAY,)
 HOUR_SLICES = (1000 * HOUR,)
 TRADE_SLICES = (MINUTE, DAY)
 
+# A slice with more rows than this is crowded, and is cut more finely.
+MAX_SLICE_ROWS = 2_000_000
+
+_ID_BLOCK = 2**20
 _DECAY_BLOCK = 1024
 
 
@@ -99,24 +104,30 @@ class Series:
     ``keys`` name a series and ``order`` sorts it without ties; neither may be null. ``position``
     is an integer that never falls along that order. It is cut at multiples of ``widths[0]``, the
     summaries of those slices are cut at multiples of ``widths[1]``, and so on.
+
+    If ``order`` has tie-breakers, any number of rows can share a position, so no width bounds a
+    slice. Slices are then measured, and if one has over ``max_rows`` the rows are first cut by
+    exact position and ``tie_cuts``, ranges of the tie-breakers.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     position: Column
     widths: tuple[int, ...]
+    max_rows: int | None = MAX_SLICE_ROWS
+    tie_cuts: tuple[Column, ...] = ()
 
     @classmethod
     def by_time(
         cls, *order: str, slices: Sequence[timedelta], keys: Sequence[str] = ("symbol",)
     ) -> "Series":
-        """Ordered by a timestamp column and any tie-breakers after it."""
+        """Ordered by a timestamp column and any integer tie-breakers after it."""
         return cls(tuple(keys), order, F.unix_micros(order[0]), tuple(map(micros, slices)))
 
     @classmethod
     def by_number(cls, number: str, keys: Sequence[str] = ("symbol",)) -> "Series":
         """Ordered by distinct 64-bit integers, however dense or sparse."""
-        return cls(tuple(keys), (number,), F.col(number), (2**20, 2**42))
+        return cls(tuple(keys), (number,), F.col(number), (_ID_BLOCK, _ID_BLOCK**2))
 
     @classmethod
     def by_amount(cls, amount: str, keys: Sequence[str] = ("symbol",)) -> "Series":
@@ -134,20 +145,28 @@ class Series:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: fold.within(window) for name, fold in folds.items()})
 
-        cut = f"_slice{len(self.widths)}"
-        slice_key = [*self.keys, cut]
-        # A slice that can't be null gets no inferred filter from the join below. Both sides then
+        # A cut that can't be null gets no inferred filter from the join below. Both sides then
         # keep the same plan for ``rows`` and can share its last shuffle.
-        sliced = rows.withColumn(cut, F.coalesce(floor_to(self.position, self.widths[0]), F.lit(0)))
-        order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        start = F.coalesce(floor_to(self.position, self.widths[0]), F.lit(0))
+        cuts = {f"_cut{len(self.widths)}_{n}": cut for n, cut in enumerate((start, *self.tie_cuts))}
+        slice_key = [*self.keys, *cuts]
+        sliced = rows.withColumns(cuts)
+        has_ties = len(self.order) > 1
+        order = F.struct(*self.order) if has_ties else F.col(self.order[0])
         summaries = sliced.groupBy(*slice_key).agg(
-            *(fold.of_slice(order).alias(name) for name, fold in folds.items())
+            F.count("*").alias("_size"),
+            *(fold.of_slice(order).alias(name) for name, fold in folds.items()),
         )
-        carried = {f"_{name}": replace(fold, value=F.col(name)) for name, fold in folds.items()}
-        carries = Series(self.keys, (cut,), F.col(cut), self.widths[1:]).scan(summaries, **carried)
+        if has_ties and self.max_rows:
+            summaries, largest = materialize_and_measure(summaries, F.max("_size"))
+            if (largest or 0) > self.max_rows:
+                return self._finely_cut().scan(rows, **folds)
 
+        carried = {f"_{name}": replace(fold, value=F.col(name)) for name, fold in folds.items()}
+        of_slices = Series(self.keys, tuple(cuts), F.col(next(iter(cuts))), self.widths[1:], None)
+        carries = of_slices.scan(summaries, **carried).select(*slice_key, *carried)
         window = Window.partitionBy(*slice_key).orderBy(*self.order)
-        return sliced.join(carries.select(*slice_key, *carried), slice_key).select(
+        return sliced.join(carries, slice_key).select(
             *rows.columns,
             *(
                 fold.combine(F.col(f"_{name}"), fold.within(window)).alias(name)
@@ -159,6 +178,12 @@ class Series:
         """Add each row's place in its series, counted from 0."""
         return self.scan(rows, **{name: Sum(F.lit(1))})
 
+    def _finely_cut(self) -> "Series":
+        *exact, last = map(F.col, self.order[1:])
+        widths = (1, self.widths[0] // 100, *self.widths)
+        tie_cuts = (*exact, floor_to(last, self.max_rows))
+        return replace(self, widths=widths, max_rows=None, tie_cuts=tie_cuts)
+
 
 def with_neighbours(
     rows: DataFrame,

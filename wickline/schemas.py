@@ -40,6 +40,16 @@ TRADE_FRAMES = schema(frame_id=LONG, received_at=TIMESTAMP, frame_text=STRING)
 TOPIC_POSITION = schema(topic_partition=LONG, topic_offset=LONG, appended_at=TIMESTAMP)
 TRADE_TOPIC = schema(TOPIC_POSITION, record_key=BINARY, record_value=BINARY)
 KLINE_PAGES = schema(page_id=LONG, symbol=STRING, page_no=INT, start_ms=LONG, body=STRING)
+DOWNLOAD_REPORT = schema(
+    symbol=STRING,
+    pages_used=LONG,
+    pages_ignored=LONG,
+    stop_reason=STRING,
+    error_code=LONG,
+    minute_count=LONG,
+    resume_ms=LONG,
+    klines_fetched=LONG,
+)
 
 OHLCV = schema(
     candle_time=TIMESTAMP,

@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wickline.sources.files import Location, OwnFolder, searchable_timestamps
 
@@ -49,6 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of the aggregate ``measure`` over the rows, in one pass."""
+    seen = Observation()
+    return materialize(rows.observe(seen, measure.alias("value"))), seen.get["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""

@@ -7,10 +7,12 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Settings that results depend on. A JSON object may repeat a key; its last value counts.
-_SEMANTICS = {
+# Settings that the jobs rely on: times are UTC, the last value of a repeated JSON key counts, and
+# a skewed join is split even where that costs the next step a shuffle.
+_REQUIRED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 # Settings for sessions that this package starts. RocksDB keeps streaming state off the heap.
@@ -32,12 +34,18 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session started elsewhere."""
-    for name, value in _SEMANTICS.items():
+    """Apply the settings that the jobs rely on to a session started elsewhere."""
+    for name, value in _REQUIRED.items():
         spark.conf.set(name, value)
     return spark
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with ``prefix``, without that prefix."""
+    every = spark.conf.getAll
+    return {name.removeprefix(prefix): every[name] for name in every if name.startswith(prefix)}
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a block."""

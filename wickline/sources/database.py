@@ -5,9 +5,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wickline.scratch import is_local
+from wickline.session import settings_under
 
 # Session settings under this prefix become JDBC options: url, user, password and so on.
 SETTINGS_PREFIX = "spark.wickline.jdbc."
@@ -26,11 +26,7 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
         """The database that the session's settings name, if they name one."""
-        options = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
+        options = settings_under(spark, SETTINGS_PREFIX)
         return cls(options) if "url" in options else None
 
     @classmethod
@@ -43,17 +39,21 @@ class Database:
             system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls({"url": "jdbc:derby:memory:wickline;create=true"}, connections=4)
 
-    def replace_table(self, table: str, rows: DataFrame, columns: StructType) -> int:
-        """Recreate ``table`` with the declared ``columns`` and fill it in parallel. Returns its size.
+    def replace_table(self, table: str, rows: DataFrame, column_types: str) -> int:
+        """Recreate ``table`` with the declared types and fill it in parallel. Returns its size.
 
         Each task is one transaction, but a task that is lost just after its commit runs again and
         inserts its rows twice. So the rows are counted afterwards, and a wrong table is rewritten.
         """
         expected = rows.count()
-        writer = rows.to(columns).write.format("jdbc").mode("overwrite")
-        writer = writer.options(batchsize=_ROWS_PER_STATEMENT, numPartitions=self.connections)
+        writer = rows.write.format("jdbc").options(
+            dbtable=table,
+            createTableColumnTypes=column_types,
+            batchsize=_ROWS_PER_STATEMENT,
+            numPartitions=self.connections,
+        )
         for _ in range(_WRITE_ATTEMPTS):
-            writer.options(**self.options, dbtable=table).save()
+            writer.options(**self.options).mode("overwrite").save()
             counted = self._load(rows.sparkSession, query=f"SELECT COUNT(*) AS n FROM {table}")
             if counted.first()[0] == expected:
                 return expected

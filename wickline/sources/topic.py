@@ -12,10 +12,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wickline.operators.keyed import KeySet
 from wickline.schemas import TRADE_TOPIC
-from wickline.session import configure
+from wickline.session import configure, settings_under
 from wickline.sources.files import Location, searchable_timestamps
 from wickline.sources.landed import read_landed, stream_landed
 
+# Session settings under this prefix become options of Spark's Kafka connector.
+SETTINGS_PREFIX = "spark.wickline.topic."
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -95,11 +97,11 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(address: str, options: Mapping[str, str] | None = None) -> Topic:
+def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://SERVERS/NAME``, or else in the folder ``address``."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(address)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}SERVERS/NAME, got {address!r}")
-    return KafkaTopic(servers, name, options or {})
+    return KafkaTopic(servers, name, settings_under(spark, SETTINGS_PREFIX))

@@ -13,7 +13,7 @@ from wickline.functions.clock import DAY, RETENTION_DAYS, shift
 from wickline.operators.keyed import KeySet
 from wickline.operators.messages import accepted, decode_records
 from wickline.schemas import TOPIC_ARRIVAL, TOPIC_POSITION, TRADES, schema
-from wickline.scratch import materialize
+from wickline.scratch import materialize, materialize_and_measure
 from wickline.sources.store import MarketStore
 from wickline.sources.table import TableSpec
 from wickline.streaming.runner import NO_LIMITS, RunLimits, run_feed
@@ -33,7 +33,9 @@ def suppress_replays(
     def handle(decoded: DataFrame) -> dict[str, int]:
         candidates = accepted(decoded)
         if not passed.is_blank():
-            earlier = KeySet.of(candidates, ["trade_id"]).find_in(passed.read())
+            oldest_live = shift(candidates.agg(F.min("appended_at")).scalar(), -retention)
+            live = passed.read().where(F.col("trade_time") >= oldest_live)
+            earlier = KeySet.of(candidates, ["trade_id"]).find_in(live)
             holds = earlier.where(_is_retained(retention)).select("trade_id", _hold(retention))
             candidates = materialize(_not_held(candidates, holds))
         return {"trades_passed": passed.insert_absent(passing_records(candidates, retention))}
@@ -52,16 +54,19 @@ def passing_records(records: DataFrame, retention: timedelta) -> DataFrame:
     """
     passing = records.limit(0)
     while True:
-        holds = materialize(
-            records.groupBy("trade_id").agg(
-                F.min(F.when(_is_retained(retention), _hold(retention))).alias("hold"),
-                F.max("appended_at").alias("last_arrival"),
-            )
+        firsts = records.groupBy("trade_id").agg(
+            F.min(F.when(_is_retained(retention), _hold(retention))).alias("hold"),
+            F.max(F.struct(*TOPIC_ARRIVAL)).alias("last"),
         )
-        judged = records.join(holds, "trade_id")
+        # Most ids are sent once. Only holds with a record after them matter, and those are few.
+        holds, outlasted = materialize_and_measure(
+            firsts.where(F.col("last") > F.col("hold.since")),
+            F.count_if(F.col("last.appended_at") > F.col("hold.until")),
+        )
+        judged = records.join(holds, "trade_id", "left")
         is_first = F.col("hold").isNull() | (F.struct(*TOPIC_ARRIVAL) <= F.col("hold.since"))
         passing = passing.unionByName(judged.where(is_first).select(records.columns))
-        if holds.where(F.col("last_arrival") > F.col("hold.until")).isEmpty():
+        if not outlasted:
             return passing
         outlasting = judged.where(F.col("appended_at") > F.col("hold.until"))
         records = materialize(outlasting.select(records.columns))

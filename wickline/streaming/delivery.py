@@ -7,7 +7,7 @@ frame looks up the next record. Either stream may run ahead of the other by any
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import MINUTE, micros, shift
@@ -67,23 +67,22 @@ def check_delivery(
 def match_deliveries(events: DataFrame, allowance: timedelta) -> DataFrame:
     """Give each frame ``published_at``: when its trade next reached the topic, if within ``allowance``.
 
-    Events are walked backwards in time, records before frames of the same instant, so that the next
-    record is a running minimum.
+    Copies of one instant are merged first. The instants are then walked backwards in time, in slices,
+    so that the next record is a running minimum.
     """
     is_frame = F.col("frame_id").isNotNull()
-    backwards = -2 * F.unix_micros("seen_at") + is_frame.cast("long")
-    reach = 2 * micros(allowance) + 1
-    next_record = F.min(F.when(~is_frame, F.col("seen_at")))
+    instant = ["trade_id", "symbol", "seen_at"]
+    next_record = F.min(F.when(F.col("has_record"), F.col("seen_at")))
     linked = with_neighbours(
-        events,
-        backwards,
-        lambda window: {"next_record": next_record.over(window.rowsBetween(Window.unboundedPreceding, 0))},
+        events.groupBy(instant).agg(F.bool_or(~is_frame).alias("has_record"), F.count("frame_id").alias("frames")),
+        -F.unix_micros("seen_at"),
+        lambda window: {"published_at": next_record.over(window)},
         keys=["trade_id", "symbol"],
-        width=6 * reach,
-        behind=reach,
+        width=6 * micros(allowance),
+        behind=micros(allowance),
     )
-    in_time = F.when(F.col("next_record") <= shift("seen_at", allowance), F.col("next_record"))
-    return linked.where(is_frame).select(*_EVENT.names, in_time.alias("published_at"))
+    in_time = linked.where((F.col("frames") > 0) & (F.col("published_at") <= shift("seen_at", allowance)))
+    return events.where(is_frame).join(in_time.select(*instant, "published_at"), instant, "left")
 
 
 def delivery_report(store: MarketStore) -> DataFrame:

@@ -106,7 +106,9 @@ def consume_bounded(
     """One limited run of the consumer that also logs, in ``taken_records``, each record it took."""
     log = store.table(TAKEN_RECORDS)
     run_no = 1 if log.is_blank() else (log.read().agg(F.max("run_no")).first()[0] or 0) + 1
-    in_arrival_order = Series.by_time(*TOPIC_ARRIVAL, slices=TRADE_SLICES[:1], keys=["run_no"])
+    # A message limit bounds what is numbered at once; without one the run is numbered in slices.
+    slices = TRADE_SLICES if limits.max_messages is None else ()
+    in_arrival_order = Series.by_time(*TOPIC_ARRIVAL, slices=slices, keys=["run_no"])
     logged = 0
 
     def handle(decoded: DataFrame) -> dict[str, int]:

@@ -23,6 +23,7 @@ from wickline.sources.files import Location
 Counts = Mapping[str, int]
 Handler = Callable[[DataFrame, int], Counts]
 
+_HEAD_ROOM = 3
 _POLL_SECONDS = 0.05
 _STOP_WAIT_MS = 60_000
 _GREATEST_LONG = 2**63 - 1
@@ -95,6 +96,18 @@ def run_feed(
     if limits.until is not None:
         deadline = [micros(as_utc(limits.until) - EPOCH), *(_GREATEST_LONG for _ in arrival[1:])]
 
+    def count_off(batch: DataFrame, wanted: int) -> tuple[int, list[int] | None]:
+        """Count up to ``wanted`` well-formed messages and tell the last one's place.
+
+        The earliest few rows nearly always hold them, which spares decoding a long backlog.
+        """
+        for rows in (batch.orderBy(*arrival).limit(_HEAD_ROOM * wanted), batch):
+            taken = take_messages(accepted(decode(rows)).select(*arrival), arrival, wanted)
+            count, last = taken.agg(F.count("*"), F.max(place)).first()
+            if count == wanted:
+                break
+        return count, last
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal remaining
         bookmark = _Bookmark(checkpoint / f"bookmarks/{batch_id}")
@@ -102,13 +115,14 @@ def run_feed(
             batch = batch.where(place > _literal(start))
         due = batch if deadline is None else batch.where(place <= _literal(deadline))
         end = None
+        if remaining is not None:
+            count, last = count_off(due, remaining)
+            remaining -= count
+            if not remaining:
+                end = last
+                due = due.where(place <= _literal(end))
         with cached(decode(due)) as decoded:
-            if remaining is not None:
-                taken = take_messages(accepted(decoded).select(*arrival), arrival, remaining)
-                count, last = taken.agg(F.count("*"), F.max(place)).first()
-                remaining -= count
-                end = None if remaining else last
-            totals.update(handle(decoded if end is None else decoded.where(place <= _literal(end))))
+            totals.update(handle(decoded))
         if end is None and deadline and not batch.where(place > _literal(deadline)).isEmpty():
             end = deadline
         if end is not None:
