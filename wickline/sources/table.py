@@ -209,14 +209,14 @@ class Table:
         self._write(staged, overwrite=True)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> int:
-        """Write well-sized files, sorted so that Parquet statistics serve as an index.
+        """Write well-sized files of few symbols each, so that Parquet statistics serve as an index.
 
-        Rebalancing lets Spark merge small days into one task and split large ones over many.
+        Rebalancing lets Spark merge small symbol-days into one task and split large ones over many.
         """
         rows = rows.select(self.spec.schema.names)
         if self.spec.time:
-            spread = rows.withColumn(_DAY, utc_date(self.spec.time)).hint("rebalance", _DAY)
-            order = [_DAY, "symbol", self.spec.time]
+            order = [_DAY, "symbol"]
+            spread = rows.withColumn(_DAY, utc_date(self.spec.time)).hint("rebalance", *order)
         else:
             spread, order = rows.hint("rebalance"), list(self.spec.key)
         written = Observation()
