@@ -29,7 +29,8 @@ QUERIES = """
 def awkward_candles(chance):
     def series(symbol, minutes, prices):
         for minute, close in zip(minutes, prices, strict=False):
-            volume = chance.choice([None, 0.0, -1.0, 3.0, 3.0, *(chance.lognormvariate(0, 2) for _ in range(9))])
+            ordinary = [chance.lognormvariate(0, 2) for _ in range(9)]
+            volume = chance.choice([None, 0.0, -1.0, 3.0, 3.0, *ordinary])
             flag = abs(minute % 1440 - 720) > 715 or chance.choice([True, False, False, None])
             opening = chance.choice([None, 100.0, 100.0, close])
             time = MIDNIGHT + timedelta(minutes=minute)
@@ -60,7 +61,8 @@ def awkward_trades(chance):
         symbol = chance.choice(["LEAD"] * 6 + ["FLAT", "月 holed", "lead", None])
         price = chance.choice([None, 0.0, -3.0, 95.0, 105.0, *(chance.uniform(80, 120) for _ in range(15))])
         quantity = chance.choice([None, 0.0, -1.0, 0.5, 1.0, 1.0, 2.0, 4.0, 64.0])
-        yield trade(trade_id, symbol, price, quantity, chance.choice(moments), chance.choice([True, False, None]))
+        time, sold = chance.choice(moments), chance.choice([True, False, None])
+        yield trade(trade_id, symbol, price, quantity, time, sold)
 
 
 def awkward_records(chance):
@@ -70,7 +72,8 @@ def awkward_records(chance):
             appended = MIDNIGHT + timedelta(minutes=chance.randrange(-90, 90, 9))
             delay = timedelta(minutes=chance.choice([-1, 0, 1, 2, 7 * 1440, 8 * 1440]))
             trade_id = chance.choice([5, 5, 0, chance.randrange(100), 2**20 + chance.randrange(99)])
-            value = chance.choice([None, *[trade(trade_id, chance.choice(["LEAD", "B"]), time=appended - delay)] * 9])
+            sent = trade(trade_id, chance.choice(["LEAD", "B"]), time=appended - delay)
+            value = chance.choice([None, *[sent] * 9])
             yield from [record(offset, value, appended, partition)] * chance.choice([1, 1, 1, 3])
 
 
@@ -96,7 +99,7 @@ def test_clipping_goes_on_past_a_stretch_and_keeps_a_value_on_the_limit(spark):
         "ON LIMIT": [0.1] * 9 + [0.7],
         "OFFSET": [1e9 + 0.001 * (n % 2) for n in range(40)] + [1e9 + 1],
     }
-    rows = [candle(at(n), symbol, volume=v) for symbol, values in volumes.items() for n, v in enumerate(values)]
+    rows = [candle(at(n), name, volume=v) for name, values in volumes.items() for n, v in enumerate(values)]
     found = spike_free_baseline(table(spark, "candles_1m", rows), stretch=5)
     assert rows_of(found, "symbol", "kept_count", "round_count", "spike_count") == [
         ("DEEP", 30, 8, 8),

@@ -72,7 +72,8 @@ def test_reflagging_is_strict_and_a_stored_null_counts_as_changed(spark):
         candle(at(0), "C", volume=None, is_high_volume=None),
     ]
     changed = candles.reflag_high_volume(table(spark, "candles_1m", stored)).where("was_changed")
-    assert rows_of(changed, "symbol", "total_volume", "is_high_volume") == [("B", 4.1, True), ("C", None, False)]
+    found = rows_of(changed, "symbol", "total_volume", "is_high_volume")
+    assert found == [("B", 4.1, True), ("C", None, False)]
 
 
 def test_hourly_rows_are_means_not_true_bars(spark):

@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import at, candle, record, rows_of, table, trade
 from wickline.analytics import sketches
@@ -24,14 +23,16 @@ UNUSABLE_CANDLES = [candle(at(0), "VOID", None, None, trade_count=None)]
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark):
     chance = random.Random(9)
-    values = {"A": sorted(chance.lognormvariate(0, 2) for _ in range(30_000)), "B": [4.0], "C": [1.0, 1.0, 9.0]}
+    many = sorted(chance.lognormvariate(0, 2) for _ in range(30_000))
+    values = {"A": many, "B": [4.0], "C": [1.0, 1.0, 9.0]}
     trades = [trade(0, symbol, 1.0, value) for symbol in values for value in values[symbol]]
     chance.shuffle(trades)
     found = rows_of(sketches.trade_size_quantiles(table(spark, "trades", trades + UNUSABLE_TRADES)))
     assert [row[:2] for row in found] == [("A", 30_000), ("B", 1), ("C", 3)]
     for symbol, count, *estimated in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimated, strict=True):
-            low, high = max(math.floor((share - 0.005) * count), 1), min(math.ceil((share + 0.005) * count), count)
+            low = max(math.floor((share - 0.005) * count), 1)
+            high = min(math.ceil((share + 0.005) * count), count)
             assert values[symbol][low - 1] <= estimate <= values[symbol][high - 1]
 
 
@@ -81,15 +82,17 @@ def test_peers_are_nearly_all_true_also_outside_the_sample_and_across_tiles(spar
 def test_few_symbols_get_all_others_and_still_ones_get_none(spark):
     moves = {"a": [0.1], "b": [0.2], "c": [0, 0.1], "d": [-0.1], "still": [0, 0]}
     found = similar_symbols(table(spark, "candles_1m", moving(moves) + UNUSABLE_CANDLES))
-    assert "".join(peer for *_, peer in rows_of(found, "symbol", "peer_rank", "peer_symbol")) == "bcdacdabdcab"
+    peers = [peer for *_, peer in rows_of(found, "symbol", "peer_rank", "peer_symbol")]
+    assert peers == [*"bcd", *"acd", *"abd", *"cab"]
     assert similar_symbols(table(spark, "candles_1m", UNUSABLE_CANDLES)).count() == 0
 
 
 def test_the_volume_forecast_beats_the_previous_minute_on_held_out_candles(spark, data_root):
     found = estimates.forecast_minute_volume(spark, str(data_root / "sf0.01")).toPandas()
-    errors = {name: np.log(found[name] / found.actual_volume) for name in ("predicted_volume", "previous_volume")}
-    assert len(found) > 1000 and np.isfinite(errors["predicted_volume"]).all()
-    assert np.mean(errors["predicted_volume"] ** 2) < np.mean(errors["previous_volume"] ** 2)
+    error = np.log(found.predicted_volume / found.actual_volume)
+    naive_error = np.log(found.previous_volume / found.actual_volume)
+    assert len(found) > 1000 and np.isfinite(error).all()
+    assert np.mean(error**2) < np.mean(naive_error**2)
 
 
 def test_spikes_are_ranked_well_on_held_out_candles(spark, data_root):
@@ -112,7 +115,8 @@ def test_a_prediction_ignores_its_own_minute_and_the_partitioning(spark, predict
 
 
 def test_predictions_stay_defined_with_nothing_to_learn(spark):
-    candles = table(spark, "candles_1m", [candle(at(n), volume=v) for n, v in enumerate([0.0, 0.0, 4.0, 2.0])])
+    volumes = [0.0, 0.0, 4.0, 2.0]
+    candles = table(spark, "candles_1m", [candle(at(n), volume=v) for n, v in enumerate(volumes)])
     assert rows_of(forecast_minute_volume(candles, at(2))) == [("AAA", at(3), 2, 4, pytest.approx(4))]
     spikes = rows_of(predict_volume_spikes(candles, at(2)), "is_spike", "spike_probability")
     assert spikes == [(True, pytest.approx(0))] * 2
@@ -141,7 +145,10 @@ def test_identical_symbols_share_one_segment(spark):
 def test_a_strange_mix_scores_highest_though_each_measure_is_ordinary(spark):
     chance = random.Random(14)
     counts = [round(chance.lognormvariate(4, 1)) + 1 for _ in range(400)]
-    candles = [candle(at(n), volume=c * chance.uniform(0.9, 1.1), trade_count=c) for n, c in enumerate(counts)]
+    candles = [
+        candle(at(n), volume=count * chance.uniform(0.9, 1.1), trade_count=count)
+        for n, count in enumerate(counts)
+    ]
     candles += [candle(at(400), volume=150.0, trade_count=15), candle(at(401), volume=None, trade_count=55)]
     scored = score_candle_anomalies(table(spark, "candles_1m", candles + UNUSABLE_CANDLES))
     rows = rows_of(scored, "anomaly_score", "candle_time", "is_anomaly")

@@ -46,7 +46,8 @@ def test_malformed_klines_are_skipped_and_the_last_sound_copy_wins(spark):
 
 def test_the_report_tells_why_each_download_stopped(spark):
     good = [kline(at(0), 1, 1, 1, 1, 1, 1)]
-    stops = {"empty": " [ ] ", "error": {"code": -42}, "odd": {"code": "x"}, "cut": "[[1,", "tail": "[1] x", "null": None}
+    stops = {"empty": " [ ] ", "error": {"code": -42}, "odd": {"code": "x"}}
+    stops |= {"cut": "[[1,", "tail": "[1] x", "null": None}
     pages = [page(0, good, "whole"), page(1, good, "whole", page_no=0)]
     for number, (symbol, body) in enumerate(stops.items(), start=1):
         pages += [page(10 * number, body, symbol, page_no=0), page(10 * number + 1, good, symbol, page_no=1)]
@@ -69,7 +70,8 @@ def test_a_download_brings_every_minute_even_across_a_long_pause(spark, tmp_path
         asked = dict(parse_qsl(urlsplit(url).query))
         if timeout != 10 or asked["interval"] != "1m":
             return 400, "{}"
-        due = [row for row in served[asked["symbol"]] if int(asked["startTime"]) <= row[0] <= int(asked["endTime"])]
+        first, last = int(asked["startTime"]), int(asked["endTime"])
+        due = [row for row in served[asked["symbol"]] if first <= row[0] <= last]
         return 200, json.dumps(due[: int(asked["limit"])])
 
     service = HistoryService("https://exchange.invalid/k", connections=2, pause_seconds=0, transport=exchange)

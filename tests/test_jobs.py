@@ -22,7 +22,13 @@ from tests.builders import (
 from tests.faults import stopped_at, writing
 from wickline import cli
 from wickline.jobs import backfill, cycle, export
-from wickline.jobs.candles import HOURLY_ARCHIVE, REJECTED_UPDATES, apply_updates, archive_and_expire, reflag_store
+from wickline.jobs.candles import (
+    HOURLY_ARCHIVE,
+    REJECTED_UPDATES,
+    apply_updates,
+    archive_and_expire,
+    reflag_store,
+)
 from wickline.jobs.metrics import JOB_METRICS
 from wickline.jobs.refresh import consume_and_refresh, run_refresh
 from wickline.jobs.setup import REJECTED_LISTINGS, init_store
@@ -45,7 +51,8 @@ REFRESHED = [
 
 def test_setup_keeps_stored_symbols_and_quarantines_bad_listings(spark, store):
     assert init_store(store) == {"listings_rejected": 0, "symbols_added": 10}
-    offers = [("BTCUSDT", "Renamed"), ("N", "x" * 51), ("N", None), ("N", "Late"), (None, "a"), ("😀" * 21, "b")]
+    offers = [("BTCUSDT", "Renamed"), ("N", "x" * 51), ("N", None), ("N", "Late")]
+    offers += [(None, "a"), ("😀" * 21, "b")]
     rows = [{"listing_id": n, "symbol": s, "display_name": name} for n, (s, name) in enumerate(offers)]
     assert init_store(store, table(spark, "symbol_listings", rows))["symbols_added"] == 1
     names = dict(rows_of(store.symbols.read(), "symbol", "display_name"))
@@ -160,12 +167,27 @@ def test_an_export_replaces_the_last_and_keeps_text_exact(spark):
     export.export_dashboard(database, candle_table(spark, HISTORY_CANDLES), symbols)
     rows = [candle(at(0), "月A", None, None, is_high_volume=None), candle(at(0), "月A "), candle(at(9), "B")]
     candles = table(spark, "candles_1m", rows)
-    assert export.export_dashboard(database, candles, symbols) == {"candles_exported": 3, "symbols_exported": 2}
+    counts = export.export_dashboard(database, candles, symbols)
+    assert counts == {"candles_exported": 3, "symbols_exported": 2}
     found = rows_of(export.read_dashboard(database, spark))
     assert [row[:-1] for row in found] == rows_of(candles)
     assert [row[-1] for row in found] == ["O'Neil, \"é\"", None, None]
 
 
+def test_broker_messages_are_mapped_to_and_from_records(spark, tmp_path):
+    """Parquet stands in for the Kafka connector, so only the columns that cross it are checked."""
+    sent, delivered = (
+        KafkaTopic("broker.invalid:1", "trades", {"path": str(tmp_path / name)}, connector="parquet")
+        for name in ("sent", "delivered")
+    )
+    replay_trades(table(spark, "trades", [trade(1)]), sent)
+    messages = spark.read.parquet(sent.options["path"])
+    assert messages.columns == ["key", "value"]
+    position = ["3 AS partition", "9L AS offset", f"TIMESTAMP '{at(0)}' AS timestamp"]
+    messages.selectExpr("*", *position).write.parquet(delivered.options["path"])
+    assert rows_of(delivered.read(spark)) == [(3, 9, at(0), *rows_of(messages)[0])]
+
+
 def test_addresses_and_credentials_come_from_settings(spark):
     session = spark.newSession()
     assert Database.from_settings(session) is None

@@ -27,7 +27,10 @@ def test_a_sliced_scan_equals_a_window_over_the_whole_series(spark, max_rows):
     chance = random.Random(2)
     times = [at(chance.uniform(-3000, 3000)) for _ in range(60)] + [at(0, 1)] * 30 + [at(0, 2)] * 5
     quantities = [None, None, -1.0, 2.0, 7.0]
-    rows = [trade(n - 150, chance.choice("AAB"), n, chance.choice(quantities), chance.choice(times)) for n in range(400)]
+    rows = [
+        trade(n - 150, chance.choice("AAB"), n, chance.choice(quantities), chance.choice(times))
+        for n in range(400)
+    ]
     trades, quantity = table(spark, "trades", rows), F.col("quantity")
 
     series = replace(Series.by_time("trade_time", "trade_id", slices=TRADE_SLICES), max_rows=max_rows)

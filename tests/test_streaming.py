@@ -6,11 +6,24 @@ from datetime import timedelta
 
 import pytest
 
-from tests.builders import ARRIVALS, MORNING_CANDLES, MORNING_TRADES, at, candle, frame, land, record, rows_of, table, trade
+from tests.builders import (
+    ARRIVALS,
+    MORNING_CANDLES,
+    MORNING_TRADES,
+    at,
+    candle,
+    frame,
+    frame_text,
+    land,
+    record,
+    rows_of,
+    table,
+    trade,
+)
 from tests.comparison import assert_same_table, run_sql, statement_of
 from tests.faults import stopped_at, writing
 from wickline.functions.clock import MINUTE
-from wickline.sources.landed import stream_landed
+from wickline.sources.landed import read_frame_lines, stream_landed
 from wickline.sources.table import Table
 from wickline.sources.topic import FolderTopic
 from wickline.streaming import aggregates, alerts, candles, closed_bars, dedup, delivery, ingest, sessions
@@ -39,7 +52,8 @@ def test_ingest_keeps_first_copies_across_a_stop_and_a_restart(spark, store, arr
         ingest.ingest_frames(frames, store)
     assert ingest.ingest_frames(frames, store)["trades_added"] == 9
     assert rows_of(store.trades.read()) == rows_of(table(spark, "trades", MORNING_TRADES))
-    assert rows_of(store.table(ingest.REJECTED_FRAMES).read(), "reason", "frame_text") == [("not_json", "ping")]
+    quarantined = store.table(ingest.REJECTED_FRAMES).read()
+    assert rows_of(quarantined, "reason", "frame_text") == [("not_json", "ping")]
 
 
 def test_the_producer_neither_loses_nor_repeats_a_frame(spark, store, arrive, tmp_path):
@@ -59,6 +73,18 @@ def test_the_producer_neither_loses_nor_repeats_a_frame(spark, store, arrive, tm
     assert [key.decode() for _, key in keys] == [row["symbol"] for row in ARRIVALS]
 
 
+def test_recorded_lines_keep_their_order_and_the_watchlist_limits_what_is_published(spark, store, tmp_path):
+    recording = tmp_path / "feed.jsonl"
+    recording.write_text("".join(f"{line}\r\n" for line in ["ping", *map(frame_text, ARRIVALS)]))
+    frames = read_frame_lines(spark, str(recording), streaming=True)
+    topic = FolderTopic(str(tmp_path / "topic"))
+    watchlist = table(spark, "watchlist", [{"symbol": "aaa", "feed": "live"}])
+    counts = ingest.publish_trades(frames, topic, store, symbols=watchlist)
+    assert counts == {"frames_published": 9, "frames_rejected": 1}
+    ingest.consume_trades(topic.stream(spark), store)
+    assert rows_of(store.trades.read()) == rows_of(table(spark, "trades", ARRIVALS[:8]))
+
+
 def test_bounded_runs_continue_inside_and_across_batches(store, arrive):
     # The long stretch of made-up junk comes first, so the earliest few rows hold no trade.
     junk = [record(offset, b"junk") for offset in range(-12, 0)]
@@ -80,13 +106,15 @@ def test_a_run_on_a_silent_topic_ends_at_its_time_limit(spark, store, tmp_path):
 
 
 def test_a_late_trade_revises_everything_but_the_open_even_after_a_stop(store, arrive):
-    records = [record(n, row) for n, row in enumerate([*ARRIVALS[1:], trade(1, time=at(days=-9)), ARRIVALS[0]])]
+    arrivals = [*ARRIVALS[1:], trade(1, time=at(days=-9)), ARRIVALS[0]]
+    records = [record(n, row) for n, row in enumerate(arrivals)]
     candles.maintain_candles(arrive("trade_topic", records[:5]), store, as_of=at(200))
     topic = arrive("trade_topic", records[5:])
     with stopped_at(Table, "upsert", writing("trade_bars")):
         candles.maintain_candles(topic, store, as_of=at(200))
     candles.maintain_candles(topic, store, as_of=at(200))
-    assert rows_of(store.candles.read()) == [(at(0), "AAA", 104, *MORNING_CANDLES[0][3:]), *MORNING_CANDLES[1:]]
+    opened_late = (at(0), "AAA", 104, *MORNING_CANDLES[0][3:])
+    assert rows_of(store.candles.read()) == [opened_late, *MORNING_CANDLES[1:]]
 
 
 def test_the_hourly_table_has_no_stale_hour_after_a_stop(spark, store, arrive, tmp_path):
@@ -96,27 +124,29 @@ def test_the_hourly_table_has_no_stale_hour_after_a_stop(spark, store, arrive, t
     updates = arrive("candle_updates", [candle(at(m), close=2.0, update_id=m) for m in (1, 130)])
     with stopped_at(Table, "read_periods"):
         candles.maintain_hourly_rollup(updates, store)
-    candles.maintain_hourly_rollup(arrive("candle_updates", [candle(at(130), close=3.0, update_id=200)]), store)
+    updates = arrive("candle_updates", [candle(at(130), close=3.0, update_id=200)])
+    candles.maintain_hourly_rollup(updates, store)
     assert_stated_result(store.table(candles.HOURLY_ROLLUP).read(), "stream_hourly_rollup", tmp_path)
 
 
 def test_an_id_passes_again_once_its_holder_has_expired(store, arrive, tmp_path):
     chance = random.Random(5)
-    records = [
-        record(n, trade(chance.randrange(6), time=at(days=n // 4 - chance.choice([0, 0, 2, 9]))), at(days=n // 4))
-        for n in range(80)
-    ]
+    records = []
+    for n in range(80):
+        sent = trade(chance.randrange(6), time=at(days=n // 4 - chance.choice([0, 0, 2, 9])))
+        records.append(record(n, sent, at(days=n // 4)))
     dedup.suppress_replays(arrive("trade_topic", records[:42] + records[:3]), store)
     dedup.suppress_replays(arrive("trade_topic", records[36:]), store)
-    assert_stated_result(store.table(dedup.PASSED_TRADES).read().drop("appended_at"), "stream_dedup", tmp_path)
+    passed = store.table(dedup.PASSED_TRADES).read()
+    assert_stated_result(passed.drop("appended_at"), "stream_dedup", tmp_path)
 
 
 def test_closed_bars_wait_for_open_minutes_and_survive_a_replayed_batch(store, arrive, tmp_path):
     chance = random.Random(6)
-    records = [
-        record(n, trade(chance.randrange(40), price=n, time=at(n // 3 - chance.choice([0, 5, 11, 12]))), at(n // 3))
-        for n in range(120)
-    ]
+    records = []
+    for n in range(120):
+        sent = trade(chance.randrange(40), price=n, time=at(n // 3 - chance.choice([0, 5, 11, 12])))
+        records.append(record(n, sent, at(n // 3)))
     closed_bars.emit_closed_bars(arrive("trade_topic", records[:50]), store)
     emitted = rows_of(store.table(closed_bars.CLOSED_BARS).read())
     topic = arrive("trade_topic", [*records[45:], record(999, None, at(44))])
@@ -158,8 +188,8 @@ def test_delivery_is_matched_whichever_stream_runs_ahead(store, arrive, tmp_path
 def test_trades_in_any_order_give_the_stated_table_after_a_stop(store, arrive, tmp_path, job, spec, query):
     chance = random.Random(8)
     trades = [
-        trade(n, chance.choice("AAB"), chance.uniform(1, 9), chance.choice([None, 1, 2, 16]), at(MIDNIGHT + minute))
-        for n, minute in enumerate(chance.choices(range(-100, 100), k=240))
+        trade(n, chance.choice("AAB"), chance.uniform(1, 9), chance.choice([None, 1, 2, 16]), at(minute))
+        for n, minute in enumerate(chance.choices(range(MIDNIGHT - 100, MIDNIGHT + 100), k=240))
     ]
     land(tmp_path, "symbols", [])
     job(arrive("trades", [*trades[:120], trade(500, "C"), trade(501, time=None)]), store)

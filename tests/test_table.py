@@ -62,6 +62,22 @@ def test_a_range_is_half_open_and_leaves_other_days_unread(spark, store, tmp_pat
     assert rows_of(store.trades.read(at(days=1), at(days=2)), "trade_id") == [(1,)]
 
 
+def test_compaction_leaves_one_file_and_the_same_rows(spark, store, tmp_path):
+    for trade_id in range(3):
+        store.trades.append(table(spark, "trades", [trade(trade_id)]))
+    store.trades.compact(["2024-01-08"])
+    assert len(list((tmp_path / "store").rglob("*.parquet"))) == 1
+    assert rows_of(store.trades.read(), "trade_id") == [(0,), (1,), (2,)]
+
+
+def test_a_dashboard_filter_on_the_month_leaves_other_months_unread(spark, store, tmp_path):
+    store.candles.append(table(spark, "candles_1m", [candle(at(0)), candle(at(days=-30))]))
+    store.publish_hourly_view()
+    # This file is deliberately corrupted for the test.
+    next((tmp_path / "store/candles_1m/day=2023-12-09").glob("*.parquet")).write_bytes(b"not parquet")
+    assert rows_of(store.hourly_view().where("month_start = '2024-01-01'"), "candle_time") == [(at(0),)]
+
+
 def test_the_hourly_view_is_ordered_and_follows_the_table(spark, tmp_path):
     store = MarketStore(spark, str(tmp_path / "it's a 100% odd name"))
     store.publish_hourly_view()

@@ -21,11 +21,7 @@ _ROWS_PER_SLICE = 4096
 
 def minute_returns(candles: DataFrame) -> DataFrame:
     """The ``log_return`` of each candle that follows another of its symbol by exactly one minute."""
-    paired = with_nearby_minutes(
-        closes(candles),
-        lambda window: {"earlier": F.first("close_price").over(window.rangeBetween(-1, -1))},
-        behind=1,
-    )
+    paired = with_nearby_minutes(closes(candles), {"earlier": (F.first("close_price"), -1, -1)})
     log_return = F.log(F.col("close_price") / F.col("earlier")).alias("log_return")
     return paired.where(F.col("earlier").isNotNull()).select("symbol", "candle_time", log_return)
 

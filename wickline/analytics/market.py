@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import measures
-from wickline.functions.clock import DAY, HOUR, as_utc, micros, time_bucket
+from wickline.functions.clock import DAY, as_utc, time_bucket
 from wickline.operators.keyed import top_per_group
 from wickline.operators.selections import positive, priced
-from wickline.operators.series import HOUR_SLICES, Series, Sum, with_neighbours
+from wickline.operators.series import HOUR_SLICES, Series, Sum, with_nearby_minutes
 from wickline.operators.summaries import with_share
 from wickline.scratch import materialize
 
@@ -76,14 +76,8 @@ def market_index(candles: DataFrame, base_level: float = 100.0) -> DataFrame:
             F.sum(close * F.col("total_volume")).alias("turnover"),
         )
     )
-    hour = micros(HOUR)
-    members = with_neighbours(
-        hours,
-        F.unix_micros("hour_start"),
-        lambda window: {"before": F.first(F.struct(close, "turnover")).over(window.rangeBetween(-hour, -hour))},
-        width=micros(HOUR_SLICES[0]),
-        behind=hour,
-    ).where(F.col("before").isNotNull())
+    hour_before = {"before": (F.first(F.struct(close, "turnover")), -60, -60)}
+    members = with_nearby_minutes(hours, hour_before, "hour_start", HOUR_SLICES).dropna(subset="before")
     earlier, weight = F.col("before.close_price"), F.col("before.turnover")
     index = members.groupBy("hour_start").agg(
         F.count("*").alias("member_count"),

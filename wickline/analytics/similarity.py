@@ -131,7 +131,7 @@ def _file_by_pivot(vectors: DataFrame, sample: _Sample) -> DataFrame:
 
     def rank_pivots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         drawn, count = sample.vectors, sample.pivot_count
-        for batch in batches:
+        for batch in _in_tiles(batches):
             own = _Vectors.of(batch, drawn.hours)
             nearness = np.round(own.matrix @ drawn.matrix[:count].T, 12)
             nearness[own.symbols[:, None] == drawn.symbols[:count]] = np.inf
@@ -144,7 +144,7 @@ def _search_depth(filed: DataFrame, sample: _Sample, peers: int) -> int:
     """How many cells the sample must search to reach nearly all of its true peers."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _in_tiles(batches):
             yield sample.vectors.best_among(batch, peers)
 
     true_peers = _ranked(filed.drop("cells").mapInPandas(compare, _PAIRS), peers)
@@ -185,6 +185,12 @@ def _search(filed: DataFrame, depth: int, peers: int, tile_size: int) -> DataFra
     return tiled(visits, *sides).cogroup(members).applyInPandas(compare, _PAIRS)
 
 
+def _in_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for first in range(0, len(batch), TILE_SIZE):
+            yield batch.iloc[first : first + TILE_SIZE]
+
+
 def _ranked(pairs: DataFrame, peers: int) -> DataFrame:
     best = top_per_group(pairs, ["symbol"], [F.desc("similarity"), "peer_symbol"], peers, "peer_rank")
     return best.select("symbol", "peer_rank", "peer_symbol", "similarity")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import DAY, HOUR, MINUTE, micros
@@ -53,7 +53,8 @@ def market_wide_spikes(candles: DataFrame, min_count: int = 3, min_share: float
     """Minutes in which many symbols were flagged at once, and the one that led by turnover."""
     turnover = F.col("close_price") * F.col("total_volume")
     # The least of these is the greatest turnover. NaN counts as the greatest of all, null as the least.
-    standing = F.struct(turnover.isNull(), ~F.isnan(turnover), -turnover, "symbol", turnover.alias("turnover"))
+    falling = turnover.isNull(), ~F.isnan(turnover), -turnover
+    standing = F.struct(*falling, "symbol", turnover.alias("turnover"))
     share = F.col("spike_count") / F.col("symbol_count")
     return (
         candles.groupBy("candle_time")
@@ -76,14 +77,12 @@ def market_wide_spikes(candles: DataFrame, min_count: int = 3, min_share: float
 
 def spike_forward_returns(candles: DataFrame, horizons: Sequence[int] = FORWARD_HORIZONS) -> DataFrame:
     """Price moves exactly so many minutes after flagged candles, beside those after unflagged ones."""
-
-    def later_closes(window: WindowSpec) -> dict[str, Column]:
-        return {str(h): F.first("close_price").over(window.rangeBetween(h, h)) for h in horizons}
-
-    paired = with_nearby_minutes(closes(candles, "is_high_volume"), later_closes, ahead=max(horizons))
-    pairs = paired.unpivot(
-        ["symbol", "is_high_volume", "close_price"], [str(h) for h in horizons], "horizon", "later"
-    ).where(F.col("later").isNotNull())
+    later = {str(minutes): (F.first("close_price"), minutes, minutes) for minutes in horizons}
+    pairs = (
+        with_nearby_minutes(closes(candles, "is_high_volume"), later)
+        .unpivot(["symbol", "is_high_volume", "close_price"], list(later), "horizon", "later")
+        .where(F.col("later").isNotNull())
+    )
     move = percent_change(F.col("later"), F.col("close_price"))
     return pairs.groupBy(
         "symbol",

@@ -126,7 +126,9 @@ def reconcile_live_backfill(trades: DataFrame, downloads: DataFrame) -> DataFram
         F.col("total_volume").alias("kline_volume"),
         *KLINE_ARRIVAL,
     )
-    spans = klines.groupBy("symbol").agg(F.min("candle_time").alias("first"), F.max("candle_time").alias("last"))
+    spans = klines.groupBy("symbol").agg(
+        F.min("candle_time").alias("first"), F.max("candle_time").alias("last")
+    )
     seen, expected = F.col("live_count"), F.col("kline_count")
     status = (
         F.when(expected.isNull(), "live_only")

@@ -4,7 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from wickline.scratch import scratch_scope
 from wickline.session import build_session
 from wickline.sources.database import SETTINGS_PREFIX, Database
 from wickline.sources.history import HistoryService
-from wickline.sources.landed import read_landed, stream_landed
+from wickline.sources.landed import read_frame_lines, read_landed, stream_landed
 from wickline.sources.store import BY_SYMBOL_AND_ID, BY_TRADE_ID, MarketStore
 from wickline.sources.topic import Topic, open_topic
 from wickline.streaming import aggregates, alerts, closed_bars, dedup, delivery, ingest, sessions
@@ -32,7 +32,11 @@ _OPTIONS: dict[str, dict] = {
     "ids-per-symbol": {"action": "store_true", "help": "key trades by symbol and id, not by id"},
     "listings": {"help": "Parquet symbol listings; by default the major pairs"},
     "pages": {"help": "Parquet kline pages"},
-    "frames": {"help": "Parquet frames of the raw feed"},
+    "frames": {"help": "landed frames of the raw feed, as Parquet"},
+    "lines": {"action": "store_true", "help": "the frames are text files with one per line"},
+    "watchlist": {"help": "Parquet watchlist; only its symbols are published"},
+    "candles": {"action": "store_true", "help": "read minute candles instead of trades"},
+    "day": {"type": date.fromisoformat, "help": "ISO date"},
     "trades": {"help": "folder in which Parquet trades land"},
     "updates": {"help": "Parquet candle updates"},
     "topic": {"help": "kafka://SERVERS/NAME, or a folder that stands in for the broker"},
@@ -53,6 +57,7 @@ _OPTIONS: dict[str, dict] = {
 _STORE = ("store", "database?", "ids-per-symbol?")
 _STREAM = (*_STORE, "follow?", "max-seconds?")
 _FEED = (*_STREAM, "max-messages?")
+_FRAMES = ("frames", "lines?")
 _RETENTION = ("as-of?", "days?")
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -104,11 +109,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> Result:
     return backfill.run_backfill(_store(spark, args), read_landed(spark, "kline_pages", args.pages))
 
 
-@_command("produce", *_FEED, "frames", "topic")
+@_command("produce", *_FEED, *_FRAMES, "topic", "watchlist?")
 def _produce(spark: SparkSession, args: Namespace) -> Result:
     """Publish the trades of the raw feed to the topic."""
-    store = _store(spark, args)
-    counts = ingest.publish_trades(_frames(spark, args), _topic(spark, args), store, _limits(args))
+    store, topic = _store(spark, args), _topic(spark, args)
+    watchlist = read_landed(spark, "watchlist", args.watchlist) if args.watchlist else None
+    counts = ingest.publish_trades(_frames(spark, args), topic, store, _limits(args), watchlist)
     return record_counts(store, "publish", counts)
 
 
@@ -120,7 +126,7 @@ def _consume(spark: SparkSession, args: Namespace) -> Result:
     return record_counts(store, "consume", counts)
 
 
-@_command("ingest", *_FEED, "frames")
+@_command("ingest", *_FEED, *_FRAMES)
 def _ingest(spark: SparkSession, args: Namespace) -> Result:
     """Store each trade of the raw feed once, without a topic in between."""
     store = _store(spark, args)
@@ -137,7 +143,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> Result:
     return refresh.run_refresh(store, _as_of(args), args.days)
 
 
-@_command("cycle", *_STORE, "pages", "frames", "as-of", "days?", "listings?", "topic?")
+@_command("cycle", *_STORE, "pages", *_FRAMES, "as-of", "days?", "listings?", "topic?")
 def _cycle(spark: SparkSession, args: Namespace) -> Result:
     """Set up, backfill, ingest and refresh; a rerun goes on at the unfinished step."""
     pages = read_landed(spark, "kline_pages", args.pages)
@@ -168,6 +174,14 @@ def _expire(spark: SparkSession, args: Namespace) -> Result:
     return trades.expire_trades(_store(spark, args), lookback_cutoff(_as_of(args), args.days))
 
 
+@_command("compact", *_STORE, "day")
+def _compact(spark: SparkSession, args: Namespace) -> Result:
+    """Merge the small files of one day of trades."""
+    table, days = _store(spark, args).trades, [args.day.isoformat()]
+    table.compact(days)
+    return {"trades_compacted": table.read_days(days).count()}
+
+
 @_command("archive", *_STORE, *_RETENTION)
 def _archive(spark: SparkSession, args: Namespace) -> Result:
     """Archive the hours of candles that are past retention, then delete those candles."""
@@ -182,11 +196,12 @@ def _replay(spark: SparkSession, args: Namespace) -> Result:
     return {"trades_replayed": chosen.count()}
 
 
-@_command("scan", *_STORE, "start?", "end?", "symbols?", "output?")
+@_command("scan", *_STORE, "start?", "end?", "symbols?", "candles?", "output?")
 def _scan(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Look up stored trades by time and symbol."""
+    """Look up stored trades or candles by time and symbol."""
     store = _store(spark, args, read_only=True)
-    return trades.scan_trades(store, args.start, args.end, args.symbols)
+    table = store.candles if getattr(args, "candles", False) else store.trades
+    return table.read(args.start, args.end, args.symbols)
 
 
 @_command("hourly", *_STORE, "output?")
@@ -214,7 +229,7 @@ def _live_candles(spark: SparkSession, args: Namespace) -> Result:
     return maintain_candles(_records(spark, args), store, _limits(args), args.as_of, args.days)
 
 
-@_command("live-delivery", *_STREAM, "frames", "topic")
+@_command("live-delivery", *_STREAM, *_FRAMES, "topic")
 def _live_delivery(spark: SparkSession, args: Namespace) -> Result:
     """Check that the trades of the raw feed reach the topic in time."""
     streams = _frames(spark, args), _records(spark, args)
@@ -275,6 +290,8 @@ def _listings(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.lines:
+        return read_frame_lines(spark, args.frames, streaming=True)
     return stream_landed(spark, "trade_frames", args.frames)
 
 

@@ -25,7 +25,8 @@ def round_float(value: Column, scale: int) -> Column:
 
 def log_scale(value: Column | str) -> Column:
     """An integer that never falls as a non-negative ``value`` rises: 2**32 steps per doubling."""
-    return F.floor(F.coalesce(F.log2(value), F.lit(-2000.0)) * 2**32)
+    doublings = F.least(F.coalesce(F.log2(value), F.lit(-2000.0)), F.lit(2000.0))
+    return F.floor(doublings * 2**32)
 
 
 def varies(value: Column | str) -> Column:

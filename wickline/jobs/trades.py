@@ -1,14 +1,14 @@
-"""Batch work on the stored trades: loading a backlog, expiry, lookups and replay."""
+"""Batch work on the stored trades: loading a backlog, expiry and replay."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.clock import EPOCH
 from wickline.jobs.metrics import record_counts
 from wickline.operators.messages import accepted, decode_records, encode_records, refused
-from wickline.schemas import TOPIC_ARRIVAL, TRADES
+from wickline.schemas import TOPIC_ARRIVAL
 from wickline.scratch import cached, materialize
 from wickline.sources.store import MarketStore
 from wickline.sources.topic import Topic
@@ -32,34 +32,15 @@ def expire_trades(store: MarketStore, cutoff: datetime) -> dict[str, int]:
     return record_counts(store, "expire", {"trades_expired": store.trades.delete_before(cutoff)})
 
 
-def scan_trades(
-    store: MarketStore,
-    start: datetime | None = None,
-    end: datetime | None = None,
-    symbols: DataFrame | Sequence[str] | None = None,
-) -> DataFrame:
-    """The trades of exactly ``symbols`` from ``start`` (included) to ``end`` (excluded).
-
-    Each bound is optional. The range prunes whole days. Files are sorted by symbol, so a short list
-    of symbols also skips row groups; a table of symbols is joined instead.
-    """
-    trades = store.trades.read(start, end)
-    if symbols is None:
-        return trades
-    if isinstance(symbols, DataFrame):
-        return trades.join(symbols, "symbol", "left_semi").select(TRADES.names)
-    return trades.where(F.col("symbol").isin(list(symbols)))
-
-
 def replay_trades(trades: DataFrame, topic: Topic) -> None:
     """Publish every trade again, nulls and all, to rebuild a lost topic or feed a new consumer.
 
-    In a folder topic each symbol gets a partition of its own, in which a trade's id is its offset.
-    So ids may repeat across symbols, and a replay that is run again publishes nothing twice.
+    In a folder topic a record's position follows from its trade: the trade's own time, a partition per
+    symbol and the id as offset. So a replay that is run again publishes nothing twice.
     """
     position = {
         "topic_partition": LIVE_PARTITION + 1 + F.pmod(F.xxhash64("symbol"), F.lit(2**62)),
         "topic_offset": F.col("trade_id"),
-        "appended_at": F.current_timestamp(),
+        "appended_at": F.coalesce("trade_time", F.lit(EPOCH)),
     }
     topic.publish(encode_records(trades).withColumns(position))

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import as_utc
@@ -84,14 +84,9 @@ def predict_volume_spikes(candles: DataFrame, split: datetime) -> DataFrame:
 
 def _examples(volumes: DataFrame, level: Column) -> DataFrame:
     """Candles that follow another by one minute, with the means of ``level`` over each lookback."""
-
-    def looking_back(window: WindowSpec) -> dict[str, Column]:
-        frames = [window.rangeBetween(-minutes, -1) for minutes in _LOOKBACKS]
-        means = {name: F.avg("level").over(frame) for name, frame in zip(_RECENT, frames, strict=True)}
-        return {**means, "previous_volume": F.first("total_volume").over(frames[0])}
-
-    levels = volumes.withColumn("level", level)
-    described = with_nearby_minutes(levels, looking_back, behind=max(_LOOKBACKS))
+    columns = {f"recent_{minutes}": (F.avg("level"), -minutes, -1) for minutes in _LOOKBACKS}
+    columns["previous_volume"] = F.first("total_volume"), -1, -1
+    described = with_nearby_minutes(volumes.withColumn("level", level), columns)
     return described.where(F.col("previous_volume").isNotNull()).drop("level")
 
 

@@ -213,17 +213,26 @@ def with_neighbours(
 
 
 def with_nearby_minutes(
-    candles: DataFrame,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    *,
-    behind: int = 0,
-    ahead: int = 0,
+    rows: DataFrame,
+    columns: Mapping[str, tuple[Column, int, int]],
+    time: str = "candle_time",
+    slices: Sequence[timedelta] = MINUTE_SLICES,
 ) -> DataFrame:
-    """``with_neighbours`` for minute candles: reach and range frames count minutes."""
-    minute_no = F.floor(F.unix_seconds("candle_time") / 60)
-    return with_neighbours(
-        candles, minute_no, columns, width=DAY // MINUTE, behind=behind, ahead=ahead
-    )
+    """Add columns given as ``(aggregate, first, last)``, over a symbol's rows near each row.
+
+    ``first`` and ``last`` count minutes from the row's ``time`` and are both included.
+    """
+    minute = micros(MINUTE)
+
+    def framed(window: WindowSpec) -> dict[str, Column]:
+        return {
+            name: aggregate.over(window.rangeBetween(first * minute, last * minute))
+            for name, (aggregate, first, last) in columns.items()
+        }
+
+    offsets = [0, *(offset * minute for _, *frame in columns.values() for offset in frame)]
+    reach = {"behind": -min(offsets), "ahead": max(offsets)}
+    return with_neighbours(rows, F.unix_micros(time), framed, width=micros(slices[0]), **reach)
 
 
 def with_trailing_volume(candles: DataFrame, span: timedelta) -> DataFrame:

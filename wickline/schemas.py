@@ -70,7 +70,6 @@ SYMBOL_LISTINGS = schema(listing_id=LONG, symbol=STRING, display_name=STRING)
 WATCHLIST = schema(symbol=STRING, feed=STRING)
 
 CANDLE_KEY = ("candle_time", "symbol")
-RECORD_KEY = ("topic_partition", "topic_offset")
 
 # The order in which messages arrived, which decides the copy of a trade that is kept.
 FRAME_ARRIVAL = ("received_at", "frame_id")

@@ -15,11 +15,13 @@ _REQUIRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Settings for sessions that this package starts. RocksDB keeps streaming state off the heap.
+# Settings for sessions that this package starts. The code cache holds all of a micro-batch's
+# compiled stages until the next, and RocksDB keeps streaming state off the heap.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

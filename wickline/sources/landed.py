@@ -1,6 +1,7 @@
-"""Landed Parquet inputs, read with their declared schemas as tables or as streams."""
+"""Landed inputs, read with their declared schemas as tables or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.session import configure
@@ -18,9 +19,12 @@ INPUTS = {
     "watchlist": schemas.WATCHLIST,
 }
 
+# A frame read from a text file is numbered by its file in the high bits and its line in these.
+_LINE_BITS = 24
+
 
 def read_landed(spark: SparkSession, kind: str, path: str) -> DataFrame:
-    """A file or folder tree of one ``kind`` of input."""
+    """A Parquet file or folder tree of one ``kind`` of input."""
     reader = configure(spark).read.schema(INPUTS[kind])
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
@@ -32,9 +36,29 @@ def stream_landed(
     reader = configure(spark).readStream.schema(INPUTS[kind]).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(_streamable(spark, path))
+
+
+def read_frame_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Raw frames from text files with one frame per line, as a socket recorder writes them.
+
+    A frame counts as received when its file was last written, and keeps its place in the file. For
+    that each file is read by one task, so the recorder should roll files over at some tens of MB.
+    """
+    reader = configure(spark).readStream if streaming else configure(spark).read
+    files = reader.text(_streamable(spark, path), wholetext=True, recursiveFileLookup=True)
+    lines = files.select("_metadata", F.posexplode(F.split("value", "\n")).alias("line_no", "frame_text"))
+    return lines.where(F.col("frame_text") != "").select(
+        (F.shiftleft(F.xxhash64("_metadata.file_path"), _LINE_BITS) + F.col("line_no")).alias("frame_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "frame_text",
+    )
+
+
+def _streamable(spark: SparkSession, path: str) -> str:
+    """A file stream takes a folder or a pattern, so a single file is given as a pattern."""
     location = Location(spark, path)
     if not location.is_file():
-        return reader.parquet(path)
-    # A file stream takes a folder or a pattern, so a single file is given as a pattern.
+        return path
     folder, name = location.uri.rsplit("/", 1)
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return f"{folder}/{{{name}}}"

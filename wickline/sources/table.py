@@ -54,16 +54,29 @@ class Table:
         self._declare()
         self._settle()
 
-    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The rows from ``start`` (included) to ``end`` (excluded). Other days stay unread."""
+    def read(
+        self,
+        start: datetime | None = None,
+        end: datetime | None = None,
+        symbols: DataFrame | Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The rows of exactly ``symbols`` from ``start`` (included) to ``end`` (excluded).
+
+        Each bound is optional. Days outside the range stay unread. A list of symbols also skips the
+        row groups that lack them; a table of symbols is joined instead.
+        """
         rows = self._stored()
+        if isinstance(symbols, DataFrame):
+            rows = rows.join(symbols, "symbol", "left_semi")
+        elif symbols is not None:
+            rows = rows.where(F.col("symbol").isin(list(symbols)))
         if start is not None:
             first = as_utc(start)
             rows = rows.where((F.col(_DAY) >= first.date()) & (F.col(self.spec.time) >= first))
         if end is not None:
             last = as_utc(end) - timedelta(microseconds=1)
             rows = rows.where((F.col(_DAY) <= last.date()) & (F.col(self.spec.time) <= last))
-        return rows.drop(_DAY)
+        return rows.select(self.spec.schema.names)
 
     def read_days(self, days: Iterable[str] | None) -> DataFrame:
         """The rows of the given ISO days; all rows for ``None``."""
@@ -89,10 +102,7 @@ class Table:
 
     def days_of(self, rows: DataFrame, time: str | None = None) -> list[str] | None:
         """The days that ``rows`` would go to; ``None`` if the table isn't partitioned."""
-        if not self.spec.time:
-            return None
-        days = F.collect_set(utc_date(time or self.spec.time)).cast("array<string>")
-        return rows.agg(days).first()[0]
+        return rows.agg(self._days(time)).first()[0]
 
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new. Returns their number."""
@@ -180,6 +190,10 @@ class Table:
             self.rewrite(retained(self.read_days([last_day]), self.spec.time, cutoff), [last_day])
         return count
 
+    def compact(self, days: Sequence[str]) -> None:
+        """Merge the many small files that appending micro-batches has left in ``days``."""
+        self.rewrite(self.read_days(days), days)
+
     def _declare(self) -> None:
         columns = [f"`{field.name}` {field.dataType.simpleString()}" for field in self.spec.schema]
         self._files.make_folder()
@@ -243,10 +257,10 @@ class Table:
         listed = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {row[0].removeprefix(f"{_DAY}=") for row in listed} - {_NULL_DAY}
 
-    def _days(self) -> Column:
+    def _days(self, time: str | None = None) -> Column:
         if not self.spec.time:
             return F.lit(None).cast("array<string>")
-        return F.collect_set(utc_date(self.spec.time)).cast("array<string>")
+        return F.collect_set(utc_date(time or self.spec.time)).cast("array<string>")
 
     def _replace(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(rows, list(self.spec.key), "left_anti").unionByName(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wickline.operators.keyed import KeySet
-from wickline.schemas import TRADE_TOPIC
+from wickline.schemas import TOPIC_ARRIVAL, TRADE_TOPIC
 from wickline.session import configure, settings_under
 from wickline.sources.files import Location, searchable_timestamps
 from wickline.sources.landed import read_landed, stream_landed
@@ -25,8 +25,8 @@ _KAFKA_SCHEME = "kafka://"
 class FolderTopic:
     """An append-only folder of Parquet records.
 
-    The publisher names each record's partition and offset. A position that is already taken is
-    skipped, so publishing a batch again repeats nothing.
+    The publisher gives each record its time, partition and offset. A position that is already taken
+    is skipped, so publishing a batch again repeats nothing.
     """
 
     path: str
@@ -36,7 +36,7 @@ class FolderTopic:
         spark = records.sparkSession
         records = records.select(TRADE_TOPIC.names)
         if Location(spark, self.path).holds_data():
-            positions = KeySet.of(records, ["topic_offset", "topic_partition"])
+            positions = KeySet.of(records, TOPIC_ARRIVAL)
             records = positions.without_stored(records, self.read(spark))
         with searchable_timestamps(spark):
             records.write.mode("append").parquet(self.path)
@@ -65,13 +65,14 @@ class KafkaTopic:
 
     servers: str
     name: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def publish(self, records: DataFrame) -> None:
         messages = records.sortWithinPartitions("appended_at", "topic_offset").select(
             F.col("record_key").alias("key"), F.col("record_value").alias("value")
         )
-        messages.write.format("kafka").options(**self._options(topic=self.name)).mode("append").save()
+        messages.write.format(self.connector).options(**self._options(topic=self.name)).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._records(configure(spark).read)
@@ -81,7 +82,7 @@ class KafkaTopic:
 
     def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = self._options(subscribe=self.name, startingOffsets="earliest")
-        messages = reader.format("kafka").options(**options).load()
+        messages = reader.format(self.connector).options(**options).load()
         return messages.select(
             F.col("partition").cast("long").alias("topic_partition"),
             F.col("offset").alias("topic_offset"),

@@ -116,7 +116,7 @@ def _upsert_changes(
     def handle(changed: DataFrame, _: int) -> dict[str, int]:
         return {"rows_upserted": table.upsert(changed)}
 
-    return dict(run_stream(aggregated, handle, store.checkpoint(spec.name), limits, "update"))
+    return run_stream(aggregated, handle, store.checkpoint(spec.name), limits, "update")
 
 
 def _interval(span: timedelta) -> str:

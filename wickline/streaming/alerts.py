@@ -61,7 +61,7 @@ def maintain_spike_alerts(
         alerts.rewrite(standing.unionByName(_in_hours(fresh, hours, "left_semi")), days)
         return {"minutes_judged": count}
 
-    return dict(run_stream(minutes, handle, store.checkpoint(SPIKE_ALERTS.name), limits, "update"))
+    return run_stream(minutes, handle, store.checkpoint(SPIKE_ALERTS.name), limits, "update")
 
 
 def _widened(hours: DataFrame, step: timedelta) -> DataFrame:

@@ -53,9 +53,10 @@ def maintain_candles(
         with cached(touched_periods(accepted(current), "trade_time", MINUTE)) as minutes:
             trades = retained(store.trades.read_periods(minutes, MINUTE), "trade_time", cutoff)
             bars.upsert(minute_bars(trades))
-            history = bars.read(start=cutoff.replace(second=0, microsecond=0))
-            affected = history.join(minutes.select("symbol").distinct(), "symbol", "left_semi")
-            revised = revisions(store.candles.read(), candles_from_bars(affected))
+            symbols = minutes.select("symbol").distinct()
+            since = cutoff.replace(second=0, microsecond=0)
+            rebuilt = candles_from_bars(bars.read(since, symbols=symbols))
+            revised = revisions(store.candles.read(since, symbols=symbols), rebuilt)
             return counts | {"candles_upserted": store.upsert_candles(revised)}
 
     def adopt_stored_trades() -> None:
@@ -63,7 +64,7 @@ def maintain_candles(
             bars.upsert(minute_bars(store.trades.read()))
 
     first_start(checkpoint, adopt_stored_trades)
-    return dict(run_feed(records, decode_records, TOPIC_ARRIVAL, handle, checkpoint, limits))
+    return run_feed(records, decode_records, TOPIC_ARRIVAL, handle, checkpoint, limits)
 
 
 def maintain_hourly_rollup(
@@ -81,4 +82,4 @@ def maintain_hourly_rollup(
             return counts | {"hours_upserted": hourly.upsert(revised)}
 
     first_start(checkpoint, lambda: hourly.upsert(hourly_candles(store.candles.read())))
-    return dict(run_stream(updates, handle, checkpoint, limits))
+    return run_stream(updates, handle, checkpoint, limits)

@@ -55,4 +55,4 @@ def emit_closed_bars(
             still_open.save(in_time.where(~is_closed), batch_id)
             return {"bars_closed": emitted, "records_late": late.insert_absent(trades.where(is_late))}
 
-    return dict(run_stream(records, handle, checkpoint, limits))
+    return run_stream(records, handle, checkpoint, limits)

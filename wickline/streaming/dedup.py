@@ -40,8 +40,7 @@ def suppress_replays(
             candidates = materialize(_not_held(candidates, holds))
         return {"trades_passed": passed.insert_absent(passing_records(candidates, retention))}
 
-    totals = run_feed(records, decode_records, TOPIC_ARRIVAL, handle, store.checkpoint("dedup"), limits)
-    return {"trades_passed": totals["trades_passed"]}
+    return run_feed(records, decode_records, TOPIC_ARRIVAL, handle, store.checkpoint("dedup"), limits)
 
 
 def passing_records(records: DataFrame, retention: timedelta) -> DataFrame:

@@ -61,7 +61,7 @@ def check_delivery(
         return {"frames_settled": settled}
 
     both = received.select(_EVENT.names).unionByName(appended.select(_EVENT.names))
-    return dict(run_stream(both, handle, store.checkpoint(DELIVERIES.name), limits))
+    return run_stream(both, handle, store.checkpoint(DELIVERIES.name), limits)
 
 
 def match_deliveries(events: DataFrame, allowance: timedelta) -> DataFrame:
@@ -73,8 +73,11 @@ def match_deliveries(events: DataFrame, allowance: timedelta) -> DataFrame:
     is_frame = F.col("frame_id").isNotNull()
     instant = ["trade_id", "symbol", "seen_at"]
     next_record = F.min(F.when(F.col("has_record"), F.col("seen_at")))
+    instants = events.groupBy(instant).agg(
+        F.bool_or(~is_frame).alias("has_record"), F.count("frame_id").alias("frames")
+    )
     linked = with_neighbours(
-        events.groupBy(instant).agg(F.bool_or(~is_frame).alias("has_record"), F.count("frame_id").alias("frames")),
+        instants,
         -F.unix_micros("seen_at"),
         lambda window: {"published_at": next_record.over(window)},
         keys=["trade_id", "symbol"],

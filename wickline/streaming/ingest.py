@@ -4,124 +4,106 @@ Among copies of a trade in one batch the first to arrive wins, and a stored trad
 So the result doesn't depend on where batches are cut, as long as input lands in arrival order.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.messages import (
-    accepted,
-    decode_frames,
-    decode_records,
-    encode_records,
-    refused,
-)
+from wickline.operators.messages import accepted, decode_frames, decode_records, encode_records, refused
 from wickline.operators.series import TRADE_SLICES, Series
-from wickline.schemas import (
-    FRAME_ARRIVAL,
-    INT,
-    LONG,
-    RECORD_KEY,
-    STRING,
-    TIMESTAMP,
-    TOPIC_ARRIVAL,
-    TRADE_TOPIC,
-    schema,
-)
+from wickline.operators.symbols import filter_symbols
+from wickline.schemas import FRAME_ARRIVAL, INT, LONG, STRING, TIMESTAMP, TOPIC_ARRIVAL, TRADE_TOPIC, schema
 from wickline.sources.store import MarketStore
 from wickline.sources.table import TableSpec
 from wickline.sources.topic import Topic
-from wickline.streaming.runner import NO_LIMITS, TRIAL_RUN, RunLimits, run_feed
+from wickline.streaming.runner import NO_LIMITS, TRIAL_RUN, Counts, RunLimits, run_feed
+
+_RECORD_KEY = ("topic_offset", "topic_partition")
 
 REJECTED_FRAMES = TableSpec(
     "rejected_frames",
     schema(frame_id=LONG, received_at=TIMESTAMP, reason=STRING, bad_field=STRING, frame_text=STRING),
-    key=("frame_id",),
+    key=FRAME_ARRIVAL,
 )
 REJECTED_RECORDS = TableSpec(
-    "rejected_records",
-    schema(TRADE_TOPIC, reason=STRING, bad_field=STRING),
-    key=("topic_offset", "topic_partition"),
+    "rejected_records", schema(TRADE_TOPIC, reason=STRING, bad_field=STRING), key=TOPIC_ARRIVAL
 )
 TAKEN_RECORDS = TableSpec(
     "taken_records",
-    schema(
-        run_no=INT, message_no=INT, topic_partition=LONG, topic_offset=LONG, trade_id=LONG, symbol=STRING
-    ),
-    key=("topic_offset", "topic_partition"),
+    schema(run_no=INT, message_no=INT, topic_partition=LONG, topic_offset=LONG, trade_id=LONG, symbol=STRING),
+    key=_RECORD_KEY,
 )
 
-# In a folder topic the live feed is one partition, in which a frame's id is its offset. Records
-# therefore keep the order in which their frames arrived.
+# In a folder topic the live feed is one partition, of any number of files, in which a frame's id is its
+# offset. Records therefore keep the order in which their frames arrived.
 LIVE_PARTITION = 0
 
 
 def publish_trades(
-    frames: DataFrame, topic: Topic, store: MarketStore, limits: RunLimits = NO_LIMITS
+    frames: DataFrame,
+    topic: Topic,
+    store: MarketStore,
+    limits: RunLimits = NO_LIMITS,
+    symbols: DataFrame | None = None,
 ) -> dict[str, int]:
-    """The producer: publish one record per well-formed frame, and quarantine the others."""
+    """The producer: publish one record per well-formed frame, and quarantine the others.
+
+    With ``symbols``, only their trades are published. The store keeps the quarantine and the position.
+    """
     position = {
         "topic_partition": F.lit(LIVE_PARTITION).cast("long"),
         "topic_offset": F.col("frame_id"),
         "appended_at": F.col("received_at"),
     }
 
-    def handle(decoded: DataFrame) -> dict[str, int]:
+    def handle(decoded: DataFrame) -> Counts:
         rejected = quarantine_frames(store, decoded)
-        trades = accepted(decoded)
+        trades = accepted(decoded) if symbols is None else filter_symbols(accepted(decoded), symbols)
         topic.publish(encode_records(trades).withColumns(position))
         return {"frames_published": trades.count(), "frames_rejected": rejected}
 
     totals = run_feed(frames, decode_frames, FRAME_ARRIVAL, handle, store.checkpoint("publish"), limits)
-    return {name: totals[name] for name in ("frames_published", "frames_rejected")}
+    return {"frames_published": 0, "frames_rejected": 0} | totals
 
 
-def consume_trades(
-    records: DataFrame, store: MarketStore, limits: RunLimits = NO_LIMITS
-) -> dict[str, int]:
+def consume_trades(records: DataFrame, store: MarketStore, limits: RunLimits = NO_LIMITS) -> dict[str, int]:
     """The consumer: store each trade of the topic once, and quarantine unusable records."""
-    handle = partial(store_records, store)
-    totals = run_feed(records, decode_records, TOPIC_ARRIVAL, handle, store.checkpoint("consume"), limits)
-    return {name: totals[name] for name in ("trades_added", "records_rejected")}
-
-
-def ingest_frames(
-    frames: DataFrame, store: MarketStore, limits: RunLimits = NO_LIMITS
-) -> dict[str, int]:
-    """Producer and consumer in one job, for setups without a broker."""
-
-    def handle(decoded: DataFrame) -> dict[str, int]:
-        return {
-            "frames_rejected": quarantine_frames(store, decoded),
-            "trades_added": store.trades.insert_absent(accepted(decoded), FRAME_ARRIVAL),
-        }
-
-    totals = run_feed(frames, decode_frames, FRAME_ARRIVAL, handle, store.checkpoint("ingest"), limits)
-    return {name: totals[name] for name in ("trades_added", "frames_rejected")}
+    return _consume(records, partial(store_records, store), store, limits)
 
 
-def consume_bounded(
-    records: DataFrame, store: MarketStore, limits: RunLimits = TRIAL_RUN
-) -> dict[str, int]:
+def consume_bounded(records: DataFrame, store: MarketStore, limits: RunLimits = TRIAL_RUN) -> dict[str, int]:
     """One limited run of the consumer that also logs, in ``taken_records``, each record it took."""
     log = store.table(TAKEN_RECORDS)
-    run_no = 1 if log.is_blank() else (log.read().agg(F.max("run_no")).first()[0] or 0) + 1
+    run_no = 1 if log.is_blank() else log.read().agg(F.zeroifnull(F.max("run_no")) + 1).first()[0]
     # A message limit bounds what is numbered at once; without one the run is numbered in slices.
     slices = TRADE_SLICES if limits.max_messages is None else ()
     in_arrival_order = Series.by_time(*TOPIC_ARRIVAL, slices=slices, keys=["run_no"])
     logged = 0
 
-    def handle(decoded: DataFrame) -> dict[str, int]:
+    def handle(decoded: DataFrame) -> Counts:
         nonlocal logged
         counts = store_records(store, decoded)
-        taken = accepted(decoded).dropDuplicates(list(RECORD_KEY))
-        unlogged = taken.join(log.read(), list(RECORD_KEY), "left_anti")
+        key = list(_RECORD_KEY)
+        unlogged = accepted(decoded).dropDuplicates(key).join(log.read(), key, "left_anti")
         numbered = in_arrival_order.numbered(unlogged.withColumn("run_no", F.lit(run_no)))
         logged += log.append(numbered.withColumn("message_no", (F.col("row_no") + logged + 1).cast("int")))
         return counts
 
-    totals = run_feed(records, decode_records, TOPIC_ARRIVAL, handle, store.checkpoint("consume"), limits)
-    return {"records_taken": logged, **{name: totals[name] for name in ("trades_added", "records_rejected")}}
+    return _consume(records, handle, store, limits) | {"records_taken": logged}
+
+
+def ingest_frames(frames: DataFrame, store: MarketStore, limits: RunLimits = NO_LIMITS) -> dict[str, int]:
+    """Producer and consumer in one job, for setups without a broker."""
+
+    def handle(decoded: DataFrame) -> Counts:
+        return {
+            "frames_rejected": quarantine_frames(store, decoded),
+            "trades_added": store.trades.insert_absent(accepted(decoded), FRAME_ARRIVAL),
+        }
+
+    totals = run_feed(frames, decode_frames, FRAME_ARRIVAL, handle, store.checkpoint("ingest"), limits)
+    return {"trades_added": 0, "frames_rejected": 0} | totals
 
 
 def quarantine_frames(store: MarketStore, decoded: DataFrame) -> int:
@@ -135,3 +117,10 @@ def store_records(store: MarketStore, decoded: DataFrame) -> dict[str, int]:
         "records_rejected": store.table(REJECTED_RECORDS).insert_absent(refused(decoded)),
         "trades_added": store.trades.insert_absent(accepted(decoded), TOPIC_ARRIVAL),
     }
+
+
+def _consume(
+    records: DataFrame, handle: Callable[[DataFrame], Counts], store: MarketStore, limits: RunLimits
+) -> dict[str, int]:
+    totals = run_feed(records, decode_records, TOPIC_ARRIVAL, handle, store.checkpoint("consume"), limits)
+    return {"trades_added": 0, "records_rejected": 0} | totals

@@ -24,6 +24,7 @@ Counts = Mapping[str, int]
 Handler = Callable[[DataFrame, int], Counts]
 
 _HEAD_ROOM = 3
+_MAX_HEAD_ROWS = 100_000
 _POLL_SECONDS = 0.05
 _STOP_WAIT_MS = 60_000
 _GREATEST_LONG = 2**63 - 1
@@ -67,13 +68,13 @@ def run_stream(
     checkpoint: Location,
     limits: RunLimits = NO_LIMITS,
     output_mode: str = "append",
-) -> Counter[str]:
+) -> dict[str, int]:
     """Call ``handle(batch, batch_id)`` until the run ends, and add up the counts it returns."""
     if limits.cuts_batches:
         raise ValueError("this job takes no message limit and no arrival limit")
     totals: Counter[str] = Counter()
     _drive(stream, lambda *batch: totals.update(handle(*batch)), checkpoint, limits, output_mode)
-    return totals
+    return dict(totals)
 
 
 def run_feed(
@@ -83,7 +84,7 @@ def run_feed(
     handle: Callable[[DataFrame], Counts],
     checkpoint: Location,
     limits: RunLimits = NO_LIMITS,
-) -> Counter[str]:
+) -> dict[str, int]:
     """Call ``handle`` with each batch of ``messages``, decoded and cached, until the run ends.
 
     Spark's checkpoint only knows whole batches. A run that reaches its limit inside one saves a
@@ -101,7 +102,8 @@ def run_feed(
 
         The earliest few rows nearly always hold them, which spares decoding a long backlog.
         """
-        for rows in (batch.orderBy(*arrival).limit(_HEAD_ROOM * wanted), batch):
+        head = batch.orderBy(*arrival).limit(min(_HEAD_ROOM * wanted, _MAX_HEAD_ROWS))
+        for rows in (head, batch):
             taken = take_messages(accepted(decode(rows)).select(*arrival), arrival, wanted)
             count, last = taken.agg(F.count("*"), F.max(place)).first()
             if count == wanted:
@@ -130,7 +132,7 @@ def run_feed(
             raise _BatchUnfinished
 
     _drive(messages, on_batch, checkpoint, limits, "append")
-    return totals
+    return dict(totals)
 
 
 def first_start(checkpoint: Location, prepare: Callable[[], object]) -> None:

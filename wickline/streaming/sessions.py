@@ -62,7 +62,8 @@ def maintain_sessions(
         with cached(batch) as changed:
             count = bursts.upsert(changed)
             reopened = materialize(_reopened_since(changed, sessions.read(), max_pause))
-        recent = bursts.read().join(reopened, "symbol").where(F.col("start_time") >= F.col("since"))
+        candidates = bursts.read().where(F.col("start_time") >= reopened.agg(F.min("since")).scalar())
+        recent = candidates.join(reopened, "symbol").where(F.col("start_time") >= F.col("since"))
         with cached(_sessions_of(recent, max_pause)) as fresh:
             stored = sessions.read().join(reopened, "symbol", "left")
             is_stale = F.coalesce(F.col("session_start") >= F.col("since"), F.lit(False))
@@ -71,7 +72,7 @@ def maintain_sessions(
             sessions.rewrite(fresh.unionByName(standing.drop("since")), days)
         return {"bursts_upserted": count}
 
-    return dict(run_stream(windows, handle, store.checkpoint(SESSIONS.name), limits, "update"))
+    return run_stream(windows, handle, store.checkpoint(SESSIONS.name), limits, "update")
 
 
 def _reopened_since(changed: DataFrame, sessions: DataFrame, max_pause: timedelta) -> DataFrame:
