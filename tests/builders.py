@@ -74,11 +74,15 @@ def table(spark, kind, rows):
 def land(folder, kind, rows):
     """Add one more file to the input ``kind`` of the snapshot in ``folder``; returns its path."""
     target = folder / f"{kind}.parquet"
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(kind, rows), target / f"{len(list(target.iterdir())):04}.parquet")
+    write_file(target / f"{len(list(target.glob('*'))):04}.parquet", kind, rows)
     return str(target)
 
 
+def write_file(path, kind, rows):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(kind, rows), path)
+
+
 def rows_of(dataframe, *columns):
     """The rows as tuples with zone-aware times, sorted with nulls first."""
     found = (dataframe.select(*columns) if columns else dataframe).toArrow().to_pylist()

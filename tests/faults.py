@@ -1,9 +1,11 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Stopping a job at a chosen point, and leaving behind what a crash would."""
 
 from contextlib import contextmanager
 
 import pytest
 
+from tests.builders import write_file
+
 
 @contextmanager
 def stopped_at(owner, method, when=lambda *arguments: True):
@@ -20,6 +22,12 @@ def stopped_at(owner, method, when=lambda *arguments: True):
         yield
 
 
+def leave_uncommitted(folder, kind, rows, partition=""):
+    """What a killed writer leaves in ``folder``: a finished task's file, of a job that never committed."""
+    task = folder / "_temporary/0/task_202401080000_0001_m_000000"
+    write_file(task / partition / "left.parquet", kind, rows)
+
+
 def writing(table_name):
     """A condition for ``stopped_at`` on a method of ``Table``."""
     return lambda table, *_: table.spec.name == table_name

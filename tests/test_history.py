@@ -62,7 +62,7 @@ def test_the_report_tells_why_each_download_stopped(spark):
     ]
 
 
-def test_a_download_brings_every_minute_even_across_a_long_pause(spark, tmp_path):
+def test_a_download_resumes_and_brings_every_minute_even_across_a_pause(spark, tmp_path):
     minutes = {"AAA": range(-2880, 30), "月 &B": [*range(-2880, -2870), *range(-100, 0)]}
     served = {symbol: [kline(at(m), 1, 1, 1, 1, 1, 1) for m in known] for symbol, known in minutes.items()}
 
@@ -76,8 +76,9 @@ def test_a_download_brings_every_minute_even_across_a_long_pause(spark, tmp_path
 
     service = HistoryService("https://exchange.invalid/k", connections=2, pause_seconds=0, transport=exchange)
     symbols = table(spark, "symbols", [{"symbol": symbol} for symbol in minutes])
-    pages = download_history(symbols, service, str(tmp_path / "pages"), at(0), days=2)
-    assert pages.select("page_id").distinct().count() == 6
+    for wanted in (symbols.where("symbol = 'AAA'"), symbols):
+        pages = download_history(wanted, service, str(tmp_path / "pages"), at(0), days=2)
+    assert pages.count() == pages.select("page_id").distinct().count() == 6
     report = klines.download_report(klines.read_downloads(pages))
     assert rows_of(report, "symbol", "minute_count") == [("AAA", 2880), ("月 &B", 110)]
 

@@ -12,8 +12,9 @@ from wickline.functions.clock import HOUR
 from wickline.operators.graph import connected_components
 from wickline.operators.series import (
     TRADE_SLICES,
-    Last,
+    LastKnown,
     Max,
+    Previous,
     Series,
     Sum,
     Total,
@@ -31,10 +32,12 @@ def test_a_sliced_scan_equals_a_window_over_the_whole_series(spark, max_rows):
         trade(n - 150, chance.choice("AAB"), n, chance.choice(quantities), chance.choice(times))
         for n in range(400)
     ]
-    trades, quantity = table(spark, "trades", rows), F.col("quantity")
+    trades, price, quantity = table(spark, "trades", rows), F.col("price"), F.col("quantity")
 
     series = replace(Series.by_time("trade_time", "trade_id", slices=TRADE_SLICES), max_rows=max_rows)
-    sliced = series.scan(trades, a=Sum(quantity), b=Max(F.col("price")), c=Last(quantity), d=Total(quantity))
+    sliced = series.scan(
+        trades, a=Sum(quantity), b=Max(price), c=LastKnown(quantity), d=Total(quantity), e=Previous(quantity)
+    )
 
     whole = Window.partitionBy("symbol")
     earlier = whole.orderBy("trade_time", "trade_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,6 +46,7 @@ def test_a_sliced_scan_equals_a_window_over_the_whole_series(spark, max_rows):
         "b": F.max("price").over(earlier),
         "c": F.last(quantity, ignorenulls=True).over(earlier),
         "d": F.sum(quantity).over(whole),
+        "e": F.last(quantity).over(earlier),
     }
     assert rows_of(sliced) == rows_of(trades.withColumns(plain))
 

@@ -23,12 +23,12 @@ from tests.builders import (
 from tests.comparison import assert_same_table, run_sql, statement_of
 from tests.faults import stopped_at, writing
 from wickline.functions.clock import MINUTE
-from wickline.sources.landed import read_frame_lines, stream_landed
+from wickline.sources.landed import stream_frame_lines, stream_landed
 from wickline.sources.table import Table
 from wickline.sources.topic import FolderTopic
 from wickline.streaming import aggregates, alerts, candles, closed_bars, dedup, delivery, ingest, sessions
 from wickline.streaming.carried import CarriedRows
-from wickline.streaming.runner import RunLimits
+from wickline.streaming.runner import RunLimits, run_stream
 
 FRAMES = [frame(n, row) for n, row in enumerate([*ARRIVALS[:2], "ping", *ARRIVALS[2:]])]
 # The minute of the test's clock at which its first day ends.
@@ -76,7 +76,7 @@ def test_the_producer_neither_loses_nor_repeats_a_frame(spark, store, arrive, tm
 def test_recorded_lines_keep_their_order_and_the_watchlist_limits_what_is_published(spark, store, tmp_path):
     recording = tmp_path / "feed.jsonl"
     recording.write_text("".join(f"{line}\r\n" for line in ["ping", *map(frame_text, ARRIVALS)]))
-    frames = read_frame_lines(spark, str(recording), streaming=True)
+    frames = stream_frame_lines(spark, str(recording))
     topic = FolderTopic(str(tmp_path / "topic"))
     watchlist = table(spark, "watchlist", [{"symbol": "aaa", "feed": "live"}])
     counts = ingest.publish_trades(frames, topic, store, symbols=watchlist)
@@ -105,6 +105,21 @@ def test_a_run_on_a_silent_topic_ends_at_its_time_limit(spark, store, tmp_path):
     assert 1 <= time.monotonic() - started < 30 and not spark.streams.active
 
 
+def test_a_batch_that_outlasts_the_time_limit_is_finished_and_is_the_last(spark, store, tmp_path):
+    folder = [land(tmp_path, "trades", [trade(n)]) for n in range(2)][0]
+    stream, handled = stream_landed(spark, "trades", folder, files_per_batch=1), []
+
+    def slow_at_first(batch, batch_id):
+        time.sleep(0 if handled else 5)
+        handled.append(batch_id)
+        return {"batches": 1}
+
+    checkpoint = store.checkpoint("slow")
+    assert run_stream(stream, slow_at_first, checkpoint, RunLimits(max_seconds=4)) == {"batches": 1}
+    run_stream(stream, slow_at_first, checkpoint)
+    assert handled == [0, 1]
+
+
 def test_a_late_trade_revises_everything_but_the_open_even_after_a_stop(store, arrive):
     arrivals = [*ARRIVALS[1:], trade(1, time=at(days=-9)), ARRIVALS[0]]
     records = [record(n, row) for n, row in enumerate(arrivals)]

@@ -2,18 +2,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, candle, rows_of, table, trade
-from tests.faults import stopped_at
+from tests.builders import at, candle, record, rows_of, table, trade
+from tests.faults import leave_uncommitted, stopped_at
 from wickline import scratch
 from wickline.operators import keyed
 from wickline.sources.store import MarketStore
 from wickline.sources.table import Table
+from wickline.sources.topic import FolderTopic
 
 WEEK = [trade(day, time=at(days=day)) for day in range(4)] + [trade(9, time=None)]
 
 
 def day_folders(tmp_path):
-    return sorted({file.parent.name for file in (tmp_path / "store/trades").rglob("*.parquet")})
+    return sorted(folder.name for folder in (tmp_path / "store/trades").glob("day=*"))
 
 
 @pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["broadcast", "shuffled"])
@@ -53,6 +54,17 @@ def test_an_overwrite_that_dies_after_dropping_a_day_is_completed_once(spark, st
     assert rows_of(MarketStore(spark, store.root.uri).trades.read(), "trade_id") == [(2,), (3,)]
 
 
+def test_files_that_a_killed_writer_left_behind_cause_no_repeats(spark, store, tmp_path):
+    leave_uncommitted(tmp_path / "store/trades", "trades", WEEK[:1], "day=2024-01-08")
+    store.trades.insert_absent(table(spark, "trades", WEEK))
+    assert store.trades.read().count() == len(WEEK)
+
+    topic, records = FolderTopic(str(tmp_path / "topic")), [record(0, trade(1)), record(1, trade(2))]
+    leave_uncommitted(tmp_path / "topic", "trade_topic", records[:1])
+    topic.publish(table(spark, "trade_topic", records))
+    assert topic.read(spark).count() == 2
+
+
 def test_a_range_is_half_open_and_leaves_other_days_unread(spark, store, tmp_path):
     store.trades.append(table(spark, "trades", WEEK))
     # Files that are deliberately corrupted for the test show whether their days are opened.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import DAY, MILLISECOND, MINUTE, RETENTION_DAYS, time_bucket
 from wickline.operators.keyed import first_by
 from wickline.operators.messages import accepted, decode_records
-from wickline.operators.series import TRADE_SLICES, Max, Series
+from wickline.operators.series import TRADE_SLICES, Max, Previous, Series
 from wickline.operators.summaries import with_share
 from wickline.schemas import TOPIC_ARRIVAL
 from wickline.scratch import materialize
@@ -91,7 +91,7 @@ def topic_offset_audit(records: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
     )
     linked = Series.by_number("word_start", keys=["topic_partition"]).scan(
-        words, previous=Max(F.col("last"))
+        words, previous=Previous(F.col("last"))
     )
     inner_gaps = F.transform(F.regexp_extract_all(F.bin(bits), F.lit("(0+)1")), lambda run: F.length(run))
     gap_before = F.zeroifnull(F.col("first") - F.col("previous") - 1)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import time_bucket
 from wickline.operators.selections import closes
 from wickline.operators.series import (
-    Last,
     Max,
+    Previous,
     Series,
     Sum,
     with_decayed_sums,
@@ -86,7 +86,7 @@ def relative_strength(candles: DataFrame, span: int = 14) -> DataFrame:
     """Wilder's relative strength index, from 0 to 100; null until ``span`` changes are known."""
     row_no, decay = F.col("row_no"), 1 - 1 / span
     numbered = Series.of_candles().scan(
-        closes(candles), row_no=Sum(F.lit(1)), previous=Last(F.col("close_price"))
+        closes(candles), row_no=Sum(F.lit(1)), previous=Previous(F.col("close_price"))
     )
     change = F.col("close_price") - F.col("previous")
     # The first changes are weighted up by the decay ahead of them, so that they start as a plain mean.

@@ -12,7 +12,7 @@ from wickline.operators.candles import minute_bars
 from wickline.operators.keyed import last_by
 from wickline.operators.klines import KLINE_ARRIVAL, PAGE_ROWS, usable_klines
 from wickline.operators.selections import closes
-from wickline.operators.series import Last, Series, with_neighbours
+from wickline.operators.series import Previous, Series, with_neighbours
 from wickline.operators.summaries import with_symbol_summary
 
 _PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -21,20 +21,22 @@ _PRICES = ("open_price", "high_price", "low_price", "close_price")
 def trade_id_gaps(trades: DataFrame) -> DataFrame:
     """The holes in each symbol's id sequence, with the trades on either side."""
     ids = trades.where(F.col("symbol").isNotNull()).select("symbol", "trade_id", "trade_time")
-    linked = Series.by_number("trade_id").scan(ids, previous=Last(F.struct("trade_id", "trade_time")))
+    linked = Series.by_number("trade_id").scan(
+        ids, after_id=Previous(F.col("trade_id")), after_time=Previous(F.col("trade_time"))
+    )
     return linked.select(
         "symbol",
-        F.col("previous.trade_id").alias("after_id"),
+        "after_id",
         F.col("trade_id").alias("before_id"),
-        (F.col("trade_id") - F.col("previous.trade_id") - 1).alias("missing_count"),
-        F.col("previous.trade_time").alias("after_time"),
+        (F.col("trade_id") - F.col("after_id") - 1).alias("missing_count"),
+        "after_time",
         F.col("trade_time").alias("before_time"),
     ).where(F.col("missing_count") > 0)
 
 
 def candle_gaps(candles: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     """The holes between each symbol's candles, and how many history requests would fill each."""
-    linked = Series.of_candles().scan(candles, previous=Last(F.col("candle_time")))
+    linked = Series.of_candles().scan(candles, previous=Previous(F.col("candle_time")))
     length = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     return (
         linked.select(

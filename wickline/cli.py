@@ -16,7 +16,7 @@ from wickline.scratch import scratch_scope
 from wickline.session import build_session
 from wickline.sources.database import SETTINGS_PREFIX, Database
 from wickline.sources.history import HistoryService
-from wickline.sources.landed import read_frame_lines, read_landed, stream_landed
+from wickline.sources.landed import read_landed, stream_frame_lines, stream_landed
 from wickline.sources.store import BY_SYMBOL_AND_ID, BY_TRADE_ID, MarketStore
 from wickline.sources.topic import Topic, open_topic
 from wickline.streaming import aggregates, alerts, closed_bars, dedup, delivery, ingest, sessions
@@ -45,6 +45,7 @@ _OPTIONS: dict[str, dict] = {
     "as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless stated; default now"},
     "days": {"type": int, "default": RETENTION_DAYS, "help": "days of data to keep or fetch"},
     "follow": {"action": "store_true", "help": "keep waiting for new input"},
+    "files-per-batch": {"type": int, "help": "take a backlog of landed files in batches of this many"},
     "max-seconds": {"type": float, "help": "end the run after this long"},
     "max-messages": {"type": int, "help": "end the run after so many well-formed messages"},
     "start": {"type": datetime.fromisoformat, "help": "first time to include"},
@@ -55,7 +56,7 @@ _OPTIONS: dict[str, dict] = {
     "output": {"help": "new folder for the rows as Parquet; by default some are shown"},
 }
 _STORE = ("store", "database?", "ids-per-symbol?")
-_STREAM = (*_STORE, "follow?", "max-seconds?")
+_STREAM = (*_STORE, "follow?", "files-per-batch?", "max-seconds?")
 _FEED = (*_STREAM, "max-messages?")
 _FRAMES = ("frames", "lines?")
 _RETENTION = ("as-of?", "days?")
@@ -96,7 +97,7 @@ def _init(spark: SparkSession, args: Namespace) -> Result:
 
 @_command("download", *_STORE, "url", "pages", "connections?", *_RETENTION)
 def _download(spark: SparkSession, args: Namespace) -> Result:
-    """Fetch the recent klines of every listed symbol into a new folder of pages."""
+    """Fetch the recent klines of every listed symbol into a folder of pages."""
     symbols = _store(spark, args, read_only=True).symbols.read()
     service = HistoryService(args.url, args.connections)
     pages = backfill.download_history(symbols, service, args.pages, _as_of(args), args.days)
@@ -200,7 +201,7 @@ def _replay(spark: SparkSession, args: Namespace) -> Result:
 def _scan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Look up stored trades or candles by time and symbol."""
     store = _store(spark, args, read_only=True)
-    table = store.candles if getattr(args, "candles", False) else store.trades
+    table = store.candles if args.candles else store.trades
     return table.read(args.start, args.end, args.symbols)
 
 
@@ -244,7 +245,7 @@ def _live(name: str, job: Callable[..., Result], source: str) -> None:
             stream = _records(spark, args)
         else:
             kind = "trades" if source == "trades" else "candle_updates"
-            stream = stream_landed(spark, kind, getattr(args, source))
+            stream = stream_landed(spark, kind, getattr(args, source), args.files_per_batch)
         return job(stream, _store(spark, args), _limits(args))
 
     run.__doc__ = job.__doc__
@@ -269,6 +270,7 @@ def _query(spark: SparkSession, args: Namespace) -> Result:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wickline", description="Market data jobs on Spark.")
+    parser.set_defaults(files_per_batch=None, max_messages=None, candles=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _commands.items():
         summary = run.__doc__.splitlines()[0].replace("``", "")
@@ -291,12 +293,12 @@ def _listings(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.lines:
-        return read_frame_lines(spark, args.frames, streaming=True)
-    return stream_landed(spark, "trade_frames", args.frames)
+        return stream_frame_lines(spark, args.frames, args.files_per_batch)
+    return stream_landed(spark, "trade_frames", args.frames, args.files_per_batch)
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.topic)
+    return open_topic(spark, args.topic, args.files_per_batch)
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -304,7 +306,7 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _limits(args: Namespace) -> RunLimits:
-    return RunLimits(args.follow, args.max_seconds, getattr(args, "max_messages", None))
+    return RunLimits(args.follow, args.max_seconds, args.max_messages)
 
 
 def _as_of(args: Namespace) -> datetime:

@@ -67,10 +67,8 @@ class RegimeModel:
         density = np.exp(log_density - log_density.max(axis=1, keepdims=True)) + 1e-100
         steps = (memory * np.eye(2) + (1 - memory) * long_run) * density[:, None, :]
 
-        longest = np.bincount(day).max()
-        forward = _running_products(steps, longest).sum(axis=1)
-        backward = _running_products(steps[::-1].transpose(0, 2, 1), longest).sum(axis=1)[::-1]
-        joint = np.roll(forward, 1, axis=0)[:, :, None] * steps * np.roll(backward, -1, axis=0)[:, None, :]
+        before, after = _evidence(steps, np.bincount(day))
+        joint = before[:, :, None] * steps * after[:, None, :]
         return moves, elapsed, joint / joint.sum(axis=(1, 2), keepdims=True)
 
     def refitted(self, counts: Row) -> "RegimeModel":
@@ -148,15 +146,18 @@ def _expected_counts(days: DataFrame, model: RegimeModel) -> Row:
     return counted.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)).first()
 
 
-def _running_products(matrices: np.ndarray, length: int) -> np.ndarray:
-    """Each matrix times at least ``length - 1`` before it, up to scale, by repeated doubling.
+def _evidence(steps: np.ndarray, day_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward and backward passes: what the minutes before and after each step say of the states.
 
-    A day's first matrix has equal rows, so whatever is multiplied in before it changes only the scale.
+    All days of a batch advance together, one minute at a time.
     """
-    products = matrices.copy()
-    span = 1
-    while span < length:
-        products[span:] = products[:-span] @ products[span:]
-        products /= products.sum(axis=(1, 2), keepdims=True)
-        span *= 2
-    return products
+    before, after = np.ones((2, len(steps), 2))
+    ends = np.cumsum(day_lengths)
+    for taken in range(1, day_lengths.max()):
+        goes_on = day_lengths > taken
+        ahead, back = (ends - day_lengths)[goes_on] + taken, ends[goes_on] - 1 - taken
+        forward = np.einsum("ni,nij->nj", before[ahead - 1], steps[ahead - 1])
+        backward = np.einsum("nij,nj->ni", steps[back + 1], after[back + 1])
+        before[ahead] = forward / forward.sum(axis=1, keepdims=True)
+        after[back] = backward / backward.sum(axis=1, keepdims=True)
+    return before, after

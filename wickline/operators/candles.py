@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions import measures
 from wickline.functions.clock import time_bucket
 from wickline.operators.selections import placed
-from wickline.operators.series import Last, Series, Total
+from wickline.operators.series import Previous, Series, Total
 from wickline.operators.summaries import with_symbol_summary
 from wickline.schemas import BARS, CANDLE_KEY, CANDLES
 
@@ -45,7 +45,7 @@ def with_symbol_history(bars: DataFrame) -> DataFrame:
     # share the shuffle that built the bars and the trades are read once.
     scanned = Series.of_candles().scan(
         bars,
-        previous=Last(F.struct(*bars.columns)),
+        previous=Previous(F.struct(*bars.columns)),
         volume_sum=Total(volume),
         volume_count=Total(volume.isNotNull().cast("long")),
     )

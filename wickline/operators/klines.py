@@ -21,7 +21,7 @@ from wickline.functions.json_values import (
 from wickline.functions.numbers import round_float
 from wickline.operators.keyed import last_by
 from wickline.operators.parsing import computed_once, with_document
-from wickline.operators.series import Last, Series
+from wickline.operators.series import Previous, Series
 from wickline.operators.summaries import with_symbol_summary
 from wickline.schemas import CANDLE_KEY, DOWNLOAD_REPORT, OHLCV
 from wickline.scratch import materialize
@@ -146,7 +146,7 @@ def candles_from_klines(downloads: DataFrame) -> DataFrame:
     change = measures.price_change_pct(close, F.col("prev_close"), round_float)
     return (
         Series.of_candles()
-        .scan(bars, prev_close=Last(close))
+        .scan(bars, prev_close=Previous(close))
         .select(
             *OHLCV.names,
             measures.ohlc4().alias("vwap"),

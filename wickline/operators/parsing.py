@@ -15,14 +15,12 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     seal = F.xxhash64("_text")
     sealed = F.concat(F.lit("["), "_text", F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    opens_object = F.expr(r"startswith(trim(LEADING ' \t\r\n' FROM _text), '{')")
     return (
         rows.withColumn("_text", text)
         .withColumn("_sealed", F.try_parse_json(sealed))
         .withColumn("document", F.when(is_whole, array_item("_sealed", 0)))
-        .withColumn(
-            "is_object",
-            F.col("document").isNotNull() & F.ltrim("_text", F.lit(" \t\r\n")).startswith("{"),
-        )
+        .withColumn("is_object", F.col("document").isNotNull() & opens_object)
         .drop("_text", "_sealed")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import HOUR, MINUTE, micros, time_bucket
-from wickline.operators.series import HOUR_SLICES, Last, Series
+from wickline.operators.series import HOUR_SLICES, LastKnown, Previous, Series
 
 # How the dashboard rolls each measure up. These are not true bars: open and close are plain
 # means, VWAP is unweighted and the range is that of the widest minute. See resample_true_ohlc.
@@ -116,7 +116,7 @@ def fill_hourly_gaps(candles: DataFrame) -> DataFrame:
         F.sum("total_volume").alias("volume"),
     )
     linked = Series.by_time("hour", slices=HOUR_SLICES).scan(
-        hours, hour_before=Last(F.col("hour")), close_before=Last(F.col("close"))
+        hours, hour_before=Previous(F.col("hour")), close_before=LastKnown(F.col("close"))
     )
     own = F.unix_micros("hour")
     first = F.coalesce(F.unix_micros("hour_before") + micros(HOUR), own)

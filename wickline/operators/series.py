@@ -6,6 +6,7 @@ parallel and pass only a summary row, or a narrow overlap, from one slice to the
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.clock import DAY, HOUR, MINUTE, micros, shift, time_bucket
 from wickline.functions.numbers import floor_to, log_scale
-from wickline.scratch import materialize_and_measure
+from wickline.scratch import materialize, materialize_and_measure
 
 # Slice widths for series with at most one row per minute or hour, and for raw trades.
 MINUTE_SLICES = (DAY,)
@@ -23,80 +24,97 @@ HOUR_SLICES = (1000 * HOUR,)
 TRADE_SLICES = (MINUTE, DAY)
 
 # A slice with more rows than this is crowded, and is cut more finely.
-MAX_SLICE_ROWS = 2_000_000
+MAX_SLICE_ROWS = 500_000
 
 _ID_BLOCK = 2**20
 _DECAY_BLOCK = 1024
 
 
 @dataclass(frozen=True)
-class Sum:
-    """The sum of a value over all earlier rows; 0 without any."""
+class Fold(ABC):
+    """Something to know about the other rows of a series, which can be put together from its slices."""
 
     value: Column
 
+    @abstractmethod
+    def of_slice(self, order: Column) -> Column:
+        """The aggregate that stands for a whole slice."""
+
+    @abstractmethod
+    def over(self, window: WindowSpec) -> Column:
+        """The result for a series that is all inside ``window``."""
+
+    @abstractmethod
+    def continued(self, window: WindowSpec, carried: Column) -> Column:
+        """The result inside a slice, given what is ``carried`` in from the other slices."""
+
+
+class Sum(Fold):
+    """The sum of a value over all earlier rows; 0 without any."""
+
     def of_slice(self, order: Column) -> Column:
         return F.sum(self.value)
 
-    def within(self, window: WindowSpec) -> Column:
+    def over(self, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(self.value).over(_earlier(window)), F.lit(0))
 
-    def combine(self, carried: Column, local: Column) -> Column:
-        return carried + local
+    def continued(self, window: WindowSpec, carried: Column) -> Column:
+        return carried + self.over(window)
 
 
-@dataclass(frozen=True)
-class Max:
+class Max(Fold):
     """The greatest value among all earlier rows; null without any."""
 
-    value: Column
-
     def of_slice(self, order: Column) -> Column:
         return F.max(self.value)
 
-    def within(self, window: WindowSpec) -> Column:
+    def over(self, window: WindowSpec) -> Column:
         return F.max(self.value).over(_earlier(window))
 
-    def combine(self, carried: Column, local: Column) -> Column:
-        return F.greatest(carried, local)
+    def continued(self, window: WindowSpec, carried: Column) -> Column:
+        return F.greatest(carried, self.over(window))
 
 
-@dataclass(frozen=True)
-class Last:
-    """The latest non-null value among earlier rows. Of a struct, that is the previous row's."""
+class Previous(Fold):
+    """The value of the row just before, even if it is null."""
 
-    value: Column
+    def of_slice(self, order: Column) -> Column:
+        return F.max_by(self.value, order)
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.lag(self.value).over(window)
+
+    def continued(self, window: WindowSpec, carried: Column) -> Column:
+        return F.when(F.row_number().over(window) == 1, carried).otherwise(self.over(window))
+
+
+class LastKnown(Fold):
+    """The latest non-null value among all earlier rows."""
 
     def of_slice(self, order: Column) -> Column:
         return F.max_by(self.value, F.when(self.value.isNotNull(), order))
 
-    def within(self, window: WindowSpec) -> Column:
+    def over(self, window: WindowSpec) -> Column:
         return F.last(self.value, ignorenulls=True).over(_earlier(window))
 
-    def combine(self, carried: Column, local: Column) -> Column:
-        return F.coalesce(local, carried)
+    def continued(self, window: WindowSpec, carried: Column) -> Column:
+        return F.coalesce(self.over(window), carried)
 
 
-@dataclass(frozen=True)
-class Total:
+class Total(Fold):
     """The sum of a value over the whole series, this row and later ones included."""
 
-    value: Column
-
     def of_slice(self, order: Column) -> Column:
         return F.sum(self.value)
 
-    def within(self, window: WindowSpec) -> Column:
+    def over(self, window: WindowSpec) -> Column:
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return F.sum(self.value).over(whole)
 
-    def combine(self, carried: Column, local: Column) -> Column:
+    def continued(self, window: WindowSpec, carried: Column) -> Column:
         return carried
 
 
-Fold = Sum | Max | Last | Total
-
-
 @dataclass(frozen=True)
 class Series:
     """How rows form ordered series, and how those are sliced.
@@ -106,8 +124,8 @@ class Series:
     summaries of those slices are cut at multiples of ``widths[1]``, and so on.
 
     If ``order`` has tie-breakers, any number of rows can share a position, so no width bounds a
-    slice. Slices are then measured, and if one has over ``max_rows`` the rows are first cut by
-    exact position and ``tie_cuts``, ranges of the tie-breakers.
+    slice. Slices are then measured, and those with over ``max_rows`` are cut further: by exact
+    position and by ``tie_cuts``, ranges of the tie-breakers.
     """
 
     keys: tuple[str, ...]
@@ -143,7 +161,7 @@ class Series:
         """Add one column per fold, equal to what a window over the unsliced series would give."""
         if not self.widths:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumns({name: fold.within(window) for name, fold in folds.items()})
+            return rows.withColumns({name: fold.over(window) for name, fold in folds.items()})
 
         # A cut that can't be null gets no inferred filter from the join below. Both sides then
         # keep the same plan for ``rows`` and can share its last shuffle.
@@ -160,29 +178,33 @@ class Series:
         if has_ties and self.max_rows:
             summaries, largest = materialize_and_measure(summaries, F.max("_size"))
             if (largest or 0) > self.max_rows:
-                return self._finely_cut().scan(rows, **folds)
+                crowded = summaries.where(F.col("_size") > self.max_rows).select(*slice_key, "_size")
+                marked = sliced.join(materialize(crowded), slice_key, "left")
+                finer = self._cut_further(F.col("_size").isNotNull(), start)
+                return finer.scan(marked, **folds).select(*rows.columns, *folds)
 
         carried = {f"_{name}": replace(fold, value=F.col(name)) for name, fold in folds.items()}
         of_slices = Series(self.keys, tuple(cuts), F.col(next(iter(cuts))), self.widths[1:], None)
         carries = of_slices.scan(summaries, **carried).select(*slice_key, *carried)
         window = Window.partitionBy(*slice_key).orderBy(*self.order)
-        return sliced.join(carries, slice_key).select(
-            *rows.columns,
-            *(
-                fold.combine(F.col(f"_{name}"), fold.within(window)).alias(name)
-                for name, fold in folds.items()
-            ),
-        )
+        results = [fold.continued(window, F.col(f"_{name}")).alias(name) for name, fold in folds.items()]
+        return sliced.join(carries, slice_key).select(*rows.columns, *results)
 
     def numbered(self, rows: DataFrame, name: str = "row_no") -> DataFrame:
         """Add each row's place in its series, counted from 0."""
         return self.scan(rows, **{name: Sum(F.lit(1))})
 
-    def _finely_cut(self) -> "Series":
+    def _cut_further(self, is_crowded: Column, slice_start: Column) -> "Series":
+        """This series with one more level of slices, in which those that aren't crowded stay whole."""
         *exact, last = map(F.col, self.order[1:])
-        widths = (1, self.widths[0] // 100, *self.widths)
-        tie_cuts = (*exact, floor_to(last, self.max_rows))
-        return replace(self, widths=widths, max_rows=None, tie_cuts=tie_cuts)
+        ranges = (*exact, floor_to(last, math.ceil(self.max_rows / 8)))
+        return replace(
+            self,
+            position=F.when(is_crowded, self.position).otherwise(slice_start),
+            widths=(1, *self.widths),
+            max_rows=None,
+            tie_cuts=tuple(F.when(is_crowded, cut).otherwise(0) for cut in ranges),
+        )
 
 
 def with_neighbours(

@@ -59,6 +59,9 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
+    if rows.storageLevel.useMemory:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

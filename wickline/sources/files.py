@@ -40,6 +40,14 @@ class Location:
         entries = self._fs.listStatus(self._path)
         return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
 
+    def holds_uncommitted_files(self) -> bool:
+        """Whether a writer to this folder died before its job's commit.
+
+        Hadoop's next commit there moves the dead job's finished files into place along with its own. So
+        a writer that skips stored rows must let that happen first, with an empty append.
+        """
+        return (self / "_temporary").exists()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

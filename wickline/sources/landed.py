@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wickline import schemas
 from wickline.session import configure
@@ -29,24 +30,28 @@ def read_landed(spark: SparkSession, kind: str, path: str) -> DataFrame:
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
+def already_landed(spark: SparkSession, kind: str, path: str) -> DataFrame | None:
+    """For the one writer of a folder: what is there so far, a dead writer's files included."""
+    folder = Location(spark, path)
+    if folder.holds_uncommitted_files():
+        read_landed(spark, kind, path).limit(0).write.mode("append").parquet(path)
+    return read_landed(spark, kind, path) if folder.holds_data() else None
+
+
 def stream_landed(
     spark: SparkSession, kind: str, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same as a stream, which takes files in the order in which they landed."""
-    reader = configure(spark).readStream.schema(INPUTS[kind]).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_streamable(spark, path))
+    return _stream_reader(spark, files_per_batch).schema(INPUTS[kind]).parquet(_streamable(spark, path))
 
 
-def read_frame_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def stream_frame_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw frames from text files with one frame per line, as a socket recorder writes them.
 
     A frame counts as received when its file was last written, and keeps its place in the file. For
     that each file is read by one task, so the recorder should roll files over at some tens of MB.
     """
-    reader = configure(spark).readStream if streaming else configure(spark).read
-    files = reader.text(_streamable(spark, path), wholetext=True, recursiveFileLookup=True)
+    files = _stream_reader(spark, files_per_batch).text(_streamable(spark, path), wholetext=True)
     lines = files.select("_metadata", F.posexplode(F.split("value", "\n")).alias("line_no", "frame_text"))
     return lines.where(F.col("frame_text") != "").select(
         (F.shiftleft(F.xxhash64("_metadata.file_path"), _LINE_BITS) + F.col("line_no")).alias("frame_id"),
@@ -55,6 +60,12 @@ def read_frame_lines(spark: SparkSession, path: str, streaming: bool = False) ->
     )
 
 
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """Spark's default skips files a week older than the newest; a late delivery must still be read."""
+    reader = configure(spark).readStream.options(recursiveFileLookup=True, maxFileAge="3650d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _streamable(spark: SparkSession, path: str) -> str:
     """A file stream takes a folder or a pattern, so a single file is given as a pattern."""
     location = Location(spark, path)

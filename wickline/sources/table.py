@@ -96,7 +96,7 @@ class Table:
         return found.select(self.spec.schema.names)
 
     def is_blank(self) -> bool:
-        """Whether nothing was ever written. Finding out runs no Spark job."""
+        """Whether the table has no files. Finding out runs no Spark job."""
         self._settle()
         return not self._files.holds_data()
 
@@ -107,7 +107,10 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new. Returns their number."""
         self._settle()
-        return self._write(rows, overwrite=False)
+        self._may_be_torn = True
+        count = self._write(rows, overwrite=False)
+        self._may_be_torn = False
+        return count
 
     def absent(self, rows: DataFrame, arrival: Sequence[str] = ()) -> DataFrame | None:
         """What ``insert_absent`` would add; ``None`` if that is known to be nothing."""
@@ -203,13 +206,19 @@ class Table:
                 {f"PARTITIONED BY ({_DAY} DATE)" if self.spec.time else ""}
                 LOCATION {sql_text(self._files.uri)}"""
         )
+        self._find_days()
+
+    def _find_days(self) -> None:
         if self.spec.time and self._files.holds_data():
             self._spark.catalog.recoverPartitions(self.name)
 
     def _settle(self) -> None:
-        """Finish any overwrite that was cut short."""
+        """Finish any append or overwrite that was cut short."""
         if not self._may_be_torn:
             return
+        if self._files.holds_uncommitted_files():
+            self._spark.sql(f"INSERT INTO {self.name} SELECT * FROM {self.name} WHERE false")
+            self._find_days()
         for name in self._staging.names():
             attempt = self._staging / name
             marks = attempt.names()
@@ -241,10 +250,11 @@ class Table:
 
     def _empty_days(self, days: Iterable[str]) -> None:
         nothing = ", ".join("NULL" for _ in self.spec.schema)
-        for day in sorted(days):
-            partition = f"PARTITION ({_DAY} = {sql_text(day)})"
+        partitions = [f"PARTITION ({_DAY} = {sql_text(day)})" for day in sorted(days)]
+        for partition in partitions:
             self._spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
-            self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        if partitions:
+            self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
 
     def _stored(self) -> DataFrame:
         self._settle()

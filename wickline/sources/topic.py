@@ -14,7 +14,7 @@ from wickline.operators.keyed import KeySet
 from wickline.schemas import TOPIC_ARRIVAL, TRADE_TOPIC
 from wickline.session import configure, settings_under
 from wickline.sources.files import Location, searchable_timestamps
-from wickline.sources.landed import read_landed, stream_landed
+from wickline.sources.landed import already_landed, read_landed, stream_landed
 
 # Session settings under this prefix become options of Spark's Kafka connector.
 SETTINGS_PREFIX = "spark.wickline.topic."
@@ -35,9 +35,8 @@ class FolderTopic:
     def publish(self, records: DataFrame) -> None:
         spark = records.sparkSession
         records = records.select(TRADE_TOPIC.names)
-        if Location(spark, self.path).holds_data():
-            positions = KeySet.of(records, TOPIC_ARRIVAL)
-            records = positions.without_stored(records, self.read(spark))
+        if (published := already_landed(spark, "trade_topic", self.path)) is not None:
+            records = KeySet.of(records, TOPIC_ARRIVAL).without_stored(records, published)
         with searchable_timestamps(spark):
             records.write.mode("append").parquet(self.path)
 
@@ -59,8 +58,9 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, read from its earliest record. Needs Spark's Kafka connector.
 
-    The broker assigns positions. Delivery is at least once; the consumer drops the repeats.
-    ``options`` go to the connector, for example ``kafka.security.protocol``.
+    The broker assigns positions, and should stamp records with ``LogAppendTime``. Delivery is at least
+    once; the consumer drops the repeats. ``options`` go to the connector: ``maxOffsetsPerTrigger`` bounds
+    a batch, and ``minPartitions`` spreads a hot partition over several tasks.
     """
 
     servers: str
@@ -98,10 +98,10 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, files_per_batch: int | None = None) -> Topic:
     """The topic at ``kafka://SERVERS/NAME``, or else in the folder ``address``."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address)
+        return FolderTopic(address, files_per_batch)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}SERVERS/NAME, got {address!r}")

@@ -34,9 +34,9 @@ _GREATEST_LONG = 2**63 - 1
 class RunLimits:
     """When a run ends. By default, once it has handled all input that was there at its start.
 
-    With ``follow`` it waits for more. It always ends after ``max_seconds``, even on a silent feed.
-    Jobs that read messages also end after ``max_messages`` well-formed ones, or at the first that
-    arrived after ``until``. The next run goes on exactly where the last one ended.
+    With ``follow`` it waits for more. After ``max_seconds`` it finishes the batch in hand and ends, even
+    on a silent feed. Jobs that read messages also end after ``max_messages`` well-formed ones, or at the
+    first that arrived after ``until``. The next run goes on exactly where the last one ended.
     """
 
     follow: bool = False
@@ -58,10 +58,6 @@ NO_LIMITS = RunLimits()
 TRIAL_RUN = RunLimits(max_messages=500, max_seconds=300)
 
 
-class _BatchUnfinished(Exception):
-    """The run reached its limit inside a batch, which must stay uncommitted for the next run."""
-
-
 def run_stream(
     stream: DataFrame,
     handle: Handler,
@@ -73,7 +69,12 @@ def run_stream(
     if limits.cuts_batches:
         raise ValueError("this job takes no message limit and no arrival limit")
     totals: Counter[str] = Counter()
-    _drive(stream, lambda *batch: totals.update(handle(*batch)), checkpoint, limits, output_mode)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> bool:
+        totals.update(handle(batch, batch_id))
+        return True
+
+    _run_query(stream, on_batch, checkpoint, limits, output_mode)
     return dict(totals)
 
 
@@ -102,7 +103,7 @@ def run_feed(
 
         The earliest few rows nearly always hold them, which spares decoding a long backlog.
         """
-        head = batch.orderBy(*arrival).limit(min(_HEAD_ROOM * wanted, _MAX_HEAD_ROWS))
+        head = batch.orderBy(*arrival).limit(min(_HEAD_ROOM * wanted, _MAX_HEAD_ROWS)).distinct()
         for rows in (head, batch):
             taken = take_messages(accepted(decode(rows)).select(*arrival), arrival, wanted)
             count, last = taken.agg(F.count("*"), F.max(place)).first()
@@ -110,7 +111,7 @@ def run_feed(
                 break
         return count, last
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> bool:
         nonlocal remaining
         bookmark = _Bookmark(checkpoint / f"bookmarks/{batch_id}")
         if (start := bookmark.load()) is not None:
@@ -129,9 +130,9 @@ def run_feed(
             end = deadline
         if end is not None:
             bookmark.save(end)
-            raise _BatchUnfinished
+        return end is None
 
-    _drive(messages, on_batch, checkpoint, limits, "append")
+    _run_query(messages, on_batch, checkpoint, limits, "append")
     return dict(totals)
 
 
@@ -157,35 +158,46 @@ class _Bookmark:
         (self.folder / "_".join(map(str, place))).touch()
 
 
-def _drive(
+def _run_query(
     stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Callable[[DataFrame, int], bool],
     checkpoint: Location,
     limits: RunLimits,
     output_mode: str,
 ) -> None:
+    """Run the query until it ends, time is up or ``on_batch`` reports a batch as unfinished."""
     spark = stream.sparkSession
+    stop_at = time.monotonic() + (math.inf if limits.max_seconds is None else limits.max_seconds)
     limit_reached = threading.Event()
+    begun: int | None = None
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
-        try:
+        nonlocal begun
+        if time.monotonic() < stop_at:
+            begun = batch_id
             with scratch_scope():
-                on_batch(_in_session(spark, batch), batch_id)
-        except _BatchUnfinished:
-            # Returning would commit the batch and raising would fail the query. Waiting on the
-            # stream's thread lets stop() interrupt it, which Spark treats as a clean end.
-            limit_reached.set()
-            spark._jvm.java.lang.Thread.sleep(_STOP_WAIT_MS)
-            raise
+                if on_batch(_in_session(spark, batch), batch_id):
+                    return
+        # Returning would commit the batch and raising would fail the query. Waiting on the stream's
+        # thread lets stop() interrupt it, which Spark treats as a clean end.
+        limit_reached.set()
+        spark._jvm.java.lang.Thread.sleep(_STOP_WAIT_MS)
+        raise TimeoutError("the stream reached its limit but wasn't stopped")
+
+    def is_between_batches() -> bool:
+        progress = query.lastProgress
+        if begun is None or progress is None:
+            return begun is None
+        # An idle stream reports the id of the batch to come, without the time it took to handle it.
+        return (progress.batchId, "addBatch" in progress.durationMs) > (begun, False)
 
     writer = stream.writeStream.foreachBatch(guarded).outputMode(output_mode)
     if not limits.follow:
         writer = writer.trigger(availableNow=True)
-    stop_at = time.monotonic() + (math.inf if limits.max_seconds is None else limits.max_seconds)
     query = writer.option("checkpointLocation", checkpoint.uri).start()
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if limit_reached.is_set() or time.monotonic() >= stop_at:
+            if limit_reached.is_set() or (time.monotonic() >= stop_at and is_between_batches()):
                 break
     finally:
         query.stop()
