@@ -22,7 +22,8 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_table, run_sql, statement_of
 from tests.faults import stopped_at, writing
-from wickline.functions.clock import MINUTE
+from wickline.functions.clock import DAY, MINUTE
+from wickline.operators.messages import accepted, decode_records
 from wickline.sources.landed import stream_frame_lines, stream_landed
 from wickline.sources.table import Table
 from wickline.sources.topic import FolderTopic
@@ -156,6 +157,16 @@ def test_an_id_passes_again_once_its_holder_has_expired(store, arrive, tmp_path)
     assert_stated_result(passed.drop("appended_at"), "stream_dedup", tmp_path)
 
 
+def test_a_long_chain_of_short_holds_is_followed_across_stretches(spark, tmp_path):
+    chance = random.Random(16)
+    ages = [7 * DAY + chance.choice([-3, -1, 0, 0, 1]) * MINUTE for _ in range(120)]
+    records = [record(n, trade(1, time=at(n // 2) - age), at(n // 2)) for n, age in enumerate(ages)]
+    land(tmp_path, "trade_topic", records)
+    trades = accepted(decode_records(table(spark, "trade_topic", records)))
+    passing = dedup.passing_records(trades, 7 * DAY, stretch=40)
+    assert_stated_result(passing.drop("appended_at"), "stream_dedup", tmp_path)
+
+
 def test_closed_bars_wait_for_open_minutes_and_survive_a_replayed_batch(store, arrive, tmp_path):
     chance = random.Random(6)
     records = []

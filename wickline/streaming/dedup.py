@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import DAY, RETENTION_DAYS, shift
-from wickline.operators.keyed import KeySet
+from wickline.operators.keyed import KeySet, top_per_group
 from wickline.operators.messages import accepted, decode_records
 from wickline.schemas import TOPIC_ARRIVAL, TOPIC_POSITION, TRADES, schema
 from wickline.scratch import materialize, materialize_and_measure
@@ -18,6 +18,9 @@ from wickline.sources.store import MarketStore
 from wickline.sources.table import TableSpec
 from wickline.streaming.runner import NO_LIMITS, RunLimits, run_feed
 
+# The most records of one id that are walked in one task.
+STRETCH = 1000
+
 PASSED_TRADES = TableSpec(
     "passed_trades", schema(TOPIC_POSITION, TRADES), key=TOPIC_ARRIVAL, time="appended_at"
 )
@@ -43,32 +46,43 @@ def suppress_replays(
     return run_feed(records, decode_records, TOPIC_ARRIVAL, handle, store.checkpoint("dedup"), limits)
 
 
-def passing_records(records: DataFrame, retention: timedelta) -> DataFrame:
+def passing_records(records: DataFrame, retention: timedelta, stretch: int = STRETCH) -> DataFrame:
     """The records that pass when no id is held at the start. Redelivered rows stay repeated.
 
-    A trade that arrives expired passes without holding its id. So everything up to an id's first
-    retained trade passes, that trade suppresses what arrives until it expires, and the same rule
-    applies to the rest. Each pass is an aggregate and a join, so no id's records meet in one task;
-    there are as many passes as the most reused id has holders, usually one or two.
+    A trade that arrives expired holds nothing, so only retained trades of repeated ids are walked to
+    find the holds. Every record is then checked against its id's holds by a join. A walk covers one
+    ``stretch`` of an id; whatever arrives after the last hold it found is left for another pass.
     """
     passing = records.limit(0)
     while True:
-        firsts = records.groupBy("trade_id").agg(
-            F.min(F.when(_is_retained(retention), _hold(retention))).alias("hold"),
-            F.max(F.struct(*TOPIC_ARRIVAL)).alias("last"),
-        )
-        # Most ids are sent once. Only holds with a record after them matter, and those are few.
-        holds, outlasted = materialize_and_measure(
-            firsts.where(F.col("last") > F.col("hold.since")),
-            F.count_if(F.col("last.appended_at") > F.col("hold.until")),
-        )
+        walked = _first_holds(records, retention, stretch)
+        holds, unfinished = materialize_and_measure(walked, F.count_if("goes_on"))
         judged = records.join(holds, "trade_id", "left")
-        is_first = F.col("hold").isNull() | (F.struct(*TOPIC_ARRIVAL) <= F.col("hold.since"))
-        passing = passing.unionByName(judged.where(is_first).select(records.columns))
-        if not outlasted:
+        is_open = F.col("goes_on") & (F.col("appended_at") > F.array_max("holds.until"))
+        passes = F.col("holds").isNull() | ~(is_open | F.exists("holds", _suppresses))
+        passing = passing.unionByName(judged.where(passes).select(records.columns))
+        if not unfinished:
             return passing
-        outlasting = judged.where(F.col("appended_at") > F.col("hold.until"))
-        records = materialize(outlasting.select(records.columns))
+        records = materialize(judged.where(is_open).select(records.columns))
+
+
+def _first_holds(records: DataFrame, retention: timedelta, stretch: int) -> DataFrame:
+    def add_if_free(holds: Column, hold: Column) -> Column:
+        is_free = hold["since"]["appended_at"] > F.element_at(holds, -1)["until"]
+        return F.when(is_free, F.concat(holds, F.array(hold))).otherwise(holds)
+
+    repeated = records.groupBy("trade_id").count().where(F.col("count") > 1)
+    claims = records.where(_is_retained(retention)).select("trade_id", _hold(retention))
+    return (
+        top_per_group(claims.join(repeated, "trade_id", "left_semi"), ["trade_id"], ["hold"], stretch, "n")
+        .groupBy("trade_id")
+        .agg(F.sort_array(F.collect_list("hold")).alias("claims"))
+        .select(
+            "trade_id",
+            F.aggregate("claims", F.slice("claims", 1, 1), add_if_free).alias("holds"),
+            (F.size("claims") == stretch).alias("goes_on"),
+        )
+    )
 
 
 def _is_retained(retention: timedelta) -> Column:
@@ -81,10 +95,10 @@ def _hold(retention: timedelta) -> Column:
     return F.struct(since, shift("trade_time", retention).alias("until")).alias("hold")
 
 
+def _suppresses(hold: Column) -> Column:
+    return (F.struct(*TOPIC_ARRIVAL) > hold["since"]) & (F.col("appended_at") <= hold["until"])
+
+
 def _not_held(records: DataFrame, holds: DataFrame) -> DataFrame:
-    is_held = (
-        (F.col("trade_id") == F.col("held_id"))
-        & (F.struct(*TOPIC_ARRIVAL) > F.col("hold.since"))
-        & (F.col("appended_at") <= F.col("hold.until"))
-    )
+    is_held = (F.col("trade_id") == F.col("held_id")) & _suppresses(F.col("hold"))
     return records.join(holds.withColumnRenamed("trade_id", "held_id"), is_held, "left_anti")

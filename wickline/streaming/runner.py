@@ -4,15 +4,19 @@ Spark may hand over a batch again after a stop, so every handler must be idempot
 """
 
 import math
-import threading
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NoReturn
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.clock import EPOCH, as_utc, micros
 from wickline.operators.keyed import take_messages
@@ -25,8 +29,7 @@ Handler = Callable[[DataFrame, int], Counts]
 
 _HEAD_ROOM = 3
 _MAX_HEAD_ROWS = 100_000
-_POLL_SECONDS = 0.05
-_STOP_WAIT_MS = 60_000
+_POLL_SECONDS = 0.5
 _GREATEST_LONG = 2**63 - 1
 
 
@@ -168,21 +171,19 @@ def _run_query(
     """Run the query until it ends, time is up or ``on_batch`` reports a batch as unfinished."""
     spark = stream.sparkSession
     stop_at = time.monotonic() + (math.inf if limits.max_seconds is None else limits.max_seconds)
-    limit_reached = threading.Event()
+    started: Future[StreamingQuery] = Future()
     begun: int | None = None
+    limit_reached = False
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
-        nonlocal begun
+        nonlocal begun, limit_reached
         if time.monotonic() < stop_at:
             begun = batch_id
             with scratch_scope():
                 if on_batch(_in_session(spark, batch), batch_id):
                     return
-        # Returning would commit the batch and raising would fail the query. Waiting on the stream's
-        # thread lets stop() interrupt it, which Spark treats as a clean end.
-        limit_reached.set()
-        spark._jvm.java.lang.Thread.sleep(_STOP_WAIT_MS)
-        raise TimeoutError("the stream reached its limit but wasn't stopped")
+        limit_reached = True
+        _stop_uncommitted(started.result())
 
     def is_between_batches() -> bool:
         progress = query.lastProgress
@@ -195,14 +196,33 @@ def _run_query(
     if not limits.follow:
         writer = writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", checkpoint.uri).start()
+    started.set_result(query)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if limit_reached.is_set() or (time.monotonic() >= stop_at and is_between_batches()):
+            if time.monotonic() >= stop_at and is_between_batches():
                 break
+    except StreamingQueryException:
+        if not limit_reached:
+            raise
     finally:
         query.stop()
 
 
+def _stop_uncommitted(query: StreamingQuery) -> NoReturn:
+    """End a query from inside a batch. Returning from the handler would commit that batch.
+
+    On the stream's own thread ``stop()`` ends in an interruption, which Spark takes for a clean end. It
+    looks for it in the error's text, with a pattern that overflows on a full stack trace.
+    """
+    try:
+        query.stop()
+    except Py4JJavaError as interruption:
+        cause = interruption.java_exception
+        cause.setStackTrace(cause.getStackTrace()[:1])
+        raise
+    raise InterruptedError("the run reached its limit inside a batch")
+
+
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """Move a batch from the stream's private session to the caller's.
 
