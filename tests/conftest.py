@@ -1,9 +1,11 @@
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.comparison import assert_matches_statement
 from wickline.session import build_session
 from wickline.sources.store import MarketStore
 
@@ -31,6 +33,19 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, snapshot):
+    """By query name, the pending comparison with its SQL on the module's ``snapshot``.
+
+    Queries on small data leave most cores idle, so those of the selected tests run side by side.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(assert_matches_statement, spark, name, snapshot) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return MarketStore(spark, str(tmp_path / "store"))

@@ -11,7 +11,6 @@ from datetime import timedelta
 import pytest
 
 from tests.builders import at, candle, land, record, rows_of, table, trade
-from tests.comparison import assert_matches_statement
 from wickline.analytics.baseline import spike_free_baseline
 from wickline.plans.snapshot import AS_OF
 
@@ -78,7 +77,7 @@ def awkward_records(chance):
 
 
 @pytest.fixture(scope="module")
-def market(tmp_path_factory):
+def snapshot(tmp_path_factory):
     folder, chance = tmp_path_factory.mktemp("market"), random.Random(4)
     land(folder, "candles_1m", awkward_candles(chance))
     land(folder, "trades", awkward_trades(chance))
@@ -89,8 +88,8 @@ def market(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, market, name):
-    assert_matches_statement(spark, name, market)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 def test_clipping_goes_on_past_a_stretch_and_keeps_a_value_on_the_limit(spark):

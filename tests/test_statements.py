@@ -2,10 +2,15 @@
 
 import pytest
 
-from tests.comparison import assert_matches_statement, statement_of
+from tests.comparison import statement_of
 from wickline.plans.catalog import QUERIES
 
 
+@pytest.fixture(scope="module")
+def snapshot(data_root):
+    return data_root / "sf0.01"
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(spark, data_root, name):
-    assert_matches_statement(spark, name, data_root / "sf0.01")
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

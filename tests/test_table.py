@@ -111,8 +111,8 @@ def test_the_hourly_view_is_ordered_and_follows_the_table(spark, tmp_path):
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
+    before = set(shared.glob("*/*"))
     with scratch.scratch_scope():
         assert scratch.materialize(spark.range(3)).count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+        assert len(set(shared.glob("*/*")) - before) == 1
+    assert set(shared.glob("*/*")) == before

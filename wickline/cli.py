@@ -69,6 +69,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    # Py4J would log a run that ends at its limit as an error. Real failures are raised to the caller.
+    logging.getLogger("py4j").setLevel(logging.CRITICAL)
     with scratch_scope():
         result = args.run(build_session(), args)
         if not isinstance(result, DataFrame):

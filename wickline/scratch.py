@@ -16,8 +16,9 @@ _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    folder = OwnFolder(Location(spark, _scratch_root(spark)), label)
+    """A new folder in this application's part of ``spark.checkpoint.dir``, which all executors reach."""
+    application = f"{_scratch_root(spark)}/wickline-{spark.sparkContext.applicationId}"
+    folder = OwnFolder(Location(spark, application), label)
     _scope.get([]).append(folder)
     return folder
 
