@@ -48,4 +48,4 @@ def comparisons(request, spark, snapshot):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return MarketStore(spark, str(tmp_path / "store"))
+    return MarketStore(spark, str(tmp_path / "store"), writable=True)

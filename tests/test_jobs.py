@@ -131,7 +131,7 @@ def test_replayed_trades_rebuild_a_store_that_keys_them_by_symbol(spark, tmp_pat
     replay_trades(trades.where("symbol = 'AAA'"), topic)
     replay_trades(trades, topic)
     assert topic.read(spark).count() == 3
-    store = MarketStore(spark, str(tmp_path / "store"), trade_key=BY_SYMBOL_AND_ID)
+    store = MarketStore(spark, str(tmp_path / "store"), trade_key=BY_SYMBOL_AND_ID, writable=True)
     assert rows_of(load_backlog(store, topic.read(spark))) == rows_of(trades)
     assert rows_of(load_backlog(store, topic.read(spark))) == []
     assert rows_of(store.trades.read()) == rows_of(trades)

@@ -48,10 +48,16 @@ def test_an_overwrite_that_dies_after_dropping_a_day_is_completed_once(spark, st
         store.trades.delete_before(at(1))
     assert day_folders(tmp_path) == []
 
-    reopened = MarketStore(spark, store.root.uri, database=f"{store.database}_again")
+    reader = MarketStore(spark, store.root.uri)
+    with pytest.raises(PermissionError):
+        reader.trades.delete_before(at(1))
+    assert day_folders(tmp_path) == []
+
+    reopened = MarketStore(spark, store.root.uri, database=f"{store.database}_again", writable=True)
     assert rows_of(reopened.trades.read(), "trade_id") == [(2,)]
     reopened.trades.append(table(spark, "trades", [trade(3, time=at(6))]))
-    assert rows_of(MarketStore(spark, store.root.uri).trades.read(), "trade_id") == [(2,), (3,)]
+    next_writer = MarketStore(spark, store.root.uri, writable=True)
+    assert rows_of(next_writer.trades.read(), "trade_id") == [(2,), (3,)]
 
 
 def test_files_that_a_killed_writer_left_behind_cause_no_repeats(spark, store, tmp_path):
@@ -91,7 +97,7 @@ def test_a_dashboard_filter_on_the_month_leaves_other_months_unread(spark, store
 
 
 def test_the_hourly_view_is_ordered_and_follows_the_table(spark, tmp_path):
-    store = MarketStore(spark, str(tmp_path / "it's a 100% odd name"))
+    store = MarketStore(spark, str(tmp_path / "it's a 100% odd name"), writable=True)
     store.publish_hourly_view()
     assert store.hourly_view().count() == 0
     store.upsert_candles(table(spark, "candles_1m", [candle(at(days=1)), candle(at(0))]))

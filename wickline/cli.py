@@ -100,7 +100,7 @@ def _init(spark: SparkSession, args: Namespace) -> Result:
 @_command("download", *_STORE, "url", "pages", "connections?", *_RETENTION)
 def _download(spark: SparkSession, args: Namespace) -> Result:
     """Fetch the recent klines of every listed symbol into a folder of pages."""
-    symbols = _store(spark, args, read_only=True).symbols.read()
+    symbols = _store(spark, args, writable=False).symbols.read()
     service = HistoryService(args.url, args.connections)
     pages = backfill.download_history(symbols, service, args.pages, _as_of(args), args.days)
     return {"pages_landed": pages.count()}
@@ -202,7 +202,7 @@ def _replay(spark: SparkSession, args: Namespace) -> Result:
 @_command("scan", *_STORE, "start?", "end?", "symbols?", "candles?", "output?")
 def _scan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Look up stored trades or candles by time and symbol."""
-    store = _store(spark, args, read_only=True)
+    store = _store(spark, args, writable=False)
     table = store.candles if args.candles else store.trades
     return table.read(args.start, args.end, args.symbols)
 
@@ -210,7 +210,7 @@ def _scan(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("hourly", *_STORE, "output?")
 def _hourly(spark: SparkSession, args: Namespace) -> Result:
     """Publish the hourly view and read it."""
-    store = _store(spark, args, read_only=True)
+    store = _store(spark, args, writable=False)
     store.publish_hourly_view()
     return store.hourly_view()
 
@@ -221,7 +221,7 @@ def _export(spark: SparkSession, args: Namespace) -> Result:
     database = Database.from_settings(spark)
     if database is None:
         raise SystemExit(f"set {SETTINGS_PREFIX}url, and any credentials, in Spark's configuration")
-    store = _store(spark, args, read_only=True)
+    store = _store(spark, args, writable=False)
     return export.export_dashboard(database, store.candles.read(), store.symbols.read())
 
 
@@ -284,9 +284,9 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _store(spark: SparkSession, args: Namespace, read_only: bool = False) -> MarketStore:
+def _store(spark: SparkSession, args: Namespace, writable: bool = True) -> MarketStore:
     trade_key = BY_SYMBOL_AND_ID if args.ids_per_symbol else BY_TRADE_ID
-    return MarketStore(spark, args.store, args.database, trade_key, read_only)
+    return MarketStore(spark, args.store, args.database, trade_key, writable)
 
 
 def _listings(spark: SparkSession, args: Namespace) -> DataFrame | None:

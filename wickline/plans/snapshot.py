@@ -39,7 +39,8 @@ class Snapshot:
 
     def working_store(self, *tables: str, trade_key: tuple[str, ...] = BY_TRADE_ID) -> MarketStore:
         """A new store in scratch space that starts with a copy of the named ``tables``."""
-        store = MarketStore(self.spark, scratch_folder(self.spark, "store").uri, trade_key=trade_key)
+        location = scratch_folder(self.spark, "store").uri
+        store = MarketStore(self.spark, location, trade_key=trade_key, writable=True)
         for name in tables:
             store.table(store.core_tables[name]).append(self[name])
         return store

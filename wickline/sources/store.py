@@ -25,8 +25,9 @@ HOURLY_VIEW = "candles_1h"
 class MarketStore:
     """Tables under one location. Each is declared in the catalog when it is first used.
 
-    ``database`` defaults to a name derived from the location. A process that only reads while
-    another writes passes ``read_only``, so that it never completes the writer's pending overwrite.
+    ``database`` defaults to a name derived from the location. Only a ``writable`` store changes tables.
+    It takes itself for their one writer and completes any write that it finds unfinished, so a process
+    that merely reads beside a running job must not ask for it.
     """
 
     def __init__(
@@ -35,14 +36,14 @@ class MarketStore:
         location: str,
         database: str | None = None,
         trade_key: tuple[str, ...] = BY_TRADE_ID,
-        read_only: bool = False,
+        writable: bool = False,
     ):
         self.spark = configure(spark)
         self.root = Location(spark, location)
         self.database = database or "market_" + hashlib.sha256(self.root.uri.encode()).hexdigest()[:12]
         trades = TableSpec("trades", schemas.TRADES, trade_key, time="trade_time")
         self.core_tables = {spec.name: spec for spec in (trades, CANDLES, SYMBOLS)}
-        self._read_only = read_only
+        self._writable = writable
         self._tables: dict[str, Table] = {}
         home = sql_text((self.root / "_database").uri)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
@@ -50,9 +51,7 @@ class MarketStore:
     def table(self, spec: TableSpec) -> Table:
         """The table of ``spec``, declared if need be."""
         if spec.name not in self._tables:
-            self._tables[spec.name] = Table(
-                self.spark, spec, self.database, self.root, writable=not self._read_only
-            )
+            self._tables[spec.name] = Table(self.spark, spec, self.database, self.root, self._writable)
         return self._tables[spec.name]
 
     @property

@@ -50,6 +50,7 @@ class Table:
         self._spark = spark
         self._files = root / spec.name
         self._staging = root / f"_staging/{spec.name}"
+        self._writable = writable
         self._may_be_torn = writable
         self._declare()
         self._settle()
@@ -106,7 +107,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new. Returns their number."""
-        self._settle()
+        self._prepare_write()
         self._may_be_torn = True
         count = self._write(rows, overwrite=False)
         self._may_be_torn = False
@@ -157,7 +158,7 @@ class Table:
         first saved in full beside the table; if the overwrite is cut short, the next writer to open
         the table repeats it from that copy.
         """
-        self._settle()
+        self._prepare_write()
         replaced = self._stored_days() if days is None else self._stored_days() & set(days)
         if self.is_blank() or (days is not None and not replaced):
             self.append(rows)
@@ -181,6 +182,7 @@ class Table:
 
         Whole days are emptied without being copied. Only the cutoff's own day is rewritten.
         """
+        self._prepare_write()
         cutoff = as_utc(cutoff)
         last_day = cutoff.date().isoformat()
         days = {day for day in self._stored_days() if day <= last_day}
@@ -212,6 +214,11 @@ class Table:
         if self.spec.time and self._files.holds_data():
             self._spark.catalog.recoverPartitions(self.name)
 
+    def _prepare_write(self) -> None:
+        if not self._writable:
+            raise PermissionError(f"{self.name} belongs to a store that wasn't opened as writable")
+        self._settle()
+
     def _settle(self) -> None:
         """Finish any append or overwrite that was cut short."""
         if not self._may_be_torn:
