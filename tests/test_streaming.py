@@ -106,18 +106,19 @@ def test_a_run_on_a_silent_topic_ends_at_its_time_limit(spark, store, tmp_path):
     assert 1 <= time.monotonic() - started < 30 and not spark.streams.active
 
 
-def test_a_batch_that_outlasts_the_time_limit_is_finished_and_is_the_last(spark, store, tmp_path):
+def test_a_batch_past_the_time_limit_is_finished_and_ends_the_run(spark, store, tmp_path, monkeypatch):
     folder = [land(tmp_path, "trades", [trade(n)]) for n in range(2)][0]
     stream, handled = stream_landed(spark, "trades", folder, files_per_batch=1), []
+    monkeypatch.setattr("wickline.streaming.runner.monotonic", lambda: 301 * len(handled))
 
-    def slow_at_first(batch, batch_id):
-        time.sleep(0 if handled else 5)
+    def slowly(batch, batch_id):
         handled.append(batch_id)
+        time.sleep(1.5)
         return {"batches": 1}
 
     checkpoint = store.checkpoint("slow")
-    assert run_stream(stream, slow_at_first, checkpoint, RunLimits(max_seconds=4)) == {"batches": 1}
-    run_stream(stream, slow_at_first, checkpoint)
+    assert run_stream(stream, slowly, checkpoint, RunLimits(max_seconds=300)) == {"batches": 1}
+    run_stream(stream, slowly, checkpoint)
     assert handled == [0, 1]
 
 

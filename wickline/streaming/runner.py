@@ -4,12 +4,12 @@ Spark may hand over a batch again after a stop, so every handler must be idempot
 """
 
 import math
-import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
+from time import monotonic
 from typing import NoReturn
 
 from py4j.protocol import Py4JJavaError
@@ -170,14 +170,14 @@ def _run_query(
 ) -> None:
     """Run the query until it ends, time is up or ``on_batch`` reports a batch as unfinished."""
     spark = stream.sparkSession
-    stop_at = time.monotonic() + (math.inf if limits.max_seconds is None else limits.max_seconds)
+    stop_at = monotonic() + (math.inf if limits.max_seconds is None else limits.max_seconds)
     started: Future[StreamingQuery] = Future()
     begun: int | None = None
     limit_reached = False
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
         nonlocal begun, limit_reached
-        if time.monotonic() < stop_at:
+        if monotonic() < stop_at:
             begun = batch_id
             with scratch_scope():
                 if on_batch(_in_session(spark, batch), batch_id):
@@ -199,7 +199,7 @@ def _run_query(
     started.set_result(query)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if time.monotonic() >= stop_at and is_between_batches():
+            if monotonic() >= stop_at and is_between_batches():
                 break
     except StreamingQueryException:
         if not limit_reached:
