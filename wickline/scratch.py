@@ -1,7 +1,7 @@
 """Intermediate results that are used more than once and must survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -44,11 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and shows the optimizer the true size, by which it decides on broadcasts.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``build``, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark, "rows")
-    with searchable_timestamps(spark):
-        rows.write.parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    with scratch_scope():
+        return _store(build(), folder)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -76,6 +79,13 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    spark = rows.sparkSession
+    with searchable_timestamps(spark):
+        rows.write.parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
