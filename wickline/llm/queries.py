@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm import language, mixing, near_duplicates, packing, quality, scoring, search, substrings, toxicity
+from wickline.llm.pages.extraction import extract_main_text, fit_extractor
 from wickline.llm.samples import in_fold, labelled_texts
 from wickline.session import configure
 
@@ -38,6 +39,12 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return packing.pack_documents(docs, tokenizer, END_ID, cache_words=True).withColumn("ids_crc32", F.crc32("ids"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"), fit_extractor())
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is."""
     docs = read_table(spark, folder, "documents")
