@@ -177,16 +177,16 @@ def _spell(spelling: tuple[Order, ...] | list[Order], words: Words, chosen: np.n
 
 
 def _calibrate(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """The positive threshold and the slope under which the held-out labels are likeliest."""
+    """The positive threshold with the fewest held-out errors, and the slope that makes the labels likeliest."""
     if toxic.all() or not toxic.any():
         return float("inf"), 1.0
     typical = max(float(np.median(ratios[toxic])), 1e-3)
     signs = np.where(toxic, 1.0, -1.0)
 
-    def loss(setting: tuple[float, float]) -> float:
-        # The floor allows for wrong labels, which would otherwise pull the threshold towards them.
-        right = 0.5 + 0.5 * np.tanh(0.5 * signs * (ratios - setting[0]) * setting[1])
-        return round(float(-np.log(right + 1e-3).sum()), 9)
+    def right(threshold: float, slope: float) -> np.ndarray:
+        return 0.5 + 0.5 * np.tanh(0.5 * signs * (ratios - threshold) * slope)
 
-    thresholds, slopes = np.linspace(0.05, 1.5, 59) * typical, np.geomspace(1, 32, 11) / typical
-    return min(((float(cut), float(slope)) for cut in thresholds for slope in slopes), key=loss)
+    # Errors are counted softly, which puts the threshold in the middle of a gap between the classes.
+    threshold = max(np.linspace(0.05, 1, 96) * typical, key=lambda cut: right(cut, 12 / typical).sum())
+    slope = max(np.geomspace(1, 32, 21) / typical, key=lambda steep: np.log(right(threshold, steep) + 1e-3).sum())
+    return float(threshold), float(slope)
