@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -79,6 +80,14 @@ def test_peers_are_nearly_all_true_also_outside_the_sample_and_across_tiles(spar
     assert np.mean(true.reshape(600, 5) >= np.sort(cosines)[:, [-5]]) >= 0.9
 
 
+def test_peers_stay_true_when_the_pivots_outnumber_the_sample(spark):
+    paths = np.random.default_rng(17).normal(size=(3000, 12)) / 100
+    candles = table(spark, "candles_1m", moving({f"{n:04}": path for n, path in enumerate(paths)}))
+    found = np.array([row[3] for row in rows_of(similar_symbols(candles, sample_size=50))]).reshape(3000, 5)
+    units = paths / np.linalg.norm(paths, axis=1, keepdims=True)
+    assert np.mean(found >= np.sort(units @ units.T)[:, [-6]] - 1e-9) >= 0.96
+
+
 def test_few_symbols_get_all_others_and_still_ones_get_none(spark):
     moves = {"a": [0.1], "b": [0.2], "c": [0, 0.1], "d": [-0.1], "still": [0, 0]}
     found = similar_symbols(table(spark, "candles_1m", moving(moves) + UNUSABLE_CANDLES))
@@ -171,5 +180,29 @@ def test_planted_regimes_and_their_switching_rates_are_recovered(spark):
     model = regimes.fit_regimes(days)
     assert (model.flare_up, model.calm_down) == pytest.approx((0.01, 0.05), rel=0.4)
     found = rows_of(regimes.assign_regimes(days, model), "symbol", "candle_time", "regime")
-    assert len(found) > 7000
+    assert len(found) == len(candles) - len(UNUSABLE_CANDLES)
     assert np.mean([truth.get((symbol, time), "calm") == regime for symbol, time, regime in found]) > 0.95
+
+
+def test_regimes_equal_one_forward_backward_pass_across_gaps_and_midnights(spark):
+    chance, model = random.Random(18), regimes.RegimeModel()
+    minutes = [*range(820, 850), 853, 854, *range(2270, 2279), 2282, 6000]
+    candles = [candle(at(n), close=math.exp(chance.gauss(0, 0.05 if 834 < n < 842 else 0.005))) for n in minutes]
+    days = materialize(regimes.daily_moves(table(spark, "candles_1m", candles)))
+    moves = [move for _, own in rows_of(days, "day", "moves") for move in own]
+    one_minute = np.array([[1 - model.flare_up, model.flare_up], [model.calm_down, 1 - model.calm_down]])
+    variances = np.array([model.calm_variance, model.turbulent_variance])
+    densities = [1 if move is None else np.exp(-0.5 * move**2 / variances) / variances**0.5 for move in moves]
+    steps = [np.linalg.matrix_power(one_minute, n) * d for n, d in zip(np.diff(minutes, prepend=0), densities)]
+    states = np.array(
+        [reduce(np.dot, steps[:n])[0] * reduce(np.dot, steps[n:], np.eye(2)).sum(1) for n in range(1, len(steps) + 1)]
+    )
+    found = rows_of(regimes.assign_regimes(days, model), "candle_time", "turbulent_probability")
+    assert [chance for _, chance in found] == pytest.approx(states[:, 1] / states.sum(axis=1))
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark):
+    candles = table(spark, "candles_1m", [candle(at(n), str(n // 5), 1.0 + n % 3, 2.0**n) for n in range(50)])
+    for fit in (regimes.volatility_regimes, segment_symbols):
+        with pytest.warns(RuntimeWarning, match="converged"):
+            fit(candles, max_iterations=1)

@@ -1,14 +1,12 @@
 """Each symbol's most similar peers by hourly moves, without comparing all pairs.
 
-Symbols are unit vectors of hourly moves. About the square root of their number serve as pivots, and
-every symbol is filed under its nearest pivot. A symbol then searches only the cells of its nearest few
-pivots. How few is measured, not guessed: the true peers of a sample are found exactly, and the search
-goes deep enough to reach 99 percent of them.
+Symbols are unit vectors of hourly moves. About the square root of their number serve as pivots, and every symbol
+is filed under its nearest pivot. A symbol then searches only the cells of its nearest few pivots. How few is
+measured, not guessed: the true peers of a sample are found exactly, and the search goes deep enough to reach 99
+percent of them. The sample holds no pivot, since a cell's own centre finds its peers more easily than others do.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -17,16 +15,15 @@ from pyspark.sql import functions as F
 
 from wickline.analytics.market import open_to_close
 from wickline.operators.keyed import top_per_group
-from wickline.scratch import materialize
+from wickline.scratch import materialize, materialize_and_measure
 from wickline.session import ship_code
 
 SAMPLE_SIZE = 256
 TARGET_RECALL = 0.99
-# The most members, and searchers, of a cell that are compared in one task. Larger cells are tiled.
+# The most members, and searchers, that are compared in one task, and the most moves on either side.
 TILE_SIZE = 2048
-# The most numbers in the broadcast sample (128 MB). Over a very long history the sample shrinks.
-_MAX_SAMPLE_VALUES = 16_000_000
-_MAX_PIVOTS = 1024
+_TILE_MOVES = 4_000_000
+_HOURS_AT_ONCE = 1024
 
 _PAIRS = "symbol string, peer_symbol string, similarity double"
 
@@ -38,60 +35,26 @@ def similar_symbols(
 
     Similarities are exact; only the choice of peers is approximate.
     """
-    ship_code()
-    spark = candles.sparkSession
-    vectors = materialize(_unit_vectors(candles))
-    sample = _draw_sample(vectors, sample_size, peers)
-    if sample is None:
-        return _ranked(spark.createDataFrame([], _PAIRS), peers)
-    filed = materialize(_file_by_pivot(vectors, sample))
-    # Every cell holds at least its pivot, so this many cells always offer enough peers.
-    depth = max(peers + 1, _search_depth(filed, sample, peers))
-    return _ranked(_search(filed, depth, peers, tile_size), peers)
-
-
-@dataclass(frozen=True)
-class _Vectors:
-    """Some symbols as the rows of a dense matrix over ``hours``."""
-
-    symbols: np.ndarray
-    hours: np.ndarray
-    matrix: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pd.DataFrame, hours: np.ndarray | None = None) -> "_Vectors":
-        """Spread sparse rows over ``hours``, by default their own. Other hours add nothing to a dot."""
-        known, moves = np.concatenate(list(rows["hours"])), np.concatenate(list(rows["moves"]))
-        hours = np.unique(known) if hours is None else hours
-        row = np.repeat(np.arange(len(rows)), rows["hours"].map(len))
-        column = np.searchsorted(hours, known).clip(max=len(hours) - 1)
-        shared = hours[column] == known
-        matrix = np.zeros((len(rows), len(hours)))
-        matrix[row[shared], column[shared]] = moves[shared]
-        return cls(rows["symbol"].to_numpy(), hours, matrix)
-
-    def best_among(self, members: pd.DataFrame, peers: int) -> pd.DataFrame:
-        """Each vector's most similar ``members`` other than itself; ties go to the first symbol."""
-        others = _Vectors.of(members.sort_values("symbol"), self.hours)
-        # Rounding lets equal similarities tie, whatever order their terms were added in.
-        similarity = np.round(self.matrix @ others.matrix.T, 12)
-        best = np.argsort(-similarity, axis=1, kind="stable")[:, : peers + 1]
-        pairs = pd.DataFrame(
-            {
-                "symbol": np.repeat(self.symbols, best.shape[1]),
-                "peer_symbol": others.symbols[best].ravel(),
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-            }
-        )
-        return pairs[pairs["symbol"] != pairs["peer_symbol"]]
-
+    vectors, (count, longest) = materialize_and_measure(
+        _unit_vectors(candles), F.array(F.count("*"), F.max(F.size("hours")))
+    )
+    tile_size = max(1, min(tile_size, _TILE_MOVES // (longest or 1)))
+    pivots = _draw(vectors, max(math.isqrt(count), peers + 1))
+    others = vectors.join(pivots, "symbol", "left_anti")
+    sample = _draw(others, sample_size)
 
-@dataclass(frozen=True)
-class _Sample:
-    """Symbols drawn by hash, of which the first ``pivot_count`` are the pivots."""
+    def nearest_cells(symbols: DataFrame, depth: int) -> DataFrame:
+        ranked = _nearest(symbols, pivots, depth, tile_size)
+        return ranked.select("symbol", F.col("peer_symbol").alias("cell"), F.col("peer_rank").alias("depth"))
 
-    vectors: _Vectors
-    pivot_count: int
+    own_cells = pivots.select("symbol", F.col("symbol").alias("cell"))
+    homes = materialize(nearest_cells(others, 1).drop("depth").union(own_cells))
+    true_peers = _nearest(sample, vectors, peers, tile_size).join(homes.toDF("peer_symbol", "cell"), "peer_symbol")
+    located = true_peers.join(nearest_cells(sample, count + 1), ["symbol", "cell"])
+    # Every cell holds at least its pivot, so as many cells as peers always offer enough.
+    depth = max(peers, math.ceil(located.agg(F.percentile("depth", TARGET_RECALL)).first()[0] or 1))
+    visits = materialize(nearest_cells(vectors, depth).drop("depth").union(own_cells))
+    return _nearest(vectors.join(visits, "symbol"), vectors.join(homes, "symbol"), peers, tile_size)
 
 
 def _unit_vectors(candles: DataFrame) -> DataFrame:
@@ -114,83 +77,73 @@ def _unit_vectors(candles: DataFrame) -> DataFrame:
     )
 
 
-def _draw_sample(vectors: DataFrame, sample_size: int, peers: int) -> _Sample | None:
-    entries = vectors.select(F.posexplode("hours").alias("place", "hour"))
-    count, hour_count = entries.agg(F.count_if(F.col("place") == 0), F.count_distinct("hour")).first()
-    if not count:
-        return None
-    affordable = max(peers + 1, _MAX_SAMPLE_VALUES // hour_count)
-    pivot_count = min(max(math.isqrt(count), peers + 1), _MAX_PIVOTS, affordable, count)
-    size = min(max(sample_size, pivot_count), affordable)
-    drawn = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(size)
-    return _Sample(_Vectors.of(drawn.toArrow().to_pandas()), pivot_count)
-
-
-def _file_by_pivot(vectors: DataFrame, sample: _Sample) -> DataFrame:
-    """Add ``cells``, the pivots from nearest to furthest. A symbol is filed under the first."""
-
-    def rank_pivots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        drawn, count = sample.vectors, sample.pivot_count
-        for batch in _in_tiles(batches):
-            own = _Vectors.of(batch, drawn.hours)
-            nearness = np.round(own.matrix @ drawn.matrix[:count].T, 12)
-            nearness[own.symbols[:, None] == drawn.symbols[:count]] = np.inf
-            yield batch.assign(cells=list(np.argsort(-nearness, axis=1, kind="stable").astype(np.int16)))
-
-    return vectors.mapInPandas(rank_pivots, f"{vectors.schema.toDDL()}, cells array<smallint>")
-
-
-def _search_depth(filed: DataFrame, sample: _Sample, peers: int) -> int:
-    """How many cells the sample must search to reach nearly all of its true peers."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _in_tiles(batches):
-            yield sample.vectors.best_among(batch, peers)
-
-    true_peers = _ranked(filed.drop("cells").mapInPandas(compare, _PAIRS), peers)
-    homes = filed.select(F.col("symbol").alias("peer_symbol"), F.get("cells", 0).alias("cell"))
-    located = true_peers.join(filed.select("symbol", "cells"), "symbol").join(homes, "peer_symbol")
-    depth = located.agg(F.percentile(F.array_position("cells", F.col("cell")), TARGET_RECALL))
-    return math.ceil(depth.first()[0] or 1)
+def _draw(vectors: DataFrame, count: int) -> DataFrame:
+    drawn = vectors.select("symbol").orderBy(F.xxhash64("symbol"), "symbol").limit(count)
+    return materialize(vectors.join(drawn, "symbol", "left_semi"))
 
 
-def _search(filed: DataFrame, depth: int, peers: int, tile_size: int) -> DataFrame:
-    """Each symbol's best peers in each cell it searches. Only those leave a task."""
+def _nearest(searchers: DataFrame, members: DataFrame, count: int, tile_size: int) -> DataFrame:
+    """Each searcher's ``count`` most similar other members; if both have a ``cell``, only within it.
 
-    def compare(searchers: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        if searchers.empty or members.empty:
-            return pd.DataFrame()
-        return _Vectors.of(searchers).best_among(members, peers)
+    A cell is compared as a grid of tiles, and only each tile's best pairs leave its task.
+    """
 
     def tiled(rows: DataFrame, split: str, repeated: str) -> GroupedData:
-        """Split a cell's rows along one side of its grid of tiles, and repeat them along the other."""
+        """Split a cell's rows along one side of its grid, and repeat them along the other."""
         place = {
-            split: F.pmod(F.xxhash64("symbol"), F.col(split)),
+            split: F.pmod(F.hash("symbol"), F.col(split)),
             repeated: F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)),
         }
-        placed = rows.join(grid, "cell").select(
-            "symbol", "hours", "moves", "cell", *(place[side].alias(side) for side in sides)
-        )
+        placed = rows.select("symbol", "hours", "moves", "cell", *(place[side].alias(side) for side in sides))
         # Renaming gives the two sides of the cogroup distinct columns, though they share a source.
         return placed.toDF(*placed.columns).groupBy("cell", *sides)
 
-    sides = ("searcher_tile", "member_tile")
-    visits = filed.select("*", F.posexplode(F.slice("cells", 1, depth)).alias("place", "cell"))
-    is_member = F.col("place") == 0
-    grid = visits.groupBy("cell").agg(
-        F.ceil(F.count("*") / tile_size).alias("searcher_tile"),
-        F.ceil(F.count_if(is_member) / tile_size).alias("member_tile"),
-    )
-    members = tiled(visits.where(is_member), *reversed(sides))
-    return tiled(visits, *sides).cogroup(members).applyInPandas(compare, _PAIRS)
-
+    def tiles(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(side))
 
-def _in_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for first in range(0, len(batch), TILE_SIZE):
-            yield batch.iloc[first : first + TILE_SIZE]
+    ship_code()
+    sides = ("searcher_tile", "member_tile")
+    if "cell" in members.columns:
+        grid = materialize(tiles(searchers, sides[0]).join(tiles(members, sides[1]), "cell"))
+        searchers, members = searchers.join(grid, "cell"), members.join(grid, "cell")
+    else:
+        sizes = (F.lit(1 + rows.count() // tile_size) for rows in (searchers, members))
+        one_cell = {"cell": F.lit(""), **dict(zip(sides, sizes, strict=True))}
+        searchers, members = searchers.withColumns(one_cell), members.withColumns(one_cell)
+    paired = tiled(searchers, *sides).cogroup(tiled(members, *reversed(sides)))
+    pairs = paired.applyInPandas(lambda asking, offered: _best_pairs(asking, offered, count), _PAIRS)
+    best = top_per_group(pairs, ["symbol"], [F.desc("similarity"), "peer_symbol"], count, "peer_rank")
+    return best.select("symbol", "peer_rank", "peer_symbol", "similarity")
 
 
-def _ranked(pairs: DataFrame, peers: int) -> DataFrame:
-    best = top_per_group(pairs, ["symbol"], [F.desc("similarity"), "peer_symbol"], peers, "peer_rank")
-    return best.select("symbol", "peer_rank", "peer_symbol", "similarity")
+def _best_pairs(searchers: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each searcher's most similar members other than itself; ties go to the first symbol."""
+    if searchers.empty or members.empty:
+        return pd.DataFrame()
+    members = members.sort_values("symbol")
+    # Rounding lets equal similarities tie, whatever order their terms were added in.
+    similarity = np.round(_cosines(searchers, members), 12)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, : count + 1]
+    pairs = pd.DataFrame(
+        {
+            "symbol": np.repeat(searchers["symbol"].to_numpy(), best.shape[1]),
+            "peer_symbol": members["symbol"].to_numpy()[best].ravel(),
+            "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
+        }
+    )
+    return pairs[pairs["symbol"] != pairs["peer_symbol"]]
+
+
+def _cosines(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """The products of all pairs of sparse vectors, which are made dense for a block of hours at a time."""
+    both = pd.concat([left, right])
+    rows = np.repeat(np.arange(len(both)), both["hours"].map(len))
+    columns, hours = pd.factorize(np.concatenate(list(both["hours"])))
+    moves = np.concatenate(list(both["moves"]))
+    products = np.zeros((len(left), len(right)))
+    for first in range(0, len(hours), _HOURS_AT_ONCE):
+        inside = (first <= columns) & (columns < first + _HOURS_AT_ONCE)
+        dense = np.zeros((len(both), min(_HOURS_AT_ONCE, len(hours) - first)))
+        dense[rows[inside], columns[inside] - first] = moves[inside]
+        products += dense[: len(left)] @ dense[len(left) :].T
+    return products

@@ -1,30 +1,30 @@
 """Calm and turbulent market states, as a two-state hidden Markov model of minute returns.
 
-Returns are measured in units of their symbol's typical move, so one model serves the whole market. It
-is learned by Baum-Welch: tasks smooth whole symbol-days in parallel and Spark sums their expected
-counts, so an iteration hands back eight numbers. Each day starts afresh from the long-run state shares.
+Returns are measured in units of their symbol's typical move, so one model serves the whole market. It is learned
+by Baum-Welch. A symbol's chain runs through its whole history, yet tasks work on single days: each day is smoothed
+for all four pairs of the states in which it can be entered and left, and a short chain over the symbol's days then
+tells how likely each pair is.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wickline.analytics.indicators import minute_returns
 from wickline.functions.clock import time_bucket
+from wickline.operators.selections import closes
+from wickline.operators.series import with_nearby_minutes
 from wickline.operators.summaries import with_symbol_summary
 from wickline.scratch import materialize
 from wickline.session import ship_code
 
-_MAX_ITERATIONS = 50
-# Learning stops once no parameter moves by more than this share of itself.
-_TOLERANCE = 0.01
 # A move counts as at most this many typical moves, so that one bad tick can't claim a state.
-_MAX_MOVE = 12.0
+MAX_MOVE = 12.0
 # Bounds that keep a state from collapsing onto unchanged prices, or from never being left.
 _MIN_VARIANCE = 0.1
 _SWITCH_RANGE = (1e-4, 0.5)
@@ -50,83 +50,87 @@ class RegimeModel:
     flare_up: float = 0.03
     calm_down: float = 0.1
 
-    def smooth(self, days: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per minute: its move, the minutes since the one before, and the chances of both states.
+    def smooth(self, days: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """By entry and exit state: the relative likelihood of each day, and the chances of each minute's states.
 
-        The chances form a matrix, with the earlier minute's state as row and its own as column.
+        Those chances form a matrix, with the state of the candle before as row and the minute's own as column.
         """
-        moves, minutes = (days[name].flatten().to_numpy() for name in ("moves", "minutes"))
-        day = pc.list_parent_indices(days["moves"]).to_numpy()
-        elapsed = np.where(np.diff(day, prepend=-1) == 0, np.diff(minutes, prepend=0), np.inf)
-
         switching = self.flare_up + self.calm_down
         long_run = np.array([self.calm_down, self.flare_up]) / switching
-        memory = ((1 - switching) ** elapsed)[:, None, None]
+        memory = ((1 - switching) ** _elapsed(days))[:, None, None]
         variances = np.array([self.calm_variance, self.turbulent_variance])
-        log_density = -0.5 * (moves[:, None] ** 2 / variances + np.log(variances))
-        density = np.exp(log_density - log_density.max(axis=1, keepdims=True)) + 1e-100
+        log_density = np.nan_to_num(-0.5 * (_moves(days)[:, None] ** 2 / variances + np.log(variances)))
+        density = np.exp(log_density - log_density.max(axis=1, keepdims=True)) + 1e-50
         steps = (memory * np.eye(2) + (1 - memory) * long_run) * density[:, None, :]
 
-        before, after = _evidence(steps, np.bincount(day))
-        joint = before[:, :, None] * steps * after[:, None, :]
-        return moves, elapsed, joint / joint.sum(axis=(1, 2), keepdims=True)
+        lengths = pc.list_value_length(days["moves"]).to_numpy()
+        before, after = _evidence(steps, lengths)
+        joint = np.einsum("nia,nab,nbj->nijab", before, steps, after)
+        totals = joint.sum(axis=(3, 4))
+        return totals[np.cumsum(lengths) - 1], joint / totals[..., None, None]
 
     def refitted(self, counts: Row) -> "RegimeModel":
         """The model that fits the expected counts best; this one stands in as one more observation."""
         calm = (counts.calm_squares + self.calm_variance) / (counts.calm_minutes + 1)
         turbulent = (counts.turbulent_squares + self.turbulent_variance) / (counts.turbulent_minutes + 1)
         flare_up = (counts.flared_up + self.flare_up) / (counts.flared_up + counts.stayed_calm + 1)
-        calm_down = (counts.calmed_down + self.calm_down) / (
-            counts.calmed_down + counts.stayed_turbulent + 1
-        )
+        calm_down = (counts.calmed_down + self.calm_down) / (counts.calmed_down + counts.stayed_turbulent + 1)
         switches = np.clip([flare_up, calm_down], *_SWITCH_RANGE).tolist()
         return RegimeModel(max(calm, _MIN_VARIANCE), max(turbulent, calm, _MIN_VARIANCE), *switches)
 
 
-def volatility_regimes(candles: DataFrame) -> DataFrame:
-    """The ``regime`` and ``turbulent_probability`` of every minute that has a return."""
-    days = materialize(daily_moves(candles))
-    return assign_regimes(days, fit_regimes(days))
+def volatility_regimes(candles: DataFrame, max_move: float = MAX_MOVE, max_iterations: int = 200) -> DataFrame:
+    """The ``regime`` and ``turbulent_probability`` of every candle with a positive close."""
+    days = materialize(daily_moves(candles, max_move))
+    return assign_regimes(days, fit_regimes(days, max_iterations))
+
 
+def daily_moves(candles: DataFrame, max_move: float = MAX_MOVE) -> DataFrame:
+    """One row per symbol and day: its ``minutes``, their ``moves`` over the median one, and the ``minute_before``.
 
-def daily_moves(candles: DataFrame) -> DataFrame:
-    """One row per symbol and day: its ``minutes`` and their ``moves`` over the symbol's median move."""
-    size = F.abs("log_return")
-    returns = minute_returns(candles).where(size < float("inf"))
-    typical = returns.groupBy("symbol").agg(F.percentile_approx(F.nullifzero(size), 0.5).alias("typical"))
-    move = F.least(F.zeroifnull(size / F.col("typical")), F.lit(_MAX_MOVE))
+    A candle that doesn't follow another by one minute has a null move: it has a state, but says nothing about it.
+    """
+    paired = with_nearby_minutes(closes(candles), {"earlier": (F.first("close_price"), -1, -1)})
+    size = F.abs(F.log(F.col("close_price") / F.col("earlier")))
+    sized = paired.withColumn("size", F.when(size < float("inf"), size))
+    typical = sized.groupBy("symbol").agg(F.percentile_approx(F.nullifzero("size"), 0.5).alias("typical"))
+    move = F.when(F.isnotnull("size"), F.least(F.zeroifnull(F.col("size") / F.col("typical")), F.lit(max_move)))
     point = F.struct(F.floor(F.unix_seconds("candle_time") / 60).alias("minute"), move.alias("move"))
-    return (
-        with_symbol_summary(returns, typical)
-        .groupBy("symbol", time_bucket("candle_time", "day"))
+    minute_before = F.lag(F.array_max("minutes")).over(Window.partitionBy("symbol").orderBy("day"))
+    days = materialize(
+        with_symbol_summary(sized, typical)
+        .groupBy("symbol", F.unix_seconds(time_bucket("candle_time", "day")).alias("day"))
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .select("symbol", F.col("points.minute").alias("minutes"), F.col("points.move").alias("moves"))
+        .select("symbol", "day", F.col("points.minute").alias("minutes"), F.col("points.move").alias("moves"))
     )
+    return days.join(days.select("symbol", "day", minute_before.alias("minute_before")), ["symbol", "day"])
 
 
-def fit_regimes(days: DataFrame) -> RegimeModel:
-    """Learn the model from ``daily_moves``."""
-    ship_code()
+def fit_regimes(days: DataFrame, max_iterations: int = 200, tolerance: float = 0.01) -> RegimeModel:
+    """Learn from ``daily_moves`` until no parameter moves by more than ``tolerance`` of itself, or else warn."""
     model = RegimeModel()
-    for _ in range(_MAX_ITERATIONS):
-        previous, model = model, model.refitted(_expected_counts(days, model))
-        if np.allclose(astuple(model), astuple(previous), rtol=_TOLERANCE, atol=0):
-            break
+    for _ in range(max_iterations):
+        counts = _chained(days, model).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)).first()
+        previous, model = model, model.refitted(counts)
+        if np.allclose(astuple(model), astuple(previous), rtol=tolerance, atol=0):
+            return model
+    warnings.warn(f"the regimes haven't converged in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
     return model
 
 
 def assign_regimes(days: DataFrame, model: RegimeModel) -> DataFrame:
-    """Give each minute of ``daily_moves`` its likelier state, judged on the whole of its day."""
+    """Give each minute of ``daily_moves`` its likelier state, judged on its symbol's whole history."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *_, joint = model.smooth(batch)
-            symbols = batch["symbol"].take(pc.list_parent_indices(batch["minutes"]))
-            turbulent = joint[:, :, 1].sum(axis=1).clip(0, 1)
+        for batch in _few_days(batches):
+            day = pc.list_parent_indices(batch["minutes"])
+            ends = batch["ends"].flatten().to_numpy().reshape(-1, 2, 2)[day]
+            turbulent = np.einsum("nij,nija->n", ends, model.smooth(batch)[1][..., 1]).clip(0, 1)
+            symbols = batch["symbol"].take(day)
             yield pa.record_batch({"symbol": symbols, "minute": batch["minutes"].flatten(), "p": turbulent})
 
-    ship_code()
-    return days.mapInArrow(label, "symbol string, minute bigint, p double").select(
+    weighed = days.join(_chained(days, model).drop(*_COUNTS), ["symbol", "day"])
+    return weighed.mapInArrow(label, "symbol string, minute bigint, p double").select(
         "symbol",
         F.timestamp_seconds(F.col("minute") * 60).alias("candle_time"),
         F.when(F.col("p") > 0.5, "turbulent").otherwise("calm").alias("regime"),
@@ -134,30 +138,61 @@ def assign_regimes(days: DataFrame, model: RegimeModel) -> DataFrame:
     )
 
 
-def _expected_counts(days: DataFrame, model: RegimeModel) -> Row:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            moves, elapsed, joint = model.smooth(batch)
-            states = joint.sum(axis=1)
-            sums = [*states.sum(axis=0), *(moves**2 @ states), *joint[elapsed == 1].sum(axis=0).ravel()]
-            yield pa.record_batch([[value] for value in sums], names=_COUNTS)
+def _chained(days: DataFrame, model: RegimeModel) -> DataFrame:
+    """For each symbol and day: the chances of its entry and exit states as ``ends``, and its expected counts."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few_days(batches):
+            likelihoods, joint = model.smooth(batch)
+            moves, is_next = _moves(batch)[:, None, None, None], (_elapsed(batch) == 1)[:, None, None, None]
+            seen = joint.sum(axis=3) * ~np.isnan(moves)
+            counts = np.concatenate([seen, seen * np.nan_to_num(moves) ** 2, joint.reshape(-1, 2, 2, 4) * is_next], 3)
+            starts = np.flatnonzero(np.diff(pc.list_parent_indices(batch["moves"]), prepend=-1))
+            summaries = np.concatenate([likelihoods[..., None], np.add.reduceat(counts, starts)], 3)
+            yield batch.select(["symbol", "day"]).append_column("summary", pa.array(map(np.ravel, summaries)))
+
+    def chain(own: pa.Table) -> pa.Table:
+        own = own.sort_by("day")
+        summaries = pc.list_flatten(own["summary"]).to_numpy().reshape(len(own), 2, 2, -1)
+        before, after = _evidence(summaries[..., 0], np.array([len(own)]))
+        ends = np.einsum("nia,nab,nbj->nab", before, summaries[..., 0], after)
+        ends /= ends.sum(axis=(1, 2), keepdims=True)
+        counts = dict(zip(_COUNTS, np.einsum("nij,nijc->cn", ends, summaries[..., 1:]), strict=True))
+        return pa.table({"symbol": own["symbol"], "day": own["day"], "ends": list(map(np.ravel, ends)), **counts})
+
+    ship_code()
+    key, counted = "symbol string, day bigint", ", ".join(f"{name} double" for name in _COUNTS)
+    summaries = days.mapInArrow(summarize, f"{key}, summary array<double>")
+    return summaries.groupBy("symbol").applyInArrow(chain, f"{key}, ends array<double>, {counted}")
+
+
+def _few_days(batches: Iterator[pa.RecordBatch], count: int = 256) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(first, count) for first in range(0, len(batch), count))
+
+
+def _moves(days: pa.RecordBatch) -> np.ndarray:
+    return days["moves"].flatten().to_numpy(zero_copy_only=False)
+
 
-    counted = days.drop("symbol").mapInArrow(count, ", ".join(f"{name} double" for name in _COUNTS))
-    return counted.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)).first()
+def _elapsed(days: pa.RecordBatch) -> np.ndarray:
+    """The minutes since each candle's predecessor; infinite for a symbol's first."""
+    minutes, day = days["minutes"].flatten().to_numpy(), pc.list_parent_indices(days["minutes"]).to_numpy()
+    before = days["minute_before"].cast(pa.float64()).fill_null(-np.inf).to_numpy()[day]
+    return minutes - np.where(np.diff(day, prepend=-1) == 0, np.roll(minutes, 1), before)
 
 
-def _evidence(steps: np.ndarray, day_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forward and backward passes: what the minutes before and after each step say of the states.
+def _evidence(steps: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward and backward passes: the scaled products of the steps before and after each one of its run.
 
-    All days of a batch advance together, one minute at a time.
+    All runs advance together, one step at a time.
     """
-    before, after = np.ones((2, len(steps), 2))
-    ends = np.cumsum(day_lengths)
-    for taken in range(1, day_lengths.max()):
-        goes_on = day_lengths > taken
-        ahead, back = (ends - day_lengths)[goes_on] + taken, ends[goes_on] - 1 - taken
-        forward = np.einsum("ni,nij->nj", before[ahead - 1], steps[ahead - 1])
-        backward = np.einsum("nij,nj->ni", steps[back + 1], after[back + 1])
-        before[ahead] = forward / forward.sum(axis=1, keepdims=True)
-        after[back] = backward / backward.sum(axis=1, keepdims=True)
+    before, after = np.tile(np.eye(2), (2, len(steps), 1, 1))
+    ends = np.cumsum(lengths)
+    for taken in range(1, lengths.max()):
+        goes_on = lengths > taken
+        ahead, back = (ends - lengths)[goes_on] + taken, ends[goes_on] - 1 - taken
+        forward, backward = before[ahead - 1] @ steps[ahead - 1], steps[back + 1] @ after[back + 1]
+        before[ahead] = forward / forward.sum(axis=(1, 2), keepdims=True)
+        after[back] = backward / backward.sum(axis=(1, 2), keepdims=True)
     return before, after

@@ -1,5 +1,7 @@
 """Segments of symbols by activity, turnover and price range."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,14 +12,16 @@ from wickline.operators.selections import positive
 from wickline.scratch import cached, materialize
 
 _TRAITS = ("log_minutes", "log_turnover", "mean_log_range")
-_SYMBOLS_PER_TASK = 50_000
-_MAX_ITERATIONS = 100
 # K-means can end with an empty cluster; it is then started again from the next of these seeds.
 _SEEDS = range(1, 11)
 
 
-def segment_symbols(candles: DataFrame, segments: int = 4) -> DataFrame:
-    """Each symbol's three traits and its k-means ``segment`` in their standardized space."""
+def segment_symbols(candles: DataFrame, segments: int = 4, max_iterations: int = 300, tasks: int = 8) -> DataFrame:
+    """Each symbol's three traits and its k-means ``segment`` in their standardized space.
+
+    The seeded start depends on the number of ``tasks``, not on the input's size or layout. A fit that uses up
+    ``max_iterations`` gives a warning.
+    """
     traits = materialize(
         positive(candles, "high_price", "low_price", "close_price", "total_volume")
         .groupBy("symbol")
@@ -29,7 +33,7 @@ def segment_symbols(candles: DataFrame, segments: int = 4) -> DataFrame:
     )
     finite = [F.when(F.abs(name) < float("inf"), F.col(name)) for name in _TRAITS]
     scales = [F.struct(F.avg(value), F.when(varies(value), F.stddev_pop(value))) for value in finite]
-    count, distinct, *scales = traits.agg(F.count("*"), F.count_distinct(*_TRAITS), *scales).first()
+    distinct, *scales = traits.agg(F.count_distinct(*_TRAITS), *scales).first()
     if distinct < 2:
         return traits.withColumn("segment", F.lit(0))
 
@@ -39,11 +43,13 @@ def segment_symbols(candles: DataFrame, segments: int = 4) -> DataFrame:
         for value, (mean, deviation) in zip(finite, scales, strict=True)
     ]
     points = traits.withColumn("features", array_to_vector(F.array(*scores)))
-    laid_out = points.repartition(count // _SYMBOLS_PER_TASK + 1, "symbol").sortWithinPartitions("symbol")
-    kmeans = KMeans(k=segments, maxIter=_MAX_ITERATIONS, predictionCol="segment")
+    laid_out = points.repartition(tasks, "symbol").sortWithinPartitions("symbol")
+    kmeans = KMeans(k=segments, maxIter=max_iterations, predictionCol="segment")
     with cached(laid_out):
         for seed in _SEEDS:
             model = kmeans.setSeed(seed).setInitSteps(seed + 1).fit(laid_out)
             if sum(size > 0 for size in model.summary.clusterSizes) == min(segments, distinct):
                 break
+    if model.summary.numIter >= max_iterations:
+        warnings.warn(f"the segments haven't converged in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
     return model.transform(points).drop("features")
