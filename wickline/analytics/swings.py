@@ -6,7 +6,10 @@ over stand-ins for the days before:
 
 * most days hold a move so clear that every state ends the day alike, and stand for that end state;
 * a day too calm to hold a reversal acts only through its highest and its lowest close;
-* a day that is neither, which takes a range within a hair of the threshold, stands for itself.
+* a rare day is neither, because its range or a rebound is within a hair of the threshold. It is first
+  taken for a calm one, then walked in full from the state that this gave, and corrected until all agree.
+
+So no row holds more than one day's closes, or two for each day.
 """
 
 from dataclasses import dataclass
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import time_bucket
 from wickline.operators.selections import closes
 from wickline.operators.series import MINUTE_SLICES, Series
-from wickline.scratch import materialize
+from wickline.scratch import materialize, materialize_and_measure
 
+_DAY = ["symbol", "day"]
 _STATE = "struct<rising:boolean,time:timestamp,price:double>"
 _TURN = f"struct<extreme:{_STATE},confirmed_time:timestamp>"
 
@@ -26,8 +30,9 @@ _TURN = f"struct<extreme:{_STATE},confirmed_time:timestamp>"
 def price_swings(candles: DataFrame, reversal: float = 0.01) -> DataFrame:
     """Each symbol's confirmed peaks and troughs, numbered from 1. It starts in an upswing."""
     walk = _Walk(fall=1 - reversal, rise=1 + reversal)
-    days = _days(closes(candles), walk)
-    begun = days.select("symbol", "day", "points").join(_entry_states(days, walk), ["symbol", "day"])
+    days, unclear = materialize_and_measure(_days(closes(candles), walk), F.count_if("is_unclear"))
+    entries = _corrected_entry_states(days, walk) if unclear else _entry_states(days, walk)
+    begun = days.select("symbol", "day", "points").join(entries, _DAY)
     turns = materialize(begun.select("symbol", F.inline(walk.turns(F.col("entry"), F.col("points")))))
     return (
         Series.by_time("confirmed_time", slices=MINUTE_SLICES)
@@ -80,19 +85,21 @@ class _Walk:
 
 
 def _days(series: DataFrame, walk: _Walk) -> DataFrame:
-    """One row per symbol and day: its ``points``, and the ``end`` state or points that stand for it."""
-    price, time = F.col("close_price"), F.col("candle_time")
-    earlier = Window.partitionBy("symbol", "day").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    high, low = F.max(price).over(earlier), F.min(price).over(earlier)
+    """One row per symbol and day: its ``points``, and the ``end`` state or the two points that stand for it."""
+    price, time, high, low = map(F.col, ("close_price", "candle_time", "high", "low"))
+    earlier = Window.partitionBy(_DAY).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    # The lowest close so far at which an upswing can have begun during the day.
+    rebound = F.min(F.when(price >= low * walk.rise, price)).over(earlier)
     # A new high or low of the day that becomes the extreme, whatever the state was at midnight.
     is_decisive = ((price > high) & (low <= price * walk.fall)) | (
-        (price < low) & (price <= F.least(high, low * walk.rise) * walk.fall)
+        (price < low) & (price <= F.least(high, rebound) * walk.fall)
     )
     point = F.struct(time.alias("time"), price.alias("price"))
     days = (
         series.withColumn("day", time_bucket(time, "day"))
+        .withColumns({"high": F.max(price).over(earlier), "low": F.min(price).over(earlier)})
         .withColumn("is_decisive", F.coalesce(is_decisive, F.lit(False)))
-        .groupBy("symbol", "day")
+        .groupBy(_DAY)
         .agg(
             F.sort_array(F.collect_list(point)).alias("points"),
             F.bool_or("is_decisive").alias("is_decisive"),
@@ -101,27 +108,41 @@ def _days(series: DataFrame, walk: _Walk) -> DataFrame:
         )
     )
     is_calm = F.col("highest.price") < F.col("lowest.price") * walk.rise
-    stand_ins = F.when(is_calm, F.sort_array(F.array("highest", "lowest"))).otherwise(F.col("points"))
-    return days.withColumns(
-        {
-            "end": F.when(F.col("is_decisive"), walk.through(walk.start(), F.col("points"))),
-            "stand_ins": F.when(~F.col("is_decisive"), stand_ins),
-        }
+    return days.select(
+        *_DAY,
+        "points",
+        F.when(F.col("is_decisive"), walk.through(walk.start(), F.col("points"))).alias("end"),
+        F.sort_array(F.array("highest", "lowest")).alias("stand_ins"),
+        (~F.col("is_decisive") & ~is_calm).alias("is_unclear"),
     )
 
 
 def _entry_states(days: DataFrame, walk: _Walk) -> DataFrame:
-    """The ``entry`` state of each symbol and day, from one short entry per day."""
+    """The ``entry`` state of each symbol and day. Each run of days up to a known ``end`` is walked on its own."""
 
     def append_end(states: Column, day: Column) -> Column:
-        end = F.coalesce(day["end"], walk.through(F.element_at(states, -1), day["stand_ins"]))
-        return F.concat(states, F.array(end))
+        return F.array_append(states, walk.through(F.element_at(states, -1), day["stand_ins"]))
 
+    earlier = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    origin = F.coalesce(F.last("end", ignorenulls=True).over(earlier), walk.start())
     return (
-        days.groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "end", "stand_ins"))).alias("days"))
-        .withColumns(
-            {"day": F.col("days.day"), "entry": F.aggregate("days", F.array(walk.start()), append_end)}
-        )
+        days.withColumns({"run": F.count("end").over(earlier), "origin": origin})
+        .groupBy("symbol", "run", "origin")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "stand_ins"))).alias("days"))
+        .withColumns({"day": F.col("days.day"), "entry": F.aggregate("days", F.array("origin"), append_end)})
         .select("symbol", F.inline(F.arrays_zip("day", "entry")))
     )
+
+
+def _corrected_entry_states(days: DataFrame, walk: _Walk) -> DataFrame:
+    """Entry states under which every unclear day ends as assumed. Each pass settles at least one day per symbol."""
+    assumed = days
+    while True:
+        entries = materialize(_entry_states(assumed, walk))
+        true_end, calm_end = (walk.through(F.col("entry"), F.col(points)) for points in ("points", "stand_ins"))
+        verdict = {"correction": F.nullif(true_end, calm_end), "wrong": true_end != F.coalesce("end", calm_end)}
+        checked = assumed.where("is_unclear").join(entries, _DAY).withColumns(verdict).select(*_DAY, *verdict)
+        corrections, wrong = materialize_and_measure(checked, F.count_if("wrong"))
+        if not wrong:
+            return entries
+        assumed = days.join(corrections, _DAY, "left").withColumn("end", F.coalesce("end", "correction"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.analytics import comovement, indicators, swings
+from wickline.analytics import backtest, comovement, indicators, swings
 from wickline.plans.snapshot import Snapshot
 
 
@@ -36,6 +36,11 @@ def price_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     return swings.price_swings(Snapshot(spark, data_dir)["candles_1m"])
 
 
+def backtest_trend_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nine moving-average rules would have traded each symbol, after fees, against simply holding."""
+    return backtest.backtest_trend_rules(Snapshot(spark, data_dir)["candles_1m"])
+
+
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely and how strongly every symbol follows each of the major pairs."""
     snapshot = Snapshot(spark, data_dir)

@@ -122,3 +122,26 @@ COMOVEMENT_GROUPS_SQL = f"""
         (SELECT count(*) FROM links WHERE links.symbol = reached.symbol) AS link_count
     FROM reached GROUP BY symbol
 """
+
+_BY_RULE = "WINDOW rule AS (PARTITION BY symbol, fast_span, slow_span ORDER BY n)"
+
+BACKTEST_TREND_RULES_SQL = f"""
+    WITH {_CLOSES},
+    fast AS (SELECT *, unnest([5, 10, 20]) AS fast_span FROM closes),
+    rules AS (SELECT *, unnest([30, 60, 120]) AS slow_span FROM fast),
+    signals AS (
+        SELECT *, n >= slow_span AND avg(close_price) OVER (rule ROWS fast_span - 1 PRECEDING)
+            > avg(close_price) OVER (rule ROWS slow_span - 1 PRECEDING) * (1 + 1e-9) AS is_on
+        FROM rules {_BY_RULE}
+    ),
+    steps AS (
+        SELECT *, lag(is_on, 1, false) OVER rule <> lag(is_on, 2, false) OVER rule AS is_order,
+            if(lag(is_on, 2, false) OVER rule, close_price / lag(close_price) OVER rule, 1) AS gain
+        FROM signals {_BY_RULE}
+    ),
+    valued AS (SELECT *, product(gain * if(is_order, 0.999, 1)) OVER rule AS equity FROM steps {_BY_RULE}),
+    fallen AS (SELECT *, 1 - equity / max(equity) OVER rule AS fall FROM valued {_BY_RULE})
+    SELECT symbol, fast_span, slow_span, count(*) FILTER (is_order) AS order_count, arg_max(equity, n) AS final_equity,
+        max(fall) AS max_drawdown, arg_max(close_price, n) / arg_min(close_price, n) AS hold_equity
+    FROM fallen GROUP BY ALL
+"""
