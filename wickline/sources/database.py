@@ -1,8 +1,11 @@
 """The relational database that the dashboard queries, over JDBC."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,16 @@ _ROWS_PER_STATEMENT = 10_000
 _WRITE_ATTEMPTS = 3
 
 
+@dataclass(frozen=True)
+class Relation:
+    """A table to serve: its rows, their SQL types and its primary key."""
+
+    name: str
+    rows: DataFrame
+    column_types: str
+    key: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Database:
     """JDBC options, and the most connections to open at once."""
@@ -30,34 +43,32 @@ class Database:
         return cls(options) if "url" in options else None
 
     @classmethod
-    def in_process(cls, spark: SparkSession) -> "Database":
+    def in_process(cls, spark: SparkSession, name: str = "wickline") -> "Database":
         """A stand-in for local trials: Derby in the memory of Spark's own process. It opens no port."""
         if not is_local(spark):
             raise ValueError(f"set {SETTINGS_PREFIX}url: executors can't share an in-process database")
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.method") is None:
             system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls({"url": "jdbc:derby:memory:wickline;create=true"}, connections=4)
+        return cls({"url": f"jdbc:derby:memory:{name};create=true"}, connections=4)
 
-    def replace_table(self, table: str, rows: DataFrame, column_types: str) -> int:
-        """Recreate ``table`` with the declared types and fill it in parallel. Returns its size.
+    def publish(self, spark: SparkSession, relations: Sequence[Relation]) -> list[int]:
+        """Replace the ``relations`` all at once. Returns their sizes.
 
-        Each task is one transaction, but a task that is lost just after its commit runs again and
-        inserts its rows twice. So the rows are counted afterwards, and a wrong table is rewritten.
+        Each is loaded in parallel into a staging table and gets its primary key there. One transaction then swaps
+        them in, so readers see the old rows or the new ones, and a failed load changes nothing.
         """
-        expected = rows.count()
-        writer = rows.write.format("jdbc").options(
-            dbtable=table,
-            createTableColumnTypes=column_types,
-            batchsize=_ROWS_PER_STATEMENT,
-            numPartitions=self.connections,
-        )
-        for _ in range(_WRITE_ATTEMPTS):
-            writer.options(**self.options).mode("overwrite").save()
-            counted = self._load(rows.sparkSession, query=f"SELECT COUNT(*) AS n FROM {table}")
-            if counted.first()[0] == expected:
-                return expected
-        raise RuntimeError(f"{table} doesn't hold the {expected} rows that were written")
+        suffix = uuid.uuid4().hex[:12]
+        staged = {relation.name: f"{relation.name}_{suffix}" for relation in relations}
+        try:
+            sizes = [self._stage(relation, staged[relation.name]) for relation in relations]
+            rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+            drops = [f"DROP TABLE {name}" for name in staged if self._exists(spark, name)]
+            self._transact(spark, [*drops, *(rename.format(new, name) for name, new in staged.items())])
+        except Exception:
+            self._transact(spark, [f"DROP TABLE {name}" for name in staged.values() if self._exists(spark, name)])
+            raise
+        return sizes
 
     def read_table(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
         """A table's rows, read over parallel connections by ranges of the column ``split_on``."""
@@ -70,6 +81,53 @@ class Database:
                 return self._load(spark, dbtable=table, numPartitions=self.connections, **ranges)
         return self._load(spark, dbtable=table)
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.options["url"].startswith("jdbc:derby:")
+
+    def _stage(self, relation: Relation, table: str) -> int:
+        """A task that is lost just after its commit inserts its rows twice, so a table of the wrong size is redone."""
+        spark, expected = relation.rows.sparkSession, relation.rows.count()
+        writer = relation.rows.write.format("jdbc").options(
+            dbtable=table,
+            createTableColumnTypes=relation.column_types,
+            batchsize=_ROWS_PER_STATEMENT,
+            numPartitions=self.connections,
+        )
+        for _ in range(_WRITE_ATTEMPTS):
+            writer.options(**self.options).mode("overwrite").save()
+            if self._load(spark, query=f"SELECT COUNT(*) AS n FROM {table}").first()[0] == expected:
+                key = [f'"{column}"' for column in relation.key]
+                required = [f"ALTER TABLE {table} ALTER COLUMN {column} SET NOT NULL" for column in key]
+                self._transact(spark, [*required, f"ALTER TABLE {table} ADD PRIMARY KEY ({', '.join(key)})"])
+                return expected
+        raise RuntimeError(f"{table} doesn't hold the {expected} rows that were written")
+
+    def _exists(self, spark: SparkSession, table: str) -> bool:
+        with self._connection(spark) as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            return catalog.getTables(None, connection.getSchema(), name, None).next()
+
+    def _transact(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        with self._connection(spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection whose work is undone unless it is committed."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
     def _load(self, spark: SparkSession, **options: object) -> DataFrame:
         reader = spark.read.format("jdbc").option("fetchsize", _ROWS_PER_STATEMENT)
         return reader.options(**self.options, **options).load()
