@@ -41,7 +41,7 @@ def test_an_overwrite_that_dies_after_dropping_a_day_is_completed_once(spark, st
     store.trades.append(table(spark, "trades", [trade(1), trade(2, time=at(5))]))
 
     def after_dropping_the_day(trades, _):
-        trades._empty_days(["2024-01-08"])
+        trades._empty(["day=2024-01-08"])
         return True
 
     with stopped_at(Table, "_publish", after_dropping_the_day):
@@ -92,7 +92,7 @@ def test_a_dashboard_filter_on_the_month_leaves_other_months_unread(spark, store
     store.candles.append(table(spark, "candles_1m", [candle(at(0)), candle(at(days=-30))]))
     store.publish_hourly_view()
     # This file is deliberately corrupted for the test.
-    next((tmp_path / "store/candles_1m/day=2023-12-09").glob("*.parquet")).write_bytes(b"not parquet")
+    next((tmp_path / "store/candles_1m/day=2023-12-09").rglob("*.parquet")).write_bytes(b"not parquet")
     assert rows_of(store.hourly_view().where("month_start = '2024-01-01'"), "candle_time") == [(at(0),)]
 
 

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import floor_to
@@ -42,6 +42,12 @@ def lookback_cutoff(as_of: datetime, days: int = RETENTION_DAYS) -> datetime:
     return as_utc(as_of) - days * DAY
 
 
+def instant_of(rows: DataFrame, time: Column) -> datetime | None:
+    """The value of an aggregate ``time`` over the rows, whatever this machine's zone."""
+    value = rows.agg(F.unix_micros(time)).first()[0]
+    return None if value is None else EPOCH + timedelta(microseconds=value)
+
+
 def shift(time: Column | str, span: timedelta) -> Column:
     """``time`` moved by an exact span."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))

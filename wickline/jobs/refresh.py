@@ -18,14 +18,15 @@ def run_refresh(
     """Expire old trades and candles, rebuild candles from the rest and republish the hourly view.
 
     Expiry comes first and uses one cutoff for both tables. So the candle of the cutoff's minute is
-    deleted, then opened anew from its surviving trades.
+    deleted, then opened anew from its surviving trades. Only partitions with a new or changed candle are
+    written. A consumer may keep adding trades meanwhile.
     """
     cutoff = lookback_cutoff(as_of, days)
     counts = {
         "trades_expired": store.trades.delete_before(cutoff),
         "candles_expired": store.candles.delete_before(cutoff),
     }
-    counts["candles_upserted"] = store.upsert_candles(candles_from_trades(store.trades.read()))
+    counts["candles_upserted"] = store.upsert_candles(candles_from_trades(store.trades.read(start=cutoff)))
     store.publish_hourly_view()
     return record_counts(store, "refresh", counts, run_id or run_id_for(as_of))
 

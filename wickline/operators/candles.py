@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from wickline.functions import measures
 from wickline.functions.clock import time_bucket
+from wickline.operators.keyed import differing
 from wickline.operators.selections import placed
 from wickline.operators.series import Previous, Series, Total
 from wickline.operators.summaries import with_symbol_summary
-from wickline.schemas import BARS, CANDLE_KEY, CANDLES
+from wickline.schemas import CANDLE_KEY, CANDLES
 
 # The measures that a later write replaces. The open stays as it was first stored.
 REVISED_MEASURES = tuple(name for name in CANDLES.names if name not in (*CANDLE_KEY, "open_price"))
@@ -16,7 +17,7 @@ REVISED_MEASURES = tuple(name for name in CANDLES.names if name not in (*CANDLE_
 
 def candles_from_trades(trades: DataFrame, vwap_scale: int = measures.VWAP_SCALE) -> DataFrame:
     """One analytical candle per symbol and traded minute. Minutes without trades give no row."""
-    return candles_from_bars(minute_bars(trades, vwap_scale))
+    return complete_bars(with_symbol_history(minute_bars(trades, vwap_scale))).select(CANDLES.names)
 
 
 def minute_bars(trades: DataFrame, vwap_scale: int = measures.VWAP_SCALE) -> DataFrame:
@@ -29,13 +30,11 @@ def minute_bars(trades: DataFrame, vwap_scale: int = measures.VWAP_SCALE) -> Dat
     )
 
 
-def candles_from_bars(bars: DataFrame, factor: float = measures.SPIKE_FACTOR) -> DataFrame:
-    """Complete minute bars with their change from the previous close and their spike flag."""
+def complete_bars(bars: DataFrame, factor: float = measures.SPIKE_FACTOR) -> DataFrame:
+    """Add to minute bars their change from ``prev_close`` and their spike flag against ``mean_volume``."""
     change = measures.price_change_pct(F.col("close_price"), F.col("prev_close"))
     spike = measures.is_high_volume(F.col("total_volume"), F.col("mean_volume"), factor)
-    return with_symbol_history(bars).select(
-        *BARS.names, change.alias("price_change_pct"), spike.alias("is_high_volume")
-    )
+    return bars.withColumns({"price_change_pct": change, "is_high_volume": spike})
 
 
 def with_symbol_history(bars: DataFrame) -> DataFrame:
@@ -74,14 +73,22 @@ def has_candle_key() -> Column:
     return F.col("candle_time").isNotNull() & F.col("symbol").isNotNull()
 
 
-def collapse_updates(updates: DataFrame) -> DataFrame:
-    """One write per key with the effect of all its updates: the first open, the last of the rest."""
+def collapse_updates(updates: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One write per key with the effect of all its updates: the first open, the last of the rest.
+
+    A write notes its ``first_update`` and ``last_update``, so ``earlier`` ones merge with updates of any id.
+    """
+    writes = updates.where(has_candle_key()).select(
+        *CANDLES.names, F.col("update_id").alias("first_update"), F.col("update_id").alias("last_update")
+    )
     return (
-        updates.where(has_candle_key())
+        (writes if earlier is None else writes.unionByName(earlier))
         .groupBy(*CANDLE_KEY)
         .agg(
-            F.min_by("open_price", "update_id").alias("open_price"),
-            *(F.max_by(name, "update_id").alias(name) for name in REVISED_MEASURES),
+            F.min_by("open_price", "first_update").alias("open_price"),
+            *(F.max_by(name, "last_update").alias(name) for name in REVISED_MEASURES),
+            F.min("first_update").alias("first_update"),
+            F.max("last_update").alias("last_update"),
         )
     )
 
@@ -105,7 +112,4 @@ def merge_candles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def revisions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming candles that a merge would add or that would change a stored one."""
-    old, new = stored.alias("old"), incoming.alias("new")
-    same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in CANDLE_KEY]
-    same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in REVISED_MEASURES]
-    return new.join(old, same_key + same, "left_anti")
+    return differing(stored, incoming, CANDLE_KEY, REVISED_MEASURES)

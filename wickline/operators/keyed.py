@@ -3,6 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +15,8 @@ from wickline.schemas import TIMESTAMP
 
 # The most keys that are broadcast. A key is an id, a time and a symbol at most: some 50 bytes.
 MAX_BROADCAST_KEYS = 1_000_000
+# A batch's ids are located in this many equal blocks of their range, and merged into a few ranges for the scan.
+_ID_BLOCKS, _ID_RANGES = 1 << 14, 16
 
 
 def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,9 +40,11 @@ def top_per_group(
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
 
 
-def take_messages(messages: DataFrame, arrival: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` messages to arrive. Rows delivered twice are one message."""
-    return messages.dropDuplicates(list(arrival)).orderBy(*arrival).limit(count)
+def differing(stored: DataFrame, incoming: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The ``incoming`` rows whose key isn't stored, or is stored with other ``values``."""
+    same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in key]
+    same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in values if name not in key]
+    return incoming.alias("new").join(stored.alias("old"), same_key + same, "left_anti")
 
 
 def touched_periods(rows: DataFrame, time: str, length: timedelta) -> DataFrame:
@@ -49,8 +56,8 @@ def touched_periods(rows: DataFrame, time: str, length: timedelta) -> DataFrame:
 class KeySet:
     """The keys of a batch with their measured number and range.
 
-    The range prunes the scan of a stored table. If the keys are few they are broadcast, and the
-    table is never shuffled; otherwise both sides are shuffled by key.
+    The range prunes the scan of a stored table, and so do the widest gaps between sparse ids. If the keys are few
+    they are broadcast, and the table is never shuffled; otherwise both sides are shuffled by key.
     """
 
     keys: DataFrame
@@ -58,6 +65,7 @@ class KeySet:
     low: Column
     high: Column
     days: list[str] | None
+    id_ranges: Sequence[tuple[int, int]] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "KeySet":
@@ -68,7 +76,8 @@ class KeySet:
         days = F.collect_set(utc_date(lead)).cast("array<string>") if is_time else F.lit(None)
         count, low, high, days = rows.agg(F.count("*"), F.min(value), F.max(value), days).first()
         bounds = [F.timestamp_micros(F.lit(x)) if is_time else F.lit(x) for x in (low, high)]
-        return cls(rows.select(*columns), count, *bounds, days)
+        is_sparse = lead == "trade_id" and count and high - low > 16 * count
+        return cls(rows.select(*columns), count, *bounds, days, _id_ranges(rows, low, high) if is_sparse else ())
 
     def find_in(self, stored: DataFrame) -> DataFrame:
         """The rows of ``stored`` that have one of the keys."""
@@ -88,7 +97,8 @@ class KeySet:
         return self.count <= MAX_BROADCAST_KEYS
 
     def _in_range(self, stored: DataFrame) -> DataFrame:
-        return stored.where(F.col(self.keys.columns[0]).between(self.low, self.high))
+        lead = F.col(self.keys.columns[0])
+        return stored.where(reduce(or_, (lead.between(*ends) for ends in self.id_ranges or [(self.low, self.high)])))
 
 
 def insert_if_absent(
@@ -98,6 +108,15 @@ def insert_if_absent(
     return first_by(incoming, key, arrival).join(stored, list(key), "left_anti").select(stored.columns)
 
 
+def _id_ranges(trades: DataFrame, low: int, high: int) -> list[tuple[int, int]]:
+    """A few ranges that hold all trade ids, parted at the widest gaps, such as those between symbols' sequences."""
+    block = F.expr(f"trade_id div {(high - low) // _ID_BLOCKS + 1}")
+    blocks = sorted(row[1:] for row in trades.groupBy(block).agg(F.min("trade_id"), F.max("trade_id")).collect())
+    gaps = sorted(((before[1], after[0]) for before, after in pairwise(blocks)), key=lambda gap: gap[0] - gap[1])
+    ends = [low, *sorted(end for gap in gaps[: _ID_RANGES - 1] for end in gap), high]
+    return list(zip(ends[::2], ends[1::2], strict=True))
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
 ) -> DataFrame:

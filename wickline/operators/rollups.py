@@ -65,9 +65,9 @@ def at_every_grain(rows: DataFrame, time: str, grains: Sequence[str] = GRAINS) -
 
 
 def candles_by_grain(hourly: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Hourly rows rolled up again for each position of the dashboard's time switch."""
+    """Hourly rows rolled up again for each position of the dashboard's time switch, with their ``hour_count``."""
     periods = at_every_grain(hourly, "candle_time", grains)
-    return periods.groupBy("grain", "period_start", "symbol").agg(*_rolled_up())
+    return periods.groupBy("grain", "period_start", "symbol").agg(*_rolled_up(), F.count("*").alias("hour_count"))
 
 
 def resample_true_ohlc(candles: DataFrame, intervals: Sequence[int] = CHART_INTERVALS) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions.clock import lookback_cutoff
 from wickline.jobs.candles import HOURLY_ARCHIVE, apply_updates, archive_and_expire, reflag_store
 from wickline.operators import candles, rollups
+from wickline.operators.summaries import with_symbol_summary
 from wickline.operators.symbols import enrich_symbols
 from wickline.plans.snapshot import AS_OF, Snapshot
 from wickline.schemas import CANDLE_KEY
@@ -48,7 +49,11 @@ def upsert_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reflag_high_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renew the stored spike flags; each candle's new flag, its baseline and whether it flipped."""
-    reflagged = reflag_store(Snapshot(spark, data_dir).working_store("candles_1m"))
+    store = Snapshot(spark, data_dir).working_store("candles_1m")
+    flipped = reflag_store(store).select(*CANDLE_KEY, "was_changed")
+    stored = store.candles.read()
+    judged = with_symbol_summary(stored, candles.mean_volume(stored))
+    reflagged = judged.join(flipped, list(CANDLE_KEY), "left").fillna({"was_changed": False})
     return reflagged.select(*CANDLE_KEY, "total_volume", "mean_volume", "is_high_volume", "was_changed")
 
 
@@ -80,7 +85,7 @@ def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candles_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rows regrouped by hour, day, month and year, with each symbol's name and icon."""
-    periods = rollups.candles_by_grain(hourly_candles(spark, data_dir))
+    periods = rollups.candles_by_grain(hourly_candles(spark, data_dir)).drop("hour_count")
     return enrich_symbols(periods, Snapshot(spark, data_dir)["symbols"])
 
 

@@ -1,5 +1,6 @@
 """Folders and marker files on any file system that Spark can reach."""
 
+import re
 import uuid
 from contextlib import AbstractContextManager
 
@@ -13,10 +14,12 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._make_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
+        self.name = self.uri.rpartition("/")[2]
 
     def __truediv__(self, name: object) -> "Location":
         return Location(self._spark, f"{self.uri}/{name}")
@@ -33,6 +36,17 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths within this folder that match a glob ``pattern``."""
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        entries = self._fs.globStatus(self._make_path(f"{folder}/{pattern}")) or ()
+        return [entry.getPath().toString().removeprefix(f"{self.uri}/") for entry in entries]
+
+    def modification_times(self) -> dict[str, float]:
+        """When each entry of this folder was last written, in seconds by the file system's clock."""
+        entries = self._fs.listStatus(self._path)
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
     def holds_data(self) -> bool:
         """Whether the folder has an entry that Spark would read, one that isn't hidden."""
         if not self.exists():
@@ -52,12 +66,12 @@ class Location:
         self._fs.mkdirs(self._path)
 
     def touch(self) -> None:
-        """Create an empty marker file, along with its parent folders."""
-        self._fs.createNewFile(self._path)
+        """Create or renew an empty marker file, along with its parent folders."""
+        self._fs.create(self._path, True).close()
 
 
 class OwnFolder(Location):
-    """A folder under a new random name: the only kind of path that this package removes."""
+    """A folder or file under a new random name: the only kind of path that this package removes."""
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent._spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")

@@ -5,19 +5,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline import schemas
-from wickline.operators.candles import merge_candles
+from wickline.operators.candles import merge_candles, revisions
 from wickline.operators.rollups import hourly_view_query
 from wickline.schemas import CANDLE_KEY
 from wickline.session import configure
 from wickline.sources.files import Location
-from wickline.sources.table import Table, TableSpec, sql_text
+from wickline.sources.table import REVISED_HOURS, Table, TableSpec, sql_text
 
 # What makes two trades the same. By id alone, a trade is lost if another symbol has used its id,
 # so feeds that number trades per symbol should use the second key.
 BY_TRADE_ID = ("trade_id",)
 BY_SYMBOL_AND_ID = ("trade_id", "symbol")
 
-CANDLES = TableSpec("candles_1m", schemas.CANDLES, CANDLE_KEY, time="candle_time")
+CANDLES = TableSpec("candles_1m", schemas.CANDLES, CANDLE_KEY, time="candle_time", hours=REVISED_HOURS)
 SYMBOLS = TableSpec("symbols", schemas.SYMBOLS, ("symbol",))
 HOURLY_VIEW = "candles_1h"
 
@@ -26,8 +26,7 @@ class MarketStore:
     """Tables under one location. Each is declared in the catalog when it is first used.
 
     ``database`` defaults to a name derived from the location. Only a ``writable`` store changes tables.
-    It takes itself for their one writer and completes any write that it finds unfinished, so a process
-    that merely reads beside a running job must not ask for it.
+    Any number of those may be open at once; they take turns, and complete the writes of one that died.
     """
 
     def __init__(
@@ -72,8 +71,8 @@ class MarketStore:
             self.table(spec)
 
     def upsert_candles(self, candles: DataFrame) -> int:
-        """Write minute candles; a stored one keeps its open. Returns the number written."""
-        return self.candles.upsert(candles, merge_candles)
+        """Write minute candles; a stored one keeps its open. Returns their number, unchanged ones included."""
+        return self.candles.upsert(candles, merge_candles, revisions)
 
     def publish_hourly_view(self) -> None:
         """Create or replace the hourly view. It stores nothing, so it is always current."""

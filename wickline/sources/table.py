@@ -1,10 +1,11 @@
-"""Keyed Parquet tables in the Spark catalog, partitioned by UTC day.
+"""Keyed Parquet tables in the Spark catalog, partitioned by UTC day or by some hours of it.
 
-Parquet has no keys and no row-level changes. So an insert is an anti-join and an append, and an
-update or a delete overwrites just the days it touches. A table takes one writer at a time.
+Parquet has no keys and no row-level changes. So an insert is an anti-join and an append, and an update or a
+delete overwrites just the partitions that it changes. Writers take turns, by a lease for each write.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -12,26 +13,39 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.functions.clock import as_utc, shift, time_bucket, utc_date
-from wickline.operators.keyed import KeySet, first_by
+from wickline.functions.clock import HOUR, as_utc, shift, time_bucket, utc_date
+from wickline.operators.keyed import KeySet, differing, first_by
 from wickline.operators.selections import retained
 from wickline.scratch import cached
 from wickline.sources.files import Location, OwnFolder, searchable_timestamps
+from wickline.sources.lease import Lease
 
-_DAY = "day"
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_DAY, _HOUR = "day", "hour"
+_PARTITION_TYPES = {_DAY: "DATE", _HOUR: "INT"}
 
+# The hours in a partition of a table whose rows get revised: what one revision has to rewrite.
+REVISED_HOURS = 6
+
+# Takes stored and incoming rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and key. With a ``time`` column it is partitioned by that day."""
+    """A table's name, columns and key. With a ``time`` column, each partition holds so many ``hours`` of it."""
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     time: str | None = None
+    hours: int = 24
+
+    def partitioning(self) -> dict[str, Column]:
+        """The partition columns, computed from the table's own."""
+        columns = {_DAY: utc_date(self.time)} if self.time else {}
+        if self.hours < 24:
+            columns[_HOUR] = F.hour(time_bucket(self.time, self.hours * HOUR))
+        return columns
 
 
 def sql_text(text: str) -> str:
@@ -40,20 +54,24 @@ def sql_text(text: str) -> str:
 
 
 class Table:
-    """One table of a store. Opening declares it if it is absent and keeps any rows it has."""
+    """One table of a store. Opening declares it if it is absent and keeps any rows it has.
+
+    A partition is named by its folder, such as ``day=2025-01-04/hour=6``; an unpartitioned table has one, "".
+    """
 
-    def __init__(
-        self, spark: SparkSession, spec: TableSpec, database: str, root: Location, writable: bool
-    ):
+    def __init__(self, spark: SparkSession, spec: TableSpec, database: str, root: Location, writable: bool):
         self.spec = spec
         self.name = f"`{database}`.`{spec.name}`"
         self._spark = spark
         self._files = root / spec.name
         self._staging = root / f"_staging/{spec.name}"
+        self._lease = Lease(root / f"_leases/{spec.name}")
         self._writable = writable
-        self._may_be_torn = writable
+        self._partitioning = spec.partitioning()
+        self._partition = _folder_name(self._partitioning)
+        self._cataloged: set[str] = set()
         self._declare()
-        self._settle()
+        self._catch_up()
 
     def read(
         self,
@@ -84,34 +102,38 @@ class Table:
         rows = self._stored()
         if days is not None and self.spec.time:
             rows = rows.where(F.col(_DAY).isin(list(days)))
-        return rows.drop(_DAY)
+        return rows.drop(*self._partitioning)
 
     def read_periods(self, periods: DataFrame, length: timedelta) -> DataFrame:
         """The rows in ``periods``: pairs of ``period_start`` and ``symbol``, none across midnight."""
         wanted = KeySet.of(periods, ["period_start", "symbol"])
         time = F.col(self.spec.time)
-        nearby = self.read_days(wanted.days).where(
-            (time >= wanted.low) & (time < shift(wanted.high, length))
-        )
+        nearby = self.read_days(wanted.days).where((time >= wanted.low) & (time < shift(wanted.high, length)))
         found = wanted.find_in(nearby.withColumn("period_start", time_bucket(time, length)))
         return found.select(self.spec.schema.names)
 
     def is_blank(self) -> bool:
         """Whether the table has no files. Finding out runs no Spark job."""
-        self._settle()
-        return not self._files.holds_data()
+        self._catch_up()
+        return not self._cataloged
+
+    @contextmanager
+    def exclusive(self) -> Iterator[None]:
+        """Keep other writers out during the block. Each write does so by itself.
 
-    def days_of(self, rows: DataFrame, time: str | None = None) -> list[str] | None:
-        """The days that ``rows`` would go to; ``None`` if the table isn't partitioned."""
-        return rows.agg(self._days(time)).first()[0]
+        A job needs this only to make a write depend on rows that it has read before.
+        """
+        if not self._writable:
+            raise PermissionError(f"{self.name} belongs to a store that wasn't opened as writable")
+        with self._lease.held() as is_new:
+            if is_new:
+                self._settle()
+            yield
 
     def append(self, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new. Returns their number."""
-        self._prepare_write()
-        self._may_be_torn = True
-        count = self._write(rows, overwrite=False)
-        self._may_be_torn = False
-        return count
+        with self.exclusive():
+            return self._write(rows, overwrite=False)
 
     def absent(self, rows: DataFrame, arrival: Sequence[str] = ()) -> DataFrame | None:
         """What ``insert_absent`` would add; ``None`` if that is known to be nothing."""
@@ -123,9 +145,7 @@ class Table:
         keys = KeySet.of(rows, key)
         if not keys.count:
             return None
-        return keys.without_stored(
-            firsts, self.read_days(keys.days if key[0] == self.spec.time else None)
-        )
+        return keys.without_stored(firsts, self.read_days(keys.days if key[0] == self.spec.time else None))
 
     def insert_absent(self, rows: DataFrame, arrival: Sequence[str] = ()) -> int:
         """Add each new key's first row by ``arrival``; stored rows never change.
@@ -133,151 +153,192 @@ class Table:
         Without ``arrival``, rows of one key are taken to be copies. ``rows`` is read more than once,
         so cache it if it is costly. Returns the number of rows added.
         """
-        new = self.absent(rows, arrival)
-        return 0 if new is None else self.append(new)
+        with self.exclusive():
+            new = self.absent(rows, arrival)
+            return 0 if new is None else self.append(new)
 
-    def upsert(self, rows: DataFrame, merge: Merge | None = None) -> int:
-        """Write one row per key, rewriting only the days they are in. Returns their number.
+    def upsert(self, rows: DataFrame, merge: Merge | None = None, changes: Merge | None = None) -> int:
+        """Write one row per key, rewriting only the partitions they are in. Returns their number.
 
-        ``merge(stored, rows)`` gives the new content of those days. By default a row replaces the
-        stored one of its key.
+        ``merge`` gives the new content of those partitions. By default a row replaces the stored one of its
+        key. ``changes`` picks the rows that make a difference; partitions without any are left alone.
         """
         rows = rows.select(self.spec.schema.names)
-        if self.is_blank():
-            return self.append(rows)
-        with cached(rows):
-            count, days = rows.agg(F.count("*"), self._days()).first()
-            if count:
-                self.rewrite((merge or self._replace)(self.read_days(days), rows), days)
+        with self.exclusive():
+            if self.is_blank():
+                return self.append(rows)
+            stored = self._stored()
+            with cached(rows):
+                count, partitions = rows.agg(F.count("*"), F.collect_set(self._partition)).first()
+                if changes and count:
+                    partitions = self._partitions_of(changes(self._within(stored, partitions), rows))
+                incoming = rows.where(self._partition.isin(partitions))
+                self._rewrite((merge or self._replaced)(self._within(stored, partitions), incoming), partitions)
         return count
 
-    def rewrite(self, rows: DataFrame, days: Iterable[str] | None = None) -> None:
-        """Make ``rows``, which may be computed from this table, the content of ``days`` or of all.
-
-        Overwriting a day drops its files before the new ones are in place. So the new content is
-        first saved in full beside the table; if the overwrite is cut short, the next writer to open
-        the table repeats it from that copy.
-        """
-        self._prepare_write()
-        replaced = self._stored_days() if days is None else self._stored_days() & set(days)
-        if self.is_blank() or (days is not None and not replaced):
-            self.append(rows)
-            return
-        attempt = OwnFolder(self._staging, "rewrite")
-        staged = Observation()
-        with searchable_timestamps(self._spark):
-            content = rows.select(self.spec.schema.names).observe(staged, self._days().alias("days"))
-            content.write.parquet((attempt / "rows").uri)
-        ready = OwnFolder(attempt, "ready")
-        self._may_be_torn = True
-        ready.make_folder()
-        self._publish(attempt)
-        ready.remove()
-        self._may_be_torn = False
-        attempt.remove()
-        self._empty_days(replaced - set(staged.get["days"] or ()))
+    def replace(self, old: DataFrame, new: DataFrame) -> None:
+        """Delete the stored rows ``old`` and add the rows ``new``, in one write."""
+        with self.exclusive():
+            stored = self._stored()
+            with cached(new.select(self.spec.schema.names)) as new:
+                partitions = self._partitions_of(new.union(old.select(new.columns)))
+                standing = self._within(stored, partitions).join(old, list(self.spec.key), "left_anti")
+                self._rewrite(standing.unionByName(new), partitions)
+
+    def revise(self, revision: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``revision`` change and add to all stored rows. Only partitions that then differ are written."""
+        with self.exclusive():
+            stored = self.read()
+            with cached(revision(stored).select(stored.columns)) as revised:
+                partitions = self._partitions_of(differing(stored, revised, self.spec.key, stored.columns))
+                self._rewrite(revised.where(self._partition.isin(partitions)), partitions)
 
     def delete_before(self, cutoff: datetime) -> int:
         """Delete the rows timed strictly before ``cutoff``. Returns their number.
 
-        Whole days are emptied without being copied. Only the cutoff's own day is rewritten.
+        Whole partitions are emptied without being copied. Only the cutoff's own is rewritten.
         """
-        self._prepare_write()
         cutoff = as_utc(cutoff)
-        last_day = cutoff.date().isoformat()
-        days = {day for day in self._stored_days() if day <= last_day}
-        if not days:
-            return 0
-        expired = self._stored().where(F.col(_DAY).isin(days) & (F.col(self.spec.time) < cutoff))
-        count, expired_days = expired.agg(F.count("*"), self._days()).first()
-        self._empty_days(set(expired_days) - {last_day})
-        if last_day in expired_days:
-            self.rewrite(retained(self.read_days([last_day]), self.spec.time, cutoff), [last_day])
+        with self.exclusive():
+            if not any(name.split("/")[0] <= f"{_DAY}={cutoff.date()}" for name in self._cataloged):
+                return 0
+            stored, is_expired = self._stored(), F.col(self.spec.time) < cutoff
+            sides = (F.collect_set(F.when(side, self._partition)) for side in (is_expired, ~is_expired))
+            old_days = stored.where(F.col(_DAY) <= cutoff.date())
+            count, expired, alive = old_days.agg(F.count_if(is_expired), *sides).first()
+            self._empty(set(expired) - set(alive))
+            split = set(expired) & set(alive)
+            self._rewrite(retained(self._within(stored, split), self.spec.time, cutoff), split)
         return count
 
     def compact(self, days: Sequence[str]) -> None:
         """Merge the many small files that appending micro-batches has left in ``days``."""
-        self.rewrite(self.read_days(days), days)
+        with self.exclusive():
+            rows = self.read_days(days)
+            self._rewrite(rows, self._partitions_of(rows))
 
     def _declare(self) -> None:
         columns = [f"`{field.name}` {field.dataType.simpleString()}" for field in self.spec.schema]
+        partitioning = ", ".join(f"{name} {_PARTITION_TYPES[name]}" for name in self._partitioning)
+        if _HOUR in self._partitioning and self._files.find(f"{_DAY}=*/*.parquet"):
+            raise ValueError(f"{self._files.uri} is partitioned by day alone; append its rows to a new store")
         self._files.make_folder()
         self._spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({", ".join(columns)})
                 USING parquet OPTIONS (partitionOverwriteMode = 'dynamic')
-                {f"PARTITIONED BY ({_DAY} DATE)" if self.spec.time else ""}
+                {partitioning and f"PARTITIONED BY ({partitioning})"}
                 LOCATION {sql_text(self._files.uri)}"""
         )
-        self._find_days()
 
-    def _find_days(self) -> None:
-        if self.spec.time and self._files.holds_data():
-            self._spark.catalog.recoverPartitions(self.name)
+    def _catch_up(self) -> None:
+        """Learn what other writers did. A writer also waits for a write in progress, or completes a dead one's."""
+        if self._writable and (self._files.holds_uncommitted_files() or self._unpublished()):
+            with self.exclusive():
+                pass
+        self._sync_catalog()
 
-    def _prepare_write(self) -> None:
-        if not self._writable:
-            raise PermissionError(f"{self.name} belongs to a store that wasn't opened as writable")
-        self._settle()
+    def _sync_catalog(self) -> None:
+        present = self._present()
+        if self._partitioning and present != self._cataloged:
+            self._spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self._cataloged = present
+
+    def _present(self) -> set[str]:
+        if not self._partitioning:
+            return {""} if self._files.holds_data() else set()
+        return set(self._files.find("/".join(f"{name}=*" for name in self._partitioning)))
 
     def _settle(self) -> None:
-        """Finish any append or overwrite that was cut short."""
-        if not self._may_be_torn:
-            return
+        """Finish any append or overwrite that was cut short. Only the lease's holder knows that it was."""
         if self._files.holds_uncommitted_files():
             self._spark.sql(f"INSERT INTO {self.name} SELECT * FROM {self.name} WHERE false")
-            self._find_days()
-        for name in self._staging.names():
-            attempt = self._staging / name
-            marks = attempt.names()
-            if "published" not in marks and any(mark.startswith("ready") for mark in marks):
-                self._publish(attempt)
-                (attempt / "published").touch()
-        self._may_be_torn = False
+        self._sync_catalog()
+        for attempt in self._unpublished():
+            self._publish(attempt)
+            (attempt / "published").touch()
+
+    def _unpublished(self) -> list[Location]:
+        ready = (self._staging / path.split("/")[0] for path in self._staging.find("*/ready*"))
+        return [attempt for attempt in ready if not (attempt / "published").exists()]
+
+    def _rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Make ``rows``, which may be computed from this table, the content of ``partitions``.
+
+        Overwriting a partition drops its files before the new ones are in place. So the new content is first
+        saved beside the table; if the overwrite is cut short, the next writer repeats it from that copy.
+        """
+        replaced = self._cataloged & set(partitions)
+        if not replaced:
+            if partitions:
+                self.append(rows)
+            return
+        attempt, staged = OwnFolder(self._staging, "rewrite"), Observation()
+        content = rows.select(self.spec.schema.names).observe(staged, F.collect_set(self._partition).alias("filled"))
+        try:
+            with searchable_timestamps(self._spark):
+                content.write.parquet((attempt / "rows").uri)
+            self._lease.check()
+        except BaseException:
+            attempt.remove()
+            raise
+        ready = OwnFolder(attempt, "ready")
+        ready.make_folder()
+        self._publish(attempt)
+        ready.remove()
+        attempt.remove()
+        self._empty(replaced - set(staged.get["filled"] or ()))
 
     def _publish(self, attempt: Location) -> None:
         staged = self._spark.read.schema(self.spec.schema).parquet((attempt / "rows").uri)
         self._write(staged, overwrite=True)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> int:
-        """Write well-sized files of few symbols each, so that Parquet statistics serve as an index.
+        """Write well-sized files in the order of symbol and key, so that Parquet statistics serve as an index.
 
-        Rebalancing lets Spark merge small symbol-days into one task and split large ones over many.
+        Rebalancing lets Spark merge a partition's small symbols into one task and split large ones over many.
         """
         rows = rows.select(self.spec.schema.names)
-        if self.spec.time:
-            order = [_DAY, "symbol"]
-            spread = rows.withColumn(_DAY, utc_date(self.spec.time)).hint("rebalance", *order)
-        else:
-            spread, order = rows.hint("rebalance"), list(self.spec.key)
+        clusters = [*self._partitioning, "symbol"] if self._partitioning else []
+        spread = rows.select("*", *(value.alias(name) for name, value in self._partitioning.items()))
         written = Observation()
-        laid_out = spread.observe(written, F.count("*").alias("rows")).sortWithinPartitions(order)
+        laid_out = spread.hint("rebalance", *clusters).observe(written, F.count("*").alias("rows"))
+        self._lease.check()
         with searchable_timestamps(self._spark):
-            laid_out.write.insertInto(self.name, overwrite=overwrite)
+            laid_out.sortWithinPartitions(*clusters, *self.spec.key).write.insertInto(self.name, overwrite)
+        self._cataloged = self._present()
         return written.get["rows"]
 
-    def _empty_days(self, days: Iterable[str]) -> None:
+    def _empty(self, partitions: Iterable[str]) -> None:
         nothing = ", ".join("NULL" for _ in self.spec.schema)
-        partitions = [f"PARTITION ({_DAY} = {sql_text(day)})" for day in sorted(days)]
-        for partition in partitions:
-            self._spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
-        if partitions:
-            self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
+        clauses = [_partition_clause(name) for name in sorted(partitions)]
+        for clause in clauses:
+            self._lease.check()
+            self._spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {nothing} WHERE false")
+        if clauses:
+            self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+            self._cataloged = self._present()
 
     def _stored(self) -> DataFrame:
-        self._settle()
+        self._catch_up()
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name)
 
-    def _stored_days(self) -> set[str]:
-        if not self.spec.time:
-            return set()
-        listed = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {row[0].removeprefix(f"{_DAY}=") for row in listed} - {_NULL_DAY}
+    def _within(self, stored: DataFrame, partitions: Collection[str]) -> DataFrame:
+        name = _folder_name({column: F.col(column) for column in self._partitioning})
+        return stored.where(name.isin(list(partitions))).drop(*self._partitioning)
 
-    def _days(self, time: str | None = None) -> Column:
-        if not self.spec.time:
-            return F.lit(None).cast("array<string>")
-        return F.collect_set(utc_date(time or self.spec.time)).cast("array<string>")
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return rows.agg(F.collect_set(self._partition)).first()[0]
 
-    def _replace(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    def _replaced(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(rows, list(self.spec.key), "left_anti").unionByName(rows)
+
+
+def _folder_name(partitioning: dict[str, Column]) -> Column:
+    levels = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in partitioning.items())
+    return F.concat_ws("/", *levels)
+
+
+def _partition_clause(folder: str) -> str:
+    levels = (level.split("=") for level in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in levels)})"

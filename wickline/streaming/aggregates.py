@@ -15,10 +15,10 @@ from wickline.functions.clock import MINUTE, micros
 from wickline.operators.selections import placed, positive, priced
 from wickline.schemas import BARS, CANDLE_KEY, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from wickline.sources.store import MarketStore
-from wickline.sources.table import TableSpec
+from wickline.sources.table import REVISED_HOURS, TableSpec
 from wickline.streaming.runner import NO_LIMITS, RunLimits, run_stream
 
-MINUTE_BARS = TableSpec("minute_bars", BARS, CANDLE_KEY, time="candle_time")
+MINUTE_BARS = TableSpec("minute_bars", BARS, CANDLE_KEY, time="candle_time", hours=REVISED_HOURS)
 QUOTE_BOARD = TableSpec(
     "quote_board",
     schema(
@@ -38,6 +38,7 @@ SLIDING_VWAP = TableSpec(
     ),
     key=("window_start", "symbol"),
     time="window_start",
+    hours=REVISED_HOURS,
 )
 
 

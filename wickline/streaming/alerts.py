@@ -13,7 +13,7 @@ from wickline.operators.series import with_trailing_volume
 from wickline.schemas import CANDLE_KEY, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from wickline.scratch import cached, materialize
 from wickline.sources.store import MarketStore
-from wickline.sources.table import TableSpec
+from wickline.sources.table import REVISED_HOURS, TableSpec
 from wickline.streaming.aggregates import per_window
 from wickline.streaming.runner import NO_LIMITS, RunLimits, run_stream
 
@@ -21,12 +21,13 @@ from wickline.streaming.runner import NO_LIMITS, RunLimits, run_stream
 MIN_BASELINE_MINUTES = 5
 
 _VOLUME = schema(symbol=STRING, candle_time=TIMESTAMP, total_volume=DOUBLE)
-MINUTE_VOLUMES = TableSpec("minute_volumes", _VOLUME, CANDLE_KEY, time="candle_time")
+MINUTE_VOLUMES = TableSpec("minute_volumes", _VOLUME, CANDLE_KEY, time="candle_time", hours=REVISED_HOURS)
 SPIKE_ALERTS = TableSpec(
     "spike_alerts",
     schema(_VOLUME, baseline_volume=DOUBLE, baseline_minutes=LONG),
     CANDLE_KEY,
     time="candle_time",
+    hours=REVISED_HOURS,
 )
 
 
@@ -56,9 +57,7 @@ def maintain_spike_alerts(
             count = volumes.upsert(changed)
             hours = materialize(_widened(touched_periods(changed, "candle_time", HOUR), HOUR))
         fresh = spike_alerts(volumes.read_periods(_widened(hours, -HOUR), HOUR))
-        days = alerts.days_of(hours, "period_start")
-        standing = _in_hours(alerts.read_days(days), hours, "left_anti")
-        alerts.rewrite(standing.unionByName(_in_hours(fresh, hours, "left_semi")), days)
+        alerts.replace(alerts.read_periods(hours, HOUR), _in_hours(fresh, hours))
         return {"minutes_judged": count}
 
     return run_stream(minutes, handle, store.checkpoint(SPIKE_ALERTS.name), limits, "update")
@@ -69,6 +68,6 @@ def _widened(hours: DataFrame, step: timedelta) -> DataFrame:
     return hours.select(F.explode(both).alias("period_start"), "symbol")
 
 
-def _in_hours(rows: DataFrame, hours: DataFrame, how: str) -> DataFrame:
+def _in_hours(rows: DataFrame, hours: DataFrame) -> DataFrame:
     dated = rows.withColumn("period_start", time_bucket("candle_time", HOUR))
-    return dated.join(hours, ["period_start", "symbol"], how).drop("period_start")
+    return dated.join(hours, ["period_start", "symbol"], "left_semi").drop("period_start")

@@ -10,13 +10,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import DAY, MINUTE, shift
+from wickline.functions.clock import DAY, MINUTE, instant_of, shift
 from wickline.operators.selections import placed
 from wickline.operators.series import merge_runs
 from wickline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from wickline.scratch import cached, materialize
 from wickline.sources.store import MarketStore
-from wickline.sources.table import TableSpec
+from wickline.sources.table import REVISED_HOURS, TableSpec
 from wickline.streaming.aggregates import per_window
 from wickline.streaming.runner import NO_LIMITS, RunLimits, run_stream
 
@@ -28,12 +28,13 @@ BURSTS = TableSpec(
     ),
     key=("window_start", "symbol"),
     time="window_start",
+    hours=REVISED_HOURS,
 )
 SESSIONS = TableSpec(
     "feed_sessions",
     schema(schema(symbol=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP), _AMOUNTS),
-    key=("session_start", "symbol"),
-    time="session_start",
+    key=("session_end", "symbol"),
+    time="session_end",
 )
 
 
@@ -61,15 +62,14 @@ def maintain_sessions(
     def handle(batch: DataFrame, _: int) -> dict[str, int]:
         with cached(batch) as changed:
             count = bursts.upsert(changed)
-            reopened = materialize(_reopened_since(changed, sessions.read(), max_pause))
-        candidates = bursts.read().where(F.col("start_time") >= reopened.agg(F.min("since")).scalar())
-        recent = candidates.join(reopened, "symbol").where(F.col("start_time") >= F.col("since"))
-        with cached(_sessions_of(recent, max_pause)) as fresh:
-            stored = sessions.read().join(reopened, "symbol", "left")
-            is_stale = F.coalesce(F.col("session_start") >= F.col("since"), F.lit(False))
-            days = sessions.days_of(fresh.unionByName(stored.where(is_stale).drop("since")))
-            standing = sessions.read_days(days).join(reopened, "symbol", "left").where(~is_stale)
-            sessions.rewrite(fresh.unionByName(standing.drop("since")), days)
+            if not count:
+                return {}
+            reachable = sessions.read(start=instant_of(changed, F.min("start_time")) - max_pause)
+            reopened = materialize(_reopened_since(changed, reachable, max_pause))
+        earliest = instant_of(reopened, F.min("since"))
+        recent = bursts.read(start=earliest - max_pause).join(reopened, "symbol").where("start_time >= since")
+        stale = sessions.read(start=earliest).join(reopened, "symbol").where("session_start >= since")
+        sessions.replace(stale, _sessions_of(recent, max_pause))
         return {"bursts_upserted": count}
 
     return run_stream(windows, handle, store.checkpoint(SESSIONS.name), limits, "update")
