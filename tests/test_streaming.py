@@ -23,12 +23,12 @@ from tests.builders import (
 from tests.comparison import assert_same_table, run_sql, statement_of
 from tests.faults import stopped_at, writing
 from wickline.functions.clock import DAY, MINUTE
+from wickline.operators.candles import candles_from_trades
 from wickline.operators.messages import accepted, decode_records
 from wickline.sources.landed import stream_frame_lines, stream_landed
 from wickline.sources.table import Table
 from wickline.sources.topic import FolderTopic
 from wickline.streaming import aggregates, alerts, candles, closed_bars, dedup, delivery, ingest, sessions
-from wickline.streaming.carried import CarriedRows
 from wickline.streaming.runner import RunLimits, run_stream
 
 FRAMES = [frame(n, row) for n, row in enumerate([*ARRIVALS[:2], "ping", *ARRIVALS[2:]])]
@@ -134,6 +134,15 @@ def test_a_late_trade_revises_everything_but_the_open_even_after_a_stop(store, a
     assert rows_of(store.candles.read()) == [opened_late, *MORNING_CANDLES[1:]]
 
 
+def test_a_trade_rebuilds_only_the_hours_whose_change_or_flags_it_moves(store, arrive):
+    week = [trade(n, price=1.0 + n, quantity=2.1 if n == 9 else 1.0, time=at(60 * n)) for n in range(40)]
+    candles.maintain_candles(arrive("trade_topic", list(map(record, range(40), week))), store, as_of=at(days=2))
+    assert store.candles.read().where("is_high_volume").count() == 1
+    late = arrive("trade_topic", [record(50, trade(50, price=7.0, quantity=9.0, time=at(60 * 20 + 1)))])
+    assert candles.maintain_candles(late, store, as_of=at(days=2))["candles_upserted"] == 4
+    assert rows_of(store.candles.read()) == rows_of(candles_from_trades(store.trades.read()))
+
+
 def test_the_hourly_table_has_no_stale_hour_after_a_stop(spark, store, arrive, tmp_path):
     stored = [candle(at(minute)) for minute in (0, 1, 70, 2000)]
     land(tmp_path, "candles_1m", stored)
@@ -177,7 +186,7 @@ def test_closed_bars_wait_for_open_minutes_and_survive_a_replayed_batch(store, a
     closed_bars.emit_closed_bars(arrive("trade_topic", records[:50]), store)
     emitted = rows_of(store.table(closed_bars.CLOSED_BARS).read())
     topic = arrive("trade_topic", [*records[45:], record(999, None, at(44))])
-    with stopped_at(Table, "insert_absent", writing("late_records")):
+    with stopped_at(Table, "replace", writing("first_open_minute")):
         closed_bars.emit_closed_bars(topic, store)
     closed_bars.emit_closed_bars(topic, store)
     bars = store.table(closed_bars.CLOSED_BARS).read()
@@ -195,7 +204,7 @@ def test_delivery_is_matched_whichever_stream_runs_ahead(store, arrive, tmp_path
     )
     delivery.check_delivery(arrive("trade_frames", frames[:40]), arrive("trade_topic", records[:15]), store)
     streams = arrive("trade_frames", frames[40:45]), arrive("trade_topic", records[12:70])
-    with stopped_at(CarriedRows, "save"):
+    with stopped_at(Table, "insert_absent", writing("seen_records")):
         delivery.check_delivery(*streams, store)
     delivery.check_delivery(arrive("trade_frames", frames[45:]), arrive("trade_topic", records[70:85]), store)
     assert_stated_result(delivery.delivery_report(store), "stream_delivery_check", tmp_path)
@@ -227,6 +236,17 @@ def test_trades_in_any_order_give_the_stated_table_after_a_stop(store, arrive, t
     assert_stated_result(store.table(spec).read(), query, tmp_path)
 
 
+@pytest.mark.parametrize("job", [dedup.suppress_replays, sessions.maintain_sessions])
+def test_a_batch_leaves_the_days_that_it_cannot_affect_unread(store, arrive, tmp_path, job):
+    for day in (0, 20):
+        sent = trade(1, time=at(days=day))
+        records, trades = arrive("trade_topic", [record(day, sent, at(days=day))]), arrive("trades", [sent])
+        assert list(job(records if job is dedup.suppress_replays else trades, store).values()) == [1]
+        # Files that are deliberately corrupted for the test show whether their day is opened.
+        for file in tmp_path.glob("store/*/day=2024-01-08/**/*.parquet"):
+            file.write_bytes(b"not parquet")
+
+
 def test_a_late_trade_withdraws_the_only_alert(store, arrive):
     quiet = [trade(minute, time=at(minute)) for minute in range(5)]
     alerts.maintain_spike_alerts(arrive("trades", [*quiet, trade(9, quantity=3.0, time=at(60))]), store)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.jobs.trades import load_backlog, replay_trades
-from wickline.operators import keyed
+from wickline.operators import arrival, keyed
 from wickline.operators.messages import accepted, decode_frames, decode_records, inspect_records
 from wickline.plans.snapshot import Snapshot
 from wickline.schemas import TOPIC_ARRIVAL
@@ -24,7 +24,8 @@ def decode_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 well-formed records that a trial run of the consumer would take."""
-    return keyed.take_messages(decode_trades(spark, data_dir), TOPIC_ARRIVAL, TRIAL_RUN.max_messages)
+    records = Snapshot(spark, data_dir)["trade_topic"]
+    return arrival.take_messages(records, decode_records, TOPIC_ARRIVAL, TRIAL_RUN.max_messages)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:

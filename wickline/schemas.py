@@ -40,6 +40,7 @@ TRADE_FRAMES = schema(frame_id=LONG, received_at=TIMESTAMP, frame_text=STRING)
 TOPIC_POSITION = schema(topic_partition=LONG, topic_offset=LONG, appended_at=TIMESTAMP)
 TRADE_TOPIC = schema(TOPIC_POSITION, record_key=BINARY, record_value=BINARY)
 KLINE_PAGES = schema(page_id=LONG, symbol=STRING, page_no=INT, start_ms=LONG, body=STRING)
+HISTORY_REPLIES = schema(reply_id=LONG, symbol=STRING, start_ms=LONG, latency_ms=LONG, body=STRING)
 DOWNLOAD_REPORT = schema(
     symbol=STRING,
     pages_used=LONG,

@@ -1,12 +1,17 @@
 """Landed inputs, read with their declared schemas as tables or as streams."""
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wickline import schemas
-from wickline.session import configure
+from wickline.session import configure, ship_code
 from wickline.sources.files import Location
+from wickline.sources.progress import file_progress, lane_progress
 
 INPUTS = {
     "trades": schemas.TRADES,
@@ -18,10 +23,9 @@ INPUTS = {
     "symbols": schemas.SYMBOLS,
     "symbol_listings": schemas.SYMBOL_LISTINGS,
     "watchlist": schemas.WATCHLIST,
+    "history_replies": schemas.HISTORY_REPLIES,
 }
-
-# A frame read from a text file is numbered by its file in the high bits and its line in these.
-_LINE_BITS = 24
+_MESSAGES = ("trade_frames", "trade_topic")
 
 
 def read_landed(spark: SparkSession, kind: str, path: str) -> DataFrame:
@@ -38,26 +42,34 @@ def already_landed(spark: SparkSession, kind: str, path: str) -> DataFrame | Non
     return read_landed(spark, kind, path) if folder.holds_data() else None
 
 
-def stream_landed(
-    spark: SparkSession, kind: str, path: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_landed(spark: SparkSession, kind: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The same as a stream, which takes files in the order in which they landed."""
-    return _stream_reader(spark, files_per_batch).schema(INPUTS[kind]).parquet(_streamable(spark, path))
+    stream = _stream_reader(spark, files_per_batch).schema(INPUTS[kind]).parquet(_streamable(spark, path))
+    return stream.select("*", file_progress(path)) if files_per_batch and kind in _MESSAGES else stream
 
 
 def stream_frame_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw frames from text files with one frame per line, as a socket recorder writes them.
+    """Raw frames from text files of any size with one frame per line, as a socket recorder writes them.
 
-    A frame counts as received when its file was last written, and keeps its place in the file. For
-    that each file is read by one task, so the recorder should roll files over at some tens of MB.
+    A frame counts as received when its file was last written. Its id starts from a hash of the file's name and
+    rises along the file. An empty line is a frame too, and is refused like any other that isn't JSON.
     """
-    files = _stream_reader(spark, files_per_batch).text(_streamable(spark, path), wholetext=True)
-    lines = files.select("_metadata", F.posexplode(F.split("value", "\n")).alias("line_no", "frame_text"))
-    return lines.where(F.col("frame_text") != "").select(
-        (F.shiftleft(F.xxhash64("_metadata.file_path"), _LINE_BITS) + F.col("line_no")).alias("frame_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        "frame_text",
-    )
+    ship_code()
+    first_id = F.shiftright(F.xxhash64("_metadata.file_path"), 1) + 2 * F.col("_metadata.file_block_start")
+    lines = _stream_reader(spark, files_per_batch).text(_streamable(spark, path))
+    frames = lines.select(first_id, "_metadata.file_modification_time", "value").toDF(*schemas.TRADE_FRAMES.names)
+    numbered = frames.mapInArrow(_count_lines, schemas.TRADE_FRAMES)
+    return numbered.select("*", lane_progress(F.lit(0), F.col("received_at"))) if files_per_batch else numbered
+
+
+def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to ``frame_id``, which all lines of a file's split share, each line's number in that split."""
+    seen: Counter[int] = Counter()
+    for batch in batches:
+        first_ids = batch["frame_id"].to_pandas()
+        numbers = first_ids.groupby(first_ids).cumcount() + first_ids.map(seen)
+        seen.update(first_ids.value_counts().to_dict())
+        yield batch.set_column(0, "frame_id", pa.array(first_ids + numbers))
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

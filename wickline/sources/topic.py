@@ -15,10 +15,13 @@ from wickline.schemas import TOPIC_ARRIVAL, TRADE_TOPIC
 from wickline.session import configure, settings_under
 from wickline.sources.files import Location, searchable_timestamps
 from wickline.sources.landed import already_landed, read_landed, stream_landed
+from wickline.sources.progress import lane_progress, without_progress
 
 # Session settings under this prefix become options of Spark's Kafka connector.
 SETTINGS_PREFIX = "spark.wickline.topic."
 _KAFKA_SCHEME = "kafka://"
+# This header holds a record's time, partition and offset, and the earliest time in the batch that sent it.
+_POSITION_HEADER = "wickline-position"
 
 
 @dataclass(frozen=True)
@@ -58,37 +61,47 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, read from its earliest record. Needs Spark's Kafka connector.
 
-    The broker assigns positions, and should stamp records with ``LogAppendTime``. Delivery is at least
-    once; the consumer drops the repeats. ``options`` go to the connector: ``maxOffsetsPerTrigger`` bounds
-    a batch, and ``minPartitions`` spreads a hot partition over several tasks.
+    Tasks send side by side, and a batch may be sent twice. So each record carries the publisher's position in a
+    header, and a reader takes that in place of the broker's: the order is restored, and a repeat is the same record.
+    Records without the header, or all with ``broker_positions``, get the broker's position and ``LogAppendTime``.
+
+    ``options`` go to the connector: ``maxOffsetsPerTrigger`` bounds a batch, and ``minPartitions`` spreads a hot
+    partition over several tasks.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
+    broker_positions: bool = False
 
     def publish(self, records: DataFrame) -> None:
-        messages = records.sortWithinPartitions("appended_at", "topic_offset").select(
-            F.col("record_key").alias("key"), F.col("record_value").alias("value")
-        )
+        time = F.unix_micros("appended_at")
+        position = F.concat_ws(" ", time, "topic_partition", "topic_offset", records.agg(F.min(time)).scalar())
+        header = F.struct(F.lit(_POSITION_HEADER).alias("key"), position.cast("binary").alias("value"))
+        messages = records.select("record_key", "record_value", F.array(header)).toDF("key", "value", "headers")
         messages.write.format(self.connector).options(**self._options(topic=self.name)).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._records(configure(spark).read)
+        return without_progress(self._records(configure(spark).read))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._records(configure(spark).readStream)
+        records = self._records(configure(spark).readStream)
+        return records if "maxoffsetspertrigger" in map(str.lower, self.options) else without_progress(records)
 
     def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        options = self._options(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
+        ours = F.filter("headers", lambda header: (header["key"] == _POSITION_HEADER) & (not self.broker_positions))
+        position = F.split(F.get(ours, 0)["value"].cast("string"), " ").try_cast("array<long>")
+        time, partition, offset, batch_start = (F.get(position, place) for place in range(4))
         messages = reader.format(self.connector).options(**options).load()
         return messages.select(
-            F.col("partition").cast("long").alias("topic_partition"),
-            F.col("offset").alias("topic_offset"),
-            F.col("timestamp").alias("appended_at"),
+            F.coalesce(partition, "partition").alias("topic_partition"),
+            F.coalesce(offset, "offset").alias("topic_offset"),
+            F.coalesce(F.timestamp_micros(time), "timestamp").alias("appended_at"),
             F.col("key").alias("record_key"),
             F.col("value").alias("record_value"),
+            lane_progress(F.col("partition"), F.coalesce(F.timestamp_micros(batch_start), "timestamp")),
         )
 
     def _options(self, **own: str) -> dict[str, str]:

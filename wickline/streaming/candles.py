@@ -7,27 +7,42 @@ stop between the two writes still repairs them.
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import HOUR, MINUTE, RETENTION_DAYS, lookback_cutoff
-from wickline.jobs.candles import apply_updates
-from wickline.operators.candles import candles_from_bars, has_candle_key, minute_bars, revisions
-from wickline.operators.keyed import touched_periods
+from wickline.functions.clock import HOUR, MINUTE, RETENTION_DAYS, lookback_cutoff, time_bucket
+from wickline.functions.measures import is_high_volume
+from wickline.jobs.candles import REJECTED_UPDATES
+from wickline.operators.candles import collapse_updates, complete_bars, has_candle_key, minute_bars
+from wickline.operators.keyed import KeySet, touched_periods
 from wickline.operators.messages import accepted, decode_records
 from wickline.operators.rollups import hourly_candles
 from wickline.operators.selections import retained
-from wickline.schemas import BARS, CANDLE_KEY, CANDLES, TOPIC_ARRIVAL
-from wickline.scratch import cached
+from wickline.schemas import BARS, CANDLE_KEY, CANDLES, DOUBLE, LONG, STRING, TIMESTAMP, TOPIC_ARRIVAL, schema
+from wickline.scratch import cached, materialize
 from wickline.sources.store import MarketStore
-from wickline.sources.table import TableSpec
+from wickline.sources.table import REVISED_HOURS, TableSpec
 from wickline.streaming.ingest import store_records
 from wickline.streaming.runner import NO_LIMITS, RunLimits, first_start, run_feed, run_stream
 
 # Bars built from trades alone. They are kept apart from the candle table so that backfilled
 # candles enter neither the previous close nor the mean volume.
-TRADE_BARS = TableSpec("trade_bars", BARS, CANDLE_KEY, time="candle_time")
+TRADE_BARS = TableSpec("trade_bars", BARS, CANDLE_KEY, time="candle_time", hours=REVISED_HOURS)
+# One row for each symbol and hour of those bars. ``built`` tells when the hour's candles are still right: while
+# the close before it stays, and the spike threshold lies between two of its volumes. It is null if they are due.
+_BUILT = schema(close_before=DOUBLE, highest_calm=DOUBLE, lowest_spike=DOUBLE)
+BAR_HOURS = TableSpec(
+    "trade_bar_hours",
+    schema(period_start=TIMESTAMP, symbol=STRING, volume=DOUBLE, minutes=LONG, last_close=DOUBLE, built=_BUILT),
+    key=("period_start", "symbol"),
+    time="period_start",
+)
+_HOUR_KEY = list(BAR_HOURS.key)
 HOURLY_ROLLUP = TableSpec("candles_1h_stored", CANDLES, CANDLE_KEY, time="candle_time")
+# The effect of all updates so far on each candle that has had any.
+CANDLE_WRITES = TableSpec(
+    "candle_writes", schema(CANDLES, first_update=LONG, last_update=LONG), CANDLE_KEY, "candle_time", REVISED_HOURS
+)
 
 
 def maintain_candles(
@@ -41,6 +56,7 @@ def maintain_candles(
 
     A trade revises its own candle, the next candle's change and its symbol's flags, but never a
     stored open. Trades past retention at ``as_of``, by default each batch's own time, are ignored.
+    A batch reads one row per hour of its symbols, and the bars of just those hours that it changes.
     """
     bars = store.table(TRADE_BARS)
     checkpoint = store.checkpoint("candles")
@@ -49,37 +65,98 @@ def maintain_candles(
         cutoff = lookback_cutoff(as_of or datetime.now(UTC), days)
         current = decoded.where(F.col("reason").isNotNull() | (F.col("trade_time") >= cutoff))
         counts = store_records(store, current)
-        bars.delete_before(cutoff.replace(hour=0, minute=0, second=0, microsecond=0))
+        for table in (bars, store.table(BAR_HOURS)):
+            table.delete_before(cutoff.replace(hour=0, minute=0, second=0, microsecond=0))
         with cached(touched_periods(accepted(current), "trade_time", MINUTE)) as minutes:
             trades = retained(store.trades.read_periods(minutes, MINUTE), "trade_time", cutoff)
             bars.upsert(minute_bars(trades))
-            symbols = minutes.select("symbol").distinct()
-            since = cutoff.replace(second=0, microsecond=0)
-            rebuilt = candles_from_bars(bars.read(since, symbols=symbols))
-            revised = revisions(store.candles.read(since, symbols=symbols), rebuilt)
-            return counts | {"candles_upserted": store.upsert_candles(revised)}
+            stale = materialize(_stale_hours(store, minutes, cutoff))
+        return counts | {"candles_upserted": _rebuild_hours(store, stale, cutoff)}
 
     def adopt_stored_trades() -> None:
         if not store.trades.is_blank():
             bars.upsert(minute_bars(store.trades.read()))
+            store.table(BAR_HOURS).upsert(_summarize(bars.read()))
 
     first_start(checkpoint, adopt_stored_trades)
     return run_feed(records, decode_records, TOPIC_ARRIVAL, handle, checkpoint, limits)
 
 
-def maintain_hourly_rollup(
-    updates: DataFrame, store: MarketStore, limits: RunLimits = NO_LIMITS
-) -> dict[str, int]:
-    """Upsert a stream of candle writes and keep ``candles_1h_stored`` equal to the hourly view."""
-    hourly = store.table(HOURLY_ROLLUP)
+def maintain_hourly_rollup(updates: DataFrame, store: MarketStore, limits: RunLimits = NO_LIMITS) -> dict[str, int]:
+    """Upsert a stream of candle writes and keep ``candles_1h_stored`` equal to the hourly view.
+
+    Updates act in ``update_id`` order, in whichever order they land.
+    """
+    hourly, writes = store.table(HOURLY_ROLLUP), store.table(CANDLE_WRITES)
     checkpoint = store.checkpoint("hourly_rollup")
 
     def handle(batch: DataFrame, _: int) -> dict[str, int]:
         with cached(batch):
-            counts = apply_updates(store, batch)
-            hours = touched_periods(batch.where(has_candle_key()), "candle_time", HOUR)
-            revised = hourly_candles(store.candles.read_periods(hours, HOUR))
-            return counts | {"hours_upserted": hourly.upsert(revised)}
+            rejected = store.table(REJECTED_UPDATES).insert_absent(batch.where(~has_candle_key()))
+            keys = KeySet.of(batch.where(has_candle_key()), CANDLE_KEY)
+            earlier = keys.find_in(writes.read_days(keys.days))
+            inherited = keys.find_in(store.candles.read_days(keys.days)).join(earlier, list(CANDLE_KEY), "left_anti")
+            before_all = dict.fromkeys(("first_update", "last_update"), F.lit(-(2**63)))
+            merged = materialize(collapse_updates(batch, earlier.unionByName(inherited.withColumns(before_all))))
+        writes.upsert(merged)
+        counts = {"updates_rejected": rejected, "candles_upserted": store.candles.upsert(merged)}
+        revised = hourly_candles(store.candles.read_periods(touched_periods(merged, "candle_time", HOUR), HOUR))
+        return counts | {"hours_upserted": hourly.upsert(revised)}
 
     first_start(checkpoint, lambda: hourly.upsert(hourly_candles(store.candles.read())))
     return run_stream(updates, handle, checkpoint, limits)
+
+
+def _stale_hours(store: MarketStore, minutes: DataFrame, cutoff: datetime) -> DataFrame:
+    """The hours that the touched ``minutes`` change, each with its ``close_before`` and its symbol's ``mean_volume``.
+
+    The cutoff's hour always counts as touched, since it loses minutes as time passes.
+    """
+    first_hour = cutoff.replace(minute=0, second=0, microsecond=0)
+    symbols = minutes.select("symbol").distinct()
+    touched = touched_periods(minutes, "period_start", HOUR).union(symbols.select(F.lit(first_hour), "symbol"))
+    others = store.table(BAR_HOURS).read(first_hour, symbols=symbols).join(touched, _HOUR_KEY, "left_anti")
+    symbol = Window.partitionBy("symbol")
+    hours = others.unionByName(_summarize(_bars_in(store, touched, cutoff))).withColumns(
+        {
+            "close_before": F.lag("last_close").over(symbol.orderBy("period_start")),
+            "mean_volume": F.try_divide(F.sum("volume").over(symbol), F.sum("minutes").over(symbol)),
+        }
+    )
+    built, mean = F.col("built"), F.col("mean_volume")
+    return hours.where(
+        built.isNull()
+        | ~built["close_before"].eqNullSafe(F.col("close_before"))
+        | is_high_volume(built["highest_calm"], mean)
+        | (built["lowest_spike"].isNotNull() & ~is_high_volume(built["lowest_spike"], mean))
+    )
+
+
+def _rebuild_hours(store: MarketStore, stale: DataFrame, cutoff: datetime) -> int:
+    """Upsert the candles of the ``stale`` hours, which count as due until that is done."""
+    hours = store.table(BAR_HOURS)
+    hours.upsert(stale.withColumn("built", F.lit(None).cast(_BUILT)))
+    in_hour = Window.partitionBy(_HOUR_KEY).orderBy("candle_time")
+    prev_close = F.when(F.row_number().over(in_hour) > 1, F.lag("close_price").over(in_hour))
+    bars = _bars_in(store, stale, cutoff).join(stale.select(*_HOUR_KEY, "close_before", "mean_volume"), _HOUR_KEY)
+    with cached(complete_bars(bars.withColumn("prev_close", prev_close.otherwise(F.col("close_before"))))) as candles:
+        count = store.upsert_candles(candles)
+        volume, is_spike = F.col("total_volume"), F.col("is_high_volume")
+        built = F.struct(F.first("close_before"), F.max(F.when(~is_spike, volume)), F.min(F.when(is_spike, volume)))
+        hours.upsert(_summarize(candles, built))
+    return count
+
+
+def _bars_in(store: MarketStore, hours: DataFrame, cutoff: datetime) -> DataFrame:
+    bars = store.table(TRADE_BARS).read_periods(hours, HOUR)
+    current = bars.where(F.col("candle_time") >= cutoff.replace(second=0, microsecond=0))
+    return current.withColumn("period_start", time_bucket("candle_time", HOUR))
+
+
+def _summarize(bars: DataFrame, built: Column | None = None) -> DataFrame:
+    return bars.groupBy(time_bucket("candle_time", HOUR).alias("period_start"), "symbol").agg(
+        F.sum("total_volume").alias("volume"),
+        F.count("total_volume").alias("minutes"),
+        F.max_by("close_price", "candle_time").alias("last_close"),
+        F.lit(built).cast(_BUILT).alias("built"),
+    )

@@ -1,8 +1,8 @@
 """Minute bars that are emitted once, when final, for readers that can't take revisions.
 
-A minute closes by the topic's own clock, the time at which records were appended. A Spark watermark
-advances only between batches, so what it drops would depend on where they are cut. Here each record
-is late or not by its own two timestamps, and the trades of open minutes are carried forward.
+A minute closes by the topic's own clock, the time at which records were appended. A Spark watermark advances only
+between batches, so what it drops would depend on where they are cut. Here each record is late or not by its own
+two timestamps. Every well-formed record is stored, either as counted or as late.
 """
 
 from datetime import timedelta
@@ -10,20 +10,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import MINUTE, shift, time_bucket
+from wickline.functions.clock import EPOCH, MINUTE, RETENTION_DAYS, instant_of, lookback_cutoff, shift, time_bucket
 from wickline.functions.measures import ohlcv
 from wickline.operators.keyed import first_by
 from wickline.operators.messages import accepted, decode_records
-from wickline.schemas import CANDLE_KEY, OHLCV, TOPIC_ARRIVAL, TOPIC_POSITION, TRADES, schema
-from wickline.scratch import cached
+from wickline.schemas import CANDLE_KEY, OHLCV, TIMESTAMP, TOPIC_ARRIVAL, TOPIC_POSITION, TRADES, schema
 from wickline.sources.store import MarketStore
 from wickline.sources.table import TableSpec
-from wickline.streaming.carried import CarriedRows
-from wickline.streaming.runner import NO_LIMITS, RunLimits, run_stream
+from wickline.streaming.runner import NO_LIMITS, RunLimits, run_feed
 
 _RECORD = schema(TOPIC_POSITION, TRADES)
 CLOSED_BARS = TableSpec("closed_bars", OHLCV, CANDLE_KEY, time="candle_time")
 LATE_RECORDS = TableSpec("late_records", _RECORD, key=TOPIC_ARRIVAL, time="appended_at")
+COUNTED_RECORDS = TableSpec("counted_records", _RECORD, key=("trade_time", *TOPIC_ARRIVAL), time="trade_time")
+# One row: all minutes before this one are closed.
+FIRST_OPEN = TableSpec("first_open_minute", schema(minute=TIMESTAMP), key=("minute",))
 
 
 def emit_closed_bars(
@@ -31,28 +32,29 @@ def emit_closed_bars(
 ) -> dict[str, int]:
     """Append each minute's bar to ``closed_bars`` once ``wait`` has passed since the minute's end.
 
-    Records that come after that go to ``late_records``. A trade sent twice in time counts once.
+    Records that were appended after that go to ``late_records``, as do those that only land once their minute
+    is closed. A trade sent twice in time counts once.
     """
-    bars, late = store.table(CLOSED_BARS), store.table(LATE_RECORDS)
-    checkpoint = store.checkpoint(CLOSED_BARS.name)
-    still_open = CarriedRows(store.spark, checkpoint, _RECORD)
+    bars, late, counted, progress = map(store.table, (CLOSED_BARS, LATE_RECORDS, COUNTED_RECORDS, FIRST_OPEN))
     minute = time_bucket("trade_time", MINUTE)
-    deadline = shift(minute, MINUTE + wait)
-    is_late = F.col("appended_at") > deadline
-
-    def handle(batch: DataFrame, batch_id: int) -> dict[str, int]:
-        with cached(decode_records(batch)) as decoded:
-            clock = decoded.agg(F.max(F.unix_micros("appended_at"))).first()[0]
-            if clock is None:
-                return {}
-            trades = accepted(decoded)
-            in_time = trades.where(~is_late).unionByName(still_open.load(before_batch=batch_id))
-            is_closed = F.unix_micros(deadline) < clock
-            final = in_time.where(is_closed).withColumn("candle_time", minute)
+    open_at_arrival = time_bucket(shift("appended_at", -wait - timedelta(microseconds=1)), MINUTE)
+
+    def handle(decoded: DataFrame) -> dict[str, int]:
+        was_open = EPOCH if progress.is_blank() else instant_of(progress.read(), F.max("minute"))
+        is_open = instant_of(decoded, F.max(open_at_arrival)) or was_open
+        trades = accepted(decoded).select(_RECORD.names)
+        in_time, set_aside = trades.where(minute >= open_at_arrival), trades.where(minute < open_at_arrival)
+        if (missed := counted.absent(in_time.where(minute < was_open))) is not None:
+            set_aside = set_aside.unionByName(missed)
+        counts = {"records_late": late.insert_absent(set_aside)}
+        counted.insert_absent(in_time.where(minute >= was_open))
+        if is_open > was_open:
+            final = counted.read(was_open, is_open).withColumn("candle_time", minute)
             kept = first_by(final, [*CANDLE_KEY, "trade_id"], TOPIC_ARRIVAL)
-            with cached(kept.groupBy(*CANDLE_KEY).agg(*ohlcv())) as closed:
-                emitted = bars.insert_absent(closed)
-            still_open.save(in_time.where(~is_closed), batch_id)
-            return {"bars_closed": emitted, "records_late": late.insert_absent(trades.where(is_late))}
+            counts["bars_closed"] = bars.insert_absent(kept.groupBy(*CANDLE_KEY).agg(*ohlcv()))
+            progress.replace(progress.read(), store.spark.range(1).select(F.lit(is_open).alias("minute")))
+            counted.delete_before(lookback_cutoff(was_open, RETENTION_DAYS).replace(hour=0, minute=0))
+        return counts
 
-    return run_stream(records, handle, checkpoint, limits)
+    totals = run_feed(records, decode_records, TOPIC_ARRIVAL, handle, store.checkpoint(CLOSED_BARS.name), limits)
+    return {"bars_closed": 0, "records_late": 0} | totals

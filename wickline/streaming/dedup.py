@@ -2,6 +2,7 @@
 
 Spark's own deduplication forgets a key by its watermark. Here a key is held until the trade that
 passed has expired, which depends on that trade's time, so the table of passed trades is the state.
+It is partitioned by that time, and a batch reads only the days that can still hold an id.
 """
 
 from datetime import timedelta
@@ -9,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import DAY, RETENTION_DAYS, shift
+from wickline.functions.clock import DAY, RETENTION_DAYS, instant_of, shift
 from wickline.operators.keyed import KeySet, top_per_group
 from wickline.operators.messages import accepted, decode_records
 from wickline.schemas import TOPIC_ARRIVAL, TOPIC_POSITION, TRADES, schema
@@ -22,7 +23,7 @@ from wickline.streaming.runner import NO_LIMITS, RunLimits, run_feed
 STRETCH = 1000
 
 PASSED_TRADES = TableSpec(
-    "passed_trades", schema(TOPIC_POSITION, TRADES), key=TOPIC_ARRIVAL, time="appended_at"
+    "passed_trades", schema(TOPIC_POSITION, TRADES), key=("trade_time", *TOPIC_ARRIVAL), time="trade_time"
 )
 
 
@@ -35,10 +36,8 @@ def suppress_replays(
 
     def handle(decoded: DataFrame) -> dict[str, int]:
         candidates = accepted(decoded)
-        if not passed.is_blank():
-            oldest_live = shift(candidates.agg(F.min("appended_at")).scalar(), -retention)
-            live = passed.read().where(F.col("trade_time") >= oldest_live)
-            earlier = KeySet.of(candidates, ["trade_id"]).find_in(live)
+        if not passed.is_blank() and (first := instant_of(candidates, F.min("appended_at"))):
+            earlier = KeySet.of(candidates, ["trade_id"]).find_in(passed.read(start=first - retention))
             holds = earlier.where(_is_retained(retention)).select("trade_id", _hold(retention))
             candidates = materialize(_not_held(candidates, holds))
         return {"trades_passed": passed.insert_absent(passing_records(candidates, retention))}

@@ -2,7 +2,7 @@
 
 A stream-to-stream join would pair every copy of a trade with every other and hold back the frames
 that are unmatched at the end. Here both streams become one series of events per trade, in which each
-frame looks up the next record. Either stream may run ahead of the other by any amount.
+frame looks up the next record. Both are stored, so either may be read in any order.
 """
 
 from datetime import timedelta
@@ -10,21 +10,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import MINUTE, micros, shift
+from wickline.functions.clock import MILLISECOND, MINUTE, instant_of, micros, shift
+from wickline.operators.keyed import KeySet
 from wickline.operators.messages import accepted, decode_frames, decode_records
 from wickline.operators.series import with_neighbours
 from wickline.schemas import LONG, STRING, TIMESTAMP, schema
 from wickline.scratch import cached
 from wickline.sources.store import MarketStore
-from wickline.sources.table import TableSpec
-from wickline.streaming.carried import CarriedRows
+from wickline.sources.table import REVISED_HOURS, TableSpec
 from wickline.streaming.runner import NO_LIMITS, RunLimits, run_stream
 
+_RECORD = schema(trade_id=LONG, symbol=STRING, seen_at=TIMESTAMP)
 # An event is a frame or, without a frame_id, a topic record.
-_EVENT = schema(frame_id=LONG, trade_id=LONG, symbol=STRING, seen_at=TIMESTAMP)
+_EVENT = schema(schema(frame_id=LONG), _RECORD)
 DELIVERIES = TableSpec(
-    "deliveries", schema(_EVENT, published_at=TIMESTAMP), key=("seen_at", "frame_id"), time="seen_at"
+    "deliveries", schema(_EVENT, published_at=TIMESTAMP), ("seen_at", "frame_id"), time="seen_at", hours=REVISED_HOURS
 )
+SEEN_RECORDS = TableSpec("seen_records", _RECORD, key=("seen_at", "trade_id", "symbol"), time="seen_at")
 
 
 def check_delivery(
@@ -34,31 +36,28 @@ def check_delivery(
     limits: RunLimits = NO_LIMITS,
     allowance: timedelta = 10 * MINUTE,
 ) -> dict[str, int]:
-    """Append each frame to ``deliveries`` once its record is seen or ``allowance`` has run out.
+    """Keep each frame in ``deliveries``, with the first record of its trade within ``allowance``.
 
-    Only waiting frames, and records that a frame yet to come could match, are carried forward.
+    A batch judges again just the stored frames of its own trades, and reads only the days that it is in.
     """
-    deliveries = store.table(DELIVERIES)
-    waiting = _waiting(store)
+    deliveries, seen_records = store.table(DELIVERIES), store.table(SEEN_RECORDS)
     received = accepted(decode_frames(frames)).withColumnRenamed("received_at", "seen_at")
     appended = accepted(decode_records(records)).withColumns(
         {"frame_id": F.lit(None).cast("long"), "seen_at": F.col("appended_at")}
     )
-    is_frame = F.col("frame_id").isNotNull()
-    seen = F.unix_micros("seen_at")
 
-    def handle(batch: DataFrame, batch_id: int) -> dict[str, int]:
-        with cached(batch.unionByName(waiting.load(before_batch=batch_id))) as events:
-            clocks = events.agg(F.max(F.when(is_frame, seen)), F.max(F.when(~is_frame, seen))).first()
-            feed_clock, topic_clock = (F.lit(clock).cast("long") for clock in clocks)
-            is_overdue = F.coalesce(seen + micros(allowance) < topic_clock, F.lit(False))
-            is_settled = F.col("published_at").isNotNull() | is_overdue
-            usable_later = events.where(~is_frame & F.coalesce(seen >= feed_clock, F.lit(True)))
-            with cached(match_deliveries(events, allowance)) as matched:
-                settled = deliveries.insert_absent(matched.where(is_settled))
-                unsettled = matched.where(~is_settled).drop("published_at")
-                waiting.save(unsettled.unionByName(usable_later), batch_id)
-        return {"frames_settled": settled}
+    def handle(batch: DataFrame, _: int) -> dict[str, int]:
+        with cached(batch):
+            first, last = (instant_of(batch, end("seen_at")) for end in (F.min, F.max))
+            if first is None:
+                return {}
+            near = first - allowance, last + allowance + MILLISECOND
+            stored = deliveries.read(*near).unionByName(seen_records.read(*near), allowMissingColumns=True)
+            related = KeySet.of(batch, ["trade_id", "symbol"]).find_in(stored).select(_EVENT.names)
+            with cached(batch.union(related).distinct()) as events:
+                judged = deliveries.upsert(match_deliveries(events, allowance))
+            seen_records.insert_absent(batch.where(F.col("frame_id").isNull()))
+        return {"frames_judged": judged}
 
     both = received.select(_EVENT.names).unionByName(appended.select(_EVENT.names))
     return run_stream(both, handle, store.checkpoint(DELIVERIES.name), limits)
@@ -89,12 +88,6 @@ def match_deliveries(events: DataFrame, allowance: timedelta) -> DataFrame:
 
 
 def delivery_report(store: MarketStore) -> DataFrame:
-    """Every well-formed frame so far. One that is still waiting counts as not delivered."""
-    waiting = _waiting(store).load().where(F.col("frame_id").isNotNull())
-    frames = store.table(DELIVERIES).read().unionByName(waiting, allowMissingColumns=True)
+    """Every well-formed frame so far. One whose record is yet to come counts as not delivered."""
     is_delivered = F.col("published_at").isNotNull().alias("is_delivered")
-    return frames.select("frame_id", "trade_id", "symbol", "published_at", is_delivered)
-
-
-def _waiting(store: MarketStore) -> CarriedRows:
-    return CarriedRows(store.spark, store.checkpoint(DELIVERIES.name), _EVENT)
+    return store.table(DELIVERIES).read().select("frame_id", "trade_id", "symbol", "published_at", is_delivered)

@@ -1,17 +1,19 @@
 """Live ingest: from the raw feed, through the topic or directly, into the trade table.
 
-Among copies of a trade in one batch the first to arrive wins, and a stored trade beats them all.
-So the result doesn't depend on where batches are cut, as long as input lands in arrival order.
+Among copies of a trade the first to arrive wins, and a stored trade beats them all. Messages are
+handled in arrival order, so the result doesn't depend on where batches are cut.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.messages import accepted, decode_frames, decode_records, encode_records, refused
-from wickline.operators.series import TRADE_SLICES, Series
+from wickline.operators.selections import retained
+from wickline.operators.series import MAX_SLICE_ROWS, TRADE_SLICES, Series
 from wickline.operators.symbols import filter_symbols
 from wickline.schemas import FRAME_ARRIVAL, INT, LONG, STRING, TIMESTAMP, TOPIC_ARRIVAL, TRADE_TOPIC, schema
 from wickline.sources.store import MarketStore
@@ -76,8 +78,8 @@ def consume_bounded(records: DataFrame, store: MarketStore, limits: RunLimits =
     """One limited run of the consumer that also logs, in ``taken_records``, each record it took."""
     log = store.table(TAKEN_RECORDS)
     run_no = 1 if log.is_blank() else log.read().agg(F.zeroifnull(F.max("run_no")) + 1).first()[0]
-    # A message limit bounds what is numbered at once; without one the run is numbered in slices.
-    slices = TRADE_SLICES if limits.max_messages is None else ()
+    # A low message limit bounds what is numbered at once; otherwise the run is numbered in slices.
+    slices = () if limits.max_messages and limits.max_messages <= MAX_SLICE_ROWS else TRADE_SLICES
     in_arrival_order = Series.by_time(*TOPIC_ARRIVAL, slices=slices, keys=["run_no"])
     logged = 0
 
@@ -93,14 +95,26 @@ def consume_bounded(records: DataFrame, store: MarketStore, limits: RunLimits =
     return _consume(records, handle, store, limits) | {"records_taken": logged}
 
 
-def ingest_frames(frames: DataFrame, store: MarketStore, limits: RunLimits = NO_LIMITS) -> dict[str, int]:
-    """Producer and consumer in one job, for setups without a broker."""
+def ingest_frames(
+    frames: DataFrame,
+    store: MarketStore,
+    limits: RunLimits = NO_LIMITS,
+    symbols: DataFrame | None = None,
+    cutoff: Callable[[], datetime] | None = None,
+) -> dict[str, int]:
+    """Producer and consumer in one job, for setups without a broker.
+
+    With ``symbols``, only their trades are stored. With ``cutoff``, which is asked for each batch, a trade from
+    before it claims no id, new or stored. The result then doesn't depend on when a refresh expires them.
+    """
 
     def handle(decoded: DataFrame) -> Counts:
-        return {
-            "frames_rejected": quarantine_frames(store, decoded),
-            "trades_added": store.trades.insert_absent(accepted(decoded), FRAME_ARRIVAL),
-        }
+        rejected = quarantine_frames(store, decoded)
+        trades = accepted(decoded) if symbols is None else filter_symbols(accepted(decoded), symbols)
+        if cutoff:
+            store.trades.delete_before(oldest := cutoff())
+            trades = retained(trades, "trade_time", oldest)
+        return {"frames_rejected": rejected, "trades_added": store.trades.insert_absent(trades, FRAME_ARRIVAL)}
 
     totals = run_feed(frames, decode_frames, FRAME_ARRIVAL, handle, store.checkpoint("ingest"), limits)
     return {"trades_added": 0, "frames_rejected": 0} | totals

@@ -4,33 +4,33 @@ Spark may hand over a batch again after a stop, so every handler must be idempot
 """
 
 import math
+import threading
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime
 from time import monotonic
 from typing import NoReturn
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.clock import EPOCH, as_utc, micros
-from wickline.operators.keyed import take_messages
-from wickline.operators.messages import accepted
+from wickline.operators.arrival import ArrivalOrder
 from wickline.scratch import cached, scratch_scope
 from wickline.sources.files import Location
+from wickline.sources.progress import LowWaterMark, without_progress
+from wickline.streaming.waiting import WaitingMessages
 
 Counts = Mapping[str, int]
 Handler = Callable[[DataFrame, int], Counts]
 
-_HEAD_ROOM = 3
-_MAX_HEAD_ROWS = 100_000
 _POLL_SECONDS = 0.5
-_GREATEST_LONG = 2**63 - 1
+_IDLE_STATUS = "Waiting for data to arrive"
 
 
 @dataclass(frozen=True)
@@ -38,14 +38,15 @@ class RunLimits:
     """When a run ends. By default, once it has handled all input that was there at its start.
 
     With ``follow`` it waits for more. After ``max_seconds`` it finishes the batch in hand and ends, even
-    on a silent feed. Jobs that read messages also end after ``max_messages`` well-formed ones, or at the
-    first that arrived after ``until``. The next run goes on exactly where the last one ended.
+    on a silent feed. Jobs that read messages also end after ``max_messages`` well-formed ones, and
+    leave those that arrived after ``until``. The next run goes on exactly where the last one ended.
     """
 
     follow: bool = False
     max_seconds: float | None = None
     max_messages: int | None = None
     until: datetime | None = None
+    cancelled: threading.Event | None = None
 
     def __post_init__(self) -> None:
         if self.max_messages is not None and self.max_messages < 1:
@@ -89,56 +90,67 @@ def run_feed(
     checkpoint: Location,
     limits: RunLimits = NO_LIMITS,
 ) -> dict[str, int]:
-    """Call ``handle`` with each batch of ``messages``, decoded and cached, until the run ends.
+    """Call ``handle`` with portions of ``messages``, decoded and cached, until the run ends.
 
-    Spark's checkpoint only knows whole batches. A run that reaches its limit inside one saves a
-    bookmark and leaves the batch uncommitted; the next run gets it again and skips to the bookmark.
+    Portions follow the ``arrival`` order, however the stream cuts its backlog: a message waits until none that is
+    still unread can be earlier. Only one that lands after its turn has passed comes out of order.
+
+    Spark's checkpoint only knows whole batches. A run that reaches its message limit inside one saves a bookmark
+    and leaves the batch uncommitted; the next run gets it again and skips to the bookmark.
     """
     totals: Counter[str] = Counter()
-    remaining = limits.max_messages
-    place = F.array(F.unix_micros(arrival[0]), *arrival[1:])
-    deadline = None
-    if limits.until is not None:
-        deadline = [micros(as_utc(limits.until) - EPOCH), *(_GREATEST_LONG for _ in arrival[1:])]
-
-    def count_off(batch: DataFrame, wanted: int) -> tuple[int, list[int] | None]:
-        """Count up to ``wanted`` well-formed messages and tell the last one's place.
-
-        The earliest few rows nearly always hold them, which spares decoding a long backlog.
-        """
-        head = batch.orderBy(*arrival).limit(min(_HEAD_ROOM * wanted, _MAX_HEAD_ROWS)).distinct()
-        for rows in (head, batch):
-            taken = take_messages(accepted(decode(rows)).select(*arrival), arrival, wanted)
-            count, last = taken.agg(F.count("*"), F.max(place)).first()
-            if count == wanted:
-                break
-        return count, last
+    order, low_water = ArrivalOrder(arrival), LowWaterMark(arrival[0])
+    waiting = WaitingMessages(messages.sparkSession, checkpoint, without_progress(messages).schema, order)
+    deadline = math.inf if limits.until is None else micros(as_utc(limits.until) - EPOCH)
+    remaining, is_over = limits.max_messages, False
 
-    def on_batch(batch: DataFrame, batch_id: int) -> bool:
+    def release(batch: DataFrame | None, batch_id: int | None, last_moment: float) -> bool:
+        """Handle what arrived through ``last_moment``. Returns whether the run may go on."""
         nonlocal remaining
-        bookmark = _Bookmark(checkpoint / f"bookmarks/{batch_id}")
-        if (start := bookmark.load()) is not None:
-            batch = batch.where(place > _literal(start))
-        due = batch if deadline is None else batch.where(place <= _literal(deadline))
-        end = None
+        end = None if last_moment == math.inf else order.end_of(last_moment)
+        due = order.through(waiting.unhandled(batch, batch_id), end)
         if remaining is not None:
-            count, last = count_off(due, remaining)
-            remaining -= count
-            if not remaining:
-                end = last
-                due = due.where(place <= _literal(end))
+            due, count, last = order.first(due, decode, remaining)
+            remaining, end = remaining - count, last or end
         with cached(decode(due)) as decoded:
             totals.update(handle(decoded))
-        if end is None and deadline and not batch.where(place > _literal(deadline)).isEmpty():
-            end = deadline
-        if end is not None:
-            bookmark.save(end)
-        return end is None
+        if end and batch is not None and remaining != 0:
+            waiting.keep(order.after(batch, end), batch_id)
+        if waiting or remaining == 0:
+            waiting.mark_handled(end, batch_id)
+        return remaining != 0
 
-    _run_query(messages, on_batch, checkpoint, limits, "append")
+    def on_batch(batch: DataFrame, batch_id: int) -> bool:
+        nonlocal is_over
+        if is_over:
+            return False
+        first_unread = low_water.after(batch)
+        if first_unread is None:
+            return release(without_progress(batch), batch_id, deadline)
+        is_over = first_unread > deadline
+        return release(without_progress(batch), batch_id, min(deadline, first_unread - 1))
+
+    def on_drained() -> bool:
+        nonlocal is_over
+        if waiting.may_hold_any_through(deadline) and not release(None, None, deadline):
+            return False
+        is_over = is_over or bool(waiting)
+        return not is_over
+
+    _run_query(messages, on_batch, checkpoint, limits, "append", on_drained)
     return dict(totals)
 
 
+@contextmanager
+def stoppable(limits: RunLimits) -> Iterator[RunLimits]:
+    """Limits for a run on another thread, which also end it when the block ends."""
+    cancelled = threading.Event()
+    try:
+        yield replace(limits, cancelled=cancelled)
+    finally:
+        cancelled.set()
+
+
 def first_start(checkpoint: Location, prepare: Callable[[], object]) -> None:
     """Run ``prepare`` before a job's first batch, and again until it has once succeeded."""
     marker = checkpoint / "prepared"
@@ -147,44 +159,43 @@ def first_start(checkpoint: Location, prepare: Callable[[], object]) -> None:
         marker.touch()
 
 
-@dataclass(frozen=True)
-class _Bookmark:
-    """How far into a batch earlier runs got. It is kept in file names, which appear atomically."""
-
-    folder: Location
-
-    def load(self) -> list[int] | None:
-        places = ([int(part) for part in name.split("_")] for name in self.folder.names())
-        return max(places, default=None)
-
-    def save(self, place: Sequence[int]) -> None:
-        (self.folder / "_".join(map(str, place))).touch()
-
-
 def _run_query(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], bool],
     checkpoint: Location,
     limits: RunLimits,
     output_mode: str,
+    on_drained: Callable[[], bool] = lambda: True,
 ) -> None:
-    """Run the query until it ends, time is up or ``on_batch`` reports a batch as unfinished."""
+    """Run the query until it ends, time is up or ``on_batch`` reports a batch as unfinished.
+
+    ``on_drained`` is called, never during a batch, when no input is left. It tells whether to wait for more.
+    """
     spark = stream.sparkSession
     stop_at = monotonic() + (math.inf if limits.max_seconds is None else limits.max_seconds)
     started: Future[StreamingQuery] = Future()
     begun: int | None = None
     limit_reached = False
+    turn = threading.Lock()
+
+    def is_time_up() -> bool:
+        return monotonic() >= stop_at or bool(limits.cancelled and limits.cancelled.is_set())
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
         nonlocal begun, limit_reached
-        if monotonic() < stop_at:
-            begun = batch_id
-            with scratch_scope():
+        with turn, scratch_scope():
+            if not limit_reached and not is_time_up():
+                begun = batch_id
                 if on_batch(_in_session(spark, batch), batch_id):
                     return
-        limit_reached = True
+            limit_reached = True
         _stop_uncommitted(started.result())
 
+    def drain() -> None:
+        nonlocal limit_reached
+        with turn, scratch_scope():
+            limit_reached = limit_reached or not on_drained()
+
     def is_between_batches() -> bool:
         progress = query.lastProgress
         if begun is None or progress is None:
@@ -199,8 +210,11 @@ def _run_query(
     started.set_result(query)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if monotonic() >= stop_at and is_between_batches():
-                break
+            if limits.follow and query.status["message"] == _IDLE_STATUS:
+                drain()
+            if (limit_reached or is_time_up()) and is_between_batches():
+                return
+        drain()
     except StreamingQueryException:
         if not limit_reached:
             raise
@@ -229,7 +243,3 @@ def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     That session has adaptive execution on, and its readers see the tables that the handler writes.
     """
     return spark.range(0).select().limit(0).unionByName(batch, allowMissingColumns=True)
-
-
-def _literal(place: Sequence[int]) -> Column:
-    return F.array(*(F.lit(part).cast("long") for part in place))
