@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import HISTORY_CANDLES, HISTORY_PAGES, at, kline, page, rows_of, table
 from wickline.functions.clock import epoch_ms
-from wickline.jobs.backfill import download_history
+from wickline.jobs.backfill import download_history, downloaded_pages, load_history
 from wickline.operators import klines
 from wickline.sources import history
 from wickline.sources.history import HistoryService
@@ -62,7 +62,7 @@ def test_the_report_tells_why_each_download_stopped(spark):
     ]
 
 
-def test_a_download_resumes_and_brings_every_minute_even_across_a_pause(spark, tmp_path):
+def test_a_download_resumes_and_brings_every_minute_even_across_a_pause(spark, store):
     minutes = {"AAA": range(-2880, 30), "月 &B": [*range(-2880, -2870), *range(-100, 0)]}
     served = {symbol: [kline(at(m), 1, 1, 1, 1, 1, 1) for m in known] for symbol, known in minutes.items()}
 
@@ -77,12 +77,43 @@ def test_a_download_resumes_and_brings_every_minute_even_across_a_pause(spark, t
     service = HistoryService("https://exchange.invalid/k", connections=2, pause_seconds=0, transport=exchange)
     symbols = table(spark, "symbols", [{"symbol": symbol} for symbol in minutes])
     for wanted in (symbols.where("symbol = 'AAA'"), symbols):
-        pages = download_history(wanted, service, str(tmp_path / "pages"), at(0), days=2)
+        store.symbols.insert_absent(wanted)
+        assert download_history(store, service, at(0), days=2)["pages_requested"] == 3
+    pages = downloaded_pages(store, at(0), days=2)
     assert pages.count() == pages.select("page_id").distinct().count() == 6
     report = klines.download_report(klines.read_downloads(pages))
     assert rows_of(report, "symbol", "minute_count") == [("AAA", 2880), ("月 &B", 110)]
 
 
+def test_a_rerun_repairs_exactly_the_failed_pages_and_the_history_behind_them(spark, store):
+    starts = [epoch_ms(at(minute)) for minute in range(-4320, 0, 1000)]
+
+    def service(*answers):
+        def exchange(url, timeout):
+            answer = answers[starts.index(int(dict(parse_qsl(urlsplit(url).query))["startTime"]))]
+            if answer is None:
+                raise TimeoutError
+            return answer
+
+        return HistoryService("https://exchange.invalid/k", pause_seconds=0, attempts=1, transport=exchange)
+
+    good = [(200, json.dumps([kline(at(minute), 1, 1, 1, 1, 1, 1)])) for minute in range(-4320, 0, 1000)]
+    throttled, cut_off, empty = (429, '{"code":-1}'), (200, "[[1,"), (200, "[]")
+    store.symbols.append(table(spark, "symbols", [{"symbol": "AAA"}]))
+    runs = [
+        (service(good[0], throttled, None, good[3], empty), (5, 0, 2), 1),
+        (service(None, good[1], cut_off, None, None), (2, 1, 1), 2),
+        (service(None, None, good[2], None, None), (1, 1, 0), 4),
+    ]
+    for exchange, pages, minutes in runs:
+        counts = load_history(store, exchange, at(0), days=3)
+        assert (counts["pages_requested"], counts["pages_repaired"], counts["pages_failed"]) == pages
+        assert store.candles.read().count() == minutes
+    assert rows_of(downloaded_pages(store, at(0), days=3), "page_no", "body") == [
+        (number, body) for number, (_, body) in enumerate([*good[:4], empty])
+    ]
+
+
 @pytest.mark.parametrize(
     ("answers", "body", "waits"),
     [

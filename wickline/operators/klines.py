@@ -66,6 +66,12 @@ def plan_backfill(
     )
 
 
+def with_failure(pages: DataFrame) -> DataFrame:
+    """Add ``has_failed``: the body is null or isn't one complete JSON array. An empty array is no failure."""
+    parsed = with_document(pages, F.col("body"))
+    return parsed.select(*pages.columns, F.col("document").try_cast("array<variant>").isNull().alias("has_failed"))
+
+
 def read_downloads(pages: DataFrame) -> DataFrame:
     """Parse landed pages, once, into the rows that the functions below take.
 
