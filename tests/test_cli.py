@@ -35,6 +35,15 @@ def test_a_day_of_operation(spark, run, tmp_path):
     assert rows_of(MarketStore(spark, str(tmp_path / "store")).trades.read(), "trade_id") == [(8,)]
 
 
+@pytest.mark.parametrize("command", ["ingest", "cycle", "live"])
+def test_the_watchlist_limits_what_is_stored(spark, run, tmp_path, command):
+    frames = land(tmp_path, "trade_frames", [frame(n, row) for n, row in enumerate(ARRIVALS)])
+    watchlist = land(tmp_path, "watchlist", [{"symbol": "bbb", "feed": "live"}, {"symbol": "AAA", "feed": "history"}])
+    pages = ["--pages", land(tmp_path, "kline_pages", [])] if command == "cycle" else []
+    run(command, "--frames", frames, "--watchlist", watchlist, "--as-of", at(200).isoformat(), *pages)
+    assert rows_of(MarketStore(spark, str(tmp_path / "store")).trades.read(), "trade_id", "symbol") == [(7, "BBB")]
+
+
 def test_a_query_is_written_before_its_scratch_tables_are_removed(spark, tmp_path):
     land(tmp_path, "kline_pages", HISTORY_PAGES)
     output = str(tmp_path / "report")

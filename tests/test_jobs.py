@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -27,6 +28,7 @@ from wickline.jobs.candles import (
     REJECTED_UPDATES,
     apply_updates,
     archive_and_expire,
+    history_by_grain,
     reflag_store,
 )
 from wickline.jobs.metrics import JOB_METRICS
@@ -125,6 +127,14 @@ def test_the_archive_keeps_whole_hours_through_a_stop_and_a_rerun(spark, store):
     assert rows_of(store.candles.read(), "candle_time") == [(at(50),), (at(60),)]
 
 
+def test_month_totals_survive_an_expiry_and_the_cutoffs_hour_counts_once(spark, store):
+    store.candles.append(table(spark, "candles_1m", [candle(at(m), volume=2.0) for m in (-1500, 10, 50, 60)]))
+    for _ in range(2):
+        totals = rows_of(history_by_grain(store, ["month"]), "total_volume", "trade_count", "hour_count")
+        assert totals == [(8, 4, 3)]
+        archive_and_expire(store, at(30))
+
+
 def test_replayed_trades_rebuild_a_store_that_keys_them_by_symbol(spark, tmp_path):
     trades = table(spark, "trades", [trade(1, "AAA"), trade(1, "BBB"), trade(2, "AAA")])
     topic = FolderTopic(str(tmp_path / "topic"))
@@ -168,24 +178,37 @@ def test_an_export_replaces_the_last_and_keeps_text_exact(spark):
     rows = [candle(at(0), "月A", None, None, is_high_volume=None), candle(at(0), "月A "), candle(at(9), "B")]
     candles = table(spark, "candles_1m", rows)
     counts = export.export_dashboard(database, candles, symbols)
-    assert counts == {"candles_exported": 3, "symbols_exported": 2}
+    assert counts == {"candles_exported": 3, "hours_exported": 3, "symbols_exported": 2}
     found = rows_of(export.read_dashboard(database, spark))
     assert [row[:-1] for row in found] == rows_of(candles)
     assert [row[-1] for row in found] == ["O'Neil, \"é\"", None, None]
 
 
-def test_broker_messages_are_mapped_to_and_from_records(spark, tmp_path):
+def test_the_database_refuses_a_repeated_key_and_keeps_serving_the_last_export(spark):
+    database, symbols = Database.in_process(spark, "refusing"), table(spark, "symbols", [{"symbol": "AAA"}])
+    export.export_dashboard(database, candle_table(spark, HISTORY_CANDLES), symbols)
+    with pytest.raises(Exception, match="duplicate key"):
+        export.export_dashboard(database, candle_table(spark, MORNING_CANDLES), symbols.union(symbols))
+    assert rows_of(export.read_hours(database, spark), "candle_time", "total_volume") == [(at(-60), 3), (at(0), 30)]
+    tables = database.read_table(spark, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') AS own")
+    assert rows_of(tables) == [("CANDLES_1H",), ("CANDLES_1M",), ("SYMBOLS",)]
+
+
+def test_records_keep_their_positions_however_the_broker_orders_and_repeats_them(spark, tmp_path):
     """Parquet stands in for the Kafka connector, so only the columns that cross it are checked."""
     sent, delivered = (
         KafkaTopic("broker.invalid:1", "trades", {"path": str(tmp_path / name)}, connector="parquet")
         for name in ("sent", "delivered")
     )
-    replay_trades(table(spark, "trades", [trade(1)]), sent)
+    records = table(spark, "trade_topic", [record(7, trade(1)), record(-4, trade(2))])
+    for _ in range(2):
+        sent.publish(records)
     messages = spark.read.parquet(sent.options["path"])
-    assert messages.columns == ["key", "value"]
+    assert messages.columns == ["key", "value", "headers"]
     position = ["3 AS partition", "9L AS offset", f"TIMESTAMP '{at(0)}' AS timestamp"]
     messages.selectExpr("*", *position).write.parquet(delivered.options["path"])
-    assert rows_of(delivered.read(spark)) == [(3, 9, at(0), *rows_of(messages)[0])]
+    assert rows_of(delivered.read(spark).distinct()) == rows_of(records)
+    assert {row[:3] for row in rows_of(replace(delivered, broker_positions=True).read(spark))} == {(3, 9, at(0))}
 
 
 def test_addresses_and_credentials_come_from_settings(spark):

@@ -4,13 +4,16 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.clock import RETENTION_DAYS, lookback_cutoff
-from wickline.jobs import backfill, candles, cycle, export, refresh, setup, trades
+from wickline.jobs import backfill, candles, cycle, export, live, refresh, setup, trades
 from wickline.jobs.metrics import record_counts
+from wickline.operators.rollups import GRAINS
+from wickline.operators.symbols import watched
 from wickline.plans.catalog import QUERIES
 from wickline.scratch import scratch_scope
 from wickline.session import build_session
@@ -18,7 +21,7 @@ from wickline.sources.database import SETTINGS_PREFIX, Database
 from wickline.sources.history import HistoryService
 from wickline.sources.landed import read_landed, stream_frame_lines, stream_landed
 from wickline.sources.store import BY_SYMBOL_AND_ID, BY_TRADE_ID, MarketStore
-from wickline.sources.topic import Topic, open_topic
+from wickline.sources.topic import KafkaTopic, Topic, open_topic
 from wickline.streaming import aggregates, alerts, closed_bars, dedup, delivery, ingest, sessions
 from wickline.streaming.candles import maintain_candles, maintain_hourly_rollup
 from wickline.streaming.runner import RunLimits
@@ -34,7 +37,10 @@ _OPTIONS: dict[str, dict] = {
     "pages": {"help": "Parquet kline pages"},
     "frames": {"help": "landed frames of the raw feed, as Parquet"},
     "lines": {"action": "store_true", "help": "the frames are text files with one per line"},
-    "watchlist": {"help": "Parquet watchlist; only its symbols are published"},
+    "watchlist": {"help": "Parquet watchlist; only the symbols of its live feed are taken"},
+    "retained": {"action": "store_true", "help": "trades past retention are neither stored nor claim an id"},
+    "pause-seconds": {"type": float, "default": 60, "help": "time between two refreshes"},
+    "grain": {"choices": GRAINS, "help": "the length of a period"},
     "candles": {"action": "store_true", "help": "read minute candles instead of trades"},
     "day": {"type": date.fromisoformat, "help": "ISO date"},
     "trades": {"help": "folder in which Parquet trades land"},
@@ -97,18 +103,16 @@ def _init(spark: SparkSession, args: Namespace) -> Result:
     return setup.init_store(_store(spark, args), _listings(spark, args))
 
 
-@_command("download", *_STORE, "url", "pages", "connections?", *_RETENTION)
+@_command("download", *_STORE, "url", "connections?", "as-of", "days?")
 def _download(spark: SparkSession, args: Namespace) -> Result:
-    """Fetch the recent klines of every listed symbol into a folder of pages."""
-    symbols = _store(spark, args, writable=False).symbols.read()
+    """Fetch and backfill the recent klines of every listed symbol; a rerun repairs failed pages."""
     service = HistoryService(args.url, args.connections)
-    pages = backfill.download_history(symbols, service, args.pages, _as_of(args), args.days)
-    return {"pages_landed": pages.count()}
+    return backfill.load_history(_store(spark, args), service, args.as_of, args.days)
 
 
 @_command("backfill", *_STORE, "pages")
 def _backfill(spark: SparkSession, args: Namespace) -> Result:
-    """Load kline pages into the candle table and renew all spike flags."""
+    """Load a folder of kline pages into the candle table and renew all spike flags."""
     return backfill.run_backfill(_store(spark, args), read_landed(spark, "kline_pages", args.pages))
 
 
@@ -116,8 +120,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> Result:
 def _produce(spark: SparkSession, args: Namespace) -> Result:
     """Publish the trades of the raw feed to the topic."""
     store, topic = _store(spark, args), _topic(spark, args)
-    watchlist = read_landed(spark, "watchlist", args.watchlist) if args.watchlist else None
-    counts = ingest.publish_trades(_frames(spark, args), topic, store, _limits(args), watchlist)
+    counts = ingest.publish_trades(_frames(spark, args), topic, store, _limits(args), _watched(spark, args))
     return record_counts(store, "publish", counts)
 
 
@@ -129,14 +132,22 @@ def _consume(spark: SparkSession, args: Namespace) -> Result:
     return record_counts(store, "consume", counts)
 
 
-@_command("ingest", *_FEED, *_FRAMES)
+@_command("ingest", *_FEED, *_FRAMES, "watchlist?", "retained?", *_RETENTION)
 def _ingest(spark: SparkSession, args: Namespace) -> Result:
     """Store each trade of the raw feed once, without a topic in between."""
     store = _store(spark, args)
-    counts = ingest.ingest_frames(_frames(spark, args), store, _limits(args))
+    cutoff = (lambda: lookback_cutoff(_as_of(args), args.days)) if args.retained else None
+    counts = ingest.ingest_frames(_frames(spark, args), store, _limits(args), _watched(spark, args), cutoff)
     return record_counts(store, "ingest", counts)
 
 
+@_command("live", *_FEED, *_FRAMES, "watchlist?", "pause-seconds?", *_RETENTION)
+def _ingest_and_refresh(spark: SparkSession, args: Namespace) -> Result:
+    """Ingest the raw feed while refreshing again and again beside it."""
+    feed = _frames(spark, args), _watched(spark, args), _limits(args)
+    return live.ingest_beside_refresh(_store(spark, args), *feed, args.as_of, args.days, args.pause_seconds)
+
+
 @_command("refresh", *_STORE, "topic?", *_RETENTION)
 def _refresh(spark: SparkSession, args: Namespace) -> Result:
     """Expire old data and rebuild candles; with a topic, first consume it up to the as-of time."""
@@ -146,13 +157,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> Result:
     return refresh.run_refresh(store, _as_of(args), args.days)
 
 
-@_command("cycle", *_STORE, "pages", *_FRAMES, "as-of", "days?", "listings?", "topic?")
+@_command("cycle", *_STORE, "pages", *_FRAMES, "as-of", "days?", "listings?", "topic?", "watchlist?")
 def _cycle(spark: SparkSession, args: Namespace) -> Result:
     """Set up, backfill, ingest and refresh; a rerun goes on at the unfinished step."""
     pages = read_landed(spark, "kline_pages", args.pages)
     inputs = _listings(spark, args), pages, _frames(spark, args)
     topic = _topic(spark, args) if args.topic else None
-    return cycle.run_market_cycle(_store(spark, args), *inputs, args.as_of, args.days, topic)
+    return cycle.run_market_cycle(_store(spark, args), *inputs, args.as_of, args.days, topic, _watched(spark, args))
 
 
 @_command("upsert", *_STORE, "updates")
@@ -215,9 +226,15 @@ def _hourly(spark: SparkSession, args: Namespace) -> Result:
     return store.hourly_view()
 
 
+@_command("history", *_STORE, "grain", "output?")
+def _history(spark: SparkSession, args: Namespace) -> Result:
+    """Read archived and live hours together, by hour, day, month or year."""
+    return candles.history_by_grain(_store(spark, args, writable=False), [args.grain])
+
+
 @_command("export", *_STORE)
 def _export(spark: SparkSession, args: Namespace) -> Result:
-    """Write candles and symbols to the dashboard's database."""
+    """Write minute candles, their hours and the symbols to the dashboard's database."""
     database = Database.from_settings(spark)
     if database is None:
         raise SystemExit(f"set {SETTINGS_PREFIX}url, and any credentials, in Spark's configuration")
@@ -235,7 +252,10 @@ def _live_candles(spark: SparkSession, args: Namespace) -> Result:
 @_command("live-delivery", *_STREAM, *_FRAMES, "topic")
 def _live_delivery(spark: SparkSession, args: Namespace) -> Result:
     """Check that the trades of the raw feed reach the topic in time."""
-    streams = _frames(spark, args), _records(spark, args)
+    topic = _topic(spark, args)
+    if isinstance(topic, KafkaTopic):
+        topic = replace(topic, broker_positions=True)
+    streams = _frames(spark, args), topic.stream(spark)
     return delivery.check_delivery(*streams, _store(spark, args), _limits(args))
 
 
@@ -293,6 +313,10 @@ def _listings(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return read_landed(spark, "symbol_listings", args.listings) if args.listings else None
 
 
+def _watched(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return watched(read_landed(spark, "watchlist", args.watchlist), "live") if args.watchlist else None
+
+
 def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.lines:
         return stream_frame_lines(spark, args.frames, args.files_per_batch)

@@ -22,18 +22,19 @@ def run_market_cycle(
     as_of: datetime,
     days: int = RETENTION_DAYS,
     topic: Topic | None = None,
+    symbols: DataFrame | None = None,
 ) -> dict[str, int]:
     """Set up, backfill history, pass the ``frames`` stream through the topic and refresh.
 
     A step is finished once its counts are in the metrics table. Run again with the same ``as_of``,
     the cycle goes on at the first unfinished step. The topic defaults to a folder in the store.
-    Returns the counts of the steps that ran.
+    With ``symbols``, only their live trades are taken. Returns the counts of the steps that ran.
     """
     topic = topic or FolderTopic((store.root / "trade_topic").uri)
     run_id = f"cycle {run_id_for(as_of)}"
 
     def publish() -> dict[str, int]:
-        return record_counts(store, "publish", publish_trades(frames, topic, store), run_id)
+        return record_counts(store, "publish", publish_trades(frames, topic, store, symbols=symbols), run_id)
 
     def consume() -> dict[str, int]:
         return record_counts(store, "consume", consume_trades(topic.stream(store.spark), store), run_id)

@@ -1,16 +1,18 @@
 """What the store operations return, in DuckDB SQL."""
 
-from wickline.plans.candles_sql import EXPIRE_CANDLES_SQL
+from wickline.plans.candles_sql import ARCHIVE_EXPIRED_CANDLES_SQL, EXPIRE_CANDLES_SQL, UPSERT_CANDLES_SQL
 from wickline.plans.common_sql import (
     AS_OF_SQL,
     CUTOFF_SQL,
     FRAME_TRADES_SQL,
     JUDGED_PAGES_SQL,
+    ROLLUP_MEASURES,
     TOPIC_TRADES_SQL,
     TRADE_COLUMNS,
     candles_of,
     first_per,
     hourly_view_of,
+    hours_of,
     upserted,
 )
 from wickline.plans.history_sql import CANDLES_FROM_KLINES_SQL, reflagged
@@ -29,6 +31,38 @@ EXPIRE_TRADES_SQL = f"SELECT * FROM trades WHERE trade_time IS NULL OR trade_tim
 
 RUN_REFRESH_SQL = upserted(EXPIRE_CANDLES_SQL, candles_of(EXPIRE_TRADES_SQL))
 
+SERVE_DASHBOARD_HOURS_SQL = hourly_view_of(UPSERT_CANDLES_SQL)
+
+SERVE_ARCHIVED_HISTORY_SQL = f"""
+    WITH archive AS ({ARCHIVE_EXPIRED_CANDLES_SQL}),
+    history AS (
+        FROM archive UNION ALL FROM ({hours_of(RUN_REFRESH_SQL)}) ANTI JOIN archive USING (candle_time, symbol)
+    )
+    SELECT grain, date_trunc(grain, candle_time) AS period_start, symbol, display_name, icon_url,
+        {ROLLUP_MEASURES}, count(*) AS hour_count
+    FROM (SELECT *, unnest(['hour', 'day', 'month', 'year']) AS grain FROM history)
+    LEFT JOIN symbols USING (symbol)
+    GROUP BY ALL
+"""
+
+_WATCHED_FRAMES = f"""
+    FROM ({FRAME_TRADES_SQL})
+    WHERE trade_time >= {CUTOFF_SQL} AND upper(symbol) IN (SELECT upper(symbol) FROM watchlist WHERE feed = 'live')
+"""
+
+_LIVE_TRADES = f"""
+    WITH kept AS ({EXPIRE_TRADES_SQL})
+    FROM kept
+    UNION ALL
+    SELECT {TRADE_COLUMNS}
+    FROM ({first_per("trade_id", _WATCHED_FRAMES, "received_at, frame_id")}) ANTI JOIN kept USING (trade_id)
+"""
+
+# A new candle's open depends on which trades the refresh beside the ingest saw first.
+LIVE_CANDLES_WITHOUT_OPEN_SQL = f"""
+    SELECT * EXCLUDE (open_price) FROM ({upserted(EXPIRE_CANDLES_SQL, candles_of(_LIVE_TRADES))})
+"""
+
 RUN_MARKET_CYCLE_SQL = hourly_view_of(
     upserted(
         f"FROM ({reflagged(CANDLES_FROM_KLINES_SQL)}) WHERE candle_time >= {CUTOFF_SQL}",
