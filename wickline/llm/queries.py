@@ -67,7 +67,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of the words that it keeps."""
-    cut = substrings.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cut = substrings.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text").fillna(""))
     kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
