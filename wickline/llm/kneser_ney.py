@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 
 from wickline.llm.arrays import ranges, scramble
 
@@ -38,23 +39,29 @@ class Order:
     backoffs: np.ndarray
 
     @classmethod
-    def fit(cls, grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> "Order":
+    def fit(
+        cls, grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray, lower: np.ndarray, singles: ArrayLike = 0
+    ) -> "Order":
         """Estimate from the ``counts`` of distinct ``grams`` and their ``lower``-order probabilities.
 
         What a class doesn't keep of a count is pooled, discounted, and divided between the classes as the lower
         order predicts. So a rare expression says no more about the class than its shorter form does.
+        ``singles`` counts further n-grams of each row's context, which were seen once and are discounted in full.
         """
         numbers, context_keys = pd.factorize(contexts)
 
         def by_context(values: np.ndarray) -> np.ndarray:
             return np.column_stack([np.bincount(numbers, column, len(context_keys)) for column in values.T])
 
-        shares = (by_context(counts) + 0.5)[numbers] * lower
+        unlisted = np.zeros((len(context_keys), 2))
+        unlisted[numbers] = singles
+        sizes = by_context(counts) + unlisted + 0.5
+        shares = sizes[numbers] * lower
         shares /= shares.sum(axis=1, keepdims=True)
         expected = (counts[:, ::-1] + 1) * shares / np.maximum(shares[:, ::-1], 1e-12)
         own = np.maximum(counts - _RARE - _TOLERANCE * expected, 0)
         kept = own + shares * ((counts - own).sum(axis=1, keepdims=True) - _DISCOUNT)
-        spare = _DISCOUNT * by_context(shares)
+        spare = _DISCOUNT * by_context(shares) + sizes * (unlisted.sum(axis=1) / sizes.sum(axis=1))[:, None]
         totals = by_context(kept) + spare
         backoffs = spare / totals
         probabilities = kept / totals[numbers] + backoffs[numbers] * lower

@@ -144,10 +144,18 @@ def _levels(words: Words) -> Iterator[dict]:
             lower = grams
 
 
+def _listed(counts: DataFrame, part: str) -> DataFrame:
+    """The n-grams of a ``part`` that get an entry. Most word pairs are seen once, and count only for their context."""
+    seen = counts.select("level", "gram", "context", "lower", "word", f"{part}.*").where("ordinary + toxic > 0")
+    is_single = (F.col("level") > _SPELLING_ORDER) & F.expr("ordinary + toxic = 1")
+    totals = (F.sum(name).cast("int").alias(f"{name}_singles") for name in ("ordinary", "toxic"))
+    singles = seen.where(is_single).groupBy("level", "context").agg(*totals)
+    return seen.where(~is_single).join(singles, ["level", "context"], "left").fillna(0)
+
+
 def _estimate(counts: DataFrame, part: str) -> ClassModels:
     """Build the models from one ``part`` of the counts, each order on top of the one below."""
-    table = counts.select("level", "gram", "context", "lower", "word", f"{part}.*").where("ordinary + toxic > 0")
-    table = table.toArrow()
+    table = _listed(counts, part).toArrow()
     orders: list[Order] = []
     for level in range(_SPELLING_ORDER + _WORD_ORDER):
         rows = table.filter(pc.equal(table["level"], level)).sort_by("gram")
@@ -160,8 +168,9 @@ def _estimate(counts: DataFrame, part: str) -> ClassModels:
             lower = np.vstack([np.empty((0, 2)), *spelled])
         else:
             lower = orders[-1].probabilities[orders[-1].grams.get_indexer(shorter)].astype(np.float64)
-        by_class = np.column_stack([rows["ordinary"].to_numpy(), rows["toxic"].to_numpy()])
-        orders.append(Order.fit(grams, contexts, by_class, lower))
+        by_class = np.column_stack([rows["ordinary"], rows["toxic"]])
+        singles = np.column_stack([rows["ordinary_singles"], rows["toxic_singles"]])
+        orders.append(Order.fit(grams, contexts, by_class, lower, singles))
     return ClassModels(tuple(orders[:_SPELLING_ORDER]), tuple(orders[_SPELLING_ORDER:]))
 
 
