@@ -57,7 +57,7 @@ def test_odd_rows_clashing_columns_and_no_rows(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     scored = score_toxicity(docs, model).collect()
     assert len(scored) == len(ODD_ROWS) and all(0 <= row.toxicity < 0.5 and row.measures == "own" for row in scored)
-    assert {row.toxic_ratio for row in scored if row.doc_id in (901, 902, 903, 904)} == {0}
+    assert {(row.toxic_ratio, row.toxicity) for row in scored if row.doc_id in (901, 902, 903, 904)} == {(None, 0)}
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 

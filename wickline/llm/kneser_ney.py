@@ -61,7 +61,9 @@ class Order:
         expected = (counts[:, ::-1] + 1) * shares / np.maximum(shares[:, ::-1], 1e-12)
         own = np.maximum(counts - _RARE - _TOLERANCE * expected, 0)
         kept = own + shares * ((counts - own).sum(axis=1, keepdims=True) - _DISCOUNT)
-        spare = _DISCOUNT * by_context(shares) + sizes * (unlisted.sum(axis=1) / sizes.sum(axis=1))[:, None]
+        # What is set aside for unseen n-grams is shared too, or unfamiliar text would favour the smaller class.
+        set_aside = _DISCOUNT * np.bincount(numbers) + unlisted.sum(axis=1)
+        spare = sizes * (set_aside / sizes.sum(axis=1))[:, None]
         totals = by_context(kept) + spare
         backoffs = spare / totals
         probabilities = kept / totals[numbers] + backoffs[numbers] * lower

@@ -47,7 +47,8 @@ class ClassModels:
         for order, (grams, contexts) in zip(self.wording, ngrams(words.keys, words.bounds, _WORD_ORDER)):
             probabilities = order.predict(grams, contexts, probabilities)
         evidence = np.log(probabilities[:, 1] / probabilities[:, 0])
-        return {"toxic_ratio": row_sums(evidence, words.bounds) / np.maximum(words.counts, 1)}
+        ratios = row_sums(evidence, words.bounds) / np.maximum(words.counts, 1)
+        return {"toxic_ratio": pa.array(ratios, mask=words.counts == 0)}
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,7 @@ def fit_toxicity(examples: DataFrame, max_training_bytes: int = MAX_TRAINING_BYT
         held_out = pa.concat_tables(
             _with_ratio(sample.where(F.col("fold") == fold), _estimate(counts, f"without_{fold}"))
             .select("label", "toxic_ratio")
+            .dropna()
             .toArrow()
             for fold in range(_FOLDS)
         )
@@ -84,11 +86,11 @@ def fit_toxicity(examples: DataFrame, max_training_bytes: int = MAX_TRAINING_BYT
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxic_ratio``, ``toxicity`` from 0 to 1, and ``is_toxic``, which holds from 0.5 on.
 
-    Only ``text`` is read, all of it. One that is null or has no letter has a ratio of 0 and isn't toxic.
+    Only ``text`` is read, all of it. One that is null or has no letter has no ratio, and a toxicity of 0.
     Equal texts get equal scores, and no rows give no rows.
     """
     log_odds = (F.col("toxic_ratio") - model.threshold) * model.slope
-    scored = _with_ratio(docs, model.classes).withColumn("toxicity", 1 / (1 + F.exp(-log_odds)))
+    scored = _with_ratio(docs, model.classes).withColumn("toxicity", F.zeroifnull(1 / (1 + F.exp(-log_odds))))
     return scored.withColumn("is_toxic", F.col("toxicity") >= 0.5)
 
 
@@ -186,16 +188,17 @@ def _spell(spelling: tuple[Order, ...] | list[Order], words: Words, chosen: np.n
 
 
 def _calibrate(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """The positive threshold with the fewest held-out errors, and the slope that makes the labels likeliest."""
+    """The threshold with the fewest held-out errors, and the slope that makes the labels likeliest."""
     if toxic.all() or not toxic.any():
         return float("inf"), 1.0
-    typical = max(float(np.median(ratios[toxic])), 1e-3)
+    ordinary = float(np.median(ratios[~toxic]))
+    distance = max(float(np.median(ratios[toxic])) - ordinary, 1e-3)
     signs = np.where(toxic, 1.0, -1.0)
 
     def right(threshold: float, slope: float) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(0.5 * signs * (ratios - threshold) * slope)
 
     # Errors are counted softly, which puts the threshold in the middle of a gap between the classes.
-    threshold = max(np.linspace(0.05, 1, 96) * typical, key=lambda cut: right(cut, 12 / typical).sum())
-    slope = max(np.geomspace(1, 32, 21) / typical, key=lambda steep: np.log(right(threshold, steep) + 1e-3).sum())
+    threshold = max(ordinary + np.linspace(0.1, 1, 91) * distance, key=lambda cut: right(cut, 64 / distance).sum())
+    slope = max(np.geomspace(1, 64, 25) / distance, key=lambda steep: np.log(right(threshold, steep) + 1e-3).sum())
     return float(threshold), float(slope)
