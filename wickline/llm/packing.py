@@ -4,6 +4,7 @@ Documents are dealt at random into groups of a bounded size, and each group is t
 task. A document is cut only if it is longer than a sequence: into full sequences and one rest.
 """
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -41,7 +42,7 @@ def pack_documents(
     - ``sequence_id``, ``offset``: where it lies. A sequence is filled from 0 without gaps.
     - ``padded_length``: ``sequence_length``, unless the sequence's ids come to a power of two by themselves.
 
-    ``cache_words`` is several times faster, and gives the same ids if the tokenizer drops white space. A null
+    ``cache_words`` gives the same ids several times faster, for a tokenizer that suits ``WordEncoder``. A null
     or empty text is just ``end_id``. Pieces of one length are placed by ``doc_id`` and text, so the result
     doesn't depend on row order or partitioning. Other columns are ignored, and no rows give no rows.
     """
@@ -55,6 +56,8 @@ def pack_documents(
 
     def pack(group: pa.Table) -> Columns:
         if "encoder" not in shared.value:
+            # A task has one core, on which the tokenizer's own threads would only compete.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = make_encoder(shared.value["definition"])
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids, counts = shared.value["encoder"].encode(group["text"].combine_chunks())

@@ -8,12 +8,12 @@ from tokenizers import Tokenizer
 
 from wickline.llm.arrays import bounds_of, distinct, ranges, row_sums
 from wickline.llm.tasks import chunks
-from wickline.llm.words import split_words
+from wickline.llm.words import Words, split_words
 
 # A word cache is full at this many ids. It then takes some 100 MB.
 _CACHED_IDS = 8 << 20
 _ENCODED_AT_ONCE_BYTES = 1 << 16
-_PROBE = "It's 42 o'clock,  Zoë!\nAll\tis well."
+_PROBE = "It's 42 o'clock,  Zoë!\nAll\tis well, e.g. the U.S. etc."
 
 
 class TextEncoder:
@@ -35,20 +35,23 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once. This is right only if no token holds or depends on white space."""
+    """Encodes each distinct word once.
+
+    The tokenizer must ignore case and white space, and part a letter from a following stop or comma.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        whole, _ = super().encode(pa.array([_PROBE]))
-        by_word, _ = super().encode(pa.array(_PROBE.split()))
-        if not np.array_equal(whole, by_word):
-            raise ValueError("this tokenizer's ids depend on white space, so words can't be cached")
         self._keys = np.empty(0, np.uint64)
         self._starts, self._lengths = np.empty(0, np.int64), np.empty(0, np.int32)
         self._ids = np.empty(0, "<u4")
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *added])
+        if not np.array_equal(super().encode(probe)[0], self.encode(probe)[0]):
+            raise ValueError("this tokenizer's ids depend on case or white space, so words can't be cached")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
+        words = _bare_words(texts)
         kinds, numbers = distinct(words.keys)
         order = np.argsort(words.keys[kinds])
         wanted = words.keys[kinds[order]]
@@ -67,3 +70,16 @@ class WordEncoder(TextEncoder):
         entries[order] = np.searchsorted(keys, wanted)
         starts, lengths = starts[entries][numbers], lengths[entries][numbers]
         return ids[ranges(starts, lengths)], row_sums(lengths, words.bounds)
+
+
+def _bare_words(texts: pa.Array) -> Words:
+    """The words without their capital, and with a final stop or comma after a letter as a word of its own."""
+    words = split_words(texts)
+    data = words.data.copy()
+    initials = data[words.starts]
+    data[words.starts[(initials >= ord("A")) & (initials <= ord("Z"))]] += ord("a") - ord("A")
+    last, before = data[words.ends - 1], data[words.ends - 2]
+    parted = np.flatnonzero(((last == ord(".")) | (last == ord(","))) & (before >= ord("a")) & (before <= ord("z")))
+    cuts = words.ends[parted] - 1
+    starts, ends = np.insert(words.starts, parted + 1, cuts), np.insert(words.ends, parted, cuts)
+    return Words(data, starts, ends, words.bounds + np.searchsorted(parted, words.bounds))
