@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _BINS = 32
-_LEAF_PENALTY = 3.0
+_LEAF_PENALTY = 6.0
 # Each tree sees this many rows, drawn in favour of those that are still wrong, and each level this share of features.
 _ROWS_PER_TREE = 6000
 _FEATURE_SHARE = 0.4
@@ -32,14 +32,14 @@ class BoostedTrees:
 
 
 def fit_trees(
-    columns: np.ndarray, labels: np.ndarray, trees: int = 200, depth: int = 6, rate: float = 0.25, seed: int = 0
+    columns: np.ndarray, labels: np.ndarray, trees: int = 260, depth: int = 6, rate: float = 0.18, seed: int = 0
 ) -> BoostedTrees:
     """Fit by Newton steps on the logistic loss, with splits from histograms of quantile bins."""
     if not len(labels) or not 1 <= depth <= 8:
         raise ValueError("boosting needs examples, and a depth from 1 to 8")
     random = np.random.default_rng(seed)
     edges = np.array([_bin_edges(column) for column in columns])
-    bins = np.array([np.searchsorted(own, column) for own, column in zip(edges, columns)], np.uint8)
+    bins = np.array([np.searchsorted(own, column).astype(np.uint8) for own, column in zip(edges, columns)])
     shape = (trees, depth)
     model = BoostedTrees(np.zeros(shape, int), np.zeros(shape, np.float32), np.zeros((trees, 1 << depth)))
     log_odds = np.zeros(len(labels))

@@ -7,7 +7,7 @@ kept parent, and every kept element a kept child, the likeliest is taken.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from wickline.llm.tasks import Columns, with_measures
 from wickline.scratch import scratch_scope
 
 MAX_TRAINING_BYTES = 16 << 20
+_PAGES_AT_ONCE = 200
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Extractor:
 
 
 def fit_extractor(
-    annotated: DataFrame | None = None, practice_pages: int = 1500, max_training_bytes: int = MAX_TRAINING_BYTES
+    annotated: DataFrame | None = None, practice_pages: int = 3000, max_training_bytes: int = MAX_TRAINING_BYTES
 ) -> Extractor:
     """Learn from ``practice_pages`` composed pages, and from a sample of the ``annotated`` ones if given.
 
@@ -54,7 +55,10 @@ def fit_extractor(
         with scratch_scope():
             sample = bounded_sample(pairs, "all", max_training_bytes).orderBy("text")
             examples += [row[0] for row in sample.select(F.from_json("text", "array<string>")).collect()]
-    return Extractor(fit_trees(*_labelled_nodes(examples)))
+    features, labels = map(np.hstack, zip(*map(_labelled_nodes, batched(examples or [("", "")], _PAGES_AT_ONCE))))
+    if not labels.any():
+        raise ValueError("no training page holds any of its main text")
+    return Extractor(fit_trees(features, labels))
 
 
 def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
@@ -89,8 +93,6 @@ def _labelled_nodes(examples: Iterable[tuple[str | None, str | None]]) -> tuple[
         forest.add_page(html or "")
         blocks = {" ".join(line.split()) for line in (text or "").split("\n")} - {""}
         is_main += [run in blocks for run in forest.texts[len(is_main) :]]
-    if not any(is_main):
-        raise ValueError("no training page holds any of its main text")
     tree = Tree(forest)
     filled = tree.in_subtree(np.array([bool(text) for text in forest.texts])) > 0
     return node_features(forest, tree)[:, filled], tree.in_subtree(np.array(is_main))[filled] > 0

@@ -28,10 +28,10 @@ _TAG_GROUPS = {
     "form": "form fieldset button",
 }
 _TOKEN_GROUPS = {
-    "named_content": "article body content entry main post prose story text",
-    "named_header": "header head masthead top topbar banner brand logo",
-    "named_margin": """nav navbar navigation menu breadcrumb crumb pager pagination toolbar footer foot bottom
-        copyright legal contentinfo colophon sidebar side aside rail widget complementary""",
+    "named_content": "article body content entry main post prose story text txt",
+    "named_header": "header head hd hdr masthead top topbar banner brand logo",
+    "named_margin": """nav navbar navigation menu breadcrumb crumb pager pagination toolbar footer foot ftr
+        bottom copyright legal contentinfo colophon sidebar side aside rail widget complementary""",
     "named_extra": """ad advert advertisement advertising adsbygoogle sponsor sponsored promo promotion share sharing
         social related recommended recommendation popular trending teaser more tag meta byline author bio""",
     "named_notice": """cookie consent gdpr notice notification alert alertdialog popup modal overlay dialog paywall
@@ -89,7 +89,7 @@ class Tree:
 
 def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     """One row per feature, with a value for each node."""
-    return np.array(list(_features(forest, tree)), np.float32)
+    return np.array([values.astype(np.float32) for values in _features(forest, tree)])
 
 
 def _features(forest: Forest, tree: Tree) -> Iterator[np.ndarray]:
@@ -152,6 +152,10 @@ def _relation_to(landmark: np.ndarray, tree: Tree, own_prose: np.ndarray) -> Ite
     branches = tree.among_children(tree.ends > tree.nodes) > 1
     before = tree.earlier_in_page(own_prose)
     yield from (holds_it, np.sign(tree.nodes - landmark), before - before[landmark])
+    # The landmark's home is the smallest box around it that has further prose.
+    prose = tree.in_subtree(own_prose)
+    homes = tree.on_path(holds_it & (prose > prose[landmark]))
+    yield homes[landmark] - homes
     for counted in (np.ones_like(holds_it), branches):
         depth, common = tree.on_path(counted), tree.on_path(counted & holds_it)
         yield from (depth - common, depth[landmark] - common, common)

@@ -28,7 +28,20 @@ _PARTS = {
     "comment": ("article div", "comment reply comment-item item message"),
     "comment_text": ("div", "comment-body comment-content text content body"),
 }
+# Further names that mislead: those of an article's own boxes, and those of any other.
+_ARTICLE_STATES = "comments-open ad-free share-enabled with-sidebar tag-news author-one has-banner".split()
+_OTHER_STATES = "content main article post text body".split()
+# Ways to write a paragraph, and how common each is.
+_PARAGRAPHS = {
+    "<p>{}</p>": 9,
+    "<p>{}": 1,
+    "<div>{}</div>": 3,
+    "{}<br><br>": 2,
+    "<div><p>{}</p></div>": 1,
+    "<div><div><p>{}</p></div></div>": 1,
+}
 _SYLLABLES = "a al an ba co de e en fi ga i in la lo me na o on pe ra ri sa so ta ti u ur ve".split()
+_FILLER = ["".join(Random(seed).choices(_SYLLABLES, k=1 + seed % 5)) for seed in range(2000)]
 
 
 def practice_page(seed: int) -> tuple[str, str]:
@@ -41,15 +54,21 @@ class _Composer:
     def __init__(self, random: Random):
         self.main_text: list[str] = []
         self._random = random
-        self._semantic, self._named = random.choice([0, 0, 0.5, 1, 1]), random.choice([0, 0, 0.5, 1, 1])
-        self._block = random.choice(["<p>{}</p>"] * 7 + ["<p>{}", "<div>{}</div>", "<div>{}</div>", "{}<br><br>"])
+        self._semantic, self._named = random.choices([0, 0.5, 1], [3, 1, 2], k=2)
+        [self._block] = random.choices(list(_PARAGRAPHS), list(_PARAGRAPHS.values()))
         self._longest = random.choice([15, 40, 80, 160])
         self._linked = random.choice([0, 0, 0.1, 0.5])
+        self._headed = random.choice([0, 0.7, 1])
+        self._clutter = random.choice([0.4, 1, 1, 1.2])
         self._stops = random.choice([0.3, 0.9, 1, 1])
 
     def page(self) -> str:
         before = self._some((0.2, self._menu), (0.2, self._advert), (0.08, self._notice))
         article = self._article()
+        if self._chance(0.08):
+            return self._in_table(article)
+        if self._chance(0.93):
+            article = self._part("article", article)
         after = self._some((0.25, self._share), (0.3, self._related), (0.2, self._advert), (0.15, self._form))
         column = before + article + after + self._some((0.5, self._comments))
         if self._chance(0.55):
@@ -63,20 +82,27 @@ class _Composer:
         title = ""
         if self._chance(0.88):
             tag = "h1" if self._chance(0.85) else self._random.choice(["h2", "h2", "div"])
-            title = f"<{tag}>{self._kept(self._words(2, 14))}</{tag}>"
+            title = f"<{tag}>{self._kept(self._words(1, 14) + '?' * self._chance(0.2))}</{tag}>"
         title += self._some((0.2, self._byline))
-        sections = [self._section() for _ in range(self._random.choice([1, 1, 1, 2, 3, 5]))]
-        if len(sections) > 1 and self._chance(0.4):
+        sections = [self._section() for _ in range(self._random.choice([1, 1, 1, 2, 2, 3, 4]))]
+        if len(sections) > 1 and self._chance(0.5):
             frame = self._part("body", "{}")
-            sections = [frame.format(section) + self._some((0.3, self._advert)) for section in sections]
+            sections = [frame.format(section) + self._some((0.5, self._advert)) for section in sections]
         body = self._part("body", "".join(sections)) if self._chance(0.4) else "".join(sections)
         end = self._some((0.2, self._share), (0.08, self._related)) + self._some((0.12, self._comments))
-        content = (self._part("heading", title) if self._chance(0.2) else title) + body + end
-        return self._part("article", content) if self._chance(0.93) else content
+        return (self._part("heading", title) if self._chance(0.2) else title) + body + end
+
+    def _in_table(self, article: str) -> str:
+        def cell(*parts: Callable[[], str]) -> str:
+            return f"<td>{self._random.choice([*parts, lambda: self._prose(50)])()}</td>" * self._chance(0.8)
+
+        middle = f"{cell(self._menu, lambda: self._links(6, 2))}<td>{article}</td>{cell(self._sidebar, self._remark)}"
+        rows = [cell(self._header), middle, cell(self._comments) * self._chance(0.4), cell(self._footer)]
+        return "<table>" + "".join(f"<tr>{row}</tr>" for row in rows) + "</table>"
 
     def _section(self) -> str:
         blocks = []
-        if len(self.main_text) > 1 and self._chance(0.7):
+        if len(self.main_text) > 1 and self._chance(self._headed):
             blocks.append(f"<h2>{self._kept(self._words(1, 9))}</h2>")
         for _ in range(self._random.choice([1, 1, 2, 3, 4, 6, 10])):
             blocks.append(self._block.format(self._kept(self._prose(self._longest))))
@@ -86,7 +112,9 @@ class _Composer:
 
     def _inset(self) -> str:
         """Main text that isn't a plain paragraph."""
-        kind, count = self._random.choice(["ul", "ul", "ol", "table", "blockquote", "pre", "lines"]), self._count(2, 6)
+        kind, count = self._random.choice("ul ul ol table blockquote pre lines figure".split()), self._count(2, 6)
+        if kind == "figure":
+            return f"<figure><img src=i><figcaption>{self._kept(self._prose(30))}</figcaption></figure>"
         if kind == "table":
             cells = ("".join(f"<td>{self._kept(self._words(1, 4))}</td>" for _ in range(3)) for _ in range(count))
             return "<table>" + "".join(f"<tr>{row}</tr>" for row in cells) + "</table>"
@@ -111,6 +139,8 @@ class _Composer:
         return self._part("footer", self._some((0.4, self._menu), (0.3, self._remark), (0.1, self._form)) + small_print)
 
     def _sidebar(self) -> str:
+        if self._chance(0.3):
+            return self._part("sidebar", "".join(self._remark() for _ in range(self._count(1, 3))))
         boxes = [(0.5, self._related), (0.5, self._menu), (0.3, self._advert), (0.2, self._form)]
         return self._part("sidebar", self._label() + self._some(*boxes, (0.5, self._remark), (0.3, self._remark)))
 
@@ -146,9 +176,12 @@ class _Composer:
         text = self._part("comment_text", "{}") if self._chance(0.3) else "{}"
         author = self._random.choice(["<div>{}</div>", "<b>{}</b>", "<p><a href=u>{}</a> 3:15</p>", "<h4>{}</h4>", ""])
         reply = self._random.choice(["", "<div><a href=r>Reply</a></div>"])
-        comments = []
+        paragraph, comments = "<p>{}</p>", []
+        if self._chance(0.35):
+            box, text, paragraph, reply = self._random.choice([box, "<p>{}</p>"]), "{}", "{} ", ""
+            author = self._random.choice(["<b>{}</b> ", "<a href=u>{}</a>: ", ""])
         for _ in range(self._count(1, 9)):
-            said = "".join(f"<p>{self._prose(90)}</p>" for _ in range(self._random.choice([1, 1, 1, 2])))
+            said = "".join(paragraph.format(self._prose(90)) for _ in range(self._random.choice([1, 1, 1, 2])))
             comments.append(box.format(author.format(self._words(1, 4)) + text.format(said) + reply))
         return self._part("comments", self._label() + "".join(comments) + self._some((0.3, self._form)))
 
@@ -174,17 +207,17 @@ class _Composer:
         return f'<a href="/">{self._words(1 + longest // 3, longest)}</a>'
 
     def _wrapped(self, content: str) -> str:
-        if self._chance(0.05):
-            return f"<table><tr><td>{self._links(6, 2)}</td><td>{content}</td></tr></table>"
         while self._chance(0.35):
             content = self._part("wrapper", content)
         return content
 
     def _part(self, part: str, content: str, named: bool = False) -> str:
-        tags, names = (self._random.choice(choices.split()) for choices in _PARTS[part])
-        tag = tags if self._chance(self._semantic) else "div"
+        semantic_tag, name = (self._random.choice(choices.split()) for choices in _PARTS[part])
+        tag = semantic_tag if self._chance(self._semantic) else "div"
         if named or self._chance(self._named):
-            return f'<{tag} class="{names}">{content}</{tag}>'
+            states = _ARTICLE_STATES if part in ("wrapper", "main", "article", "body") else _OTHER_STATES
+            names = [name, *self._random.sample(states, self._random.choices(range(3), [12, 2, 1])[0])]
+            return f'<{tag} class="{" ".join(names)}">{content}</{tag}>'
         return f"<{tag}{self._random.choice(['', f' class=c{self._count(1, 999)}'])}>{content}</{tag}>"
 
     def _kept(self, text: str) -> str:
@@ -201,12 +234,12 @@ class _Composer:
         return self._words(1, longest) + "." * self._chance(self._stops)
 
     def _words(self, least: int, most: int) -> str:
-        sizes = self._random.choices([1, 2, 3, 4, 5], k=self._count(least, most))
-        return " ".join("".join(self._random.choices(_SYLLABLES, k=size)) for size in sizes)
+        return " ".join(self._random.choices(_FILLER, k=self._count(least, most)))
 
     def _some(self, *options: tuple[float, Callable[[], str]]) -> str:
         """Each part with its chance, in random order."""
-        return "".join(make() for chance, make in self._random.sample(options, len(options)) if self._chance(chance))
+        shuffled = self._random.sample(options, len(options))
+        return "".join(make() for chance, make in shuffled if self._chance(chance * self._clutter))
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
