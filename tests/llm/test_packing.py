@@ -28,8 +28,8 @@ def assert_round_trip(pieces, rows, capacity=2048, name="word_bpe_49k.json"):
     """The pieces give back every row's ids, and fill their sequences without gaps. Returns the fills."""
     rebuilt, filled = defaultdict(list), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, 4 * piece.length) == (len(rebuilt[piece.doc_id, piece.occurrence]), len(piece.ids))
-        rebuilt[piece.doc_id, piece.occurrence] += np.frombuffer(piece.ids, "<u4").tolist()
+        assert (piece.start, 4 * piece.length) == (len(rebuilt[piece.doc_id, piece.row_id]), len(piece.ids))
+        rebuilt[piece.doc_id, piece.row_id] += np.frombuffer(piece.ids, "<u4").tolist()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(rebuilt[piece[:2]]))
         filled[piece.sequence_id] += piece.length

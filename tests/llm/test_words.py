@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, words_of
 from wickline.llm.samples import bounded_sample, labelled_texts
+from wickline.llm.shards import Shards
 from wickline.llm.tasks import with_measures
 from wickline.llm.words import split_by_kind, split_letters, split_words
 
@@ -55,3 +56,10 @@ def test_only_labels_that_agree_count(spark):
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")])
     found = labelled_texts(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), "toxic")
     assert found.collect() == [(1, "a", 1)]
+
+
+def test_an_id_with_a_third_of_all_rows_is_spread_over_the_shards(spark):
+    rows = [(doc_id, "same text") for doc_id in [*range(1000), *[7] * 1000, *[None] * 1000]]
+    shards = Shards.of(documents(spark, rows), shard_bytes=20_000)
+    sizes = [size for _, size in shards.rows.groupBy("shard").count().collect()]
+    assert (len(sizes), sum(sizes)) == (shards.count, 3000) and max(sizes) < 1.3 * 3000 / shards.count

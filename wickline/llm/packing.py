@@ -8,7 +8,6 @@ import os
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from wickline.llm.tasks import Columns, valid_text
 from wickline.llm.tokenizing import TextEncoder, WordEncoder
 
 _PIECES = (
-    "doc_id long, occurrence long, start long, length long, ids binary, doc_tokens long, "
+    "doc_id long, row_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, padded_length long"
 )
 _ID_BYTES = 4
@@ -36,7 +35,7 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and return one row for each piece of a document.
 
-    - ``doc_id``, ``occurrence``: the document. Rows that share an id, or have none, are numbered from 0.
+    - ``doc_id``, ``row_id``: the document. The second tells apart rows that share an id, or have none.
     - ``start``, ``length``, ``doc_tokens``: the piece's range among all ids of the document, and their number.
     - ``ids``: its ids, as little-endian unsigned 32-bit integers.
     - ``sequence_id``, ``offset``: where it lies. A sequence is filled from 0 without gaps.
@@ -44,7 +43,8 @@ def pack_documents(
 
     ``cache_words`` gives the same ids several times faster, for a tokenizer that suits ``WordEncoder``. A null
     or empty text is just ``end_id``. Pieces of one length are placed by ``doc_id`` and text, so the result
-    doesn't depend on row order or partitioning. Other columns are ignored, and no rows give no rows.
+    doesn't depend on row order or partitioning, unless one id's rows overflow a group. Other columns are ignored,
+    and no rows give no rows.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
@@ -105,15 +105,15 @@ def _pieces(group: pa.Table, ids: np.ndarray, doc_tokens: np.ndarray, capacity:
     lengths = np.minimum(doc_tokens[owners] - starts, capacity)
     bins, offsets = first_fit_decreasing(lengths, capacity)
     filled = np.bincount(bins, lengths).astype(np.int64)
-    doc_ids = group["doc_id"].to_pandas(types_mapper=pd.ArrowDtype)
+    first_id = group["shard"][0].as_py() << 32
     return {
         "doc_id": group["doc_id"].take(owners),
-        "occurrence": doc_ids.groupby(doc_ids, dropna=False).cumcount().to_numpy()[owners],
+        "row_id": first_id + owners,
         "start": starts,
         "length": lengths,
         "ids": to_binary(ids, bounds_of(lengths)),
         "doc_tokens": doc_tokens[owners],
-        "sequence_id": (group["shard"][0].as_py() << 32) + bins,
+        "sequence_id": first_id + bins,
         "offset": offsets,
         "padded_length": np.where(filled & (filled - 1) == 0, filled, capacity)[bins],
     }

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from wickline.llm.arrays import from_binary, run_starts, to_binary
 from wickline.llm.tasks import Columns, arrow_schema, to_table
+from wickline.scratch import materialize
 from wickline.session import ship_code
 
 SHARD_BYTES = 8 << 20
@@ -33,11 +34,19 @@ class Shards:
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES, seed: int = 0) -> "Shards":
-        """Deal ``docs`` by a hash of ``doc_id`` into shards of about ``shard_bytes`` of text."""
+        """Deal ``docs`` by a hash of ``doc_id`` into shards of about ``shard_bytes`` of text.
+
+        The rows of one id, null included, stay together unless they are too many for a shard.
+        """
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-        count = math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / shard_bytes)
-        draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-        dealt = docs.withColumn("shard", F.pmod(draw, F.lit(count)).cast("int"))
+        drawn = docs.withColumn("shard", F.xxhash64(F.lit(seed), "doc_id"))
+        loads = drawn.groupBy("shard").agg(F.sum(size).alias("bytes"), F.max(size).alias("largest"))
+        is_crowded = F.col("bytes") - F.col("largest") > shard_bytes
+        total, any_crowded = loads.agg(F.sum("bytes"), F.bool_or(is_crowded)).first()
+        if any_crowded:
+            drawn = _salted(drawn, materialize(loads.where(is_crowded)))
+        count = math.ceil((total or 1) / shard_bytes)
+        dealt = drawn.withColumn("shard", F.pmod("shard", F.lit(count)).cast("int"))
         return cls(dealt.repartitionById(count, "shard"), count)
 
     def apply(
@@ -84,6 +93,13 @@ class Shards:
         return parcels.groupBy("bucket").applyInArrow(reply, _PARCEL)
 
 
+def _salted(drawn: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each row of the ``crowded`` draws its own. These are stored, so a task that is run again sees the same."""
+    own_draw = F.xxhash64(F.monotonically_increasing_id())
+    spread = materialize(drawn.join(crowded, "shard", "left_semi").withColumn("shard", own_draw))
+    return drawn.join(crowded, "shard", "left_anti").unionByName(spread)
+
+
 def _pack(addresses: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Join each run of records with one address into one binary value."""
     starts = np.flatnonzero(run_starts(addresses))
