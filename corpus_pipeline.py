@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces in sequences; ``occurrence`` tells a document's copies apart."""
+    """Tokenize every row and place its pieces in sequences; ``row_id`` tells a document's copies apart."""
     return training_pieces(docs)
 
 
