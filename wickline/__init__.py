@@ -1,3 +1,3 @@
 """Market data on Spark: trades in, candles and market analytics out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
