@@ -1,6 +1,7 @@
 """Interpolated Kneser-Ney estimates for two classes of text that share the counts of rare n-grams.
 
-Arrays of counts and probabilities have one row per n-gram and one column per class.
+Arrays of counts and probabilities have one row per n-gram and two columns: the ordinary class, and a
+marked one whose texts hold some further expressions.
 """
 
 from collections.abc import Iterator
@@ -13,8 +14,9 @@ from numpy.typing import ArrayLike
 from wickline.llm.arrays import ranges, scramble
 
 _DISCOUNT = 0.75
-# A class keeps for itself only what exceeds _RARE occurrences plus _TOLERANCE times the count that the other
-# class leads one to expect. Below that, a difference is as likely to come from chance, language or topic.
+# The marked class keeps for itself only what exceeds _RARE occurrences plus _TOLERANCE times the count that the
+# ordinary one leads one to expect. Below that, a difference is as likely to come from chance, language or topic.
+# The ordinary class shares everything, so a language that the marked examples lack doesn't clear a text.
 _RARE, _TOLERANCE = 2.0, 5.0
 
 
@@ -44,7 +46,7 @@ class Order:
     ) -> "Order":
         """Estimate from the ``counts`` of distinct ``grams`` and their ``lower``-order probabilities.
 
-        What a class doesn't keep of a count is pooled, discounted, and divided between the classes as the lower
+        What isn't kept of a count is pooled, discounted, and divided between the classes as the lower
         order predicts. So a rare expression says no more about the class than its shorter form does.
         ``singles`` counts further n-grams of each row's context, which were seen once and are discounted in full.
         """
@@ -58,8 +60,8 @@ class Order:
         sizes = by_context(counts) + unlisted + 0.5
         shares = sizes[numbers] * lower
         shares /= shares.sum(axis=1, keepdims=True)
-        expected = (counts[:, ::-1] + 1) * shares / np.maximum(shares[:, ::-1], 1e-12)
-        own = np.maximum(counts - _RARE - _TOLERANCE * expected, 0)
+        expected = (counts[:, 0] + 1) * shares[:, 1] / np.maximum(shares[:, 0], 1e-12)
+        own = np.outer(np.maximum(counts[:, 1] - _RARE - _TOLERANCE * expected, 0), [0, 1])
         kept = own + shares * ((counts - own).sum(axis=1, keepdims=True) - _DISCOUNT)
         # What is set aside for unseen n-grams is shared too, or unfamiliar text would favour the smaller class.
         set_aside = _DISCOUNT * np.bincount(numbers) + unlisted.sum(axis=1)
