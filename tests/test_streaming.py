@@ -57,6 +57,13 @@ def test_ingest_keeps_first_copies_across_a_stop_and_a_restart(spark, store, arr
     assert rows_of(quarantined, "reason", "frame_text") == [("not_json", "ping")]
 
 
+def test_with_a_cutoff_an_expired_trade_claims_no_id_whether_stored_or_new(spark, store, arrive):
+    store.trades.append(table(spark, "trades", [trade(1, time=at(-1)), trade(3, time=None)]))
+    sent = [trade(1, price=5.0), trade(2, time=at(-1)), trade(2, price=5.0), trade(3, price=5.0)]
+    ingest.ingest_frames(arrive("trade_frames", list(map(frame, range(4), sent))), store, cutoff=lambda: at(0))
+    assert rows_of(store.trades.read(start=at(0)), "trade_id", "price") == [(1, 5), (2, 5)]
+
+
 def test_the_producer_neither_loses_nor_repeats_a_frame(spark, store, arrive, tmp_path):
     frames, topic = arrive("trade_frames", FRAMES), FolderTopic(str(tmp_path / "topic"))
     counts = ingest.publish_trades(frames, topic, store, RunLimits(max_messages=3))

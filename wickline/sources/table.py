@@ -135,7 +135,7 @@ class Table:
         with self.exclusive():
             return self._write(rows, overwrite=False)
 
-    def absent(self, rows: DataFrame, arrival: Sequence[str] = ()) -> DataFrame | None:
+    def absent(self, rows: DataFrame, arrival: Sequence[str] = (), cutoff: datetime | None = None) -> DataFrame | None:
         """What ``insert_absent`` would add; ``None`` if that is known to be nothing."""
         key = list(self.spec.key)
         firsts = first_by(rows, key, arrival) if arrival else rows.dropDuplicates(key)
@@ -145,16 +145,17 @@ class Table:
         keys = KeySet.of(rows, key)
         if not keys.count:
             return None
-        return keys.without_stored(firsts, self.read_days(keys.days if key[0] == self.spec.time else None))
+        stored = self.read_days(keys.days if key[0] == self.spec.time else None)
+        return keys.without_stored(firsts, retained(stored, self.spec.time, cutoff) if cutoff else stored)
 
-    def insert_absent(self, rows: DataFrame, arrival: Sequence[str] = ()) -> int:
+    def insert_absent(self, rows: DataFrame, arrival: Sequence[str] = (), cutoff: datetime | None = None) -> int:
         """Add each new key's first row by ``arrival``; stored rows never change.
 
-        Without ``arrival``, rows of one key are taken to be copies. ``rows`` is read more than once,
-        so cache it if it is costly. Returns the number of rows added.
+        Without ``arrival``, rows of one key are taken to be copies. Stored rows from before ``cutoff`` hold no key
+        any more. ``rows`` is read more than once, so cache it if it is costly. Returns the number of rows added.
         """
         with self.exclusive():
-            new = self.absent(rows, arrival)
+            new = self.absent(rows, arrival, cutoff)
             return 0 if new is None else self.append(new)
 
     def upsert(self, rows: DataFrame, merge: Merge | None = None, changes: Merge | None = None) -> int:
@@ -238,9 +239,10 @@ class Table:
         self._sync_catalog()
 
     def _sync_catalog(self) -> None:
+        """Add new partitions to the catalog. None is dropped, since one that is missing may just be overwritten."""
         present = self._present()
-        if self._partitioning and present != self._cataloged:
-            self._spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        if self._partitioning and present - self._cataloged:
+            self._spark.catalog.recoverPartitions(self.name)
         self._cataloged = present
 
     def _present(self) -> set[str]:

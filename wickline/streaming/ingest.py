@@ -111,10 +111,9 @@ def ingest_frames(
     def handle(decoded: DataFrame) -> Counts:
         rejected = quarantine_frames(store, decoded)
         trades = accepted(decoded) if symbols is None else filter_symbols(accepted(decoded), symbols)
-        if cutoff:
-            store.trades.delete_before(oldest := cutoff())
+        if oldest := cutoff and cutoff():
             trades = retained(trades, "trade_time", oldest)
-        return {"frames_rejected": rejected, "trades_added": store.trades.insert_absent(trades, FRAME_ARRIVAL)}
+        return {"frames_rejected": rejected, "trades_added": store.trades.insert_absent(trades, FRAME_ARRIVAL, oldest)}
 
     totals = run_feed(frames, decode_frames, FRAME_ARRIVAL, handle, store.checkpoint("ingest"), limits)
     return {"trades_added": 0, "frames_rejected": 0} | totals
