@@ -6,14 +6,14 @@ the distinct contexts of an n-gram, not its occurrences, so a passage that is co
 one copy.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import distinct, owners_of, row_sums
@@ -28,7 +28,9 @@ MAX_TRAINING_BYTES = 12 << 20
 _SPELLING_ORDER, _WORD_ORDER = 4, 2
 _CODE_POINTS = 0x110000
 _FOLDS = 3
-_COUNTED = "toxic boolean, fold int, level int, gram long, context long, lower long, word string, setting long"
+_CLASSES = ("ordinary", "toxic")
+_GRAM = ("level", "item", "context", "shorter", "word")
+_COUNTED = "toxic boolean, fold int, level int, item long, context long, shorter long, word string, setting int"
 
 
 @dataclass(frozen=True)
@@ -100,20 +102,18 @@ def _with_ratio(docs: DataFrame, classes: ClassModels) -> DataFrame:
 
 def _count_settings(sample: DataFrame) -> DataFrame:
     """Each n-gram's distinct settings by class, in ``all`` of the sample and ``without_`` each fold."""
-    gram = ["level", "gram", "context", "lower", "word"]
     settings = (
         summarize(sample, _settings, _COUNTED)
-        .groupBy(*gram, "toxic", "setting")
+        .groupBy(*_GRAM, "toxic", "setting")
         .agg(F.bit_or(F.expr("shiftleft(1, fold)")).alias("folds"))
     )
     parts = {"all": F.lit(True)} | {f"without_{fold}": F.col("folds") != 1 << fold for fold in range(_FOLDS)}
-    classes = {"ordinary": ~F.col("toxic"), "toxic": F.col("toxic")}
-    return settings.groupBy(*gram).agg(
-        *(
-            F.struct(*(F.count_if(inside & held).cast("int").alias(name) for name, held in classes.items())).alias(part)
-            for part, inside in parts.items()
-        )
-    )
+
+    def count_by_class(inside: Column) -> Column:
+        counts = (F.count_if(inside & (F.col("toxic") == is_toxic)).cast("int") for is_toxic in (False, True))
+        return F.struct(*(count.alias(name) for count, name in zip(counts, _CLASSES)))
+
+    return settings.groupBy(*_GRAM).agg(*(count_by_class(inside).alias(part) for part, inside in parts.items()))
 
 
 def _settings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -123,13 +123,14 @@ def _settings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for texts in chunks(batch["text"].filter(chosen)):
                 for level, columns in enumerate(_levels(split_letters(texts))):
                     constants = {"toxic": bool(toxic), "fold": fold, "level": level}
-                    yield columns | {name: np.full(len(columns["gram"]), x) for name, x in constants.items()}
+                    yield columns | {name: np.full(len(columns["item"]), x) for name, x in constants.items()}
 
 
 def _levels(words: Words) -> Iterator[dict]:
     """Order by order, spelling first, the distinct pairs of an n-gram and its setting.
 
-    The setting is the item before the n-gram; for the longest character n-grams it is the word they are in.
+    An n-gram is an ``item`` after a ``context``, and backs off to that item after a ``shorter`` one. Its setting
+    is the item before it; for the longest character n-grams it is the word they are in.
     """
     kinds, _ = distinct(words.keys)
     codes, bounds = words.characters(kinds)
@@ -137,31 +138,36 @@ def _levels(words: Words) -> Iterator[dict]:
     spelling.append((spelling[-1][0] + words.keys[kinds][owners_of(bounds)], None))
     wording = list(ngrams(words.keys, words.bounds, _WORD_ORDER + 1))
     for chain in (spelling, wording):
-        lower = np.zeros_like(chain[0][0])
+        items, shorter = chain[0]
         for back, ((grams, contexts), (settings, _)) in enumerate(pairwise(chain)):
             places, _ = distinct(settings)
-            keys = {"gram": grams, "context": contexts, "lower": lower, "setting": settings}
-            word = words.spell(places) if chain is wording and not back else pa.nulls(len(places))
-            yield {name: values[places].view(np.int64) for name, values in keys.items()} | {"word": word}
-            lower = grams
-
-
-def _listed(counts: DataFrame, part: str) -> DataFrame:
-    """The n-grams of a ``part`` that get an entry. Most word pairs are seen once, and count only for their context."""
-    seen = counts.select("level", "gram", "context", "lower", "word", f"{part}.*").where("ordinary + toxic > 0")
+            # Side by side, the rows of one n-gram compress well in the shuffle.
+            places = places[np.argsort(grams[places])]
+            keys = {"item": items, "context": contexts, "shorter": shorter}
+            yield {name: values[places].view(np.int64) for name, values in keys.items()} | {
+                "word": words.spell(places) if chain is wording and not back else pa.nulls(len(places)),
+                "setting": settings[places].astype(np.int32),
+            }
+            shorter = contexts
+
+
+def _collect(counts: DataFrame, part: str) -> pa.Table:
+    """One ``part`` of the counts. The word pairs seen once, which are most, become one row without item per context."""
+    seen = counts.select(*_GRAM, f"{part}.*").where("ordinary + toxic > 0")
     is_single = (F.col("level") > _SPELLING_ORDER) & F.expr("ordinary + toxic = 1")
-    totals = (F.sum(name).cast("int").alias(f"{name}_singles") for name in ("ordinary", "toxic"))
+    totals = (F.sum(name).cast("int").alias(name) for name in _CLASSES)
     singles = seen.where(is_single).groupBy("level", "context").agg(*totals)
-    return seen.where(~is_single).join(singles, ["level", "context"], "left").fillna(0)
+    return seen.where(~is_single).unionByName(singles, allowMissingColumns=True).toArrow()
 
 
 def _estimate(counts: DataFrame, part: str) -> ClassModels:
     """Build the models from one ``part`` of the counts, each order on top of the one below."""
-    table = _listed(counts, part).toArrow()
+    table = _collect(counts, part)
     orders: list[Order] = []
     for level in range(_SPELLING_ORDER + _WORD_ORDER):
-        rows = table.filter(pc.equal(table["level"], level)).sort_by("gram")
-        grams, contexts, shorter = (rows[name].to_numpy().view(np.uint64) for name in ("gram", "context", "lower"))
+        at_level, is_listed = pc.field("level") == level, pc.field("item").is_valid()
+        rows = table.filter(at_level & is_listed).sort_by([("context", "ascending"), ("item", "ascending")])
+        items, contexts, shorter = (rows[name].to_numpy().view(np.uint64) for name in ("item", "context", "shorter"))
         if level == 0:
             lower = np.full((len(rows), 2), 1 / _CODE_POINTS)
         elif level == _SPELLING_ORDER:
@@ -169,14 +175,18 @@ def _estimate(counts: DataFrame, part: str) -> ClassModels:
             spelled = [_spell(orders, split_words(some), np.arange(len(some))) for some in vocabulary]
             lower = np.vstack([np.empty((0, 2)), *spelled])
         else:
-            lower = orders[-1].probabilities[orders[-1].grams.get_indexer(shorter)].astype(np.float64)
-        by_class = np.column_stack([rows["ordinary"], rows["toxic"]])
-        singles = np.column_stack([rows["ordinary_singles"], rows["toxic_singles"]])
-        orders.append(Order.fit(grams, contexts, by_class, lower, singles))
+            lower = orders[-1].probabilities[orders[-1].grams.get_indexer(shorter + items)].astype(np.float64)
+        singles = table.filter(at_level & ~is_listed)
+        singles = singles.take(pc.index_in(rows["context"], singles["context"].combine_chunks()))
+        orders.append(Order.fit(contexts + items, contexts, _by_class(rows), lower, _by_class(singles)))
     return ClassModels(tuple(orders[:_SPELLING_ORDER]), tuple(orders[_SPELLING_ORDER:]))
 
 
-def _spell(spelling: tuple[Order, ...] | list[Order], words: Words, chosen: np.ndarray) -> np.ndarray:
+def _by_class(counts: pa.Table) -> np.ndarray:
+    return np.column_stack([counts[name].fill_null(0) for name in _CLASSES])
+
+
+def _spell(spelling: Sequence[Order], words: Words, chosen: np.ndarray) -> np.ndarray:
     """The probabilities of the ``chosen`` words' spellings. Those that would underflow keep their ratio."""
     codes, bounds = words.characters(chosen)
     probabilities = np.full((len(codes), 2), 1 / _CODE_POINTS)
