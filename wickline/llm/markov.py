@@ -8,6 +8,8 @@ from wickline.llm.arrays import bounds_of, ranges, row_sums, slices
 
 # The most symbols whose state probabilities are held at once, unless one sequence has more.
 _SYMBOLS_AT_ONCE = 1 << 20
+# So many of them fit the processor's cache.
+_CACHED_SYMBOLS = 1 << 11
 # How likely a state is to persist at the start of training. Lasting states first learn languages and topics.
 _PERSISTENCE = 0.98
 # Each state's emissions are smoothed with this many symbols drawn from the overall frequencies.
@@ -71,20 +73,19 @@ class HiddenMarkov:
         scales, ones = np.empty(len(symbols), self.start.dtype), np.ones_like(self.start)
         predicted = self.start[None, :]
         for first, last in zip(steps, steps[1:]):
-            states = self.emission.take(symbols[first:last], axis=0)
+            kept = None if history is None else history[first:last]
+            states = self.emission.take(symbols[first:last], axis=0, out=kept, mode="clip")
             states *= predicted[: last - first]
             scales[first:last] = scale = states @ ones
             states /= scale[:, None]
             predicted = states @ self.transition
-            if history is not None:
-                history[first:last] = states
         return scales
 
     def _forward_backward(self, symbols: np.ndarray, steps: list[int]) -> np.ndarray:
         states = np.empty((len(symbols), len(self.start)), self.start.dtype)
         scales = self._forward(symbols, steps, states)
         backward = np.ones_like(states[: steps[1]])
-        transitions = np.zeros(self.transition.shape)
+        transitions, reverse = np.zeros(self.transition.shape), self.transition.T.copy()
         for before, first, last in reversed(list(zip(steps, steps[1:], steps[2:]))):
             running = backward[: last - first]
             states[first:last] *= running
@@ -92,14 +93,17 @@ class HiddenMarkov:
             ahead *= running
             ahead /= scales[first:last, None]
             transitions += states[before : before + last - first].T @ ahead
-            running[:] = ahead @ self.transition.T
+            np.dot(ahead, reverse, out=running)
         states[: steps[1]] *= backward
-        emissions = np.zeros(self.emission.shape[::-1])
-        for first in range(0, len(symbols), 1 << 15):
-            block = slice(first, first + (1 << 15))
-            for emitted, weights in zip(emissions, states[block].T):
-                emitted += np.bincount(symbols[block], weights, len(emitted))
-        return np.vstack([states[: steps[1]].sum(axis=0), transitions * self.transition, emissions.T]).ravel()
+        emissions = np.zeros(self.emission.size)
+        # Viewed as complex numbers, the counts of two states are added by one step.
+        kind = np.float64 if len(self.start) % 2 else np.complex128
+        cells = np.arange(emissions.view(kind).size).reshape(len(self.emission), -1)
+        for first in range(0, len(symbols), _CACHED_SYMBOLS):
+            block = slice(first, first + _CACHED_SYMBOLS)
+            weights = states[block].astype(np.float64).view(kind).ravel()
+            np.add.at(emissions.view(kind), cells.take(symbols[block], axis=0).ravel(), weights)
+        return np.concatenate([states[: steps[1]].sum(axis=0), (transitions * self.transition).ravel(), emissions])
 
 
 def _by_step(lengths: np.ndarray) -> tuple[list[int], np.ndarray]:
