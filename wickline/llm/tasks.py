@@ -1,5 +1,6 @@
 """Running array functions over a text column, a bounded number of bytes at a time."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
@@ -18,6 +19,7 @@ Columns = Mapping[str, Any]
 
 # Texts are handled in chunks of this size, whose working arrays fit the processor's cache.
 CHUNK_BYTES = 1 << 20
+_SUMS_PER_TASK = 16
 
 
 def with_measures(
@@ -63,7 +65,8 @@ def sum_over_batches(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarr
             yield {"total": [total.tobytes()]}
 
     totals = summarize(rows, of_partition, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    return np.zeros(size) + totals.treeAggregate(0.0, np.add, np.add)
+    depth = max(2, math.ceil(math.log(totals.getNumPartitions() + 1, _SUMS_PER_TASK)))
+    return np.zeros(size) + totals.treeAggregate(0.0, np.add, np.add, depth)
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
