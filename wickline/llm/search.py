@@ -60,12 +60,15 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, b
         by_length.withColumn("block", F.spark_partition_id()), F.array(F.min("block"), F.max("block"))
     )
     queries, asked = materialize_and_measure(_with_length(queries).distinct(), F.count("*"))
-    queries = queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(math.ceil(asked / block_rows) or 1)))
+    group_count = max(1, math.ceil(asked / block_rows))
+    queries = queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(group_count)))
     first, last = first or 0, last or 0
     search = _Search(*_rotation(blocks, width or 1), k)
 
     opening = queries.withColumns({"block": F.lit(first), "floor": F.lit(-math.inf)})
-    leaders = materialize(_best(search.run(opening, blocks.where(F.col("block") == first)), k))
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(group_count - 1)))
+    longest = blocks.where(F.col("block") == first).withColumn("group", every_group)
+    leaders = materialize(_best(search.run(opening, longest), k))
     floors = leaders.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
     visits = (
         queries.join(floors, "vec_id", "left")
@@ -75,7 +78,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, b
         .where((F.col("block") > first) & (F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("floor")))
         .select(opening.columns)
     )
-    return _best(leaders.drop("rank").unionByName(search.run(visits, blocks)), k)
+    visited = blocks.join(visits.select("block", "group").distinct(), "block")
+    return _best(leaders.drop("rank").unionByName(search.run(visits, visited)), k)
 
 
 def _with_length(rows: DataFrame) -> DataFrame:
@@ -127,9 +131,8 @@ class _Search:
     k: int
 
     def run(self, visits: DataFrame, blocks: DataFrame) -> DataFrame:
-        """Search each block for the queries that visit it. A block goes only to the groups that do."""
-        tiles = blocks.join(visits.select("block", "group").distinct(), "block")
-        tiles = tiles.toDF("of_block", "of_id", "of_vector", "of_length", "of_group")
+        """Search each group's copy of each block for the queries of that group that visit it."""
+        tiles = blocks.toDF(*(f"of_{name}" for name in blocks.columns))
         layout = arrow_schema(_MATCHES)
         paired = visits.groupBy("block", "group").cogroup(tiles.groupBy("of_block", "of_group"))
         return paired.applyInArrow(lambda queries, block: to_table(self._tile(queries, block), layout), _MATCHES)
@@ -140,9 +143,9 @@ class _Search:
         return _Rotated(ids.to_numpy(), exact, lengths.to_numpy(), leading, np.linalg.norm(rest, axis=1))
 
     def _tile(self, asking: pa.Table, block: pa.Table) -> dict[str, np.ndarray]:
-        block = block.sort_by([("of_length", "descending"), ("of_id", "ascending")])
+        block = block.sort_by([("of_length", "descending"), ("of_vec_id", "ascending")])
         queries = self._rotate(asking["vec_id"], asking["vector"], asking["length"])
-        items = self._rotate(block["of_id"], block["of_vector"], block["of_length"])
+        items = self._rotate(block["of_vec_id"], block["of_vector"], block["of_length"])
         floors = asking["floor"].to_numpy().copy()
         best = np.empty((3, 0), np.int64)
         for start in range(0, len(block), _SLAB_ROWS):
