@@ -44,8 +44,7 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = 75, minhash: MinHa
 
 def drop_near_duplicates(docs: DataFrame, min_percent: int = 75, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_groups`` keeps, and just one of those that share a ``doc_id``."""
-    groups = near_duplicate_groups(docs, min_percent, minhash).where("kept AND doc_id IS NOT NULL")
-    kept = groups.groupBy("doc_id").count()
+    kept = near_duplicate_groups(docs, min_percent, minhash).where("kept AND doc_id IS NOT NULL")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     repeated_ids = materialize(docs.groupBy("doc_id").count().where("count > 1").join(kept, "doc_id", "left_semi"))
     repeated = _only(rows, repeated_ids, "doc_id").groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")))
@@ -62,7 +61,7 @@ def _groups(texts: DataFrame, percent: int, minhash: MinHash) -> DataFrame:
     nodes = same_set.agg(node, F.first("buckets").alias("buckets"))
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min("node").alias("peer"), F.count("*").alias("members"))
-    stars = materialize(members.join(hubs.where("members > 1"), "bucket"))
+    stars = materialize(_with_bucket_summary(members, hubs.where("members > 1")))
     candidates = _only(texts.withColumnRenamed("doc_id", "node"), stars, "node")
     sets = materialize(with_measures(candidates, minhash.full_sets, "shingles array<long>").drop("text").distinct())
 
@@ -70,7 +69,7 @@ def _groups(texts: DataFrame, percent: int, minhash: MinHash) -> DataFrame:
     # In a bucket of two, the star's edge was the only pair.
     crowded = _labelled(stars.where("members > 2"), labels)
     split = crowded.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("split")).where("split")
-    unsettled = sets.join(crowded.join(split, "bucket").select("node", "root").distinct(), "node")
+    unsettled = sets.join(_with_bucket_summary(crowded, split).select("node", "root").distinct(), "node")
     labels = _settle(_rare_shingle_buckets(materialize(unsettled), percent), sets, labels, percent)
 
     roots = _labelled(same_set.agg(node), labels)
@@ -88,6 +87,11 @@ def _only(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
 
 
+def _with_bucket_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Join one row per bucket. It is stored first, as Spark can't split a large bucket beside its own aggregation."""
+    return rows.join(materialize(summary), "bucket")
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Set ``root`` to the smallest node of each ``node``'s component."""
     return rows.drop("root").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -115,7 +119,7 @@ def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
     )
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")).cast("long")
     return materialize(
-        held.join(shared, "bucket")
+        _with_bucket_summary(held, shared)
         .withColumn("left", left)
         .where(F.col("left") * 100 >= F.col("size").cast("long") * percent)
         .withColumn("reach", F.expr(f"`left` * {100 + percent} div {percent} - size"))
@@ -163,5 +167,5 @@ def _contenders(members: DataFrame) -> DataFrame:
         )
         .where("components > 1")
     )
-    within_reach = members.join(buckets, "bucket").where("smallest <= reach AND size <= farthest")
+    within_reach = _with_bucket_summary(members, buckets).where("smallest <= reach AND size <= farthest")
     return within_reach.select(*members.columns, "leader")
