@@ -297,13 +297,15 @@ class Table:
     def _write(self, rows: DataFrame, overwrite: bool) -> int:
         """Write well-sized files in the order of symbol and key, so that Parquet statistics serve as an index.
 
-        Rebalancing lets Spark merge a partition's small symbols into one task and split large ones over many.
+        Rebalancing lets Spark merge small partitions into one task and split large ones over many. Whole days are
+        few and large, so they are spread by symbol as well.
         """
         rows = rows.select(self.spec.schema.names)
         clusters = [*self._partitioning, "symbol"] if self._partitioning else []
-        spread = rows.select("*", *(value.alias(name) for name, value in self._partitioning.items()))
+        placed = rows.select("*", *(value.alias(name) for name, value in self._partitioning.items()))
+        spread = placed.hint("rebalance", *(self._partitioning if _HOUR in self._partitioning else clusters))
         written = Observation()
-        laid_out = spread.hint("rebalance", *clusters).observe(written, F.count("*").alias("rows"))
+        laid_out = spread.observe(written, F.count("*").alias("rows"))
         self._lease.check()
         with searchable_timestamps(self._spark):
             laid_out.sortWithinPartitions(*clusters, *self.spec.key).write.insertInto(self.name, overwrite)
