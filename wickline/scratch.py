@@ -60,6 +60,11 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return materialize(rows.observe(seen, measure.alias("value"))), seen.get["value"]
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """For narrow rows beside large data, whose shuffle partitions would be tiny files: two tasks per core at most."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
