@@ -19,7 +19,7 @@ from wickline.llm.minhash import MinHash
 from wickline.llm.tasks import with_measures
 from wickline.operators.graph import connected_components
 from wickline.operators.keyed import MAX_BROADCAST_KEYS
-from wickline.scratch import materialize, materialize_alone, materialize_and_measure
+from wickline.scratch import in_few_files, materialize, materialize_alone, materialize_and_measure
 from wickline.session import configure
 
 # A bucket gets this many hubs in the first round of settling, and this many times more in each further one.
@@ -61,27 +61,34 @@ def _groups(texts: DataFrame, percent: int, minhash: MinHash) -> DataFrame:
     nodes = same_set.agg(node, F.first("buckets").alias("buckets"))
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min("node").alias("peer"), F.count("*").alias("members"))
-    stars = materialize(_with_bucket_summary(members, hubs.where("members > 1")))
+    stars, _ = _stored(_with_bucket_summary(members, hubs.where("members > 1")))
     candidates = _only(texts.withColumnRenamed("doc_id", "node"), stars, "node")
     sets = materialize(with_measures(candidates, minhash.full_sets, "shingles array<long>").drop("text").distinct())
 
-    labels = connected_components(materialize(_confirmed(stars.where("node != peer"), sets, percent)))
+    links, _ = _stored(_confirmed(stars.where("node != peer"), sets, percent))
+    labels = connected_components(links)
     # In a bucket of two, the star's edge was the only pair.
     crowded = _labelled(stars.where("members > 2"), labels)
     split = crowded.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("split")).where("split")
     unsettled = sets.join(_with_bucket_summary(crowded, split).select("node", "root").distinct(), "node")
-    labels = _settle(_rare_shingle_buckets(materialize(unsettled), percent), sets, labels, percent)
+    rebucketed, _ = _stored(_rare_shingle_buckets(materialize(unsettled), percent))
+    labels = _settle(rebucketed, sets, labels, percent)
 
-    roots = _labelled(same_set.agg(node), labels)
+    roots, _ = _stored(_labelled(same_set.agg(node), labels))
     component = F.when(F.isnotnull("doc_id"), F.coalesce("root", "doc_id"))
     return sketches.join(roots, "fingerprint", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
+def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Narrow rows as a scratch table, and their number."""
+    return materialize_and_measure(in_few_files(rows), F.count("*"))
+
+
 def _only(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is among the ``chosen``. If those are few, the rows aren't shuffled."""
-    keys, count = materialize_and_measure(chosen.select(key).distinct(), F.count("*"))
+    keys, count = _stored(chosen.select(key).distinct())
     if not count:
         return rows.limit(0)
     return rows.join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
@@ -89,7 +96,7 @@ def _only(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
 
 def _with_bucket_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Join one row per bucket. It is stored first, as Spark can't split a large bucket beside its own aggregation."""
-    return rows.join(materialize(summary), "bucket")
+    return rows.join(_stored(summary)[0], "bucket")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -118,7 +125,7 @@ def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
         .where("shared")
     )
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")).cast("long")
-    return materialize(
+    return (
         _with_bucket_summary(held, shared)
         .withColumn("left", left)
         .where(F.col("left") * 100 >= F.col("size").cast("long") * percent)
@@ -136,16 +143,14 @@ def _settle(members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int
     """
     hub_count = _HUB_GROWTH
     while True:
-        members, waiting = materialize_and_measure(_contenders(members), F.count("*"))
+        members, waiting = _stored(_contenders(members))
         if not waiting:
             return labels
         seat = F.when(F.expr("root != leader"), F.pmod(F.xxhash64("node", F.lit(hub_count)), F.lit(hub_count)))
         hub = F.max(F.struct(F.expr("reach / size").alias("spread"), "node", "root", "size", "reach"))
         hubs = members.groupBy("bucket", seat).agg(hub.alias("hub")).select("bucket", "hub")
         edges = members.join(hubs, "bucket").where("root != hub.root AND size <= hub.reach AND hub.size <= reach")
-        links, found = materialize_and_measure(
-            _confirmed(edges.select("node", F.col("hub.node").alias("peer")), sets, percent), F.count("*")
-        )
+        links, found = _stored(_confirmed(edges.select("node", F.col("hub.node").alias("peer")), sets, percent))
         members = members.join(hubs.select("bucket", "hub.node"), ["bucket", "node"], "left_anti").drop("leader")
         if found:
             labels = connected_components(links.union(labels))
