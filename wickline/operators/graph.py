@@ -13,7 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     trees' depth, so even a long chain needs few passes. They go on until no label changes.
     """
     edges = links.select("node", "peer").union(links.select("peer", "node"))
-    labels = materialize(in_few_files(edges.groupBy("node").agg(F.least("node", F.min("peer")).alias("root"))))
+    work = 2 * links.count()
+    labels = materialize(in_few_files(edges.groupBy("node").agg(F.least("node", F.min("peer")).alias("root")), work))
     while True:
         of_peer = labels.toDF("peer", "offer")
         offers = edges.join(of_peer, "peer").join(labels, "node")
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("offer").alias("offer"), F.min("root").alias("root"))
         )
-        lowered, changes = materialize_and_measure(in_few_files(lowered), F.count_if(F.expr("offer < root")))
+        lowered, changes = materialize_and_measure(in_few_files(lowered, work), F.count_if(F.expr("offer < root")))
         labels = lowered.select("node", F.col("offer").alias("root"))
         if not changes:
             return labels

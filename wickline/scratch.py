@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from wickline.sources.files import Location, OwnFolder, searchable_timestamps
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ROWS_PER_TASK = 1_000_000
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
@@ -60,9 +61,9 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return materialize(rows.observe(seen, measure.alias("value"))), seen.get["value"]
 
 
-def in_few_files(rows: DataFrame) -> DataFrame:
-    """For narrow rows beside large data, whose shuffle partitions would be tiny files: two tasks per core at most."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+def in_few_files(rows: DataFrame, work: int) -> DataFrame:
+    """Merge the partitions of rows that come from ``work`` narrow ones, while each core still gets two tasks."""
+    return rows.coalesce(max(2 * rows.sparkSession.sparkContext.defaultParallelism, work // _ROWS_PER_TASK))
 
 
 @contextmanager
