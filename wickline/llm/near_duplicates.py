@@ -12,6 +12,8 @@
 Every pair that shares a MinHash bucket and is similar enough thus ends in one component.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from wickline.operators.keyed import MAX_BROADCAST_KEYS
 from wickline.scratch import in_few_files, materialize, materialize_alone, materialize_and_measure
 from wickline.session import configure
 
-# A bucket gets this many hubs in the first round of settling, and this many times more in each further one.
+# A bucket gets this many hubs in the first pass of settling, and this many times more in each further one.
 _HUB_GROWTH = 16
 
 
@@ -54,123 +56,130 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = 75, minhash: MinHas
 
 def _groups(texts: DataFrame, percent: int, minhash: MinHash) -> DataFrame:
     sketched = with_measures(texts, minhash.sketch, "n_shingles long, fingerprint binary, buckets array<long>")
-    sketches = materialize(sketched.drop("text"))
+    sketches, work = materialize_and_measure(sketched.drop("text"), F.sum(F.col("n_shingles") + minhash.bands))
+    linker = _Linker(percent, work or 0)
     same_set = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("fingerprint")
     node = F.min("doc_id").alias("node")
 
-    nodes = same_set.agg(node, F.first("buckets").alias("buckets"))
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("peer"), F.count("*").alias("members"))
-    stars, _ = _stored(_with_bucket_summary(members, hubs.where("members > 1")))
+    stars = linker.stars(same_set.agg(node, F.first("buckets").alias("buckets")))
     candidates = _only(texts.withColumnRenamed("doc_id", "node"), stars, "node")
     sets = materialize(with_measures(candidates, minhash.full_sets, "shingles array<long>").drop("text").distinct())
+    roots, _ = linker.stored(_labelled(same_set.agg(node), linker.components(stars, sets)))
 
-    links, _ = _stored(_confirmed(stars.where("node != peer"), sets, percent))
-    labels = connected_components(links)
-    # In a bucket of two, the star's edge was the only pair.
-    crowded = _labelled(stars.where("members > 2"), labels)
-    split = crowded.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("split")).where("split")
-    unsettled = sets.join(_with_bucket_summary(crowded, split).select("node", "root").distinct(), "node")
-    rebucketed, _ = _stored(_rare_shingle_buckets(materialize(unsettled), percent))
-    labels = _settle(rebucketed, sets, labels, percent)
-
-    roots, _ = _stored(_labelled(same_set.agg(node), labels))
     component = F.when(F.isnotnull("doc_id"), F.coalesce("root", "doc_id"))
     return sketches.join(roots, "fingerprint", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
-def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Narrow rows as a scratch table, and their number."""
-    return materialize_and_measure(in_few_files(rows), F.count("*"))
-
-
 def _only(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is among the ``chosen``. If those are few, the rows aren't shuffled."""
-    keys, count = _stored(chosen.select(key).distinct())
+    keys, count = materialize_and_measure(chosen.select(key).distinct(), F.count("*"))
     if not count:
         return rows.limit(0)
     return rows.join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
 
 
-def _with_bucket_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
-    """Join one row per bucket. It is stored first, as Spark can't split a large bucket beside its own aggregation."""
-    return rows.join(_stored(summary)[0], "bucket")
-
-
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Set ``root`` to the smallest node of each ``node``'s component."""
     return rows.drop("root").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct ``edges`` (``node``, ``peer``) between similar sets. Spark splits a busy hub's partition."""
-    paired = edges.select("node", "peer").distinct().join(sets, "node").join(sets.toDF("peer", "others"), "peer")
-    common = F.size(F.array_intersect("shingles", "others")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("others")
-    return paired.where(common * (100 + percent) >= sizes * percent).select("node", "peer")
-
-
-def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """Put each node into the ``bucket`` of every shingle that can be its rarest in common with a similar set.
-
-    Only shingles that another component has too can be in common. From one of them on, by rising frequency, a
-    node has only so many left; its ``reach`` is the size of the largest set for which those would be enough.
-    """
-    held = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
-    shared = (
-        held.groupBy("bucket")
-        .agg(F.count("*").alias("holders"), (F.min("root") < F.max("root")).alias("shared"))
-        .where("shared")
-    )
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")).cast("long")
-    return (
-        _with_bucket_summary(held, shared)
-        .withColumn("left", left)
-        .where(F.col("left") * 100 >= F.col("size").cast("long") * percent)
-        .withColumn("reach", F.expr(f"`left` * {100 + percent} div {percent} - size"))
-        .select("bucket", "node", "root", "size", "reach")
-    )
-
-
-def _settle(members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Join the components in ``labels`` along every link between ``members`` of a bucket.
-
-    In each round, hubs meet all members from other components within mutual reach, and then leave the bucket.
-    The bucket's largest component needs no hubs of its own, but gets one, its farthest-reaching member, which
-    usually draws in most of the others at once.
-    """
-    hub_count = _HUB_GROWTH
-    while True:
-        members, waiting = _stored(_contenders(members))
-        if not waiting:
-            return labels
-        seat = F.when(F.expr("root != leader"), F.pmod(F.xxhash64("node", F.lit(hub_count)), F.lit(hub_count)))
-        hub = F.max(F.struct(F.expr("reach / size").alias("spread"), "node", "root", "size", "reach"))
-        hubs = members.groupBy("bucket", seat).agg(hub.alias("hub")).select("bucket", "hub")
-        edges = members.join(hubs, "bucket").where("root != hub.root AND size <= hub.reach AND hub.size <= reach")
-        links, found = _stored(_confirmed(edges.select("node", F.col("hub.node").alias("peer")), sets, percent))
-        members = members.join(hubs.select("bucket", "hub.node"), ["bucket", "node"], "left_anti").drop("leader")
-        if found:
-            labels = connected_components(links.union(labels))
-            members = _labelled(members, labels)
-        hub_count = min(hub_count * _HUB_GROWTH, 1 << 60)
-
-
-def _contenders(members: DataFrame) -> DataFrame:
-    """The members that may still have a link to another component, with their bucket's largest as ``leader``."""
-    buckets = (
-        members.groupBy("bucket", "root")
-        .agg(F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach"))
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("components"),
-            F.max_by("root", F.struct("members", "root")).alias("leader"),
-            F.min("size").alias("smallest"),
-            F.max("reach").alias("farthest"),
+@dataclass(frozen=True)
+class _Linker:
+    """Links sets that are ``percent`` alike, in a corpus of ``work`` shingles and bucket members."""
+
+    percent: int
+    work: int
+
+    def stars(self, nodes: DataFrame) -> DataFrame:
+        """Each ``node`` of each shared ``bucket``, with its hub as ``peer`` and its number of ``members``."""
+        members = nodes.select("node", F.explode("buckets").alias("bucket"))
+        hubs = members.groupBy("bucket").agg(F.min("node").alias("peer"), F.count("*").alias("members"))
+        return self.stored(self._with_summary(members, hubs.where("members > 1")))[0]
+
+    def components(self, stars: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``root`` of each linked ``node``."""
+        links, _ = self._confirmed(stars.where("node != peer"), sets)
+        labels = connected_components(links)
+        # In a bucket of two, the star's edge was the only pair.
+        crowded = _labelled(stars.where("members > 2"), labels)
+        split = crowded.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("split")).where("split")
+        unsettled = sets.join(self._with_summary(crowded, split).select("node", "root").distinct(), "node")
+        return self._settle(self._rare_shingle_buckets(materialize(unsettled)), sets, labels)
+
+    def stored(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Narrow rows as a scratch table, and their number."""
+        return materialize_and_measure(in_few_files(rows, self.work), F.count("*"))
+
+    def _with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
+        """Join one row per bucket. It is stored first: Spark can't split a large bucket beside its aggregation."""
+        return rows.join(self.stored(summary)[0], "bucket")
+
+    def _confirmed(self, edges: DataFrame, sets: DataFrame) -> tuple[DataFrame, int]:
+        """The distinct ``edges`` (``node``, ``peer``) between similar sets. Spark splits a busy hub's partition."""
+        paired = edges.select("node", "peer").distinct().join(sets, "node").join(sets.toDF("peer", "others"), "peer")
+        common = F.size(F.array_intersect("shingles", "others")).cast("long")
+        sizes = F.size("shingles").cast("long") + F.size("others")
+        return self.stored(paired.where(common * (100 + self.percent) >= sizes * self.percent).select("node", "peer"))
+
+    def _rare_shingle_buckets(self, sets: DataFrame) -> DataFrame:
+        """Put each node into the ``bucket`` of every shingle that can be its rarest in common with a similar set.
+
+        Only shingles that another component has too can be in common. From one of them on, by rising frequency, a
+        node has only so many left; its ``reach`` is the size of the largest set for which those would be enough.
+        """
+        held = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+        shared = (
+            held.groupBy("bucket")
+            .agg(F.count("*").alias("holders"), (F.min("root") < F.max("root")).alias("shared"))
+            .where("shared")
         )
-        .where("components > 1")
-    )
-    within_reach = _with_bucket_summary(members, buckets).where("smallest <= reach AND size <= farthest")
-    return within_reach.select(*members.columns, "leader")
+        left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")).cast("long")
+        members = (
+            self._with_summary(held, shared)
+            .withColumn("left", left)
+            .where(F.col("left") * 100 >= F.col("size").cast("long") * self.percent)
+            .withColumn("reach", F.expr(f"`left` * {100 + self.percent} div {self.percent} - size"))
+        )
+        return self.stored(members.select("bucket", "node", "root", "size", "reach"))[0]
+
+    def _settle(self, members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+        """Join the components in ``labels`` along every link between ``members`` of a bucket.
+
+        In each pass, hubs meet all members from other components within mutual reach, and then leave the bucket.
+        The bucket's largest component needs no hubs of its own, but gets one, its farthest-reaching member, which
+        usually draws in most of the others at once.
+        """
+        hub_count = _HUB_GROWTH
+        while True:
+            members, waiting = self.stored(self._contenders(members))
+            if not waiting:
+                return labels
+            seat = F.when(F.expr("root != leader"), F.pmod(F.xxhash64("node", F.lit(hub_count)), F.lit(hub_count)))
+            hub = F.max(F.struct(F.expr("reach / size").alias("spread"), "node", "root", "size", "reach"))
+            hubs = members.groupBy("bucket", seat).agg(hub.alias("hub")).select("bucket", "hub")
+            edges = members.join(hubs, "bucket").where("root != hub.root AND size <= hub.reach AND hub.size <= reach")
+            links, found = self._confirmed(edges.select("node", F.col("hub.node").alias("peer")), sets)
+            members = members.join(hubs.select("bucket", "hub.node"), ["bucket", "node"], "left_anti").drop("leader")
+            if found:
+                labels = connected_components(links.union(labels))
+                members = _labelled(members, labels)
+            hub_count = min(hub_count * _HUB_GROWTH, 1 << 60)
+
+    def _contenders(self, members: DataFrame) -> DataFrame:
+        """The members that may still have a link to another component, with their bucket's largest as ``leader``."""
+        buckets = (
+            members.groupBy("bucket", "root")
+            .agg(F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach"))
+            .groupBy("bucket")
+            .agg(
+                F.count("*").alias("components"),
+                F.max_by("root", F.struct("members", "root")).alias("leader"),
+                F.min("size").alias("smallest"),
+                F.max("reach").alias("farthest"),
+            )
+            .where("components > 1")
+        )
+        within_reach = self._with_summary(members, buckets).where("smallest <= reach AND size <= farthest")
+        return within_reach.select(*members.columns, "leader")
