@@ -240,7 +240,27 @@ def test_trades_in_any_order_give_the_stated_table_after_a_stop(store, arrive, t
     with stopped_at(Table, "_publish", writing(spec.name)):
         job(stream, store)
     job(stream, store)
-    assert_stated_result(store.table(spec).read(), query, tmp_path)
+    assert_stated_result(store.table(spec).read().drop(*aggregates.BOOKKEEPING), query, tmp_path)
+    assert any(tmp_path.glob("store/_checkpoints/*/state")) == (job is aggregates.maintain_quote_board)
+
+
+def test_a_batch_that_is_replayed_after_its_write_counts_once(store, arrive):
+    upsert = Table.upsert
+    for batch in ([trade(2, price=2.0)], [trade(1, price=5.0), trade(3, price=8.0), trade(4, price=1.0, time=at(1))]):
+        stream = arrive("trades", batch)
+        with stopped_at(Table, "upsert", lambda *arguments: upsert(*arguments) > 0):
+            aggregates.maintain_minute_bars(stream, store)
+        aggregates.maintain_minute_bars(stream, store)
+    bars = store.table(aggregates.MINUTE_BARS).read()
+    assert rows_of(bars, "trade_count", "open_price", "close_price", "vwap") == [(1, 1, 1, 1), (3, 5, 8, 5)]
+
+
+def test_totals_are_not_added_to_again_once_their_checkpoint_is_lost(store, arrive, monkeypatch):
+    stream = arrive("trades", [trade(1)])
+    aggregates.maintain_minute_bars(stream, store)
+    monkeypatch.setattr(store, "checkpoint", lambda job: store.root / f"_elsewhere/{job}")
+    with pytest.raises(ValueError, match="counted twice"):
+        aggregates.maintain_minute_bars(stream, store)
 
 
 @pytest.mark.parametrize("job", [dedup.suppress_replays, sessions.maintain_sessions])

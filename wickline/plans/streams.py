@@ -54,7 +54,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store()
     aggregates.maintain_minute_bars(snapshot.stream("trades"), store)
-    return store.table(aggregates.MINUTE_BARS).read()
+    return store.table(aggregates.MINUTE_BARS).read().drop(*aggregates.BOOKKEEPING)
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_store()
     aggregates.maintain_sliding_vwap(snapshot.stream("trades"), store)
-    return store.table(aggregates.SLIDING_VWAP).read()
+    return store.table(aggregates.SLIDING_VWAP).read().drop(*aggregates.BOOKKEEPING)
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:

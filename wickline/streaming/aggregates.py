@@ -1,24 +1,31 @@
-"""Live tables that are plain streaming aggregates of trades.
-
-Spark keeps the running aggregates in its state store and emits the rows that a batch changed, which
-then replace their stored versions. By default no trade is too late, so the state keeps one entry per
-output row. Pass ``lateness`` to bound it, at the price of ignoring trades later than that.
-"""
+"""Live tables that are plain aggregates of trades. By default no trade is too late for them."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from wickline.functions import measures
-from wickline.functions.clock import MINUTE, micros
+from wickline.functions.clock import MINUTE, shift
+from wickline.functions.numbers import round_decimal
 from wickline.operators.selections import placed, positive, priced
 from wickline.schemas import BARS, CANDLE_KEY, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from wickline.sources.store import MarketStore
 from wickline.sources.table import REVISED_HOURS, TableSpec
 from wickline.streaming.runner import NO_LIMITS, RunLimits, run_stream
+from wickline.streaming.windows import Total, WindowTotals, amounts
+
+# The stored columns that only serve to add further trades to a row.
+BOOKKEEPING = ("turnover", "first_trade", "last_trade", "batch_id")
 
-MINUTE_BARS = TableSpec("minute_bars", BARS, CANDLE_KEY, time="candle_time", hours=REVISED_HOURS)
+MINUTE_BARS = TableSpec(
+    "minute_bars",
+    schema(BARS, turnover=DOUBLE, first_trade=DecimalType(38), last_trade=DecimalType(38), batch_id=LONG),
+    CANDLE_KEY,
+    time="candle_time",
+    hours=REVISED_HOURS,
+)
 QUOTE_BOARD = TableSpec(
     "quote_board",
     schema(
@@ -35,6 +42,8 @@ SLIDING_VWAP = TableSpec(
         trade_count=LONG,
         total_volume=DOUBLE,
         vwap=DOUBLE,
+        turnover=DOUBLE,
+        batch_id=LONG,
     ),
     key=("window_start", "symbol"),
     time="window_start",
@@ -42,33 +51,21 @@ SLIDING_VWAP = TableSpec(
 )
 
 
-def per_window(
-    trades: DataFrame,
-    *aggregates: Column,
-    length: timedelta,
-    slide: timedelta | None = None,
-    lateness: timedelta | None = None,
-) -> DataFrame:
-    """``aggregates`` per symbol and event-time window, from ``window_start`` to ``window_end``."""
-    if lateness is not None:
-        trades = trades.withWatermark("trade_time", _interval(lateness))
-    window = F.window("trade_time", _interval(length), _interval(slide or length))
-    return (
-        trades.groupBy(window, "symbol")
-        .agg(*aggregates)
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
-    )
-
-
 def maintain_minute_bars(
     trades: DataFrame, store: MarketStore, limits: RunLimits = NO_LIMITS, lateness: timedelta | None = None
 ) -> dict[str, int]:
     """Keep ``minute_bars`` current. Unlike a stored candle's, a bar's open follows late trades."""
-    vwap = measures.vwap(measures.VWAP_SCALE).alias("vwap")
-    bars = per_window(placed(trades), *measures.ohlcv(), vwap, length=MINUTE, lateness=lateness)
-    named = bars.withColumns({"candle_time": F.col("window_start"), "price_range": measures.price_range()})
-    return _upsert_changes(named, store, MINUTE_BARS, limits)
+    price, order = F.col("price"), measures.trade_order()
+    totals = _traded() | {
+        "open_price": Total(price, lambda name: F.min_by(name, "first_trade")),
+        "high_price": Total(price, F.max),
+        "low_price": Total(price, F.min),
+        "close_price": Total(price, lambda name: F.max_by(name, "last_trade")),
+        "first_trade": Total(order, F.min),
+        "last_trade": Total(order, F.max),
+    }
+    derived = {"vwap": round_decimal(_vwap(), measures.VWAP_SCALE), "price_range": measures.price_range()}
+    return WindowTotals(MINUTE_BARS, totals, MINUTE, derived=derived).maintain(placed(trades), store, limits, lateness)
 
 
 def maintain_sliding_vwap(
@@ -79,23 +76,19 @@ def maintain_sliding_vwap(
     length: timedelta = 5 * MINUTE,
 ) -> dict[str, int]:
     """Keep ``sliding_vwap`` current: windows of ``length`` that start on every minute."""
-    windows = per_window(
-        priced(trades),
-        F.count("*").alias("trade_count"),
-        F.sum("quantity").alias("total_volume"),
-        measures.vwap().alias("vwap"),
-        length=length,
-        slide=MINUTE,
-        lateness=lateness,
-    )
-    return _upsert_changes(windows, store, SLIDING_VWAP, limits)
+    derived = {"window_end": shift("window_start", length), "vwap": _vwap()}
+    windows = WindowTotals(SLIDING_VWAP, _traded(), length, slide=MINUTE, derived=derived)
+    return windows.maintain(priced(trades), store, limits, lateness)
 
 
 def maintain_quote_board(
     trades: DataFrame, store: MarketStore, limits: RunLimits = NO_LIMITS
 ) -> dict[str, int]:
-    """Keep each symbol's latest trade in ``quote_board``; a late, older trade never replaces it."""
-    order = measures.trade_order()
+    """Keep each symbol's latest trade in ``quote_board``; a late, older trade never replaces it.
+
+    Spark's state store holds one entry per symbol.
+    """
+    board, order = store.table(QUOTE_BOARD), measures.trade_order()
     quotes = (
         positive(placed(trades), "price")
         .groupBy("symbol")
@@ -106,19 +99,16 @@ def maintain_quote_board(
             F.count("*").alias("trade_count"),
         )
     )
-    return _upsert_changes(quotes, store, QUOTE_BOARD, limits)
 
+    def handle(changed: DataFrame, _: int) -> dict[str, int]:
+        return {"rows_upserted": board.upsert(changed)}
 
-def _upsert_changes(
-    aggregated: DataFrame, store: MarketStore, spec: TableSpec, limits: RunLimits
-) -> dict[str, int]:
-    table = store.table(spec)
+    return run_stream(quotes, handle, store.checkpoint(QUOTE_BOARD.name), limits, "update")
 
-    def handle(changed: DataFrame, _: int) -> dict[str, int]:
-        return {"rows_upserted": table.upsert(changed)}
 
-    return run_stream(aggregated, handle, store.checkpoint(spec.name), limits, "update")
+def _traded() -> dict[str, Total]:
+    return amounts() | {"turnover": Total(F.col("price") * F.col("quantity"))}
 
 
-def _interval(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
+def _vwap() -> Column:
+    return F.try_divide("turnover", "total_volume")

@@ -11,17 +11,19 @@ from wickline.operators.keyed import touched_periods
 from wickline.operators.selections import placed, positive
 from wickline.operators.series import with_trailing_volume
 from wickline.schemas import CANDLE_KEY, DOUBLE, LONG, STRING, TIMESTAMP, schema
-from wickline.scratch import cached, materialize
+from wickline.scratch import materialize
 from wickline.sources.store import MarketStore
 from wickline.sources.table import REVISED_HOURS, TableSpec
-from wickline.streaming.aggregates import per_window
-from wickline.streaming.runner import NO_LIMITS, RunLimits, run_stream
+from wickline.streaming.runner import NO_LIMITS, RunLimits
+from wickline.streaming.windows import Total, WindowTotals
 
 # A baseline of fewer traded minutes raises no alert.
 MIN_BASELINE_MINUTES = 5
 
 _VOLUME = schema(symbol=STRING, candle_time=TIMESTAMP, total_volume=DOUBLE)
-MINUTE_VOLUMES = TableSpec("minute_volumes", _VOLUME, CANDLE_KEY, time="candle_time", hours=REVISED_HOURS)
+MINUTE_VOLUMES = TableSpec(
+    "minute_volumes", schema(_VOLUME, batch_id=LONG), CANDLE_KEY, time="candle_time", hours=REVISED_HOURS
+)
 SPIKE_ALERTS = TableSpec(
     "spike_alerts",
     schema(_VOLUME, baseline_volume=DOUBLE, baseline_minutes=LONG),
@@ -49,18 +51,15 @@ def maintain_spike_alerts(
     A changed minute affects only its symbol's own hour and the next, so just those are judged again.
     """
     volumes, alerts = store.table(MINUTE_VOLUMES), store.table(SPIKE_ALERTS)
-    volume = F.sum("quantity").alias("total_volume")
-    minutes = per_window(positive(placed(trades), "quantity"), volume, length=MINUTE, lateness=lateness)
 
-    def handle(batch: DataFrame, _: int) -> dict[str, int]:
-        with cached(batch.withColumnRenamed("window_start", "candle_time")) as changed:
-            count = volumes.upsert(changed)
-            hours = materialize(_widened(touched_periods(changed, "candle_time", HOUR), HOUR))
+    def judge(changed: DataFrame, count: int) -> dict[str, int]:
+        hours = materialize(_widened(touched_periods(changed, "candle_time", HOUR), HOUR))
         fresh = spike_alerts(volumes.read_periods(_widened(hours, -HOUR), HOUR))
         alerts.replace(alerts.read_periods(hours, HOUR), _in_hours(fresh, hours))
         return {"minutes_judged": count}
 
-    return run_stream(minutes, handle, store.checkpoint(SPIKE_ALERTS.name), limits, "update")
+    minutes = WindowTotals(MINUTE_VOLUMES, {"total_volume": Total(F.col("quantity"))}, MINUTE)
+    return minutes.maintain(positive(placed(trades), "quantity"), store, limits, lateness, judge)
 
 
 def _widened(hours: DataFrame, step: timedelta) -> DataFrame:

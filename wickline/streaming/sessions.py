@@ -14,17 +14,17 @@ from wickline.functions.clock import DAY, MINUTE, instant_of, shift
 from wickline.operators.selections import placed
 from wickline.operators.series import merge_runs
 from wickline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
-from wickline.scratch import cached, materialize
+from wickline.scratch import materialize
 from wickline.sources.store import MarketStore
 from wickline.sources.table import REVISED_HOURS, TableSpec
-from wickline.streaming.aggregates import per_window
-from wickline.streaming.runner import NO_LIMITS, RunLimits, run_stream
+from wickline.streaming.runner import NO_LIMITS, RunLimits
+from wickline.streaming.windows import Total, WindowTotals, amounts
 
 _AMOUNTS = schema(trade_count=LONG, total_volume=DOUBLE)
 BURSTS = TableSpec(
     "trading_bursts",
     schema(
-        schema(symbol=STRING, window_start=TIMESTAMP, start_time=TIMESTAMP, end_time=TIMESTAMP), _AMOUNTS
+        schema(symbol=STRING, window_start=TIMESTAMP, start_time=TIMESTAMP, end_time=TIMESTAMP), _AMOUNTS, batch_id=LONG
     ),
     key=("window_start", "symbol"),
     time="window_start",
@@ -49,30 +49,21 @@ def maintain_sessions(
     if DAY % max_pause:
         raise ValueError("max_pause must divide a day")
     bursts, sessions = store.table(BURSTS), store.table(SESSIONS)
-    windows = per_window(
-        placed(trades),
-        F.min("trade_time").alias("start_time"),
-        F.max("trade_time").alias("end_time"),
-        F.count("*").alias("trade_count"),
-        F.sum("quantity").alias("total_volume"),
-        length=max_pause,
-        lateness=lateness,
-    )
 
-    def handle(batch: DataFrame, _: int) -> dict[str, int]:
-        with cached(batch) as changed:
-            count = bursts.upsert(changed)
-            if not count:
-                return {}
-            reachable = sessions.read(start=instant_of(changed, F.min("start_time")) - max_pause)
-            reopened = materialize(_reopened_since(changed, reachable, max_pause))
+    def rebuild(changed: DataFrame, count: int) -> dict[str, int]:
+        if not count:
+            return {}
+        reachable = sessions.read(start=instant_of(changed, F.min("start_time")) - max_pause)
+        reopened = materialize(_reopened_since(changed, reachable, max_pause))
         earliest = instant_of(reopened, F.min("since"))
         recent = bursts.read(start=earliest - max_pause).join(reopened, "symbol").where("start_time >= since")
         stale = sessions.read(start=earliest).join(reopened, "symbol").where("session_start >= since")
         sessions.replace(stale, _sessions_of(recent, max_pause))
         return {"bursts_upserted": count}
 
-    return run_stream(windows, handle, store.checkpoint(SESSIONS.name), limits, "update")
+    time = F.col("trade_time")
+    totals = amounts() | {"start_time": Total(time, F.min), "end_time": Total(time, F.max)}
+    return WindowTotals(BURSTS, totals, max_pause).maintain(placed(trades), store, limits, lateness, rebuild)
 
 
 def _reopened_since(changed: DataFrame, sessions: DataFrame, max_pause: timedelta) -> DataFrame:
