@@ -6,6 +6,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns, words_of
 from wickline.llm import mixing
 from wickline.llm.queries import mix_plan
+from wickline.session import setting
 
 
 def shared_out(sizes, weights, budget, max_epochs):
@@ -65,3 +66,20 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
     assert Counter(row.doc_id for row in taken.collect()) == copies
     assert mixing.with_copies(docs, plan).select("plan").distinct().collect() == [("own",)]
     assert mixing.take_mix(docs.limit(0), mix_plan(sizes.limit(0))).count() == 0
+
+
+def test_many_sources_are_ranked_and_filled_across_tasks(spark):
+    names = [*sorted(f"{'aZé😀'[n % 4]}{n}" for n in range(2000)), None]
+    rows = [(n, name, 1 + (n * 7919 % 1000) ** 2) for n, name in enumerate(names)]
+    sizes = spark.createDataFrame(rows[::-1], "doc_id long, source string, size long")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        weights = mixing.cyclic_weights(sizes, (5, 2, 1))
+    weight_of = dict(weights.collect())
+    assert len(weights.inputFiles()) > 1 and weight_of == {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}
+
+    targets = mixing.source_targets(sizes, weights, 1.5, 2).collect()
+    level = max(row.target / weight_of[row.source] for row in targets)
+    assert [row.target for row in targets] == pytest.approx(
+        [min(2 * row.source_size, level * weight_of[row.source]) for row in targets]
+    )
+    assert sum(row.target for row in targets) == pytest.approx(1.5 * sum(size for *_, size in rows))

@@ -3,10 +3,11 @@
 A source with a target of 1.4 times its size gives all documents once, and again those whose hash is at most a
 threshold. The threshold comes from a histogram of words by source and hash bucket: whole buckets are taken
 until the budget runs out, and only the bucket in which it does is split further. Documents are never sorted
-or grouped by source, so a source may be of any size. Everything runs as DataFrame operations.
+or grouped by source, so sources may be of any size and number. Everything runs as DataFrame operations.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from wickline.scratch import materialize, materialize_and_measure
 
 _HASH_BITS = 60
 _BUCKET_BITS = 12
+# Spark's increasing ids number the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -26,10 +29,18 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the sources in code point order, null last, take the ``cycle`` in turn."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
-    return docs.select("source").distinct().withColumn("weight", weight)
+    """``source`` and ``weight``: the sources in code point order, null last, take the ``cycle`` in turn.
+
+    Each range of the sorted sources is numbered by its own task, so only one count per range is collected.
+    """
+    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    numbered = materialize(ordered.withColumns({"part": F.spark_partition_id(), "place": place}))
+    counts = dict(numbered.groupBy("part").count().collect())
+    before = accumulate((counts.get(part, 0) for part in range(max(counts, default=0))), initial=0)
+    turn = (F.get(F.lit(list(before)), "part") + F.col("place")) % len(cycle)
+    weight = F.get(F.lit([float(weight) for weight in cycle]), turn.cast("int"))
+    return numbered.select("source", weight.alias("weight"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -37,26 +48,18 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epoc
 
     Shares follow ``weights`` (``source``, ``weight``) but stop at ``max_epochs`` times the source's size; the
     excess is shared again among the others. Null is a source like any other. One without a positive weight
-    gets nothing, and repeated weights add up. The windows here run over one row per source.
+    gets nothing, and repeated weights add up.
     """
-    sources = (
+    sources = materialize(
         sizes.select("source", "size")
         .unionByName(weights.select("source", "weight"), allowMissingColumns=True)
         .groupBy("source")
         .agg(F.sum("size").alias("source_size"), F.greatest(F.sum("weight"), F.lit(0.0)).alias("weight"))
         .where(F.isnotnull("source_size"))
     )
-    limit, weight = F.col("source_size") * float(max_epochs), F.col("weight")
-    # Sources reach their limits in this order. If those before one are full, the rest get an even level of
-    # words per weight. Filling too few or too many lowers that level, so the true one is the highest.
-    order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled = F.coalesce(F.sum(limit).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(order) + weight
-    level = F.try_divide(F.sum("source_size").over(everything) * float(budget) - filled, open_weight)
-    levelled = sources.withColumn("level", F.when(weight > 0, level).otherwise(0.0))
-    target = F.least(limit, weight * F.max("level").over(everything))
-    return levelled.select("source", "source_size", target.alias("target"))
+    limit = F.col("source_size") * float(max_epochs)
+    target = F.least(limit, F.col("weight") * _words_per_weight(sources, limit, budget))
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
@@ -110,6 +113,22 @@ def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return counted.select("row", turns).select("row.*")
 
 
+def _words_per_weight(sources: DataFrame, limit: Column, budget: float) -> float:
+    """What a source below its ``limit`` gets per unit of weight.
+
+    Each pass shares what the full sources leave among the others, until no more fill up. That is Newton's method
+    on a concave function, so even many sources need only a few passes.
+    """
+    weight, level, full_before = F.col("weight"), 0.0, -1
+    while True:
+        is_full = (weight > 0) & (limit <= weight * level)
+        left = F.sum("source_size") * float(budget) - F.sum(F.when(is_full, limit).otherwise(0.0))
+        full, words, open_weight = sources.agg(F.count_if(is_full), left, F.sum(F.when(~is_full, weight))).first()
+        if full <= full_before or not open_weight:
+            return level
+        level, full_before = words / open_weight, full
+
+
 def _hash(seed: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(seed, F.col("doc_id").cast("long")), 64 - _HASH_BITS)
 
