@@ -2,6 +2,7 @@
 
 import io
 import json
+import time
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
@@ -114,6 +115,27 @@ def test_a_rerun_repairs_exactly_the_failed_pages_and_the_history_behind_them(sp
     ]
 
 
+def test_all_connections_and_no_more_are_used_on_fewer_cores(spark, tmp_path):
+    connections = spark.sparkContext.defaultParallelism + 3
+
+    def exchange(url, timeout):
+        began = time.monotonic()
+        (tmp_path / dict(parse_qsl(urlsplit(url).query))["startTime"]).touch()
+        while len(list(tmp_path.iterdir())) < connections and time.monotonic() < began + timeout:
+            time.sleep(0.01)
+        return 200, json.dumps([began, time.monotonic()])
+
+    service = HistoryService("https://exchange.invalid/k", connections, transport=exchange)
+    symbols = table(spark, "symbols", [{"symbol": "AAA"}])
+    planned = klines.plan_backfill(symbols, at(0), at(20 * connections), page_rows=1)
+    pages = rows_of(history.fetch_pages(planned, service, at(20 * connections)), "page_no", "body")
+    assert [number for number, _ in pages] == list(range(20 * connections))
+    spans = [json.loads(body) for _, body in pages]
+    for pause in (0, service.pause_seconds):
+        busy = [sum(began <= moment < ended + pause for began, ended in spans) for moment, _ in spans]
+        assert max(busy) == connections
+
+
 @pytest.mark.parametrize(
     ("answers", "body", "waits"),
     [
