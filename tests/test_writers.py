@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
-from tests.builders import HISTORY_PAGES, MORNING_TRADES, at, candle, rows_of, table, trade
+from tests.builders import HISTORY_PAGES, MORNING_TRADES, at, candle, kline, page, rows_of, table, trade
 from tests.comparison import assert_same_table, run_sql
 from wickline.jobs.backfill import run_backfill
 from wickline.jobs.candles import reflag_store
@@ -78,6 +78,36 @@ def test_a_repeated_backfill_refresh_or_reflag_touches_no_candle_file(spark, sto
         assert written and candle_files(tmp_path) == written
 
 
+def test_a_backfill_reads_each_stored_candle_once(spark, store, monkeypatch):
+    store.candles.append(table(spark, "candles_1m", [candle(at(minute)) for minute in range(5)]))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    stored = store.candles.read()
+    monkeypatch.setattr(store.candles, "read", lambda: stored.mapInArrow(counting, stored.schema))
+    run_backfill(store, table(spark, "kline_pages", HISTORY_PAGES))
+    assert reads.value == 5
+
+
+def test_a_backfill_rewrites_just_the_partitions_with_a_new_changed_or_reflagged_candle(spark, store, tmp_path):
+    times = [at(days=day) for day in range(6)]
+    spike = candle(times[0], volume=50.0, open_price=None, is_high_volume=True)
+    stale = [{}, {"vwap": None}, {"is_high_volume": True}, {"is_high_volume": None}, {}]
+    stored = [candle(time, **values) for time, values in zip(times[1:], stale, strict=True)]
+    store.candles.append(table(spark, "candles_1m", [spike, *stored]))
+    written = sorted(candle_files(tmp_path))
+    volumes = {times[0]: 50, times[2]: 1, times[3]: 1, at(1, days=5): 1}
+    body = [kline(time, 1, 1, 1, 1, volume, 1) for time, volume in volumes.items()]
+    run_backfill(store, table(spark, "kline_pages", [page(0, body)]))
+    assert [file in candle_files(tmp_path) for file in written] == [True, True, False, False, False, False]
+    expected = [spike, *map(candle, times[1:]), candle(at(1, days=5))]
+    assert rows_of(store.candles.read()) == rows_of(table(spark, "candles_1m", expected))
+
+
 def test_one_changed_candle_leaves_most_of_its_day_alone(spark, store, tmp_path):
     day = [candle(at(60 * hour)) for hour in range(-10, 14)]
     store.candles.append(table(spark, "candles_1m", day))
